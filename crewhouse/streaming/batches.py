@@ -1,0 +1,72 @@
+"""Running a stream batch by batch, and the two steps that make a batch count exactly once."""
+
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crewhouse.warehouse import Table, Warehouse
+
+
+@dataclass(frozen=True)
+class Reader:
+    """How a stream is read.
+
+    It starts a batch `every` so often until it is stopped, or, without an interval, ends once it has caught up. The
+    position is kept in the warehouse under `name`. A new name starts from the beginning again, and doubles nothing.
+    """
+
+    every: timedelta | None = None
+    name: str = "main"
+
+
+CATCH_UP = Reader()
+LIVE = Reader(every=timedelta(seconds=20))
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch. Its `key` stays the same when Spark repeats it, and differs between readers."""
+
+    rows: DataFrame
+    number: int
+    key: str
+
+    @property
+    def mark(self) -> dict[str, str]:
+        return {"batch": self.key}
+
+
+def follow(warehouse: Warehouse, job: str, stream: DataFrame, reader: Reader, handle: Callable[[Batch], None]) -> None:
+    """Hand every batch of a stream to `handle`, and wait until the stream ends. Errors are passed on."""
+    checkpoint = warehouse.root / "_checkpoints" / job / reader.name
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        handle(Batch(rows, number, f"{query_id}/{number}"))
+
+    trigger = {"processingTime": f"{reader.every.total_seconds()} seconds"} if reader.every else {"availableNow": True}
+    writer = stream.writeStream.queryName(f"{warehouse.database}.{job}").option("checkpointLocation", checkpoint.path)
+    query = writer.foreachBatch(on_batch).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def first_seen(seen: Table, rows: DataFrame, batch: Batch) -> DataFrame:
+    """Note `rows` in the table of those seen, and return the ones that no earlier batch has brought.
+
+    They are read back by the batch's key, so a repeated batch gets the same answer as its first attempt.
+    """
+    partitions = seen.append_missing(rows.withColumn("batch", F.lit(batch.key)))
+    return seen.read(partitions).where(F.col("batch") == batch.key).drop("batch")
+
+
+def add_once(table: Table, more: DataFrame, add: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch) -> None:
+    """Add a batch's figures to a table of totals, unless an earlier attempt at the batch already has."""
+    if not table.has_marks(batch.mark):
+        table.merge(more, add, batch.mark)
