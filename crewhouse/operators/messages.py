@@ -17,19 +17,15 @@ PAYLOAD_SCHEMA = f"sender string, receiver string, message string, {strict_json.
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Each delivery's sender, receiver and text, with a verdict: OK, MALFORMED, BAD_ID or SELF. Nothing raises."""
-    payload, sender, receiver = F.col("payload"), F.col("sender"), F.col("receiver")
-    parsed = _unpack(records, strict_json.parse(payload, PAYLOAD_SCHEMA), "payload")
-    checked = _unpack(
-        parsed,
-        F.when(
-            F.col(strict_json.BROKEN).isNull() & strict_json.ends_with_its_object(payload),
-            F.struct(
-                strict_json.integer_field(payload, "sender", sender).alias("sender"),
-                strict_json.integer_field(payload, "receiver", receiver).alias("receiver"),
-                "message",
-                F.lit(True).alias("complete"),
-            ),
-        ),
+    payload, body, sender, receiver = F.col("payload"), F.col("body"), F.col("sender"), F.col("receiver")
+    ids = [strict_json.integer_field(payload, name, body[name]).alias(name) for name in ("sender", "receiver")]
+    complete = body[strict_json.BROKEN].isNull() & strict_json.ends_with_its_object(payload)
+    # The generator makes Spark parse each payload once. From a plain projection, the optimizer would copy the parse
+    # into every later filter.
+    checked = (
+        records.withColumn("body", strict_json.parse(payload, PAYLOAD_SCHEMA))
+        .withColumn("body", F.when(complete, F.struct(*ids, "body.message", F.lit(True).alias("complete"))))
+        .select("msg_offset", "sent_at", F.inline(F.array(body)))
     )
     verdict = (
         F.when(sender != receiver, "OK")
@@ -87,12 +83,3 @@ def both_sides(messages: DataFrame) -> DataFrame:
 
     sides = F.array(side("SENT", "sender", "receiver"), side("RECEIVED", "receiver", "sender"))
     return messages.select("*", F.inline(sides)).drop("sender", "receiver")
-
-
-def _unpack(rows: DataFrame, struct: Column, *keep: str) -> DataFrame:
-    """Spread a costly struct into columns.
-
-    Going through a generator computes it once per row. From a plain projection, the optimizer would copy the whole
-    expression into every later filter.
-    """
-    return rows.select("msg_offset", "sent_at", *keep, F.inline(F.array(struct)))

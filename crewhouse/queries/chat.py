@@ -21,19 +21,19 @@ def word_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record as a typed message, or with the reason why it is rejected."""
-    return once_each(parse_records(Inputs(spark, data_dir)["chat_topic"]))
+    return once_each(parse_records(Inputs(spark, data_dir).topic()))
 
 
 def message_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its vocabulary words, its reserved words and its flag."""
     inputs = Inputs(spark, data_dir)
-    return messages_with_words(inputs["chat_topic"], inputs.lexicon())
+    return messages_with_words(inputs.topic(), inputs.lexicon())
 
 
 def chat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every employee, as sender and as receiver."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    store_chat_history(warehouse, inputs["chat_topic"], inputs.lexicon())
+    store_chat_history(warehouse, inputs.topic(), inputs.lexicon())
     return warehouse.read(tables.CHAT_HISTORY)
 
 

@@ -13,7 +13,7 @@ from crewhouse.operators.lexicon import Lexicon, word_table
 from crewhouse.operators.messages import all_messages, flagged_messages, valid_deliveries
 from crewhouse.operators.strikes import queued_strikes
 from crewhouse.operators.timeline import build_timeline, delivered_frames
-from crewhouse.session import in_parallel
+from crewhouse.session import in_parallel, spread
 from crewhouse.sources.extracts import read_extract, stream_extract
 from crewhouse.warehouse import TableSpec, Warehouse
 
@@ -66,14 +66,17 @@ class Inputs:
     def lexicon(self) -> Lexicon:
         return Lexicon(word_table(self["word_lists"]))
 
+    def topic(self) -> DataFrame:
+        return spread(self["chat_topic"], "msg_offset")
+
     def deliveries(self) -> DataFrame:
-        return valid_deliveries(self["chat_topic"])
+        return valid_deliveries(self.topic())
 
     def messages(self) -> DataFrame:
-        return all_messages(self["chat_topic"], self.lexicon())
+        return all_messages(self.topic(), self.lexicon())
 
     def flagged_messages(self) -> DataFrame:
-        return flagged_messages(self["chat_topic"], self.lexicon())
+        return flagged_messages(self.topic(), self.lexicon())
 
 
 def warehouse_with(spark: SparkSession, *contents: tuple[TableSpec, DataFrame]) -> Warehouse:

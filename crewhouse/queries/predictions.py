@@ -34,7 +34,7 @@ def leave_demand_forecast(
 def marked_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreserved words, scored by how typical they are of flagged messages."""
     inputs = Inputs(spark, data_dir)
-    return word_candidates.marked_word_candidates(messages_with_words(inputs["chat_topic"], inputs.lexicon()))
+    return word_candidates.marked_word_candidates(messages_with_words(inputs.topic(), inputs.lexicon()))
 
 
 def expected_salary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

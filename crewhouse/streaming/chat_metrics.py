@@ -10,6 +10,7 @@ from crewhouse.functions.dates import shifted, utc_month
 from crewhouse.operators import chat_activity, exchanges
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.messages import ENVELOPE, all_messages, flagged_messages
+from crewhouse.session import spread
 from crewhouse.streaming.batches import CATCH_UP, Batch, Reader, add_once, first_seen, follow
 from crewhouse.warehouse import Table, TableSpec, Warehouse, tables
 
@@ -81,10 +82,11 @@ def _consume(
     lexicon.flagging.freeze()
 
     def handle(batch: Batch) -> None:
+        delivered = spread(batch.rows, "msg_offset")
         if only_flagged:
-            messages = flagged_messages(batch.rows, lexicon).withColumn("flagged", F.lit(True))
+            messages = flagged_messages(delivered, lexicon).withColumn("flagged", F.lit(True))
         else:
-            messages = all_messages(batch.rows, lexicon).select(*ENVELOPE, "flagged")
+            messages = all_messages(delivered, lexicon).select(*ENVELOPE, "flagged")
         new_messages = first_seen(warehouse.table(tables.messages_seen_by(target)), messages, batch)
         update(warehouse.table(target), new_messages, batch)
 

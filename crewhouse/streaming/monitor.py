@@ -7,6 +7,7 @@ from crewhouse.functions.dates import utc_date
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.messages import all_messages, flag_label, once_each
 from crewhouse.policy import FLAGGED
+from crewhouse.session import spread
 from crewhouse.streaming.batches import CATCH_UP, Batch, Reader, first_seen, follow
 from crewhouse.warehouse import JdbcTarget, Warehouse, tables
 
@@ -42,7 +43,7 @@ def monitor_messages(
 
 def store_messages(warehouse: Warehouse, batch: Batch, lexicon: Lexicon) -> DataFrame:
     """Add a batch's new messages to the history, and return the flagged ones as rows for the strike queue."""
-    messages = all_messages(batch.rows, lexicon).select("*", flag_label(F.col("flagged")))
+    messages = all_messages(spread(batch.rows, "msg_offset"), lexicon).select("*", flag_label(F.col("flagged")))
     stored = first_seen(warehouse.table(tables.MESSAGES), messages, batch)
     return stored.where(F.col("is_flagged") == FLAGGED).select(
         F.col("msg_offset").alias("strike_id"),
