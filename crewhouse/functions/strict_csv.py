@@ -19,8 +19,8 @@ def lines(text: Column | str) -> Column:
 
 def starts_with_line(text: Column, line: Column) -> Column:
     """Whether the first line of a file is exactly `line`; false if that is null."""
-    found = (text == line) | text.startswith(F.concat(line, F.lit("\n"))) | text.startswith(F.concat(line, F.lit("\r\n")))
-    return F.coalesce(found, F.lit(False))
+    with_lf, with_crlf = (text.startswith(F.concat(line, F.lit(ending))) for ending in ("\n", "\r\n"))
+    return F.coalesce((text == line) | with_lf | with_crlf, F.lit(False))
 
 
 def fields(line: Column) -> Column:

@@ -13,7 +13,9 @@ from crewhouse.session import materialize
 BEHAVIOUR = ["sent", "flagged_sent", "flagged_received", "leave_days"]
 
 
-def employee_segments(employee_ids: DataFrame, message_counts: DataFrame, leave: DataFrame, segments: int = 5) -> DataFrame:
+def employee_segments(
+    employee_ids: DataFrame, message_counts: DataFrame, leave: DataFrame, segments: int = 5
+) -> DataFrame:
     """Every employee with their four behaviour counts and their `segment`."""
     days = leave_days(leave).groupBy("emp_id").agg(F.count("*").alias("leave_days"))
     counts = employee_ids.join(message_counts, "emp_id", "left").join(days, "emp_id", "left")

@@ -42,4 +42,5 @@ def strike_risk(strikes: DataFrame, employee_ids: DataFrame, month: date, traini
         "strike-months",
     )
     risk = fit_probability(rows.where(back.between(1, history_months - 1)), list(features), "struck")
-    return rows.where(back == 0).select("emp_id", F.col("earlier").alias("earlier_strikes"), risk.alias("risk"), "struck")
+    scored = rows.where(back == 0).withColumn("risk", risk)
+    return scored.select("emp_id", F.col("earlier").alias("earlier_strikes"), "risk", "struck")

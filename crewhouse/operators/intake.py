@@ -14,18 +14,21 @@ BAD_HEADER = "BAD_HEADER"
 BAD_SHAPE = "BAD_SHAPE"
 BAD_VALUE = "BAD_VALUE"
 
+LONG_FILE_BYTES = 2**20
 
-def check_lines(files: DataFrame) -> DataFrame:
+
+def check_lines(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
     """One row per non-empty line after the header, with its `outcome` and, in a struct named for its feed, its values.
 
-    The header line is there too, with a null outcome, so that a file without data still has a row.
+    The header line is there too, with a null outcome, so that a file without data still has a row. The lines of long
+    files are dealt out to many tasks; all others are checked where they are read.
     """
-    line, fields = F.col("line"), F.col("fields")
+    fields, is_long = F.col("fields"), F.octet_length("csv_text") > long_file_bytes
     lines = (
-        files.select("file_path", "feed", _header_ok().alias("header_ok"), "csv_text")
-        .select("file_path", "feed", "header_ok", F.posexplode(strict_csv.lines("csv_text")).alias("place", "line"))
-        .where((F.col("place") == 0) | (line != ""))
-        .withColumns({"line_no": F.col("place") + 1, "fields": strict_csv.fields(line)})
+        _lines(files.where(is_long))
+        .repartition("file_path", "place")
+        .unionByName(_lines(files.where(~is_long)))
+        .withColumns({"line_no": F.col("place") + 1, "fields": strict_csv.fields(F.col("line"))})
     )
     typed = lines.withColumns({feed.name: F.when(F.col("feed") == feed.name, _values(feed)) for feed in FEEDS})
     outcome = (
@@ -45,13 +48,10 @@ def good_rows(checked: DataFrame, feed: Feed) -> DataFrame:
 
 def rejects(files: DataFrame, checked: DataFrame) -> DataFrame:
     """Bad lines with their text and cause. A refused file is there whole, as line 0."""
-    refused = files.where(~_header_ok()).select(
-        "file_path", F.lit(0).alias("line_no"), "feed", F.lit(BAD_HEADER).alias("cause"), F.col("csv_text").alias("text")
-    )
-    bad_lines = checked.where(F.col("outcome").isin(BAD_SHAPE, BAD_VALUE)).select(
-        "file_path", "line_no", "feed", F.col("outcome").alias("cause"), F.col("line").alias("text")
-    )
-    return refused.unionByName(bad_lines)
+    refused = files.where(~_header_ok()).select("file_path", F.lit(0), "feed", F.lit(BAD_HEADER), "csv_text")
+    bad_lines = checked.where(F.col("outcome").isin(BAD_SHAPE, BAD_VALUE))
+    rejected = bad_lines.select("file_path", "line_no", "feed", "outcome", "line").union(refused)
+    return rejected.withColumnsRenamed({"outcome": "cause", "line": "text"})
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
@@ -66,29 +66,58 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
     )
 
 
+def with_file_name(files: DataFrame) -> DataFrame:
+    """Add `file_name` as the ledgers of branch sites give it: without any folder."""
+    return files.withColumn("file_name", F.substring_index("file_path", "/", -1))
+
+
 def file_states(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Whether the ledger shows each file as PROCESSED or PENDING at its site, and how often it was loaded."""
+    """Add whether the ledger shows each `file_name` as PROCESSED or PENDING at its site, and when and how often."""
     loads = (
         loaded_files(ledger)
         .groupBy("site_id", "file_name")
         .agg(F.count("*").alias("times_loaded"), F.min("executed_at").alias("first_loaded_at"))
     )
     return (
-        files.withColumn("file_name", F.substring_index("file_path", "/", -1))
-        .join(loads, ["site_id", "file_name"], "left")
-        .select("file_path", "site_id", "file_name", "times_loaded", "first_loaded_at")
+        files.join(loads, ["site_id", "file_name"], "left")
         .fillna(0, ["times_loaded"])
         .withColumn("file_state", F.when(F.col("times_loaded") > 0, "PROCESSED").otherwise("PENDING"))
     )
 
 
+def loading_delays(states: DataFrame) -> DataFrame:
+    """Per site and feed: how long delivered files waited for their first load, and the backlog of pending ones.
+
+    A load on record from before the file's last change took an earlier version of it; it counts as `changed_since`.
+    """
+    pending = F.col("times_loaded") == 0
+    changed = F.col("first_loaded_at") < F.col("modified_at")
+    wait = F.when(~changed, F.unix_seconds("first_loaded_at") - F.unix_seconds("modified_at"))
+    return states.groupBy("site_id", "feed").agg(
+        F.count("*").alias("files"),
+        F.count_if(pending).alias("pending"),
+        F.count_if(changed).alias("changed_since"),
+        F.avg(wait).alias("avg_wait_seconds"),
+        F.max(wait).alias("max_wait_seconds"),
+        F.min(F.when(pending, F.col("modified_at"))).alias("pending_since"),
+    )
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    return (
+        files.withColumn("header_ok", _header_ok())
+        .select("file_path", "feed", "header_ok", F.posexplode(strict_csv.lines("csv_text")).alias("place", "line"))
+        .where((F.col("place") == 0) | (F.col("line") != ""))
+    )
+
+
 def _header_ok() -> Column:
     return strict_csv.starts_with_line(F.col("csv_text"), _by_feed(lambda feed: F.lit(feed.header)))
 
 
 def _values(feed: Feed) -> Column:
-    places = enumerate(feed.fields)
-    return F.struct(*[strict_csv.typed(F.get("fields", at), field.data_type).alias(field.column) for at, field in places])
+    values = [strict_csv.typed(F.get("fields", at), field.data_type) for at, field in enumerate(feed.fields)]
+    return F.struct(*[value.alias(name) for value, name in zip(values, feed.columns, strict=True)])
 
 
 def _lost_a_value(feed: Feed) -> Column:

@@ -95,6 +95,43 @@ def leave_balance(leave: DataFrame, quotas: DataFrame, run_date: date) -> DataFr
     )
 
 
+def quota_outlook(leave: DataFrame, quotas: DataFrame, run_date: date, percent: int = QUOTA_USED_PERCENT) -> DataFrame:
+    """When this year's leave, taken or booked, passes the notice limit and when it overdraws the quota.
+
+    Employees whose leave stays within the limit are left out. The window holds at most one year of days.
+    """
+    days_used, quota = F.col("days_used"), F.col("leave_quota")
+
+    def first_day(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("leave_date")))
+
+    return (
+        leave_days(leave, year_start(run_date), year_end(run_date))
+        .withColumn("days_used", F.row_number().over(Window.partitionBy("emp_id").orderBy("leave_date")))
+        .join(quotas.where(F.col("quota_year") == run_date.year), "emp_id")
+        .groupBy("emp_id", quota)
+        .agg(
+            F.count("*").alias("planned_days"),
+            first_day(exceeds(days_used, percent, quota)).alias("over_limit_on"),
+            first_day(days_used > quota).alias("overdrawn_on"),
+        )
+        .where(F.col("over_limit_on").isNotNull())
+    )
+
+
+def leave_outside_employment(leave: DataFrame, careers: DataFrame) -> DataFrame:
+    """Leave days before an employee's hire or after their exit, which the leave reports count all the same."""
+    day = F.col("leave_date")
+    reason = F.when(day < F.col("hired_on"), "BEFORE_HIRE").when(day >= F.col("left_on"), "AFTER_EXIT")
+    return (
+        leave_days(leave)
+        .join(careers, "emp_id")
+        .where(reason.isNotNull())
+        .groupBy("emp_id", reason.alias("reason"))
+        .agg(F.count("*").alias("leave_days"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    )
+
+
 def leave_spells(leave: DataFrame, calendar: DataFrame) -> DataFrame:
     """Unbroken absences: runs of leave days with no working day between them.
 

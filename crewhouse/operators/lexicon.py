@@ -70,12 +70,12 @@ class WordSet:
 
     @cached_property
     def _inline_test(self) -> str | None:
-        """SQL that tests `word` for membership, or None if the set is too large. Hex needs no escaping."""
-        short_word = F.when(F.octet_length("word") <= INLINE_WORD_BYTES, F.hex("word"))
+        """SQL that tests `word` for membership, or None if the set is too large."""
+        short_word = F.when(F.octet_length("word") <= INLINE_WORD_BYTES, F.col("word").cast("binary"))
         spellings = [row[0] for row in self.words.select(short_word).limit(self.inline_limit + 1).collect()]
         if len(spellings) > self.inline_limit or None in spellings:
             return None
-        members = ", ".join(f"CAST(X'{spelling}' AS STRING)" for spelling in spellings)
+        members = ", ".join(_literal(spelling) for spelling in spellings)
         return f"word IN ({members})" if members else "false"
 
 
@@ -89,3 +89,8 @@ class Lexicon:
         self.marked = WordSet(marked, inline_limit)
         self.marked_lower_case = WordSet(marked.withColumn("word", F.lower("word")), inline_limit)
         self.flagging = WordSet(table.where("can_flag"), inline_limit)
+
+
+def _literal(spelling: bytes) -> str:
+    """A word in SQL. Anything but plain letters and digits is written in hex, which needs no escaping."""
+    return f"'{spelling.decode()}'" if spelling.isalnum() else f"CAST(X'{spelling.hex()}' AS STRING)"

@@ -65,13 +65,14 @@ def influence(
         people = links.where(F.col("sender") == F.col("receiver"))
         head_count = people.count() or 1
         scores = people.select("sender", "shards", F.lit(1 / head_count).alias("influence"))
+        each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+        inflow = damping * F.sum(F.col("influence") * F.col("share"))
         for _ in range(iterations):
-            sharded = scores.select("sender", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "influence")
             observed = Observation()
             inflows = checkpoint(
-                links.join(sharded.hint("merge"), ["sender", "shard"])
+                links.join(scores.select("sender", each_shard, "influence").hint("merge"), ["sender", "shard"])
                 .groupBy(F.col("receiver").alias("sender"))
-                .agg((damping * F.sum(F.col("influence") * F.col("share"))).alias("inflow"), F.max("shards").alias("shards"))
+                .agg(inflow.alias("inflow"), F.max("shards").alias("shards"))
                 .observe(observed, F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("total"))
             )
             scores = inflows.withColumn("influence", F.col("inflow") + (1 - observed.get["total"]) / head_count)
@@ -90,8 +91,8 @@ def communities(contacts: DataFrame, max_iterations: int = 10, settled_share: fl
     ties = both_sides(contacts).groupBy("emp_id", "other_id").agg(F.sum("messages").alias("messages"))
     volumes = ties.groupBy("emp_id").agg(F.sum("messages").alias("volume"))
     # Whole numbers add up to the same total in any order, so that the result does not depend on the partitioning.
-    weight = F.expr("messages * 1000000 div volume").alias("weight")
-    votes = ties.join(volumes, "emp_id").select(F.col("emp_id").alias("voter"), F.col("other_id").alias("emp_id"), weight)
+    weight = F.expr("messages * 1000000 div volume")
+    votes = ties.join(volumes, "emp_id").select("emp_id", "other_id", weight).toDF("voter", "emp_id", "weight")
     own_votes = votes.groupBy("emp_id").agg(F.max("weight").alias("weight")).withColumn("voter", F.col("emp_id"))
     votes = materialize(votes.unionByName(own_votes), "votes")
 

@@ -10,8 +10,8 @@ from crewhouse.functions.dates import epoch_date, utc_date
 from crewhouse.operators.groups import preceding_max
 from crewhouse.sources import feeds
 
-# A block holds at most 2^20 distinct offsets, which bounds the window over it.
-OFFSET_BLOCK_BITS = 20
+# A block holds at most 2^14 distinct offsets, which bounds the window over it.
+OFFSET_BLOCK_BITS = 14
 LATENESS_LIMITS = {"late_over_minute": 60, "late_over_hour": 3600, "late_over_day": 86_400}
 
 

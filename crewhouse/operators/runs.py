@@ -19,10 +19,9 @@ _TARGET = ["site_id", "table_name"]
 _ORDER = ["executed_at", "run_id"]
 
 
-def mode_after(status: Column, script_type: Column) -> Column:
-    """The kind of load that follows a record. A table is loaded from scratch until that has once succeeded."""
-    has_content = (status == SUCCESS) | ((status == FAILED) & (script_type == INCREMENTAL))
-    return F.when(has_content, INCREMENTAL).otherwise(FIRST_LOAD)
+def has_been_loaded(status: Column | str | None, script_type: Column | str | None) -> Column | bool:
+    """Whether a table's last record, as columns or as plain values, shows that its first load has succeeded."""
+    return (status == SUCCESS) | ((status == FAILED) & (script_type == INCREMENTAL))
 
 
 def loaded_files(ledger: DataFrame) -> DataFrame:
@@ -34,13 +33,14 @@ def loaded_files(ledger: DataFrame) -> DataFrame:
 def next_modes(ledger: DataFrame, names_per_list: int = NAMES_PER_LIST) -> DataFrame:
     """The last record and the next kind of load for every site and table, also where a site has never tried one."""
     last = last_per_key(ledger.select(*_TARGET, *_ORDER, "status", "script_type"), _TARGET, _ORDER)
+    loaded = has_been_loaded(F.col("status"), F.col("script_type"))
     return (
         _all_targets(ledger, names_per_list)
         .join(last, _TARGET, "left")
         .select(
             *_TARGET,
             *[F.col(name).alias(f"last_{name}") for name in ("run_id", "executed_at", "status")],
-            mode_after(F.col("status"), F.col("script_type")).alias("next_mode"),
+            F.when(loaded, INCREMENTAL).otherwise(FIRST_LOAD).alias("next_mode"),
         )
     )
 

@@ -64,7 +64,8 @@ def advance_standings(standings: DataFrame, strikes: DataFrame, run_date: date,
     strikes = dated_through(strikes, run_date).select(STRIKE_COLUMNS)
     added = strikes.groupBy("emp_id").agg(F.count("*").alias("total_strikes"))
     affected = standings.join(added, "emp_id", "left_semi")
-    totals = added.unionByName(affected.select(added.columns)).groupBy("emp_id").sum("total_strikes").toDF(*added.columns)
+    total = F.sum("total_strikes").alias("total_strikes")
+    totals = added.unionByName(affected.select(added.columns)).groupBy("emp_id").agg(total)
     kept = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("effective_strikes")
     advanced = (
         effective_strikes(strikes.unionByName(affected.select("emp_id", F.inline("effective_strikes"))), cooldown)

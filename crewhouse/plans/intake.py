@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from crewhouse.operators import intake
 from crewhouse.session import cached, in_parallel
 from crewhouse.sources.feeds import FEEDS
+from crewhouse.sources.landing import Landing
 from crewhouse.warehouse import Warehouse, tables
+from crewhouse.warehouse.ledger import listed_name
 
 
 def accept_files(warehouse: Warehouse, files: DataFrame) -> None:
@@ -25,3 +27,9 @@ def archive_files(warehouse: Warehouse, files: DataFrame, ledger: DataFrame) ->
     states.replace(intake.file_states(files, ledger))
     processed = states.read().where(F.col("times_loaded") > 0)
     warehouse.table(tables.FILE_ARCHIVE).append_missing(files.join(processed, "file_path", "left_semi"))
+
+
+def archive_landing(warehouse: Warehouse, landing: Landing) -> None:
+    """Archive the files that this warehouse's own loads have taken in. The landing folder is left as it is."""
+    files = landing.whole_files(warehouse.ledger.site_id).withColumn("file_name", listed_name("file_path"))
+    archive_files(warehouse, files, warehouse.ledger.records())

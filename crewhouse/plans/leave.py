@@ -83,7 +83,9 @@ def report_quota_usage(warehouse: Warehouse, run_date: date) -> None:
         report.replace(leave_reports.quota_usage(leave, quotas, run_date))
 
 
-def backfill_upcoming_leave(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame, first: date, last: date) -> None:
+def backfill_upcoming_leave(
+    warehouse: Warehouse, feed: DataFrame, calendar: DataFrame, first: date, last: date
+) -> None:
     """Rebuild the upcoming-leave reports of past run dates. Reports of other dates stay as they are."""
     dates = [f"run_date={first + timedelta(days=n)}" for n in range((last - first).days + 1)]
     with warehouse.ledger.attempt(tables.UPCOMING_LEAVE_HISTORY.name, "backfill_upcoming_leave", INCREMENTAL, last):

@@ -32,8 +32,8 @@ def feed_load(warehouse: Warehouse, landing: Landing, feed: Feed, spec: TableSpe
     """
     mode = warehouse.ledger.last_run(spec.name).next_mode
     with warehouse.ledger.attempt(spec.name, f"load_{feed.name}", mode, run_date) as attempt:
-        processed = set() if mode == FIRST_LOAD else warehouse.ledger.processed_files(spec.name)
-        attempt.files = [name for name in landing.files(feed, run_date) if name not in processed]
+        delivered = landing.files(feed, run_date)
+        attempt.files = delivered if mode == FIRST_LOAD else warehouse.ledger.unprocessed(spec.name, delivered)
         table = warehouse.table(spec)
         yield Load(table, landing.read(feed, attempt.files), mode == FIRST_LOAD, bool(attempt.files))
         attempt.row_count = table.read().count()

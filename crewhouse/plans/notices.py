@@ -14,12 +14,12 @@ from crewhouse.warehouse.table import isolated
 _KEY = ["notice_date", "emp_id"]
 
 
-def send_monthly_notices(warehouse: Warehouse, outbox: str, run_date: date) -> None:
+def write_monthly_notices(warehouse: Warehouse, outbox: str, run_date: date) -> None:
     """Write the notices of the run date's month from the stored tables. Running it again sends nobody a second one."""
     notice_date = run_date.replace(day=1)
     usage = leave_reports.quota_usage(warehouse.read(tables.LEAVE), warehouse.read(tables.QUOTA), notice_date)
-    due = leave_reports.quota_notices(usage.withColumn("notice_date", F.lit(notice_date)), warehouse.read(tables.EMPLOYEE))
-    write_notices(warehouse, due, outbox, run_date)
+    usage = usage.withColumn("notice_date", F.lit(notice_date))
+    write_notices(warehouse, leave_reports.quota_notices(usage, warehouse.read(tables.EMPLOYEE)), outbox, run_date)
 
 
 def write_notices(warehouse: Warehouse, due: DataFrame, outbox: str, run_date: date) -> None:

@@ -14,6 +14,7 @@ from crewhouse.operators.runs import INCREMENTAL
 from crewhouse.operators.strikes import Cooldown
 from crewhouse.policy import SNAPSHOT_TIME
 from crewhouse.warehouse import Warehouse, tables
+from crewhouse.warehouse.table import Marks
 
 
 class NotReady(RuntimeError):
@@ -21,26 +22,35 @@ class NotReady(RuntimeError):
 
 
 def consume_strikes(warehouse: Warehouse, queue: DataFrame) -> None:
-    """Apply the queued strikes that have not been consumed, and add them to the strike history.
-
-    They are first claimed under the next number, which marks them as consumed; the pay table notes the last claim it
-    contains. After a stop the open claim is simply extended and applied.
+    """Apply the queued strikes that have not been consumed, and add them to the strike history."""
+    claim = _claim_waiting(warehouse, queue)
+    claimed = warehouse.table(tables.CLAIMED_STRIKES).read([f"claim={claim}"])
+    if not claimed.isEmpty():
+        warehouse.table(tables.STRIKE_HISTORY).append_missing(claimed)
+        warehouse.table(tables.PAY).merge(claimed, salaries.apply_strikes, {"claim": claim})
+
+
+def rebuild_pay(
+    warehouse: Warehouse,
+    pay: DataFrame,
+    all_strikes: DataFrame,
+    run_date: date,
+    cooldown: Cooldown,
+    marks: Marks | None = None,
+) -> None:
+    """Write the pay table as it stands on the run date, from the salaries in `pay` and the whole strike history."""
+    counts = strikes.live_counts(all_strikes, run_date, cooldown)
+    warehouse.table(tables.PAY).replace(salaries.pay_at_counts(pay, counts), marks=marks)
+
+
+def recount_strikes(warehouse: Warehouse, queue: DataFrame, run_date: date, cooldown: Cooldown) -> None:
+    """Consume the strikes dated up to the run date and rebuild the stored pay table from all that ever were.
+
+    This takes the place of the nightly sweep. It works for any cooldown rule, and puts late strikes where they belong.
     """
-    pay, claimed = warehouse.table(tables.PAY), warehouse.table(tables.CLAIMED_STRIKES)
-    claim = (pay.mark("claim") or 0) + 1
-    waiting = strikes.queued_strikes(queue).join(claimed.read(), "strike_id", "left_anti")
-    claimed.append(waiting.withColumn("claim", F.lit(claim)))
-    open_claim = claimed.read([f"claim={claim}"])
-    if open_claim.isEmpty():
-        return
-    warehouse.table(tables.STRIKE_HISTORY).append_missing(open_claim)
-    pay.merge(open_claim, salaries.apply_strikes, {"claim": claim})
-
-
-def rebuild_pay(warehouse: Warehouse, pay: DataFrame, queue: DataFrame, run_date: date, cooldown: Cooldown) -> None:
-    """Write the pay table as it stands on the run date, from the salaries in `pay` and all strikes ever queued."""
-    counts = strikes.live_counts(strikes.queued_strikes(queue), run_date, cooldown)
-    warehouse.table(tables.PAY).replace(salaries.pay_at_counts(pay, counts))
+    claim = _claim_waiting(warehouse, strikes.dated_through(queue, run_date))
+    pay, claimed = warehouse.read(tables.PAY), warehouse.read(tables.CLAIMED_STRIKES)
+    rebuild_pay(warehouse, pay, claimed, run_date, cooldown, {"claim": claim})
 
 
 def sweep_strikes(warehouse: Warehouse, run_date: date) -> None:
@@ -76,14 +86,25 @@ def reconcile_salaries(warehouse: Warehouse, queue: DataFrame, run_date: date) -
     """
     with warehouse.job(tables.PAY, "reconcile_salaries", run_date, INCREMENTAL) as pay:
         take_snapshot(warehouse, queue, datetime.combine(run_date, SNAPSHOT_TIME))
-        hand_over = warehouse.ledger.last_run(tables.SALARY_UPDATE.name)
-        if not hand_over.succeeded_on(run_date):
+        if not warehouse.ledger.last_run(tables.SALARY_UPDATE.name).succeeded_on(run_date):
             raise NotReady(f"the salary updates of {run_date} have not been handed over")
         consume_strikes(warehouse, queue)
-        applied = {"hand_over": hand_over.run_id}
+        updates, snapshot = warehouse.table(tables.SALARY_UPDATE), warehouse.read(tables.SALARY_SNAPSHOT)
+        applied = {"hand_over": updates.mark("hand_over")}
         if not pay.has_marks(applied):
-            updates, snapshot = warehouse.read(tables.SALARY_UPDATE), warehouse.read(tables.SALARY_SNAPSHOT)
-            pay.replace(salaries.reconcile_salaries(pay.read(), updates, snapshot), marks=applied)
+            pay.replace(salaries.reconcile_salaries(pay.read(), updates.read(), snapshot), marks=applied)
+
+
+def _claim_waiting(warehouse: Warehouse, queue: DataFrame) -> int:
+    """Mark the waiting strikes as consumed, under the first claim number that the pay table does not contain yet.
+
+    After a stop that number is still open, so the claim is simply extended.
+    """
+    claimed = warehouse.table(tables.CLAIMED_STRIKES)
+    claim = (warehouse.table(tables.PAY).mark("claim") or 0) + 1
+    waiting = strikes.queued_strikes(queue).join(claimed.read(), "strike_id", "left_anti")
+    claimed.append(waiting.withColumn("claim", F.lit(claim)))
+    return claim
 
 
 def _apply_sweep(warehouse: Warehouse, sweep_date: date) -> None:

@@ -13,10 +13,10 @@ from crewhouse.plans.loading import feed_load, load_append_only
 from crewhouse.session import cached, in_parallel
 from crewhouse.sources import feeds
 from crewhouse.sources.landing import Landing
-from crewhouse.warehouse import JdbcTarget, Warehouse, tables
+from crewhouse.warehouse import JdbcDatabase, Warehouse, tables
 
 
-def run_staff_day(warehouse: Warehouse, landing: Landing, run_date: date, database: JdbcTarget | None = None) -> None:
+def run_staff_day(warehouse: Warehouse, landing: Landing, run_date: date, database: JdbcDatabase | None = None) -> None:
     """Load employees and time frames side by side, and report headcount once the timeline has loaded."""
 
     def timeline_then_headcount() -> None:
@@ -30,7 +30,7 @@ def load_employees(warehouse: Warehouse, landing: Landing, run_date: date) -> No
     load_append_only(warehouse, landing, feeds.EMPLOYEE, tables.EMPLOYEE, run_date, employee_master)
 
 
-def load_timeline(warehouse: Warehouse, landing: Landing, run_date: date, database: JdbcTarget | None = None) -> None:
+def load_timeline(warehouse: Warehouse, landing: Landing, run_date: date, database: JdbcDatabase | None = None) -> None:
     """Build the timeline and start the pay table from it; afterwards merge new files and hand over their salaries."""
     with feed_load(warehouse, landing, feeds.TIMEFRAME, tables.TIMELINE, run_date) as load:
         frames = timeline.delivered_frames(load.rows)
@@ -44,7 +44,7 @@ def load_timeline(warehouse: Warehouse, landing: Landing, run_date: date, databa
             hand_over_salaries(warehouse, frames, run_date, database)
 
 
-def start_pay_table(warehouse: Warehouse, run_date: date, database: JdbcTarget | None = None) -> None:
+def start_pay_table(warehouse: Warehouse, run_date: date, database: JdbcDatabase | None = None) -> None:
     """Write a new pay table, without strikes, for everyone who is active in the stored timeline."""
     with warehouse.job(tables.PAY, "start_pay_table", run_date) as pay:
         pay.replace(starting_pay(warehouse.read(tables.TIMELINE)))
@@ -53,17 +53,18 @@ def start_pay_table(warehouse: Warehouse, run_date: date, database: JdbcTarget |
 
 
 def hand_over_salaries(
-    warehouse: Warehouse, frames: DataFrame, run_date: date, database: JdbcTarget | None = None
+    warehouse: Warehouse, frames: DataFrame, run_date: date, database: JdbcDatabase | None = None
 ) -> None:
     """Replace the hand-over table with one update per employee from newly delivered frames.
 
-    A further run on the same date adds to it instead, so that it cannot wipe out updates that are not applied yet.
+    Hand-overs are numbered. If the pay table has not taken in the last one, its updates are carried into this one, so
+    that a salary merge that failed or was skipped loses nothing.
     """
     with warehouse.job(tables.SALARY_UPDATE, "hand_over_salaries", run_date, INCREMENTAL) as table:
-        updates = timeline.salary_updates(frames)
-        if table.mark("run_date") == run_date.isoformat():
+        updates, last = timeline.salary_updates(frames), table.mark("hand_over") or 0
+        if last and warehouse.table(tables.PAY).mark("hand_over") != last:
             updates = upsert(table.read(), updates, ["emp_id"])
-        table.replace(updates, marks={"run_date": run_date.isoformat()})
+        table.replace(updates, marks={"hand_over": last + 1})
         if database:
             database.replace(tables.SALARY_UPDATE.name, table.read())
 

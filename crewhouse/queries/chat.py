@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewhouse.operators import chat_activity, exchanges, network, word_usage
+from crewhouse.operators import chat_activity, exchanges, network, pay_review, word_usage
 from crewhouse.operators.messages import messages_with_words, once_each, parse_records
 from crewhouse.operators.strikes import Cooldown, live_counts
 from crewhouse.operators.timeline import careers
@@ -59,6 +59,12 @@ def repeated_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchanges.repeated_targeting(Inputs(spark, data_dir).flagged_messages())
 
 
+def deactivation_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For everyone whom their messages deactivate: the messages that led there, with the reserved words in them."""
+    inputs = Inputs(spark, data_dir)
+    return pay_review.deactivation_evidence(inputs.deliveries(), inputs.lexicon())
+
+
 def marked_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each reserved word is used, and how many flags would go without it."""
     inputs = Inputs(spark, data_dir)

@@ -61,6 +61,12 @@ REPEATED_TARGETING = f"""
     FROM loads GROUP BY ALL HAVING peak_load >= 3
 """
 
+DEACTIVATION_EVIDENCE = f"""
+    SELECT emp_id, msg_offset, sent_at, receiver, message, marked_words, live_strikes
+    FROM ({shared.monthly_cooldown_ledger(shared.MESSAGE_STRIKES)}) JOIN ({shared.MESSAGES}) ON strike_id = msg_offset
+    QUALIFY strike_no <= min(strike_no) FILTER (live_strikes = 10) OVER (PARTITION BY emp_id)
+"""
+
 MARKED_WORD_USAGE = f"""
     SELECT word, in_vocab, {_USAGE}, count(DISTINCT msg_offset) FILTER (marked_words = [word]) AS sole_cause
     FROM ({shared.WORDS}) LEFT JOIN ({_WORD_USES}) USING (word) WHERE in_marked GROUP BY word, in_vocab

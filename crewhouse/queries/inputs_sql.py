@@ -125,6 +125,7 @@ MESSAGES = f"""
 FLAGGED_MESSAGES = f"SELECT * FROM ({MESSAGES}) WHERE is_flagged = 'Yes'"
 MESSAGE_TOTALS = "count(*) AS messages, count(*) FILTER (is_flagged = 'Yes') AS flagged"
 
+MESSAGE_STRIKES = f"SELECT msg_offset AS strike_id, sender AS emp_id, sent_at AS strike_time FROM ({FLAGGED_MESSAGES})"
 ALL_STRIKES = "SELECT strike_id, sender AS emp_id, strike_time FROM strike_queue"
 STRIKES_SO_FAR = f"{ALL_STRIKES} WHERE strike_time::DATE <= '2024-10-01'"
 
@@ -143,7 +144,8 @@ def monthly_cooldown_ledger(strikes: str) -> str:
             FROM walk w JOIN numbered n ON n.emp_id = w.emp_id AND n.strike_no = w.strike_no + 1
             WHERE w.live < 10
         )
-        SELECT numbered.*, coalesce(live, 10)::INT AS live_strikes FROM numbered LEFT JOIN walk USING (emp_id, strike_no)
+        SELECT numbered.*, coalesce(live, 10)::INT AS live_strikes
+        FROM numbered LEFT JOIN walk USING (emp_id, strike_no)
     """
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewhouse.functions.dates import year_end, year_start
 from crewhouse.operators import leave_history, leave_reports
 from crewhouse.operators.calendar import working_day_calendar
+from crewhouse.operators.timeline import careers
 from crewhouse.plans import leave, notices
 from crewhouse.queries.inputs import RUN_DATE, Inputs, warehouse_with
 from crewhouse.warehouse import Warehouse, tables
@@ -37,7 +38,7 @@ def quota_usage_report(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 
 def quota_notices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Write the notices of every month start of the year so far, each from the files known then; return their record."""
+    """The record of the notices written for every month start of the year so far, each from the files known then."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     usage = leave_history.quota_usage_by_month(
         inputs["leave_feed"], inputs.calendar(), inputs.quotas(), year_start(run_date), run_date
@@ -84,6 +85,24 @@ def leave_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return leave_history.change_log(inputs["leave_feed"], inputs.calendar())
 
 
+def leave_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each leave file, how many of its rows stand in the leave table and why the others do not."""
+    inputs = Inputs(spark, data_dir)
+    return leave_history.row_accounting(inputs["leave_feed"], inputs.calendar())
+
+
+def quota_outlook(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The dates on which taken and booked leave passes 80% of the quota and overdraws it, as an early warning."""
+    inputs = Inputs(spark, data_dir)
+    return leave_reports.quota_outlook(inputs.leave(), inputs.quotas(), run_date)
+
+
+def leave_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave that is booked for days before an employee's hire or after their exit."""
+    inputs = Inputs(spark, data_dir)
+    return leave_reports.leave_outside_employment(inputs.leave(), careers(inputs.frames()))
+
+
 def _with_upcoming_leave(inputs: Inputs, run_date: date) -> Warehouse:
     upcoming = inputs.leave().where(F.col("leave_date").between(run_date, year_end(run_date)))
     return warehouse_with(inputs.spark, (tables.LEAVE, upcoming), (tables.HOLIDAY, inputs.calendar()))

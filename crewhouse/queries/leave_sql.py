@@ -123,3 +123,39 @@ LEAVE_CHANGE_LOG = f"""
            count(*) FILTER (old_status = 'ACTIVE' AND status IS DISTINCT FROM old_status) AS cancelled
     FROM compared GROUP BY ALL
 """
+
+LEAVE_ROW_ACCOUNTING = f"""
+    WITH fates AS (
+        SELECT file_date, CASE
+            WHEN emp_id IS NULL OR leave_date IS NULL THEN 'no key'
+            WHEN isodow(leave_date) > 5 THEN 'weekend'
+            WHEN NOT {shared.is_working_day("leave_date")} THEN 'holiday'
+            WHEN row_number() OVER (PARTITION BY emp_id, leave_date ORDER BY file_date DESC, row_id DESC) = 1
+            THEN 'stands' ELSE 'superseded' END AS fate
+        FROM leave_feed
+    )
+    SELECT file_date, count(*) AS total_rows, count(*) FILTER (fate = 'no key') AS without_key,
+           count(*) FILTER (fate = 'weekend') AS on_weekend, count(*) FILTER (fate = 'holiday') AS on_holiday,
+           count(*) FILTER (fate = 'stands') AS standing, count(*) FILTER (fate = 'superseded') AS superseded
+    FROM fates GROUP BY file_date
+"""
+
+QUOTA_OUTLOOK = f"""
+    SELECT emp_id, leave_quota, len(planned) AS planned_days,
+           planned[leave_quota::BIGINT * 80 // 100 + 1] AS over_limit_on,
+           planned[leave_quota::BIGINT + 1] AS overdrawn_on
+    FROM (
+        SELECT emp_id, list(leave_date ORDER BY leave_date) AS planned
+        FROM ({shared.LEAVE_DAYS}) WHERE year(leave_date) = 2024 GROUP BY emp_id
+    ) JOIN ({shared.quotas_of("quota_year = 2024")}) USING (emp_id)
+    WHERE leave_quota > 0 AND over_limit_on IS NOT NULL
+"""
+
+LEAVE_OUTSIDE_EMPLOYMENT = f"""
+    SELECT emp_id, if(leave_date < hired_on, 'BEFORE_HIRE', 'AFTER_EXIT') AS reason, count(*) AS leave_days,
+           min(leave_date) AS first_day, max(leave_date) AS last_day
+    FROM ({shared.LEAVE_DAYS}) away JOIN (SELECT emp_id, hired_on FROM ({shared.LATEST_FRAMES})) USING (emp_id)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM ({shared.TIMELINE}) frames WHERE frames.emp_id = away.emp_id AND {shared.covers("leave_date")})
+    GROUP BY ALL
+"""

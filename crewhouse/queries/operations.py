@@ -35,10 +35,17 @@ def landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the processed files, and return for every file whether and how often it was loaded."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    archive_files(warehouse, inputs["landing_files"], inputs["run_ledger"])
+    archive_files(warehouse, intake.with_file_name(inputs["landing_files"]), inputs["run_ledger"])
     return warehouse.read(tables.FILE_STATES)
 
 
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and feed, how long files waited to be loaded and how many still do."""
+    inputs = Inputs(spark, data_dir)
+    files = intake.with_file_name(inputs["landing_files"])
+    return intake.loading_delays(intake.file_states(files, inputs["run_ledger"]))
+
+
 def ledger_next_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each site's next load of each table is a first load or an incremental one."""
     return runs.next_modes(Inputs(spark, data_dir)["run_ledger"])
@@ -57,10 +64,8 @@ def ledger_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing keys, repeated rows and conflicting rows in every delivered file."""
     inputs = Inputs(spark, data_dir)
-    extracts = {f"{feed.name}_feed": feed for feed in FEEDS}
-    return _union_all(
-        quality.feed_quality(inputs[name], feed).select(F.lit(name).alias("feed"), "*") for name, feed in extracts.items()
-    )
+    figures = {feed.extract: quality.feed_quality(inputs[feed.extract], feed) for feed in FEEDS}
+    return _union_all(rows.select(F.lit(name).alias("feed"), "*") for name, rows in figures.items())
 
 
 def unknown_employees(spark: SparkSession, data_dir: str) -> DataFrame:

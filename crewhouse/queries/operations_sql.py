@@ -48,10 +48,12 @@ LANDING_CSV_LOAD = f"""
 """
 
 LANDING_FILE_VALIDATION = f"""
-    SELECT file_path, l.feed, count(c.feed) > 0 AS header_ok, count(*) FILTER (line_no > 1 AND line <> '') AS data_lines,
+    SELECT file_path, l.feed, count(c.feed) > 0 AS header_ok,
+           count(*) FILTER (line_no > 1 AND line <> '') AS data_lines,
            count(*) FILTER (outcome = 'good') AS good_lines, count(*) FILTER (outcome = 'shape') AS bad_shape,
            count(*) FILTER (outcome = 'value') AS bad_value,
-           CASE WHEN NOT header_ok THEN 'REFUSED' WHEN good_lines = data_lines THEN 'CLEAN' ELSE 'PARTIAL' END AS verdict
+           CASE WHEN NOT header_ok THEN 'REFUSED'
+                WHEN good_lines = data_lines THEN 'CLEAN' ELSE 'PARTIAL' END AS verdict
     FROM ({_LINES}) l LEFT JOIN ({_CHECKED_LINES}) c USING (file_path, line_no) GROUP BY file_path, l.feed
 """
 
@@ -64,6 +66,18 @@ LANDING_ARCHIVE = """
     GROUP BY file_path, f.site_id, file_name
 """
 
+LANDING_DELAYS = f"""
+    WITH waits AS (
+        SELECT *, CASE WHEN first_loaded_at >= modified_at
+                       THEN floor(epoch(first_loaded_at)) - floor(epoch(modified_at)) END::BIGINT AS wait
+        FROM ({LANDING_ARCHIVE}) JOIN landing_files USING (file_path, site_id)
+    )
+    SELECT site_id, feed, count(*) AS files, count(*) FILTER (file_state = 'PENDING') AS pending,
+           count(*) FILTER (first_loaded_at < modified_at) AS changed_since, avg(wait) AS avg_wait_seconds,
+           max(wait) AS max_wait_seconds, min(modified_at) FILTER (file_state = 'PENDING') AS pending_since
+    FROM waits GROUP BY site_id, feed
+"""
+
 LEDGER_NEXT_MODE = """
     WITH targets AS (
         SELECT site_id, unnest((SELECT list(DISTINCT table_name) FROM run_ledger)) AS table_name
@@ -135,7 +149,8 @@ UNKNOWN_EMPLOYEES = """
 
 TOPIC_LATENESS = """
     WITH records AS (
-        SELECT sent_at, count(*) AS copies, epoch_us(max(sent_at) OVER (ORDER BY msg_offset)) - epoch_us(sent_at) AS late
+        SELECT sent_at, count(*) AS copies,
+               epoch_us(max(sent_at) OVER (ORDER BY msg_offset)) - epoch_us(sent_at) AS late
         FROM chat_topic GROUP BY msg_offset, sent_at
     )
     SELECT sent_at::DATE AS sent_date, count(*) AS record_count, sum(copies - 1)::BIGINT AS redeliveries,

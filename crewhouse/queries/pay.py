@@ -5,8 +5,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from crewhouse.functions.dates import year_start
-from crewhouse.operators import payroll, salaries, strikes
+from crewhouse.operators import pay_review, payroll, salaries, strikes
 from crewhouse.operators.strikes import Cooldown
+from crewhouse.operators.timeline import careers
 from crewhouse.plans import pay
 from crewhouse.plans.staff import hand_over_salaries
 from crewhouse.policy import SNAPSHOT_TIME
@@ -84,7 +85,25 @@ def top_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return strikes.top_offenders(inputs.strikes(), inputs["pay_state"])
 
 
+def pay_timeline_drift(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The employees about whom the pay table and the timeline disagree, and in what."""
+    inputs = Inputs(spark, data_dir)
+    return pay_review.timeline_drift(inputs["pay_state"], careers(inputs.frames()), run_date)
+
+
+def duplicate_strike_impact(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """What strikes that were queued more than once have cost their senders."""
+    inputs = Inputs(spark, data_dir)
+    return pay_review.duplicate_impact(inputs.strikes(), inputs["pay_state"], run_date)
+
+
+def strike_outlook(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How close each employee with live strikes is to deactivation, and when their full pay will be back."""
+    inputs = Inputs(spark, data_dir)
+    return pay_review.strike_outlook(inputs.strikes(), inputs["pay_state"], run_date)
+
+
 def _rebuilt_pay(inputs: Inputs, run_date: date, cooldown: Cooldown) -> DataFrame:
     warehouse = Warehouse.temporary(inputs.spark)
-    pay.rebuild_pay(warehouse, inputs["pay_state"], inputs["strike_queue"], run_date, cooldown)
+    pay.rebuild_pay(warehouse, inputs["pay_state"], inputs.strikes(), run_date, cooldown)
     return warehouse.read(tables.PAY)

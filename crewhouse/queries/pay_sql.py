@@ -161,3 +161,38 @@ TOP_OFFENDERS = """
            emp_id, strikes, strikes / sum(strikes) OVER peers AS strike_share
     FROM counts WINDOW peers AS (PARTITION BY month_start, designation) QUALIFY place <= 3
 """
+
+PAY_TIMELINE_DRIFT = f"""
+    WITH latest AS (
+        SELECT *, CASE WHEN end_date IS NOT NULL THEN greatest(start_date, end_date) END AS left_on
+        FROM ({shared.LATEST_FRAMES})
+    )
+    SELECT emp_id, CASE
+        WHEN t.emp_id IS NULL THEN 'NO_TIMELINE'
+        WHEN left_on <= '2024-10-01' THEN if(p.status = 'ACTIVE', 'PAID_AFTER_EXIT', NULL)
+        WHEN p.emp_id IS NULL THEN 'NOT_ON_PAYROLL'
+        WHEN p.status <> 'ACTIVE' THEN 'DEACTIVATED_BUT_EMPLOYED'
+        WHEN p.designation = 'A' AND p.salary = 1 THEN 'PLACEHOLDER'
+        WHEN p.designation <> t.designation THEN 'OTHER_DESIGNATION'
+        WHEN p.salary <> t.salary THEN 'OTHER_SALARY' END AS finding,
+        t.designation, t.salary, left_on, p.designation AS pay_designation, p.salary AS pay_salary,
+        p.status AS pay_status
+    FROM latest t FULL JOIN pay_state p USING (emp_id) WHERE finding IS NOT NULL
+"""
+
+_STRIKES_ONCE = f"SELECT min(strike_id) AS strike_id, emp_id, strike_time FROM ({shared.STRIKES_SO_FAR}) GROUP BY ALL"
+
+DUPLICATE_STRIKE_IMPACT = f"""
+    SELECT emp_id, copies, actual.strike_cnt, fair.strike_cnt AS fair_strike_cnt,
+           fair.active_salary - actual.active_salary AS salary_lost, actual.status <> fair.status AS wrongly_deactivated
+    FROM (SELECT emp_id, count(*) - count(DISTINCT strike_time) AS copies FROM ({shared.STRIKES_SO_FAR}) GROUP BY ALL)
+    JOIN ({STRIKE_STATE_MONTHLY}) actual USING (emp_id)
+    JOIN ({pay_at(shared.monthly_cooldown_counts(_STRIKES_ONCE))}) fair USING (emp_id)
+    WHERE copies > 0
+"""
+
+STRIKE_OUTLOOK = f"""
+    SELECT emp_id, strike_cnt, 10 - strike_cnt AS strikes_left, salary - active_salary AS salary_withheld,
+           (DATE '2024-10-01' + to_months(strike_cnt))::DATE AS full_pay_on
+    FROM ({STRIKE_STATE_MONTHLY}) WHERE strike_cnt BETWEEN 1 AND 9
+"""

@@ -6,10 +6,7 @@ from crewhouse.queries.pay_sql import pay_at
 
 STREAM_MESSAGE_MONITOR = f"SELECT msg_offset, sent_at, sender, receiver, message, is_flagged FROM ({shared.MESSAGES})"
 
-_MESSAGE_STRIKES = f"""
-    SELECT msg_offset AS strike_id, sender AS emp_id, sent_at AS strike_time
-    FROM ({shared.FLAGGED_MESSAGES}) WHERE sent_at::DATE <= '2024-10-01'
-"""
+_MESSAGE_STRIKES = f"{shared.MESSAGE_STRIKES} WHERE sent_at::DATE <= '2024-10-01'"
 
 STREAM_MESSAGES_TO_SALARY = pay_at(shared.monthly_cooldown_counts(_MESSAGE_STRIKES))
 

@@ -17,7 +17,10 @@ SETTINGS = {
     # Split the hot partition of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default Spark starts a task for every single file or partition that it has to list.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -65,9 +68,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a part of a scan that has too few splits for costly work per row. Larger scans stay as they are."""
+    """Give every core a part of a small scan of few files, ahead of costly work per row. Others stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    leaves_cores_idle = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) * 2 < cores
+    return scan.repartition(cores, key) if leaves_cores_idle else scan
 
 
 @contextmanager

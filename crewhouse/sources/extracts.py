@@ -6,7 +6,7 @@ from crewhouse.functions.pay import STEP_COLUMNS
 from crewhouse.sources.feeds import FEEDS
 
 SCHEMAS = {
-    **{f"{feed.name}_feed": f"row_id bigint, file_date date, {feed.schema}" for feed in FEEDS},
+    **{feed.extract: f"row_id bigint, file_date date, {feed.schema}" for feed in FEEDS},
     "word_lists": "line_id bigint, list_name string, words_json string",
     "chat_topic": "msg_offset bigint, sent_at timestamp, sender_key bigint, payload string",
     "strike_queue": "strike_id bigint, sender bigint, is_flagged string, strike_time timestamp, batch_id bigint",
@@ -28,8 +28,11 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_extract(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Follow an extract from its first file and pick up new ones as they land, about `batch_bytes` per batch."""
+def stream_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # The braces make the path a pattern, which lets the file source take a single file as well as a folder.
-    path = f"{folder}/{{{name}.parquet}}"
+    return stream_files(spark, f"{folder}/{{{name}.parquet}}", name)
+
+
+def stream_files(spark: SparkSession, path: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Follow files with the named extract's schema, and pick up new ones as they land, about `batch_bytes` at once."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)

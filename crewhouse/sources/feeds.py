@@ -17,6 +17,11 @@ class Feed:
     name: str
     fields: tuple[Field, ...]
 
+    @property
+    def extract(self) -> str:
+        """The name of the Parquet extract that holds the rows of all its files."""
+        return f"{self.name}_feed"
+
     @property
     def header(self) -> str:
         return ",".join(field.heading for field in self.fields)

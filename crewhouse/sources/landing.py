@@ -36,8 +36,8 @@ class Landing:
         self.multiline = multiline
 
     def files(self, feed: Feed, through: date) -> list[str]:
-        """The names, with their date folder, of the feed's files that came on or before a date."""
-        dated = ((name, _file_date(name)) for name in (self.root / feed.name).glob(f"*/{VISIBLE}"))
+        """The paths, within the landing folder, of the feed's files that came on or before a date."""
+        dated = ((name, _file_date(name)) for name in self.root.glob(f"{feed.name}/*/{VISIBLE}"))
         return [name for name, day in dated if day and day <= through]
 
     def read(self, feed: Feed, names: list[str]) -> DataFrame:
@@ -48,8 +48,7 @@ class Landing:
         """
         if not names:
             return self.spark.createDataFrame([], f"row_id bigint, file_date date, {feed.schema}").limit(0)
-        folder = self.root / feed.name
-        paths = [(folder / _GLOB_CHARACTER.sub(r"\\\g<0>", name)).path for name in names]
+        paths = [(self.root / _GLOB_CHARACTER.sub(r"\\\g<0>", name)).path for name in names]
         rows = self.spark.read.schema(feed.file_schema).options(**_CSV_OPTIONS, multiLine=self.multiline).csv(paths)
         place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
         return rows.select(

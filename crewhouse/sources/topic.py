@@ -1,8 +1,10 @@
-"""The chat topic in Kafka. Reading it needs Spark's Kafka connector on the class path."""
+"""The chat topic: in Kafka, which needs Spark's connector on the class path, or as a folder of Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewhouse.sources.extracts import stream_files
+
 MAX_TOPIC_PARTITIONS = 2**16
 
 
@@ -19,6 +21,11 @@ def stream_topic(spark: SparkSession, servers: str, topic: str, batch_records: i
     return topic_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def stream_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Follow a folder into which the topic's records are written."""
+    return stream_files(spark, path, "chat_topic")
+
+
 def topic_records(kafka_rows: DataFrame) -> DataFrame:
     """Kafka rows as chat records: `msg_offset` is unique over all partitions, and `sent_at` is the record's time."""
     return kafka_rows.select(

@@ -1,6 +1,7 @@
 """Running a stream batch by batch, and the two steps that make a batch count exactly once."""
 
 import json
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -40,21 +41,38 @@ class Batch:
         return {"batch": self.key}
 
 
-def follow(warehouse: Warehouse, job: str, stream: DataFrame, reader: Reader, handle: Callable[[Batch], None]) -> None:
-    """Hand every batch of a stream to `handle`, and wait until the stream ends. Errors are passed on."""
+def follow(
+    warehouse: Warehouse,
+    job: str,
+    stream: DataFrame,
+    reader: Reader,
+    handle: Callable[[Batch], None],
+    keep_time: Callable[[], None] = lambda: None,
+) -> None:
+    """Hand every batch of a stream to `handle`, and wait until the stream ends. Errors are passed on.
+
+    Spark starts no batch while nothing arrives. Work that is due by the clock goes into `keep_time`, which is called
+    between batches at the reader's interval, and once at the end.
+    """
     checkpoint = warehouse.root / "_checkpoints" / job / reader.name
+    one_at_a_time = threading.Lock()
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = json.loads(checkpoint.read_text("metadata"))["id"]
-        handle(Batch(rows, number, f"{query_id}/{number}"))
+        with one_at_a_time:
+            handle(Batch(rows, number, f"{query_id}/{number}"))
 
-    trigger = {"processingTime": f"{reader.every.total_seconds()} seconds"} if reader.every else {"availableNow": True}
+    seconds = reader.every.total_seconds() if reader.every else None
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     writer = stream.writeStream.queryName(f"{warehouse.database}.{job}").option("checkpointLocation", checkpoint.path)
     query = writer.foreachBatch(on_batch).trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        while query.awaitTermination(seconds) is False:
+            with one_at_a_time:
+                keep_time()
     finally:
         query.stop()
+    keep_time()
 
 
 def first_seen(seen: Table, rows: DataFrame, batch: Batch) -> DataFrame:

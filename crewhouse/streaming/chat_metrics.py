@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewhouse.functions.dates import shifted, utc_month
+from crewhouse.functions.dates import shifted
 from crewhouse.operators import chat_activity, exchanges
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.messages import ENVELOPE, all_messages, flagged_messages
@@ -33,15 +33,19 @@ def watch_flag_rate(warehouse: Warehouse, records: DataFrame, lexicon: Lexicon,
     _consume(warehouse, tables.FLAG_RATE_PERIODS, records, lexicon, reader, update, only_flagged=False)
 
 
-def detect_flagged_replies(warehouse: Warehouse, records: DataFrame, lexicon: Lexicon, reader: Reader = CATCH_UP) -> None:
+def detect_flagged_replies(
+    warehouse: Warehouse, records: DataFrame, lexicon: Lexicon, reader: Reader = CATCH_UP
+) -> None:
     """Raise an alert for each flagged message that is answered with a flagged one, whichever arrives first."""
 
     def update(alerts: Table, flagged: DataFrame, batch: Batch) -> None:
         since, until = _reach(flagged, exchanges.REPLY_WITHIN)
         seen = warehouse.table(tables.messages_seen_by(tables.FLAGGED_REPLIES)).scan()
-        nearby = seen.where(F.col("month").between(utc_month(since), utc_month(until)) & seen.sent_at.between(since, until))
-        earlier = nearby.where(F.col("batch") != batch.key)
-        alerts.append_missing(exchanges.reply_pairs(flagged, nearby).unionByName(exchanges.reply_pairs(earlier, flagged)))
+        periods = F.col("period").between(warehouse.layout.period_of(since), warehouse.layout.period_of(until))
+        nearby = seen.where(periods & F.col("sent_at").between(since, until))
+        answered = exchanges.reply_pairs(flagged, nearby)
+        answering = exchanges.reply_pairs(nearby.where(F.col("batch") != batch.key), flagged)
+        alerts.append_missing(answered.unionByName(answering))
 
     _consume(warehouse, tables.FLAGGED_REPLIES, records, lexicon, reader, update, only_flagged=True)
 
@@ -58,8 +62,8 @@ def track_conversations(warehouse: Warehouse, records: DataFrame, lexicon: Lexic
             return
         since, until = _reach(messages, exchanges.CONVERSATION_PAUSE)
         within_reach = (F.col("ended_at") >= since) & (F.col("started_at") <= until)
-        reopened = conversations.scan().where((F.col("month") >= utc_month(since)) & within_reach)
-        pieces = pieces.unionByName(reopened.drop("month"))
+        reopened = conversations.scan().where((F.col("period") >= warehouse.layout.period_of(since)) & within_reach)
+        pieces = pieces.unionByName(reopened.drop("period"))
         # A united conversation ends where one of its pieces does, so it stays within their partitions.
         months = conversations.partitions_of(pieces)
         if months:

@@ -9,7 +9,7 @@ from crewhouse.operators.messages import all_messages, flag_label, once_each
 from crewhouse.policy import FLAGGED
 from crewhouse.session import spread
 from crewhouse.streaming.batches import CATCH_UP, Batch, Reader, first_seen, follow
-from crewhouse.warehouse import JdbcTarget, Warehouse, tables
+from crewhouse.warehouse import JdbcDatabase, Warehouse, tables
 
 
 def archive_topic(warehouse: Warehouse, records: DataFrame, reader: Reader = CATCH_UP) -> None:
@@ -27,7 +27,7 @@ def monitor_messages(
     records: DataFrame,
     lexicon: Lexicon,
     reader: Reader = CATCH_UP,
-    database: JdbcTarget | None = None,
+    database: JdbcDatabase | None = None,
 ) -> None:
     """Flag messages as they come, keep their history, and append the flagged ones to the strike queue."""
     lexicon.flagging.freeze()

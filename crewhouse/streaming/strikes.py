@@ -23,12 +23,14 @@ def track_strikes(
     cooldown: Cooldown = Cooldown.MONTHLY,
 ) -> None:
     """Keep each sender's live strikes and time of deactivation, as of the run date or else of the current day."""
-    _advance_day(warehouse, run_date or _today(), cooldown)
 
     def handle(batch: Batch) -> None:
         _add_strikes(warehouse, queued_strikes(batch.rows), batch, run_date or _today(), cooldown)
 
-    follow(warehouse, "track_strikes", queue, reader, handle)
+    def keep_time() -> None:
+        _advance_day(warehouse, run_date or _today(), cooldown)
+
+    follow(warehouse, "track_strikes", queue, reader, handle, keep_time)
 
 
 def run_chat_monitor(
@@ -46,39 +48,42 @@ def run_chat_monitor(
     if warehouse.read(tables.PAY).isEmpty():
         raise NotReady("the pay table is empty; load the timeline first")
     lexicon.flagging.freeze()
-    if _advance_day(warehouse, run_date or _today(), cooldown):
-        _update_pay(warehouse)
 
     def handle(batch: Batch) -> None:
         strikes = queued_strikes(store_messages(warehouse, batch, lexicon))
         _add_strikes(warehouse, strikes, batch, run_date or _today(), cooldown)
         _update_pay(warehouse, strikes)
 
-    follow(warehouse, "chat_monitor", records, reader, handle)
-    _update_pay(warehouse)
+    def keep_time() -> None:
+        _advance_day(warehouse, run_date or _today(), cooldown)
+        _update_pay(warehouse)
+
+    follow(warehouse, "chat_monitor", records, reader, handle, keep_time)
 
 
 def _add_strikes(warehouse: Warehouse, strikes: DataFrame, batch: Batch, day: date, cooldown: Cooldown) -> None:
-    """Advance the standings of a batch's senders; on a new day, or after an unfinished batch, those of everyone."""
+    """Advance the standings of a batch's senders.
+
+    Everyone's are derived anew from the history on a new day, and for a batch that was begun before: its strikes are
+    then in the history already, and the standings may or may not have counted them.
+    """
     standings, current = warehouse.table(tables.STRIKE_STANDINGS), _current_on(day, cooldown)
     if standings.has_marks(batch.mark):
         return
-    was_current = standings.has_marks(current)
-    standings.set_marks({"current_on": None})
+    can_advance = standings.has_marks(current) and standings.mark("begun") != batch.key
+    standings.set_marks({"begun": batch.key, "current_on": None})
     new_strikes = first_seen(warehouse.table(tables.STREAMED_STRIKES), strikes, batch)
-    if was_current:
+    if can_advance:
         standings.merge(new_strikes, partial(advance_standings, run_date=day, cooldown=cooldown), current | batch.mark)
     else:
         standings.replace(_all_standings(warehouse, day, cooldown), marks=current | batch.mark)
 
 
-def _advance_day(warehouse: Warehouse, day: date, cooldown: Cooldown) -> bool:
-    """Let the cooldown catch up even if no record comes. Returns whether the standings were behind."""
+def _advance_day(warehouse: Warehouse, day: date, cooldown: Cooldown) -> None:
+    """Let the cooldown catch up even if no record comes."""
     standings, current = warehouse.table(tables.STRIKE_STANDINGS), _current_on(day, cooldown)
-    is_behind = standings.mark("current_on") is not None and not standings.has_marks(current)
-    if is_behind:
+    if not standings.has_marks(current):
         standings.replace(_all_standings(warehouse, day, cooldown), marks=current)
-    return is_behind
 
 
 def _update_pay(warehouse: Warehouse, strikes: DataFrame | None = None) -> None:

@@ -1,35 +1,45 @@
-"""An optional relational database that receives copies of the tables which other systems read."""
+"""An optional relational database that holds copies of the tables which other systems read."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
-class JdbcTarget:
+class JdbcDatabase:
     """`options` are those of Spark's JDBC source, such as `user` and `password`; they are never printed."""
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def read(self, spark: SparkSession, table: str, key: str) -> DataFrame:
+        """A whole table, read over several connections that each take a range of a numeric key."""
+        lowest, highest = self._reader(spark, table).load().agg(F.min(key), F.max(key)).first()
+        return self._read_range(spark, table, key, lowest or 0, highest or 0)
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows. It is truncated and not dropped, so its keys, defaults and grants stay."""
         self._write(table, rows, "overwrite")
 
     def append_missing(self, table: str, rows: DataFrame, key: str) -> None:
-        """Append the rows whose key the table lacks, so that a repeated batch adds nothing."""
+        """Append the rows whose numeric key the table lacks, so that a repeated batch adds nothing."""
         lowest, highest = rows.agg(F.min(key), F.max(key)).first()
         if lowest is None:
             return
+        # Appending no rows creates the table if it is missing.
         self._write(table, rows.limit(0), "append")
-        present = self._read(rows.sparkSession, table).where(F.col(key).between(lowest, highest)).select(key)
+        present = self._read_range(rows.sparkSession, table, key, lowest, highest).select(key)
         self._write(table, rows.join(present, key, "left_anti"), "append")
 
-    def _read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.jdbc(self.url, table, properties=dict(self.options))
+    def _read_range(self, spark: SparkSession, table: str, key: str, lowest: int, highest: int) -> DataFrame:
+        split = {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+        return self._reader(spark, table).options(**split).load().where(F.col(key).between(lowest, highest))
+
+    def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
+        return spark.read.format("jdbc").options(url=self.url, dbtable=table, **self.options)
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         properties = {"truncate": "true", "numPartitions": str(self.connections), **self.options}

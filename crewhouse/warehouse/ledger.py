@@ -6,26 +6,32 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewhouse.files import Folder
-from crewhouse.operators.runs import FAILED, FIRST_LOAD, SUCCESS, loaded_files, mode_after
+from crewhouse.operators.runs import FAILED, FIRST_LOAD, INCREMENTAL, SUCCESS, has_been_loaded, loaded_files
 from crewhouse.sources.extracts import SCHEMAS
 
 LEDGER_SCHEMA = SCHEMAS["run_ledger"] + ", run_date date, row_count bigint"
 
+_ESCAPED_COMMA = "%2C"
+
 
 @dataclass(frozen=True)
 class LastRun:
-    """A table's latest record, and the kind of load that follows it. The defaults stand for no record at all."""
+    """A table's latest record. The defaults stand for no record at all."""
 
     run_id: int = 0
     run_date: date | None = None
     status: str | None = None
-    next_mode: str = FIRST_LOAD
+    script_type: str | None = None
+
+    @property
+    def next_mode(self) -> str:
+        return INCREMENTAL if has_been_loaded(self.status, self.script_type) else FIRST_LOAD
 
     def succeeded_on(self, run_date: date) -> bool:
         return self.status == SUCCESS and self.run_date == run_date
@@ -52,16 +58,20 @@ class Ledger:
         return reader.json([folder.path] if folder.exists() else [])
 
     def last_run(self, table_name: str) -> LastRun:
-        newest = max((self.folder / table_name).glob("[0-9]*.json"), default=None)
+        folder = self.folder / table_name
+        newest = max(folder.glob("[0-9]*.json"), default=None)
         if newest is None:
             return LastRun()
-        record = self.folder.spark.read.schema(LEDGER_SCHEMA).json((self.folder / table_name / newest).path)
-        return LastRun(*record.select("run_id", "run_date", "status", mode_after(record.status, record.script_type)).first())
+        record = json.loads(folder.read_text(newest))
+        run_date = date.fromisoformat(record["run_date"])
+        return LastRun(record["run_id"], run_date, record["status"], record["script_type"])
 
-    def processed_files(self, table_name: str) -> set[str]:
-        """The names of the files that successful runs have loaded into a table."""
-        names = loaded_files(self.records(table_name)).select(F.col("file_name"))
-        return {unquote(row.file_name) for row in names.collect()}
+    def unprocessed(self, table_name: str, files: list[str]) -> list[str]:
+        """Those of the named files that no successful run has loaded into a table."""
+        named = self.folder.spark.createDataFrame(pa.table({"file_path": pa.array(files, pa.string())}))
+        loaded = loaded_files(self.records(table_name))
+        pending = named.join(loaded, listed_name("file_path") == loaded.file_name, "left_anti")
+        return sorted(row.file_path for row in pending.collect())
 
     @contextmanager
     def attempt(self, table_name: str, script_name: str, script_type: str, run_date: date) -> Iterator[Attempt]:
@@ -73,13 +83,17 @@ class Ledger:
         except Exception as error:
             self._add(table_name, **run, status=FAILED, file_processed="", details=f"{type(error).__name__}: {error}")
             raise
-        files = ",".join(quote(name, safe="/= ") for name in attempt.files)
+        files = ",".join(name.replace(",", _ESCAPED_COMMA) for name in attempt.files)
         self._add(table_name, **run, status=SUCCESS, file_processed=files, row_count=attempt.row_count)
 
     def _add(self, table_name: str, **values) -> None:
         """Run ids follow the clock, but rise for a table even if the clock is set back."""
-        folder = self.folder / table_name
-        newest = max(folder.glob("[0-9]*.json"), default="0.json")
-        run_id = max(time.time_ns(), int(newest.removesuffix(".json")) + 1)
+        run_id = max(time.time_ns(), self.last_run(table_name).run_id + 1)
         record = {"run_id": run_id, "site_id": self.site_id, "table_name": table_name, **values}
-        folder.add_text(f"{run_id:020}.json", json.dumps(record | {"executed_at": datetime.now(UTC).isoformat()}))
+        record["executed_at"] = datetime.now(UTC).isoformat()
+        (self.folder / table_name).add_text(f"{run_id:020}.json", json.dumps(record))
+
+
+def listed_name(file_path: Column | str) -> Column:
+    """A file as the comma-separated list of a record names it."""
+    return F.replace(file_path, F.lit(","), F.lit(_ESCAPED_COMMA))

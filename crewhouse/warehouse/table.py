@@ -13,24 +13,25 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewhouse.files import VISIBLE, Folder
 from crewhouse.session import cached
 from crewhouse.warehouse.journal import Journal
+from crewhouse.warehouse.layout import Layout
 
 type Marks = Mapping[str, str | int | None]
 type Partitions = Sequence[str] | None
 
 
 class Derived(NamedTuple):
-    """A partition column that the table works out itself. `value` is given the warehouse's number of buckets."""
+    """A partition column that the table works out itself from its other columns."""
 
     name: str
     data_type: str
-    value: Callable[[int], Column]
+    value: Callable[[Layout], Column]
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,14 @@ class TableSpec:
 class Table:
     """A stored table. Partitions are named by their folders, as in `leave_year=2024/leave_month=3`."""
 
-    def __init__(self, spec: TableSpec, root: Folder, database: str, buckets: int):
+    def __init__(self, spec: TableSpec, root: Folder, database: str, layout: Layout):
         self.spec = spec
         self.spark = root.spark
         self.name = f"{database}.{spec.name}"
         self.folder = root / spec.name
         self._journal = Journal(root / "_journal" / spec.name)
         derived = [part for part in spec.partition_by if isinstance(part, Derived)]
-        self._derived = {part.name: part.value(buckets).cast(part.data_type) for part in derived}
+        self._derived = {part.name: part.value(layout).cast(part.data_type) for part in derived}
         self._partition_columns = [getattr(part, "name", part) for part in spec.partition_by]
         self._ddl = ", ".join([spec.schema, *[f"{part.name} {part.data_type}" for part in derived]])
         self._schema = StructType.fromDDL(spec.schema)
@@ -87,9 +88,7 @@ class Table:
         """The partitions that rows belong to; None, which stands for all of it, if the table is not divided."""
         if not self._partition_columns:
             return None
-        folders = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partition_columns]
-        values = rows.withColumns(self._derived).select(self._partition_columns).distinct()
-        return [row[0] for row in values.select(F.concat_ws("/", *folders)).collect()]
+        return [row.folder for row in self._per_partition(rows)]
 
     def mark(self, name: str) -> str | int | None:
         return self._marks().get(name)
@@ -115,11 +114,12 @@ class Table:
             return None
         with cached(rows):
             leading = F.col(self.spec.key[0])
-            lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
-            if lowest is None:
+            spans = self._per_partition(rows, F.min(leading).alias("lowest"), F.max(leading).alias("highest"))
+            if not spans:
                 return []
-            touched = self.partitions_of(rows)
-            stored = self.read(touched).where(leading.between(lowest, highest))
+            touched = [span.folder for span in spans] if self._partition_columns else None
+            in_range = leading.between(min(span.lowest for span in spans), max(span.highest for span in spans))
+            stored = self.read(touched).where(in_range)
             self.append(rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in self.spec.key], "left_anti"))
             return touched
 
@@ -179,6 +179,12 @@ class Table:
         self._publish_partitions()
         self._journal.update(unfinished=None)
 
+    def _per_partition(self, rows: DataFrame, *figures: Column) -> list[Row]:
+        """One row for each partition that `rows` belong to, with its `folder` and the given aggregates."""
+        parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partition_columns]
+        groups = rows.withColumns(self._derived).groupBy(self._partition_columns).agg(F.count("*").alias("n"), *figures)
+        return groups.where(F.col("n") > 0).withColumn("folder", F.concat_ws("/", *parts)).collect()
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The declared columns, gathered by partition into tasks of even size; Spark splits a large partition."""
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
@@ -201,8 +207,8 @@ class Table:
     def _create(self, database: str) -> None:
         self.folder.create()
         division = f"PARTITIONED BY ({', '.join(self._partition_columns)})" if self._partition_columns else ""
-        location = sql_text(self.folder.uri)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self._ddl}) USING parquet {division} LOCATION {location}")
+        storage = f"USING parquet {division} LOCATION {sql_text(self.folder.uri)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self._ddl}) {storage}")
         for view, query in self.spec.views.items():
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{view} AS {query.format(table=self.name)}")
         self._publish_partitions()

@@ -4,24 +4,17 @@ A table that is changed in parts is divided only by values that never change for
 for one, is not such a value: a cancellation would land in another partition and leave the application behind.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from crewhouse.functions.dates import month_start, utc_month
+from crewhouse.functions.dates import month_start
 from crewhouse.sources.extracts import SCHEMAS
-from crewhouse.sources.feeds import Feed
+from crewhouse.sources.feeds import FEEDS, Feed
 from crewhouse.warehouse.table import Derived, TableSpec
 
 
-def bucket_of(emp_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(emp_id), F.lit(buckets))
-
-
-def _month_of(instant: str) -> Derived:
-    return Derived("month", "date", lambda _: utc_month(instant))
+def _period_of(instant: str) -> Derived:
+    return Derived("period", "date", lambda layout: layout.period_of(instant))
 
 
-_BUCKET = Derived("bucket", "int", lambda buckets: bucket_of(F.col("emp_id"), buckets))
+_BUCKET = Derived("bucket", "int", lambda layout: layout.bucket_of("emp_id"))
 _FRAME = "emp_id bigint, designation string, start_date date, end_date date, salary int"
 _ENVELOPE = "msg_offset bigint, sent_at timestamp, sender bigint, receiver bigint"
 _STRIKE = "strike_id bigint, emp_id bigint, strike_time timestamp"
@@ -40,10 +33,16 @@ POSITIONS = TableSpec("positions", f"{_FRAME}, status string", partition_by=(_BU
 # Leave
 
 QUOTA = TableSpec(
-    "quota", "emp_id bigint, quota_year int, leave_quota int", key=("emp_id", "quota_year"), partition_by=("quota_year",)
+    "quota",
+    "emp_id bigint, quota_year int, leave_quota int",
+    key=("emp_id", "quota_year"),
+    partition_by=("quota_year",),
 )
 HOLIDAY = TableSpec(
-    "holiday", "holiday_date date, reason string, holiday_year int", key=("holiday_date",), partition_by=("holiday_year",)
+    "holiday",
+    "holiday_date date, reason string, holiday_year int",
+    key=("holiday_date",),
+    partition_by=("holiday_year",),
 )
 LEAVE = TableSpec(
     "leave",
@@ -70,7 +69,9 @@ STANDING_REQUESTS = TableSpec(
     partition_by=(Derived("month_start", "date", lambda _: month_start("leave_date")),),
 )
 LEAVE_TOTALS = TableSpec(
-    "leave_totals", "emp_id bigint, month_start date, active_days bigint, other_days bigint", partition_by=("month_start",)
+    "leave_totals",
+    "emp_id bigint, month_start date, active_days bigint, other_days bigint",
+    partition_by=("month_start",),
 )
 
 # Pay and strikes
@@ -87,7 +88,7 @@ PAY = TableSpec(
 SALARY_UPDATE = TableSpec("salary_update", "emp_id bigint, designation string, salary bigint")
 SALARY_SNAPSHOT = TableSpec("salary_snapshot", "emp_id bigint, active_salary bigint, strike_cnt int, as_of timestamp")
 STRIKE_QUEUE = TableSpec(
-    "strike_queue", SCHEMAS["strike_queue"], key=("strike_id",), partition_by=(_month_of("strike_time"),)
+    "strike_queue", SCHEMAS["strike_queue"], key=("strike_id",), partition_by=(_period_of("strike_time"),)
 )
 CLAIMED_STRIKES = TableSpec("claimed_strikes", f"{_STRIKE}, claim int", partition_by=("claim",))
 STRIKE_HISTORY = TableSpec("strike_history", _STRIKE, key=("strike_id",))
@@ -97,7 +98,7 @@ COOLDOWN_SWEEP = TableSpec(
     "history_rows bigint",
 )
 STREAMED_STRIKES = TableSpec(
-    "streamed_strikes", f"{_STRIKE}, batch string", key=("strike_id",), partition_by=(_month_of("strike_time"),)
+    "streamed_strikes", f"{_STRIKE}, batch string", key=("strike_id",), partition_by=(_period_of("strike_time"),)
 )
 STRIKE_STANDINGS = TableSpec(
     "strike_standings",
@@ -112,16 +113,16 @@ TOPIC_ARCHIVE = TableSpec(
     "topic_archive",
     "msg_offset bigint, sent_at timestamp, sent_date date, sender_key bigint, payload string",
     key=("msg_offset",),
-    partition_by=(_month_of("sent_at"),),
+    partition_by=(_period_of("sent_at"),),
 )
 MESSAGES = TableSpec(
     "messages",
     f"{_ENVELOPE}, message string, is_flagged string, batch string",
     key=("msg_offset",),
-    partition_by=(_month_of("sent_at"), "is_flagged"),
+    partition_by=(_period_of("sent_at"), "is_flagged"),
     views={
-        "messages_by_sender": "SELECT sender AS emp_id, receiver AS other_id, * EXCEPT (sender, receiver) FROM {table}",
-        "messages_by_receiver": "SELECT receiver AS emp_id, sender AS other_id, * EXCEPT (sender, receiver) FROM {table}",
+        "sent_messages": "SELECT sender AS emp_id, * EXCEPT (sender, batch) FROM {table}",
+        "received_messages": "SELECT receiver AS emp_id, * EXCEPT (receiver, batch) FROM {table}",
     },
 )
 CHAT_HISTORY = TableSpec(
@@ -140,25 +141,25 @@ FLAGGED_COUNTS = TableSpec(
 FLAG_RATE_PERIODS = TableSpec(
     "flag_rate_periods",
     "window_start timestamp, window_end timestamp, messages bigint, flagged bigint, flag_rate double",
-    partition_by=(_month_of("window_start"),),
+    partition_by=(_period_of("window_start"),),
 )
 FLAGGED_REPLIES = TableSpec(
     "flagged_replies",
     "first_offset bigint, reply_offset bigint, sender bigint, receiver bigint, first_at timestamp, reply_at timestamp",
     key=("reply_offset", "first_offset"),
-    partition_by=(_month_of("reply_at"),),
+    partition_by=(_period_of("reply_at"),),
 )
 CONVERSATIONS = TableSpec(
     "conversations",
     "emp_low bigint, emp_high bigint, started_at timestamp, ended_at timestamp, messages bigint, flagged bigint",
-    partition_by=(_month_of("ended_at"),),
+    partition_by=(_period_of("ended_at"),),
 )
 
 
 def messages_seen_by(target: TableSpec) -> TableSpec:
     """The messages that a stream has taken into a table, each with the batch that first brought it."""
     schema = f"{_ENVELOPE}, flagged boolean, batch string"
-    return TableSpec(f"{target.name}_seen", schema, key=("msg_offset",), partition_by=(_month_of("sent_at"),))
+    return TableSpec(f"{target.name}_seen", schema, key=("msg_offset",), partition_by=(_period_of("sent_at"),))
 
 
 # File intake
@@ -178,3 +179,13 @@ def accepted_rows(feed: Feed) -> TableSpec:
     """The typed rows of a feed that passed validation, with the place they came from."""
     schema = f"file_path string, line_no int, {feed.schema}"
     return TableSpec(f"accepted_{feed.name}", schema, key=("file_path", "line_no"))
+
+
+BY_NAME = {
+    spec.name: spec
+    for spec in (
+        *[value for value in globals().values() if isinstance(value, TableSpec)],
+        *map(messages_seen_by, (FLAGGED_COUNTS, FLAG_RATE_PERIODS, FLAGGED_REPLIES, CONVERSATIONS)),
+        *map(accepted_rows, FEEDS),
+    )
+}

@@ -6,6 +6,7 @@ import json
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from crewhouse.files import Folder
 from crewhouse.operators.runs import FIRST_LOAD
 from crewhouse.session import scratch_folder
+from crewhouse.warehouse.layout import COARSE, Layout
 from crewhouse.warehouse.ledger import Ledger
 from crewhouse.warehouse.table import Table, TableSpec, sql_text
 
-_SETTINGS_FILE = "_settings.json"
+_LAYOUT_FILE = "_layout.json"
 
 
 class Warehouse:
-    """Opens the warehouse under `root`, creating whatever is missing.
+    """Opens the warehouse under `root`, creating whatever is missing. It keeps the layout that it was created with."""
 
-    Tables with one row per employee are divided into `buckets` by a hash of the id, and a change rewrites only the
-    buckets that it touches. The number is fixed when the warehouse is created.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, database: str = "workforce", site_id: int = 0, buckets: int = 8):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = "workforce", site_id: int = 0, layout: Layout = COARSE
+    ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = database
         self.ledger = Ledger(self.root / "run_ledger", site_id)
-        if not self.root.glob(_SETTINGS_FILE):
-            self.root.add_text(_SETTINGS_FILE, json.dumps({"buckets": buckets}))
-        self.buckets = json.loads(self.root.read_text(_SETTINGS_FILE))["buckets"]
+        if not self.root.glob(_LAYOUT_FILE):
+            self.root.add_text(_LAYOUT_FILE, json.dumps(asdict(layout)))
+        self.layout = Layout(**json.loads(self.root.read_text(_LAYOUT_FILE)))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.root.uri)}")
         self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
@@ -48,7 +48,7 @@ class Warehouse:
         """Open a table, creating it and its views if need be, and finish what an earlier job left undone."""
         with self._opening:
             if spec.name not in self._tables:
-                self._tables[spec.name] = Table(spec, self.root, self.database, self.buckets)
+                self._tables[spec.name] = Table(spec, self.root, self.database, self.layout)
             self._tables[spec.name].recover()
             return self._tables[spec.name]
 
