@@ -5,12 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
 VISIBLE = "[^_.]*"
 
+_SEPARATOR = "\0"
+
 
 class Folder:
     """A folder, addressed through the session's Hadoop file system. It need not exist yet."""
@@ -44,8 +46,13 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The entries that match `pattern`, relative to this folder, in name order."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._entry(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._system.globStatus(self._entry(pattern))
+        if not matches:
+            return []
+        # Joined inside the JVM, the paths come over in one call instead of several for each of them.
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = _java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split(_SEPARATOR))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._entry(name))
@@ -84,8 +91,13 @@ class Folder:
         self._system.delete(work._entry(), True)
 
     def _entry(self, name: str = ""):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return _java_class(self.spark, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
     @cached_property
     def _system(self):
         return self._entry().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+@cache
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

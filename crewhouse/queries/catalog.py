@@ -1,12 +1,24 @@
 """Every ready-made query by name."""
 
 import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
 
 from crewhouse.queries import chat, leave, operations, pay, predictions, staff, streams
 
-QUERIES = {
-    name: function
-    for module in (staff, leave, pay, chat, streams, operations, predictions)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+type Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that query modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(staff, leave, pay, chat, streams, operations, predictions)

@@ -17,13 +17,13 @@ SETTINGS = {
     # Split the hot partition of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # By default Spark starts a task for every single file or partition that it has to list.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit decides where it runs."""
@@ -31,6 +31,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """List files with a task per core, unless the session names a number. Spark would start one for every path."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, as the cluster names it in `spark.checkpoint.dir`.
 

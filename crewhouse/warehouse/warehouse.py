@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewhouse.files import Folder
 from crewhouse.operators.runs import FIRST_LOAD
-from crewhouse.session import scratch_folder
+from crewhouse.session import limit_listing_tasks, scratch_folder
 from crewhouse.warehouse.layout import COARSE, Layout
 from crewhouse.warehouse.ledger import Ledger
 from crewhouse.warehouse.table import Table, TableSpec, sql_text
@@ -27,6 +27,7 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, database: str = "workforce", site_id: int = 0, layout: Layout = COARSE
     ):
+        limit_listing_tasks(spark)
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = database
