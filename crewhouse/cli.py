@@ -16,8 +16,8 @@ from crewhouse.session import build_session
 from crewhouse.sources.landing import Landing
 from crewhouse.sources.topic import stream_folder, stream_topic
 from crewhouse.sources.word_files import read_word_files
-from crewhouse.streaming.batches import CATCH_UP, LIVE
 from crewhouse.streaming.monitor import monitor_messages
+from crewhouse.streaming.reader import CATCH_UP, LIVE
 from crewhouse.streaming.strikes import run_chat_monitor
 from crewhouse.warehouse import JdbcDatabase, Warehouse, layout, tables
 

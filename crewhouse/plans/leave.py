@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from crewhouse.functions.dates import year_start
 from crewhouse.operators import leave_history, leave_reports
 from crewhouse.operators.calendar import holiday_calendar, on_holidays, on_working_days
 from crewhouse.operators.leave import leave_table, merge_leave, yearly_quotas
@@ -19,14 +20,14 @@ from crewhouse.warehouse import Table, Warehouse, tables
 def run_leave_day(warehouse: Warehouse, landing: Landing, run_date: date) -> None:
     """Run every step that is due. A failure stops the steps that come after it.
 
-    Quotas and holidays are due on January 1 and the quota report on the first of a month; each of them also while
-    its last run is missing or has failed. Leave and the upcoming-leave report are due every day.
+    Quotas and holidays are due on January 1, and afterwards until they have loaded in that year. The quota report is
+    due on the first of a month, and while its last run is missing or has failed. The rest is due every day.
     """
-    new_year = (run_date.month, run_date.day) == (1, 1)
+    new_year = year_start(run_date)
     yearly_loads = [
         partial(load, warehouse, landing, run_date)
         for spec, load in [(tables.QUOTA, load_quotas), (tables.HOLIDAY, load_holidays)]
-        if new_year or warehouse.ledger.last_run(spec.name).status != SUCCESS
+        if run_date == new_year or not warehouse.ledger.last_run(spec.name).succeeded_since(new_year)
     ]
     reports = [partial(report, warehouse, run_date) for report in (report_upcoming_leave, report_quota_usage)]
     in_parallel(warehouse.spark, *yearly_loads)

@@ -14,7 +14,8 @@ from crewhouse.operators.runs import INCREMENTAL
 from crewhouse.operators.strikes import Cooldown
 from crewhouse.policy import SNAPSHOT_TIME
 from crewhouse.warehouse import Warehouse, tables
-from crewhouse.warehouse.table import Marks
+from crewhouse.warehouse.claims import claim_new, taken_in
+from crewhouse.warehouse.journal import Marks
 
 
 class NotReady(RuntimeError):
@@ -23,11 +24,10 @@ class NotReady(RuntimeError):
 
 def consume_strikes(warehouse: Warehouse, queue: DataFrame) -> None:
     """Apply the queued strikes that have not been consumed, and add them to the strike history."""
-    claim = _claim_waiting(warehouse, queue)
-    claimed = warehouse.table(tables.CLAIMED_STRIKES).read([f"claim={claim}"])
-    if not claimed.isEmpty():
-        warehouse.table(tables.STRIKE_HISTORY).append_missing(claimed)
-        warehouse.table(tables.PAY).merge(claimed, salaries.apply_strikes, {"claim": claim})
+    claimed, pay = warehouse.table(tables.CLAIMED_STRIKES), warehouse.table(tables.PAY)
+    claim = claim_new(strikes.queued_strikes(queue), claimed, pay)
+    warehouse.table(tables.STRIKE_HISTORY).append_missing(claim.rows)
+    pay.merge(claim.rows, salaries.apply_strikes, claim.mark)
 
 
 def rebuild_pay(
@@ -48,9 +48,9 @@ def recount_strikes(warehouse: Warehouse, queue: DataFrame, run_date: date, cool
 
     This takes the place of the nightly sweep. It works for any cooldown rule, and puts late strikes where they belong.
     """
-    claim = _claim_waiting(warehouse, strikes.dated_through(queue, run_date))
-    pay, claimed = warehouse.read(tables.PAY), warehouse.read(tables.CLAIMED_STRIKES)
-    rebuild_pay(warehouse, pay, claimed, run_date, cooldown, {"claim": claim})
+    claimed, pay = warehouse.table(tables.CLAIMED_STRIKES), warehouse.table(tables.PAY)
+    claim = claim_new(strikes.dated_through(strikes.queued_strikes(queue), run_date), claimed, pay)
+    rebuild_pay(warehouse, pay.read(), claimed.read(), run_date, cooldown, claim.mark)
 
 
 def sweep_strikes(warehouse: Warehouse, run_date: date) -> None:
@@ -74,7 +74,7 @@ def take_snapshot(warehouse: Warehouse, queue: DataFrame, as_of: datetime) -> No
     if snapshot.has_marks(taken):
         return
     pay = warehouse.table(tables.PAY)
-    applied = warehouse.read(tables.CLAIMED_STRIKES).where(F.col("claim") <= (pay.mark("claim") or 0))
+    applied = taken_in(warehouse.table(tables.CLAIMED_STRIKES), pay)
     waiting = strikes.queued_strikes(queue).join(applied, "strike_id", "left_anti")
     snapshot.replace(salaries.pay_snapshot(pay.read(), applied, waiting, as_of), marks=taken)
 
@@ -95,18 +95,6 @@ def reconcile_salaries(warehouse: Warehouse, queue: DataFrame, run_date: date) -
             pay.replace(salaries.reconcile_salaries(pay.read(), updates.read(), snapshot), marks=applied)
 
 
-def _claim_waiting(warehouse: Warehouse, queue: DataFrame) -> int:
-    """Mark the waiting strikes as consumed, under the first claim number that the pay table does not contain yet.
-
-    After a stop that number is still open, so the claim is simply extended.
-    """
-    claimed = warehouse.table(tables.CLAIMED_STRIKES)
-    claim = (warehouse.table(tables.PAY).mark("claim") or 0) + 1
-    waiting = strikes.queued_strikes(queue).join(claimed.read(), "strike_id", "left_anti")
-    claimed.append(waiting.withColumn("claim", F.lit(claim)))
-    return claim
-
-
 def _apply_sweep(warehouse: Warehouse, sweep_date: date) -> None:
     pay, history = warehouse.table(tables.PAY), warehouse.table(tables.STRIKE_HISTORY)
     outcome, applied = warehouse.read(tables.COOLDOWN_SWEEP), {"sweep": sweep_date.isoformat()}

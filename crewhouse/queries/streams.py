@@ -13,7 +13,7 @@ def stream_message_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message history that the monitor keeps while it flags messages and queues strikes."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     monitor.monitor_messages(warehouse, inputs.stream("chat_topic"), inputs.lexicon())
-    return warehouse.read(tables.MESSAGES).drop("batch")
+    return warehouse.read(tables.MESSAGES).drop("claim")
 
 
 def stream_messages_to_salary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

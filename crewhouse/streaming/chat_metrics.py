@@ -11,15 +11,16 @@ from crewhouse.operators import chat_activity, exchanges
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.messages import ENVELOPE, all_messages, flagged_messages
 from crewhouse.session import spread
-from crewhouse.streaming.batches import CATCH_UP, Batch, Reader, add_once, first_seen, follow
+from crewhouse.streaming.reader import CATCH_UP, Reader, follow
 from crewhouse.warehouse import Table, TableSpec, Warehouse, tables
+from crewhouse.warehouse.claims import Claim, claim_new
 
 
 def count_flagged(warehouse: Warehouse, records: DataFrame, lexicon: Lexicon, reader: Reader = CATCH_UP) -> None:
     """Keep the number of flagged messages that each employee sent and received."""
 
-    def update(counts: Table, flagged: DataFrame, batch: Batch) -> None:
-        add_once(counts, chat_activity.flagged_counts(flagged), chat_activity.add_flagged_counts, batch)
+    def update(counts: Table, flagged: Claim) -> None:
+        counts.merge(chat_activity.flagged_counts(flagged.rows), chat_activity.add_flagged_counts, flagged.mark)
 
     _consume(warehouse, tables.FLAGGED_COUNTS, records, lexicon, reader, update, only_flagged=True)
 
@@ -27,8 +28,8 @@ def count_flagged(warehouse: Warehouse, records: DataFrame, lexicon: Lexicon, re
 def watch_flag_rate(warehouse: Warehouse, records: DataFrame, lexicon: Lexicon, reader: Reader = CATCH_UP) -> None:
     """Keep the volume and flag rate of sliding one-hour periods. A late message corrects its periods."""
 
-    def update(periods: Table, messages: DataFrame, batch: Batch) -> None:
-        add_once(periods, chat_activity.sliding_totals(messages), chat_activity.add_sliding_totals, batch)
+    def update(periods: Table, messages: Claim) -> None:
+        periods.merge(chat_activity.sliding_totals(messages.rows), chat_activity.add_sliding_totals, messages.mark)
 
     _consume(warehouse, tables.FLAG_RATE_PERIODS, records, lexicon, reader, update, only_flagged=False)
 
@@ -38,14 +39,15 @@ def detect_flagged_replies(
 ) -> None:
     """Raise an alert for each flagged message that is answered with a flagged one, whichever arrives first."""
 
-    def update(alerts: Table, flagged: DataFrame, batch: Batch) -> None:
-        since, until = _reach(flagged, exchanges.REPLY_WITHIN)
+    def update(alerts: Table, flagged: Claim) -> None:
+        since, until = _reach(flagged.rows, exchanges.REPLY_WITHIN)
         seen = warehouse.table(tables.messages_seen_by(tables.FLAGGED_REPLIES)).scan()
         periods = F.col("period").between(warehouse.layout.period_of(since), warehouse.layout.period_of(until))
         nearby = seen.where(periods & F.col("sent_at").between(since, until))
-        answered = exchanges.reply_pairs(flagged, nearby)
-        answering = exchanges.reply_pairs(nearby.where(F.col("batch") != batch.key), flagged)
+        answered = exchanges.reply_pairs(flagged.rows, nearby)
+        answering = exchanges.reply_pairs(nearby.where(F.col("claim") < flagged.number), flagged.rows)
         alerts.append_missing(answered.unionByName(answering))
+        alerts.set_marks(flagged.mark)
 
     _consume(warehouse, tables.FLAGGED_REPLIES, records, lexicon, reader, update, only_flagged=True)
 
@@ -53,22 +55,19 @@ def detect_flagged_replies(
 def track_conversations(warehouse: Warehouse, records: DataFrame, lexicon: Lexicon, reader: Reader = CATCH_UP) -> None:
     """Keep the conversations between pairs of people. A late message may extend one, or unite two."""
 
-    def update(conversations: Table, messages: DataFrame, batch: Batch) -> None:
-        if conversations.has_marks(batch.mark):
-            return
-        pieces = exchanges.conversation_pieces(messages)
+    def update(conversations: Table, messages: Claim) -> None:
+        pieces = exchanges.conversation_pieces(messages.rows)
         if not conversations.has_files():
-            conversations.replace(exchanges.unite_conversations(pieces), marks=batch.mark)
+            conversations.replace(exchanges.unite_conversations(pieces), marks=messages.mark)
             return
-        since, until = _reach(messages, exchanges.CONVERSATION_PAUSE)
+        since, until = _reach(messages.rows, exchanges.CONVERSATION_PAUSE)
         within_reach = (F.col("ended_at") >= since) & (F.col("started_at") <= until)
         reopened = conversations.scan().where((F.col("period") >= warehouse.layout.period_of(since)) & within_reach)
         pieces = pieces.unionByName(reopened.drop("period"))
         # A united conversation ends where one of its pieces does, so it stays within their partitions.
-        months = conversations.partitions_of(pieces)
-        if months:
-            untouched = conversations.read(months).where(~within_reach)
-            conversations.replace(untouched.unionByName(exchanges.unite_conversations(pieces)), months, batch.mark)
+        periods = conversations.partitions_of(pieces)
+        untouched = conversations.read(periods).where(~within_reach)
+        conversations.replace(untouched.unionByName(exchanges.unite_conversations(pieces)), periods, messages.mark)
 
     _consume(warehouse, tables.CONVERSATIONS, records, lexicon, reader, update, only_flagged=False)
 
@@ -79,20 +78,20 @@ def _consume(
     records: DataFrame,
     lexicon: Lexicon,
     reader: Reader,
-    update: Callable[[Table, DataFrame, Batch], None],
+    update: Callable[[Table, Claim], None],
     only_flagged: bool,
 ) -> None:
     """Follow the topic and call `update` with the target table and each batch's messages that are new to it."""
     lexicon.flagging.freeze()
 
-    def handle(batch: Batch) -> None:
-        delivered = spread(batch.rows, "msg_offset")
+    def handle(batch: DataFrame, _: int) -> None:
+        delivered = spread(batch, "msg_offset")
         if only_flagged:
             messages = flagged_messages(delivered, lexicon).withColumn("flagged", F.lit(True))
         else:
             messages = all_messages(delivered, lexicon).select(*ENVELOPE, "flagged")
-        new_messages = first_seen(warehouse.table(tables.messages_seen_by(target)), messages, batch)
-        update(warehouse.table(target), new_messages, batch)
+        table, seen = warehouse.table(target), warehouse.table(tables.messages_seen_by(target))
+        update(table, claim_new(messages, seen, table))
 
     follow(warehouse, target.name, records, reader, handle)
 

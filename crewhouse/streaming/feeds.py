@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from crewhouse.operators.leave import leave_requests, monthly_totals, standing_requests
 from crewhouse.operators.timeline import FRAME_COLUMNS, current_positions, delivered_frames
-from crewhouse.streaming.batches import CATCH_UP, Batch, Reader, follow
+from crewhouse.streaming.reader import CATCH_UP, Reader, follow
 from crewhouse.warehouse import Warehouse, tables
 
 
@@ -17,8 +17,8 @@ def track_positions(warehouse: Warehouse, feed: DataFrame, reader: Reader = CATC
     def latest(stored: DataFrame, frames: DataFrame) -> DataFrame:
         return current_positions(stored.select(FRAME_COLUMNS).unionByName(frames))
 
-    def handle(batch: Batch) -> None:
-        warehouse.table(tables.POSITIONS).merge(batch.rows, latest)
+    def handle(batch: DataFrame, _: int) -> None:
+        warehouse.table(tables.POSITIONS).merge(batch, latest)
 
     follow(warehouse, "track_positions", delivered_frames(feed), reader, handle)
 
@@ -26,11 +26,10 @@ def track_positions(warehouse: Warehouse, feed: DataFrame, reader: Reader = CATC
 def track_leave_totals(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame, reader: Reader = CATCH_UP) -> None:
     """Keep the standing request of each employee and day, and count again the months that a batch touches."""
 
-    def handle(batch: Batch) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         standing = warehouse.table(tables.STANDING_REQUESTS)
-        requests = leave_requests(batch.rows, calendar)
+        requests = leave_requests(batch, calendar)
         months = standing.merge(requests, lambda stored, new: standing_requests(stored.unionByName(new)))
-        if months != []:
-            warehouse.table(tables.LEAVE_TOTALS).replace(monthly_totals(standing.read(months)), months)
+        warehouse.table(tables.LEAVE_TOTALS).replace(monthly_totals(standing.read(months)), months)
 
     follow(warehouse, "track_leave_totals", feed, reader, handle)

@@ -1,5 +1,8 @@
 """The chat monitor: keeps the topic's records and messages, and queues the flagged ones as strikes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +11,16 @@ from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.messages import all_messages, flag_label, once_each
 from crewhouse.policy import FLAGGED
 from crewhouse.session import spread
-from crewhouse.streaming.batches import CATCH_UP, Batch, Reader, first_seen, follow
+from crewhouse.streaming.reader import CATCH_UP, Reader, follow
 from crewhouse.warehouse import JdbcDatabase, Warehouse, tables
+from crewhouse.warehouse.claims import claim_new
 
 
 def archive_topic(warehouse: Warehouse, records: DataFrame, reader: Reader = CATCH_UP) -> None:
     """Land every record of the topic exactly once and unchanged, broken payloads included."""
 
-    def handle(batch: Batch) -> None:
-        landed = once_each(batch.rows).withColumn("sent_date", utc_date("sent_at"))
+    def handle(batch: DataFrame, _: int) -> None:
+        landed = once_each(batch).withColumn("sent_date", utc_date("sent_at"))
         warehouse.table(tables.TOPIC_ARCHIVE).append_missing(landed)
 
     follow(warehouse, "archive_topic", records, reader, handle)
@@ -32,23 +36,25 @@ def monitor_messages(
     """Flag messages as they come, keep their history, and append the flagged ones to the strike queue."""
     lexicon.flagging.freeze()
 
-    def handle(batch: Batch) -> None:
-        queued = store_messages(warehouse, batch, lexicon)
-        warehouse.table(tables.STRIKE_QUEUE).append_missing(queued)
-        if database:
-            database.append_missing(tables.STRIKE_QUEUE.name, queued, "strike_id")
+    def handle(batch: DataFrame, number: int) -> None:
+        with newly_flagged(warehouse, batch, lexicon) as flagged:
+            queued = flagged.withColumn("batch_id", F.lit(number).cast("bigint"))
+            warehouse.table(tables.STRIKE_QUEUE).append_missing(queued)
+            if database:
+                database.append_missing(tables.STRIKE_QUEUE.name, queued, "strike_id")
 
     follow(warehouse, "monitor_messages", records, reader, handle)
 
 
-def store_messages(warehouse: Warehouse, batch: Batch, lexicon: Lexicon) -> DataFrame:
-    """Add a batch's new messages to the history, and return the flagged ones as rows for the strike queue."""
-    messages = all_messages(spread(batch.rows, "msg_offset"), lexicon).select("*", flag_label(F.col("flagged")))
-    stored = first_seen(warehouse.table(tables.MESSAGES), messages, batch)
-    return stored.where(F.col("is_flagged") == FLAGGED).select(
-        F.col("msg_offset").alias("strike_id"),
-        "sender",
-        "is_flagged",
-        F.col("sent_at").alias("strike_time"),
-        F.lit(batch.number).cast("bigint").alias("batch_id"),
-    )
+@contextmanager
+def newly_flagged(warehouse: Warehouse, records: DataFrame, lexicon: Lexicon) -> Iterator[DataFrame]:
+    """Add the new messages to the history, and give the flagged ones to the block as strikes.
+
+    Unless the block succeeds they come again with the next batch, so what it does must be safe to repeat.
+    """
+    messages = all_messages(spread(records, "msg_offset"), lexicon).select("*", flag_label(F.col("flagged")))
+    history = warehouse.table(tables.MESSAGES)
+    claim = claim_new(messages, seen=history, target=history)
+    flagged = claim.rows.where(F.col("is_flagged") == FLAGGED)
+    yield flagged.selectExpr("msg_offset AS strike_id", "sender", "is_flagged", "sent_at AS strike_time")
+    history.set_marks(claim.mark)

@@ -10,9 +10,11 @@ from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.salaries import pay_at_counts
 from crewhouse.operators.strikes import Cooldown, advance_standings, queued_strikes
 from crewhouse.plans.pay import NotReady
-from crewhouse.streaming.batches import CATCH_UP, Batch, Reader, first_seen, follow
-from crewhouse.streaming.monitor import store_messages
-from crewhouse.warehouse import Warehouse, tables
+from crewhouse.streaming.monitor import newly_flagged
+from crewhouse.streaming.reader import CATCH_UP, Reader, follow
+from crewhouse.warehouse import Table, Warehouse, tables
+from crewhouse.warehouse.claims import claim_new, taken_in
+from crewhouse.warehouse.journal import Marks
 
 
 def track_strikes(
@@ -24,8 +26,8 @@ def track_strikes(
 ) -> None:
     """Keep each sender's live strikes and time of deactivation, as of the run date or else of the current day."""
 
-    def handle(batch: Batch) -> None:
-        _add_strikes(warehouse, queued_strikes(batch.rows), batch, run_date or _today(), cooldown)
+    def handle(batch: DataFrame, _: int) -> None:
+        _add_strikes(warehouse, queued_strikes(batch), run_date or _today(), cooldown)
 
     def keep_time() -> None:
         _advance_day(warehouse, run_date or _today(), cooldown)
@@ -49,10 +51,11 @@ def run_chat_monitor(
         raise NotReady("the pay table is empty; load the timeline first")
     lexicon.flagging.freeze()
 
-    def handle(batch: Batch) -> None:
-        strikes = queued_strikes(store_messages(warehouse, batch, lexicon))
-        _add_strikes(warehouse, strikes, batch, run_date or _today(), cooldown)
-        _update_pay(warehouse, strikes)
+    def handle(batch: DataFrame, _: int) -> None:
+        with newly_flagged(warehouse, batch, lexicon) as flagged:
+            strikes = queued_strikes(flagged)
+            _add_strikes(warehouse, strikes, run_date or _today(), cooldown)
+            _update_pay(warehouse, strikes)
 
     def keep_time() -> None:
         _advance_day(warehouse, run_date or _today(), cooldown)
@@ -61,29 +64,21 @@ def run_chat_monitor(
     follow(warehouse, "chat_monitor", records, reader, handle, keep_time)
 
 
-def _add_strikes(warehouse: Warehouse, strikes: DataFrame, batch: Batch, day: date, cooldown: Cooldown) -> None:
-    """Advance the standings of a batch's senders.
-
-    Everyone's are derived anew from the history on a new day, and for a batch that was begun before: its strikes are
-    then in the history already, and the standings may or may not have counted them.
-    """
-    standings, current = warehouse.table(tables.STRIKE_STANDINGS), _current_on(day, cooldown)
-    if standings.has_marks(batch.mark):
-        return
-    can_advance = standings.has_marks(current) and standings.mark("begun") != batch.key
-    standings.set_marks({"begun": batch.key, "current_on": None})
-    new_strikes = first_seen(warehouse.table(tables.STREAMED_STRIKES), strikes, batch)
-    if can_advance:
-        standings.merge(new_strikes, partial(advance_standings, run_date=day, cooldown=cooldown), current | batch.mark)
+def _add_strikes(warehouse: Warehouse, strikes: DataFrame, day: date, cooldown: Cooldown) -> None:
+    """Add strikes to the history and advance the standings of their senders; on a new day, everyone's."""
+    history, standings = warehouse.table(tables.STREAMED_STRIKES), warehouse.table(tables.STRIKE_STANDINGS)
+    claim = claim_new(strikes, history, standings)
+    if standings.has_marks(_current_on(day, cooldown)):
+        standings.merge(claim.rows, partial(advance_standings, run_date=day, cooldown=cooldown), claim.mark)
     else:
-        standings.replace(_all_standings(warehouse, day, cooldown), marks=current | batch.mark)
+        _rebuild(standings, history.read(), day, cooldown, claim.mark)
 
 
 def _advance_day(warehouse: Warehouse, day: date, cooldown: Cooldown) -> None:
     """Let the cooldown catch up even if no record comes."""
-    standings, current = warehouse.table(tables.STRIKE_STANDINGS), _current_on(day, cooldown)
-    if not standings.has_marks(current):
-        standings.replace(_all_standings(warehouse, day, cooldown), marks=current)
+    history, standings = warehouse.table(tables.STREAMED_STRIKES), warehouse.table(tables.STRIKE_STANDINGS)
+    if not standings.has_marks(_current_on(day, cooldown)):
+        _rebuild(standings, taken_in(history, standings), day, cooldown, {})
 
 
 def _update_pay(warehouse: Warehouse, strikes: DataFrame | None = None) -> None:
@@ -97,12 +92,12 @@ def _update_pay(warehouse: Warehouse, strikes: DataFrame | None = None) -> None:
         pay.merge(changed, lambda stored, counts: upsert(stored, pay_at_counts(stored, counts, "right"), ["emp_id"]))
 
 
-def _all_standings(warehouse: Warehouse, day: date, cooldown: Cooldown) -> DataFrame:
-    nobody = warehouse.table(tables.STRIKE_STANDINGS).read([])
-    return advance_standings(nobody, warehouse.read(tables.STREAMED_STRIKES), day, cooldown)
+def _rebuild(standings: Table, history: DataFrame, day: date, cooldown: Cooldown, marks: Marks) -> None:
+    everyone = advance_standings(standings.read([]), history, day, cooldown)
+    standings.replace(everyone, marks={**_current_on(day, cooldown), **marks})
 
 
-def _current_on(day: date, cooldown: Cooldown) -> dict[str, str]:
+def _current_on(day: date, cooldown: Cooldown) -> Marks:
     return {"current_on": f"{day} {cooldown}"}
 
 

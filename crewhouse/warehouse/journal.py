@@ -1,10 +1,12 @@
 """The note that a table keeps about its last change, so that a job that broke off can pick up where it was."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from crewhouse.files import Folder
 
+type Marks = Mapping[str, str | int | None]
+
 
 class Journal:
     """A small JSON document. Each version is a new numbered file, so there is always a complete one to read."""
@@ -14,18 +16,23 @@ class Journal:
         self._drop_own_version: Callable[[], object] = lambda: None
 
     def read(self) -> dict:
-        latest = self._latest()
-        return json.loads(self.folder.read_text(_file_name(latest))) if latest else {}
+        return self._version(self._latest())
 
-    def update(self, **changes) -> None:
-        text = json.dumps(self.read() | changes)
-        drop_new_version = self.folder.add_text(_file_name(self._latest() + 1), text)
+    def update(self, marks: Marks | None = None, **entries) -> None:
+        """Set some marks and entries in one step. All others stay as they are."""
+        latest = self._latest()
+        note = self._version(latest) | entries
+        note["marks"].update(marks or {})
+        drop_new_version = self.folder.add_text(_file_name(latest + 1), json.dumps(note))
         self._drop_own_version()
         self._drop_own_version = drop_new_version
 
     def _latest(self) -> int:
         return max((int(name.removesuffix(".json")) for name in self.folder.glob("[0-9]*.json")), default=0)
 
+    def _version(self, version: int) -> dict:
+        return json.loads(self.folder.read_text(_file_name(version))) if version else {"marks": {}}
+
 
 def _file_name(version: int) -> str:
     return f"{version:012}.json"

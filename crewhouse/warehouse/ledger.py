@@ -36,6 +36,9 @@ class LastRun:
     def succeeded_on(self, run_date: date) -> bool:
         return self.status == SUCCESS and self.run_date == run_date
 
+    def succeeded_since(self, run_date: date) -> bool:
+        return self.status == SUCCESS and self.run_date >= run_date
+
 
 @dataclass
 class Attempt:

@@ -19,10 +19,9 @@ from pyspark.sql.types import StructType
 
 from crewhouse.files import VISIBLE, Folder
 from crewhouse.session import cached
-from crewhouse.warehouse.journal import Journal
+from crewhouse.warehouse.journal import Journal, Marks
 from crewhouse.warehouse.layout import Layout
 
-type Marks = Mapping[str, str | int | None]
 type Partitions = Sequence[str] | None
 
 
@@ -91,13 +90,13 @@ class Table:
         return [row.folder for row in self._per_partition(rows)]
 
     def mark(self, name: str) -> str | int | None:
-        return self._marks().get(name)
+        return self._journal.read()["marks"].get(name)
 
     def has_marks(self, marks: Marks) -> bool:
-        return marks.items() <= self._marks().items()
+        return marks.items() <= self._journal.read()["marks"].items()
 
     def set_marks(self, marks: Marks) -> None:
-        self._journal.update(marks={**self._marks(), **marks})
+        self._journal.update(marks)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(self._arranged(rows)).mode("append").parquet(self.folder.path)
@@ -125,12 +124,14 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Partitions = None, marks: Marks | None = None) -> None:
         """Make `rows` the content of the table, or of the named partitions. They may be computed from the table."""
-        if self.has_files():
+        if partitions is not None and not partitions:
+            self.set_marks(marks or {})
+        elif self.has_files():
             self._swap(rows, partitions, marks)
-            return
-        self._journal.update(unfinished={"work": None, "partitions": None})
-        self.append(rows)
-        self._journal.update(unfinished=None, marks={**self._marks(), **(marks or {})})
+        else:
+            self._journal.update(unfinished={"work": None, "partitions": None})
+            self.append(rows)
+            self._journal.update(marks, unfinished=None)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], marks: Marks | None = None
@@ -141,10 +142,7 @@ class Table:
             return None
         with cached(changes):
             touched = self.partitions_of(changes)
-            if touched != []:
-                self.replace(combine(self.read(touched), changes), touched, marks)
-            elif marks:
-                self.set_marks(marks)
+            self.replace(combine(self.read(touched), changes), touched, marks)
             return touched
 
     def compact(self, partitions: Partitions = None) -> None:
@@ -164,8 +162,7 @@ class Table:
     def _swap(self, rows: DataFrame, partitions: Partitions, marks: Marks | None) -> None:
         with self._journal.folder.work_folder() as work:
             self._writer(self._arranged(rows)).parquet(work.path)
-            unfinished = {"work": work.name, "partitions": partitions}
-            self._journal.update(unfinished=unfinished, marks={**self._marks(), **(marks or {})})
+            self._journal.update(marks, unfinished={"work": work.name, "partitions": partitions})
             self._copy_in(work, partitions)
 
     def _copy_in(self, work: Folder, partitions: Partitions) -> None:
@@ -198,9 +195,6 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return isolated(rows.write).partitionBy(self._partition_columns)
 
-    def _marks(self) -> Marks:
-        return self._journal.read().get("marks", {})
-
     def _partitions_in(self, folder: Folder) -> list[str]:
         return folder.glob("/".join([VISIBLE] * len(self._partition_columns))) if self._partition_columns else []
 

@@ -90,7 +90,7 @@ SALARY_SNAPSHOT = TableSpec("salary_snapshot", "emp_id bigint, active_salary big
 STRIKE_QUEUE = TableSpec(
     "strike_queue", SCHEMAS["strike_queue"], key=("strike_id",), partition_by=(_period_of("strike_time"),)
 )
-CLAIMED_STRIKES = TableSpec("claimed_strikes", f"{_STRIKE}, claim int", partition_by=("claim",))
+CLAIMED_STRIKES = TableSpec("claimed_strikes", f"{_STRIKE}, claim int", key=("strike_id",))
 STRIKE_HISTORY = TableSpec("strike_history", _STRIKE, key=("strike_id",))
 COOLDOWN_SWEEP = TableSpec(
     "cooldown_sweep",
@@ -98,7 +98,7 @@ COOLDOWN_SWEEP = TableSpec(
     "history_rows bigint",
 )
 STREAMED_STRIKES = TableSpec(
-    "streamed_strikes", f"{_STRIKE}, batch string", key=("strike_id",), partition_by=(_period_of("strike_time"),)
+    "streamed_strikes", f"{_STRIKE}, claim int", key=("strike_id",), partition_by=(_period_of("strike_time"),)
 )
 STRIKE_STANDINGS = TableSpec(
     "strike_standings",
@@ -117,12 +117,12 @@ TOPIC_ARCHIVE = TableSpec(
 )
 MESSAGES = TableSpec(
     "messages",
-    f"{_ENVELOPE}, message string, is_flagged string, batch string",
+    f"{_ENVELOPE}, message string, is_flagged string, claim int",
     key=("msg_offset",),
     partition_by=(_period_of("sent_at"), "is_flagged"),
     views={
-        "sent_messages": "SELECT sender AS emp_id, * EXCEPT (sender, batch) FROM {table}",
-        "received_messages": "SELECT receiver AS emp_id, * EXCEPT (receiver, batch) FROM {table}",
+        "sent_messages": "SELECT sender AS emp_id, * EXCEPT (sender, claim) FROM {table}",
+        "received_messages": "SELECT receiver AS emp_id, * EXCEPT (receiver, claim) FROM {table}",
     },
 )
 CHAT_HISTORY = TableSpec(
@@ -157,8 +157,8 @@ CONVERSATIONS = TableSpec(
 
 
 def messages_seen_by(target: TableSpec) -> TableSpec:
-    """The messages that a stream has taken into a table, each with the batch that first brought it."""
-    schema = f"{_ENVELOPE}, flagged boolean, batch string"
+    """The messages that a stream has seen for a table, each with the claim that brought it there."""
+    schema = f"{_ENVELOPE}, flagged boolean, claim int"
     return TableSpec(f"{target.name}_seen", schema, key=("msg_offset",), partition_by=(_period_of("sent_at"),))
 
 

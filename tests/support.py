@@ -1,17 +1,32 @@
-"""Helpers for building small inputs and comparing results."""
+"""Helpers for building small inputs, stopping jobs halfway and comparing results."""
 
+import itertools
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from crewhouse.operators.lexicon import INLINE_WORDS, Lexicon, word_table
 from crewhouse.sources.extracts import SCHEMAS
+from crewhouse.sources.feeds import Feed
+from crewhouse.sources.landing import Landing
+from crewhouse.warehouse import Warehouse
+from crewhouse.warehouse.journal import Journal
+
+
+class Stopped(RuntimeError):
+    """Stands for the loss of the machine that runs a job."""
 
 
 def data_dir(scale: str) -> str:
@@ -32,9 +47,92 @@ def epoch(text: str) -> int:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame from tuples. `schema` is DDL or the name of an extract."""
-    empty = spark.createDataFrame([], SCHEMAS.get(schema, schema))
-    records = [dict(zip(empty.columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(empty.schema)), empty.schema)
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+
+
+def record(offset: int, sent_at: datetime, sender: object, receiver: object, message: str | None) -> tuple:
+    """A row of the chat topic."""
+    return offset, sent_at, None, json.dumps({"sender": sender, "receiver": receiver, "message": message})
+
+
+def word_lines(vocab: Sequence[str], marked: Sequence[str]) -> list[tuple]:
+    return [(1, "vocab", json.dumps(vocab)), (2, "marked", json.dumps(marked))]
+
+
+def lexicon_of(spark: SparkSession, vocab: Sequence[str], marked: Sequence[str], limit: int = INLINE_WORDS) -> Lexicon:
+    return Lexicon(word_table(frame(spark, "word_lists", word_lines(vocab, marked))), limit)
+
+
+def pay_row(emp_id: int, salary: int, strikes: int = 0, designation: str = "Clerk") -> tuple:
+    """A consistent row of the pay table, worked out in whole numbers."""
+    paid = [(2 * salary * 9**step + 10**step) // (2 * 10**step) for step in range(10)]
+    steps = [paid[step] if step <= strikes else 0 for step in range(1, 10)]
+    return emp_id, designation, salary, "ACTIVE" if strikes < 10 else "INACTIVE", paid[min(strikes, 9)], strikes, *steps
+
+
+def deliver(landing: Landing, feed: Feed, folder: str, *lines: str, name: str = "data.csv", header: str = "") -> None:
+    """Put a CSV file into the landing folder."""
+    path = Path(landing.root.path, feed.name, folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([header or feed.header, *lines]) + "\n")
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse as a newly started job finds it."""
+    return Warehouse(warehouse.spark, warehouse.root.path, warehouse.database)
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, after: int = 0) -> Iterator[None]:
+    """Let a method work a number of times, and raise `Stopped` from then on."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def stop_or_go_on(*args, **kwargs):
+        if next(calls) >= after:
+            raise Stopped(method)
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, stop_or_go_on):
+        yield
+
+
+def run_with_stops(warehouse: Warehouse, job: Callable[[Warehouse], None]) -> None:
+    """Restart a job until it gets through. Each attempt may note one more change in a journal than the one before."""
+    for allowed in itertools.count():
+        try:
+            with stopping_at(Journal, "update", allowed):
+                job(reopened(warehouse))
+        except Stopped:
+            continue
+        except StreamingQueryException as error:
+            assert Stopped.__name__ in str(error)
+            continue
+        assert allowed > 0, "the job was never stopped"
+        return
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files under a folder. A file that has been written again has another name."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
