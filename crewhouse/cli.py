@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 
 from crewhouse.operators.lexicon import Lexicon, word_table
 from crewhouse.operators.strikes import Cooldown
-from crewhouse.plans import intake, leave, notices, pay, staff
+from crewhouse.plans import chat, intake, leave, notices, pay, staff
 from crewhouse.queries.catalog import QUERIES
 from crewhouse.session import build_session
 from crewhouse.sources.landing import Landing
-from crewhouse.sources.topic import stream_folder, stream_topic
+from crewhouse.sources.topic import read_folder, stream_folder, stream_topic
 from crewhouse.sources.word_files import read_word_files
 from crewhouse.streaming.monitor import monitor_messages
 from crewhouse.streaming.reader import CATCH_UP, LIVE
@@ -106,13 +106,19 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     """Flag chat messages, keep their history and turn the flagged ones into strikes."""
     warehouse, reader = _warehouse(spark, args), LIVE if args.live else CATCH_UP
     records = stream_topic(spark, args.kafka, args.topic) if args.kafka else stream_folder(spark, args.topic)
-    lexicon = Lexicon(word_table(read_word_files(spark, args.vocab, args.marked)))
+    lexicon = _lexicon(spark, args)
     if args.with_pay:
         run_chat_monitor(warehouse, records, lexicon, reader, cooldown=args.cooldown)
     else:
         monitor_messages(warehouse, records, lexicon, reader, _jdbc(args))
 
 
+@_command(*_WAREHOUSE, "--topic", "--vocab", "--marked")
+def store_history(spark: SparkSession, args: Namespace) -> None:
+    """Add a folder of chat records to the history that is looked up by employee."""
+    chat.store_chat_history(_warehouse(spark, args), read_folder(spark, args.topic), _lexicon(spark, args))
+
+
 @_command(*_WAREHOUSE)
 def consume_strikes(spark: SparkSession, args: Namespace) -> None:
     """Apply the queued strikes to the pay table."""
@@ -184,6 +190,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database, args.site, LAYOUTS[args.layout])
 
 
+def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
+    return Lexicon(word_table(read_word_files(spark, args.vocab, args.marked)))
+
+
 def _jdbc(args: Namespace) -> JdbcDatabase | None:
     credentials = {option: os.environ[variable] for option, variable in CREDENTIALS.items() if variable in os.environ}
     return JdbcDatabase(args.jdbc_url, credentials) if args.jdbc_url else None

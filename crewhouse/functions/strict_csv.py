@@ -31,13 +31,21 @@ def fields(line: Column) -> Column:
     )
 
 
-def typed(field: Column, data_type: str) -> Column:
-    """A field's value, or null if it is empty, spelt in any other way or out of range."""
-    if data_type == "string":
-        return F.when(field != "", field)
-    value = field.try_cast(data_type)
-    valid = field.rlike(rf"\A{_SPELLING[data_type]}\z")
-    return F.when(valid & (F.abs(value) < float("inf")) if data_type == "double" else valid, value)
+def is_of_type(field: Column, data_type: Column) -> Column:
+    """Whether a field is empty, or a value of the named type that is spelt exactly and within its range."""
+    tests = [F.when(data_type == name, _is_spelt_as(field, name)) for name in _SPELLING]
+    return (field == "") | (data_type == "string") | F.coalesce(*tests)
+
+
+def value(field: Column, data_type: str) -> Column:
+    """The value of a field that is of its type. An empty one is null."""
+    return F.when(field != "", field).try_cast(data_type)
+
+
+def _is_spelt_as(field: Column, data_type: str) -> Column:
+    parsed = field.try_cast(data_type)
+    in_range = F.abs(parsed) < float("inf") if data_type == "double" else parsed.isNotNull()
+    return field.rlike(rf"\A{_SPELLING[data_type]}\z") & in_range
 
 
 def _unquote(field: Column) -> Column:

@@ -35,8 +35,7 @@ def ends_with_its_object(text: Column) -> Column:
     An object can only end at a closing brace, so the usual text, whose only one is its last character, needs no
     second parse.
     """
-    before_brace = F.octet_length(F.substring_index(text, "}", 1))
-    return (before_brace == F.octet_length(text) - 1) | is_one_value(text)
+    return text.rlike(r"\A[^}]*+\}\z") | is_one_value(text)
 
 
 def integer_field(text: Column, name: str, field: Column) -> Column:

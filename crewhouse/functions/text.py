@@ -4,9 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def pieces(text: Column | str) -> Column:
+    """What stands between spaces, empty pieces included. That is enough to look words up in a list."""
+    return F.split(F.coalesce(text, F.lit("")), " ")
+
+
 def words(text: Column | str) -> Column:
     """The non-empty pieces between spaces, as written: case and punctuation stay. Null text has none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), "")
+    return F.array_remove(pieces(text), "")
 
 
 def plain_words(text: Column | str) -> Column:

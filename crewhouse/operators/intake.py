@@ -18,7 +18,7 @@ LONG_FILE_BYTES = 2**20
 
 
 def check_lines(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
-    """One row per non-empty line after the header, with its `outcome` and, in a struct named for its feed, its values.
+    """One row per non-empty line after the header, with its unquoted `fields` and its `outcome`.
 
     The header line is there too, with a null outcome, so that a file without data still has a row. The lines of long
     files are dealt out to many tasks; all others are checked where they are read.
@@ -30,20 +30,22 @@ def check_lines(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> Dat
         .unionByName(_lines(files.where(~is_long)))
         .withColumns({"line_no": F.col("place") + 1, "fields": strict_csv.fields(F.col("line"))})
     )
-    typed = lines.withColumns({feed.name: F.when(F.col("feed") == feed.name, _values(feed)) for feed in FEEDS})
+    types = _by_feed(lambda feed: [field.data_type for field in feed.fields])
     outcome = (
         F.when(F.col("place") == 0, None)
         .when(~F.col("header_ok"), BAD_HEADER)
-        .when(~F.array_size(fields).eqNullSafe(_by_feed(lambda feed: F.lit(len(feed.fields)))), BAD_SHAPE)
-        .when(_by_feed(_lost_a_value), BAD_VALUE)
+        .when(~F.array_size(fields).eqNullSafe(F.array_size(types)), BAD_SHAPE)
+        .when(F.array_contains(F.zip_with(fields, types, strict_csv.is_of_type), False), BAD_VALUE)
         .otherwise(GOOD)
     )
-    return typed.withColumn("outcome", outcome).drop("place", "fields")
+    return lines.withColumn("outcome", outcome).drop("place")
 
 
 def good_rows(checked: DataFrame, feed: Feed) -> DataFrame:
+    """The typed values of a feed's good lines, with the place they came from."""
     good = checked.where((F.col("feed") == feed.name) & (F.col("outcome") == GOOD))
-    return good.select("file_path", "line_no", f"{feed.name}.*")
+    values = [strict_csv.value(F.get("fields", at), field.data_type) for at, field in enumerate(feed.fields)]
+    return good.select("file_path", "line_no", *values).toDF("file_path", "line_no", *feed.columns)
 
 
 def rejects(files: DataFrame, checked: DataFrame) -> DataFrame:
@@ -112,20 +114,9 @@ def _lines(files: DataFrame) -> DataFrame:
 
 
 def _header_ok() -> Column:
-    return strict_csv.starts_with_line(F.col("csv_text"), _by_feed(lambda feed: F.lit(feed.header)))
+    return strict_csv.starts_with_line(F.col("csv_text"), _by_feed(lambda feed: feed.header))
 
 
-def _values(feed: Feed) -> Column:
-    values = [strict_csv.typed(F.get("fields", at), field.data_type) for at, field in enumerate(feed.fields)]
-    return F.struct(*[value.alias(name) for value, name in zip(values, feed.columns, strict=True)])
-
-
-def _lost_a_value(feed: Feed) -> Column:
-    """Whether some field has text but no value."""
-    lost = [(F.get("fields", at) != "") & F.col(feed.name)[name].isNull() for at, name in enumerate(feed.columns)]
-    return F.greatest(*lost)
-
-
-def _by_feed(expression: Callable[[Feed], Column]) -> Column:
-    """The expression of the row's own feed; null for an unknown feed."""
-    return F.coalesce(*[F.when(F.col("feed") == feed.name, expression(feed)) for feed in FEEDS])
+def _by_feed(constant: Callable[[Feed], object]) -> Column:
+    """The constant of the row's own feed; null for an unknown feed."""
+    return F.coalesce(*[F.when(F.col("feed") == feed.name, F.lit(constant(feed))) for feed in FEEDS])

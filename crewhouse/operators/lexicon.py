@@ -37,11 +37,21 @@ class WordSet:
         self.words = words.select("word")
         self.inline_limit = inline_limit
 
+    @property
+    def is_inline(self) -> bool:
+        return self._inline_test is not None
+
     def freeze(self) -> None:
         """Read the words now, so that a long-running stream keeps the same list whatever happens to the files."""
-        if self._inline_test is None:
+        if not self.is_inline:
             self.words = materialize(self.words, "words")
 
+    def has_any(self, messages: DataFrame, words: Column, into: str) -> DataFrame:
+        """Add whether any of `words` is in the set."""
+        if not self.is_inline:
+            return self.keep(messages, words, into).withColumn(into, F.size(into) > 0)
+        return messages.withColumn(into, words).withColumn(into, F.expr(f"exists({into}, word -> {self._inline_test})"))
+
     def keep(self, messages: DataFrame, words: Column, into: str) -> DataFrame:
         """Add the array of those `words` that are in the set, in their order."""
         return self._filter(messages, words, into, listed=True)
@@ -52,7 +62,7 @@ class WordSet:
 
     def _filter(self, messages: DataFrame, words: Column, into: str, listed: bool) -> DataFrame:
         messages = messages.withColumn(into, words)
-        if self._inline_test is None:
+        if not self.is_inline:
             return self._filter_by_join(messages, into, listed)
         test = self._inline_test if listed else f"NOT ({self._inline_test})"
         return messages.withColumn(into, F.expr(f"filter({into}, word -> {test})"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewhouse.functions import strict_json, text
-from crewhouse.operators.lexicon import Lexicon
+from crewhouse.operators.lexicon import Lexicon, WordSet
 from crewhouse.policy import FLAGGED, NOT_FLAGGED
 
 ENVELOPE = ["msg_offset", "sent_at", "sender", "receiver"]
@@ -41,6 +41,17 @@ def valid_deliveries(records: DataFrame) -> DataFrame:
     return parse_records(records).where(F.col("sender") != F.col("receiver")).drop("verdict")
 
 
+def deliveries_that_may_use(records: DataFrame, words: WordSet) -> DataFrame:
+    """The valid deliveries that use one of some rare words, and a few others. The rest are never parsed.
+
+    In a payload without an escape the text stands as written, so each of its words is there between spaces or quotes.
+    """
+    if words.is_inline:
+        records = words.has_any(records, F.split("payload", '[ "]'), "mentions")
+        records = records.where(F.col("payload").contains("\\") | F.col("mentions"))
+    return valid_deliveries(records)
+
+
 def once_each(deliveries: DataFrame) -> DataFrame:
     """Remove repeated deliveries. Each task drops its own copies first, so a much repeated record is no hot spot."""
     return deliveries.dropDuplicates(["msg_offset"])
@@ -48,8 +59,7 @@ def once_each(deliveries: DataFrame) -> DataFrame:
 
 def with_flag(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `flagged`: whether the text has a word that is both reserved and in the vocabulary."""
-    matched = lexicon.flagging.keep(deliveries, text.words("message"), "flagged")
-    return matched.withColumn("flagged", F.size("flagged") > 0)
+    return lexicon.flagging.has_any(deliveries, text.pieces("message"), "flagged")
 
 
 def all_messages(records: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -59,13 +69,14 @@ def all_messages(records: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def flagged_messages(records: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The envelope of every flagged message, once. The others never reach the shuffle."""
-    return once_each(with_flag(valid_deliveries(records), lexicon).where("flagged").select(ENVELOPE))
+    candidates = deliveries_that_may_use(records, lexicon.flagging)
+    return once_each(with_flag(candidates, lexicon).where("flagged").select(ENVELOPE))
 
 
 def messages_with_words(records: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Every valid message once, with its distinct vocabulary and reserved words in order of first appearance."""
     messages = once_each(valid_deliveries(records))
-    messages = lexicon.vocabulary.keep(messages, F.array_distinct(text.words("message")), "vocab_words")
+    messages = lexicon.vocabulary.keep(messages, F.array_distinct(text.pieces("message")), "vocab_words")
     messages = lexicon.flagging.keep(messages, F.col("vocab_words"), "marked_words")
     return messages.select(*ENVELOPE, "vocab_words", "marked_words", flag_label(F.size("marked_words") > 0))
 

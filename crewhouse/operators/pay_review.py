@@ -75,7 +75,7 @@ def strike_outlook(strikes: DataFrame, pay: DataFrame, run_date: date) -> DataFr
 
 def deactivation_evidence(deliveries: DataFrame, lexicon: Lexicon, cooldown: Cooldown = Cooldown.MONTHLY) -> DataFrame:
     """The flagged messages of deactivated senders up to the decisive one, with their words and the count after each."""
-    matched = lexicon.flagging.keep(deliveries, text.words("message"), "marked_words")
+    matched = lexicon.flagging.keep(deliveries, text.pieces("message"), "marked_words")
     flagged = materialize(once_each(matched.where(F.size("marked_words") > 0)), "flagged")
     strikes = flagged.select("msg_offset", "sender", "sent_at").toDF(*STRIKE_COLUMNS)
     return (

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ LATENESS_LIMITS = {"late_over_minute": 60, "late_over_hour": 3600, "late_over_da
 
 def feed_quality(rows: DataFrame, feed: feeds.Feed) -> DataFrame:
     """Per file of a feed: rows without a key, repeated keys, and keys whose rows contradict each other."""
-    key_parts = _business_key(feed)
-    key = F.when(reduce(Column.__and__, [part.isNotNull() for part in key_parts]), F.struct(*key_parts))
-    content = F.struct(*feed.columns)
-    keyed, copies = F.col("key").isNotNull(), F.col("copies")
+    key = {f"key_{place}": part for place, part in enumerate(_business_key(feed))}
+    keyed = reduce(and_, [F.col(name).isNotNull() for name in key])
+    content, copies = F.struct(*feed.columns), F.col("copies")
     return (
-        rows.groupBy(key.alias("key"), "file_date")
+        rows.withColumns(key)
+        .groupBy(*key, "file_date")
         .agg(F.count("*").alias("copies"), (F.min(content) != F.max(content)).alias("conflicting"))
         .groupBy("file_date")
         .agg(

@@ -16,7 +16,7 @@ from crewhouse.operators.messages import flag_label, once_each, with_flag
 
 def marked_word_usage(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     """How often each reserved word is used, and for how many flags it is the only cause."""
-    using = once_each(_having(lexicon.marked.keep(deliveries, text.words("message"), "found")))
+    using = once_each(_having(lexicon.marked.keep(deliveries, text.pieces("message"), "found")))
     using = lexicon.flagging.keep(using, F.array_distinct("found"), "causes")
     using = using.withColumn("only_cause", F.when(F.size("causes") == 1, F.col("causes")[0]))
     sole_cause = F.count_if(F.col("per_message") & (F.col("only_cause") == F.col("word"))).alias("sole_cause")

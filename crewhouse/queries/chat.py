@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewhouse.operators import chat_activity, exchanges, network, pay_review, word_usage
-from crewhouse.operators.messages import messages_with_words, once_each, parse_records
+from crewhouse.operators.messages import deliveries_that_may_use, messages_with_words, once_each, parse_records
 from crewhouse.operators.strikes import Cooldown, live_counts
 from crewhouse.operators.timeline import careers
 from crewhouse.plans.chat import store_chat_history
@@ -62,13 +62,15 @@ def repeated_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
 def deactivation_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For everyone whom their messages deactivate: the messages that led there, with the reserved words in them."""
     inputs = Inputs(spark, data_dir)
-    return pay_review.deactivation_evidence(inputs.deliveries(), inputs.lexicon())
+    lexicon = inputs.lexicon()
+    return pay_review.deactivation_evidence(deliveries_that_may_use(inputs.topic(), lexicon.flagging), lexicon)
 
 
 def marked_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each reserved word is used, and how many flags would go without it."""
     inputs = Inputs(spark, data_dir)
-    return word_usage.marked_word_usage(inputs.deliveries(), inputs.lexicon())
+    lexicon = inputs.lexicon()
+    return word_usage.marked_word_usage(deliveries_that_may_use(inputs.topic(), lexicon.marked), lexicon)
 
 
 def flag_evasions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewhouse.sources.extracts import stream_files
+from crewhouse.sources.extracts import SCHEMAS, stream_files
 
 MAX_TOPIC_PARTITIONS = 2**16
 
@@ -26,6 +26,11 @@ def stream_folder(spark: SparkSession, path: str) -> DataFrame:
     return stream_files(spark, path, "chat_topic")
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The records that such a folder holds now."""
+    return spark.read.schema(SCHEMAS["chat_topic"]).parquet(path)
+
+
 def topic_records(kafka_rows: DataFrame) -> DataFrame:
     """Kafka rows as chat records: `msg_offset` is unique over all partitions, and `sent_at` is the record's time."""
     return kafka_rows.select(

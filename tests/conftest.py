@@ -16,11 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone with summer time shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain nothing from the optimizing compiler, and start many short processes.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
-        ),
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the optimizing compiler, but much from sharing generated code.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
     }

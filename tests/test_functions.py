@@ -4,6 +4,7 @@ import math
 from datetime import timedelta
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from crewhouse.functions import dates, pay, strict_csv, text
@@ -81,14 +82,20 @@ def test_csv_fields_of_a_very_long_quoted_line_are_whole(spark):
     assert evaluate(spark, "string", [line], strict_csv.fields) == [['x"' * 200_000, "end"]]
 
 
-def test_csv_values_must_be_spelt_exactly(spark):
-    spellings = {
-        "int": {"-7": -7, "007": 7, "+7": None, " 7": None, "7.0": None, "2147483648": None, "٧": None, "": None},
-        "double": {"1.5": 1.5, "-3": -3.0, "1e3": None, "NaN": None, ".5": None, "9" * 400: None},
-        "date": {"2024-02-29": day("2024-02-29"), "2023-02-29": None, "2024-2-9": None, "0000-01-01": None},
-    }
-    for data_type, cases in spellings.items():
-        assert_maps(spark, "string", lambda value, data_type=data_type: strict_csv.typed(value, data_type), cases)
+@pytest.mark.parametrize(
+    ("data_type", "cases"),
+    [
+        ("int", {"-7": -7, "007": 7, "+7": None, " 7": None, "7.0": None, "2147483648": None, "٧": None}),
+        ("double", {"1.5": 1.5, "-3": -3.0, "1e3": None, "NaN": None, ".5": None, "9" * 400: None}),
+        ("date", {"2024-02-29": day("2024-02-29"), "2023-02-29": None, "2024-2-9": None, "0000-01-01": None}),
+        ("string", {" 7": " 7"}),
+    ],
+)
+def test_csv_values_must_be_spelt_exactly(spark, data_type, cases):
+    good = {"": None} | {field: value for field, value in cases.items() if value is not None}
+    verdicts = {field: field in good for field in cases | good}
+    assert_maps(spark, "string", lambda field: strict_csv.is_of_type(field, F.lit(data_type)), verdicts)
+    assert_maps(spark, "string", lambda field: strict_csv.value(field, data_type), good)
 
 
 def test_words_are_cut_at_spaces_only(spark):
