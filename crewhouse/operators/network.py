@@ -13,6 +13,7 @@ from crewhouse.operators.messages import both_sides
 from crewhouse.session import cached, checkpoint, materialize
 
 LINKS_PER_SHARD = 100_000
+TEAM_CONTACTS = 25
 
 
 def conflict_groups(flagged: DataFrame) -> DataFrame:
@@ -83,17 +84,18 @@ def influence(
 def communities(contacts: DataFrame, max_iterations: int = 10, settled_share: float = 0.98) -> DataFrame:
     """Informal teams by label propagation, with each team's size and the flag rate of what its members sent.
 
-    Everyone repeatedly takes the label with the most votes among their contacts. A person has one vote, split by how
-    much they exchange with each contact, so that a company-wide sender pulls nobody out of their team. They also vote
-    for themselves as strongly as their strongest contact does, which keeps two people from swapping labels for ever.
+    Everyone repeatedly takes the label with the most votes among their contacts. A vote grows only with the cube root
+    of the messages exchanged, or close pairs would never join the team around them. The votes of someone with more
+    contacts than a team has shrink in proportion, so that a company-wide sender pulls nobody out of theirs. People
+    also vote for themselves like an average contact, which keeps two of them from swapping labels for ever.
     """
     contacts = materialize(contacts, "contacts")
     ties = both_sides(contacts).groupBy("emp_id", "other_id").agg(F.sum("messages").alias("messages"))
-    volumes = ties.groupBy("emp_id").agg(F.sum("messages").alias("volume"))
+    reach = ties.groupBy("emp_id").agg(F.greatest(F.count("*") / TEAM_CONTACTS, F.lit(1)).alias("teams_reached"))
     # Whole numbers add up to the same total in any order, so that the result does not depend on the partitioning.
-    weight = F.expr("messages * 1000000 div volume")
-    votes = ties.join(volumes, "emp_id").select("emp_id", "other_id", weight).toDF("voter", "emp_id", "weight")
-    own_votes = votes.groupBy("emp_id").agg(F.max("weight").alias("weight")).withColumn("voter", F.col("emp_id"))
+    weight = F.ceil(F.cbrt("messages") * 1_000_000 / F.col("teams_reached"))
+    votes = ties.join(reach, "emp_id").select("emp_id", "other_id", weight).toDF("voter", "emp_id", "weight")
+    own_votes = votes.groupBy("emp_id").agg(F.ceil(F.avg("weight")).alias("weight"), F.col("emp_id").alias("voter"))
     votes = materialize(votes.unionByName(own_votes), "votes")
 
     ballots = votes.withColumn("label", F.col("voter"))

@@ -19,7 +19,7 @@ _CSV_OPTIONS = {
     "enforceSchema": False,
     "escape": '"',
     # A marker that no file contains keeps a quoted empty text apart from a missing one.
-    "nullValue": "\uffff",
+    "nullValue": "\0no value\0",
 }
 
 

@@ -184,7 +184,7 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The declared columns, gathered by partition into tasks of even size; Spark splits a large partition."""
-        rows = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
+        rows = rows.to(self._schema)
         if self._partition_columns:
             rows = rows.withColumns(self._derived).hint("rebalance", *self._partition_columns)
         return self._sorted(rows)
