@@ -13,6 +13,9 @@ from crewhouse.operators.messages import both_sides
 from crewhouse.session import cached, checkpoint, materialize
 
 LINKS_PER_SHARD = 100_000
+
+# How many messages make a contact a regular one, and about how many contacts a member of one team has at most.
+REGULAR_MESSAGES = 8
 TEAM_CONTACTS = 25
 
 
@@ -84,27 +87,30 @@ def influence(
 def communities(contacts: DataFrame, max_iterations: int = 10, settled_share: float = 0.98) -> DataFrame:
     """Informal teams by label propagation, with each team's size and the flag rate of what its members sent.
 
-    Everyone repeatedly takes the label with the most votes among their contacts. A vote grows only with the cube root
-    of the messages exchanged, or close pairs would never join the team around them. The votes of someone with more
-    contacts than a team has shrink in proportion, so that a company-wide sender pulls nobody out of theirs. People
-    also vote for themselves like an average contact, which keeps two of them from swapping labels for ever.
+    Everyone repeatedly takes the label with the most votes among their contacts, counting themselves as an average
+    one. All regular contacts have the same vote, or close pairs would never join the team around them. The votes of
+    someone with more contacts than a team has shrink in proportion, so that a company-wide sender pulls nobody out of
+    theirs. In every second iteration people only move to a lower label, so that two of them cannot keep swapping.
     """
     contacts = materialize(contacts, "contacts")
     ties = both_sides(contacts).groupBy("emp_id", "other_id").agg(F.sum("messages").alias("messages"))
     reach = ties.groupBy("emp_id").agg(F.greatest(F.count("*") / TEAM_CONTACTS, F.lit(1)).alias("teams_reached"))
     # Whole numbers add up to the same total in any order, so that the result does not depend on the partitioning.
-    weight = F.ceil(F.cbrt("messages") * 1_000_000 / F.col("teams_reached"))
+    weight = F.ceil(F.sqrt(F.least("messages", F.lit(REGULAR_MESSAGES))) * 1_000_000 / F.col("teams_reached"))
     votes = ties.join(reach, "emp_id").select("emp_id", "other_id", weight).toDF("voter", "emp_id", "weight")
     own_votes = votes.groupBy("emp_id").agg(F.ceil(F.avg("weight")).alias("weight"), F.col("emp_id").alias("voter"))
     votes = materialize(votes.unionByName(own_votes), "votes")
 
     ballots = votes.withColumn("label", F.col("voter"))
     head_count = votes.where(F.col("voter") == F.col("emp_id")).count()
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
         tally = ballots.groupBy("emp_id", "label").agg(
             F.sum("weight").alias("weight"), F.bool_or(F.col("voter") == F.col("emp_id")).alias("unchanged")
         )
-        winners = first_per_key(tally, ["emp_id"], [-F.col("weight"), "label"])
+        held = F.max(F.when(F.col("unchanged"), F.col("label"))).alias("held")
+        winners = first_per_key(tally, ["emp_id"], [-F.col("weight"), "label"], held)
+        if iteration % 2 == 0:
+            winners = winners.withColumn("label", F.least("label", "held"))
         labels, settled = _materialize_counting(winners, F.col("unchanged"))
         if settled >= settled_share * head_count:
             break

@@ -47,10 +47,11 @@ def test_influence_is_pagerank_also_when_a_hub_is_split_into_shards(spark):
     assert ranked == [(emp_id, pytest.approx(score), sent[emp_id]) for emp_id, score in enumerate(scores)]
 
 
-def test_communities_find_planted_teams_despite_noise_and_a_company_wide_sender(spark):
+def test_communities_find_planted_teams_despite_noise_close_pairs_and_a_company_wide_sender(spark):
     chance, teams = random.Random(9), [range(first, first + 10) for first in range(0, 60, 10)]
     weights = Counter(tuple(chance.sample(team, 2)) for team in teams for _ in range(300))
     weights.update(tuple(chance.sample(range(60), 2)) for _ in range(100))
+    weights.update({(emp_id, emp_id + 1): 60 for emp_id in range(0, 60, 2)})
     weights.update({(999, emp_id): 40 for emp_id in range(60)} | {(500, 501): 1})
     contacts = frame(spark, CONTACTS, [(*pair, count, count * (pair[0] == 500)) for pair, count in weights.items()])
     found = {row[0]: row[1:] for row in rows_of(network.communities(contacts), "emp_id", "community_id", "flag_rate")}
