@@ -6,22 +6,31 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from crewhouse.errors import NotReady
 from crewhouse.operators.lexicon import Lexicon, word_table
 from crewhouse.operators.strikes import Cooldown
 from crewhouse.plans import chat, intake, leave, notices, pay, staff
 from crewhouse.queries.catalog import QUERIES
 from crewhouse.session import build_session
+from crewhouse.sources.extracts import stream_files
+from crewhouse.sources.feeds import LEAVE
 from crewhouse.sources.landing import Landing
 from crewhouse.sources.topic import read_folder, stream_folder, stream_topic
 from crewhouse.sources.word_files import read_word_files
-from crewhouse.streaming.monitor import monitor_messages
-from crewhouse.streaming.reader import CATCH_UP, LIVE
-from crewhouse.streaming.strikes import run_chat_monitor
+from crewhouse.streaming import chat_metrics, feeds, strikes
+from crewhouse.streaming.monitor import archive_topic, monitor_messages
+from crewhouse.streaming.reader import CATCH_UP, LIVE, Reader
 from crewhouse.warehouse import JdbcDatabase, Warehouse, layout, tables
 
 LAYOUTS = {"coarse": layout.COARSE, "fine": layout.FINE}
+CHAT_METRICS = {
+    "counts": chat_metrics.count_flagged,
+    "flag-rate": chat_metrics.watch_flag_rate,
+    "replies": chat_metrics.detect_flagged_replies,
+    "conversations": chat_metrics.track_conversations,
+}
 # Credentials come from the environment, so that they show up in no process list.
 CREDENTIALS = {"user": "CREWHOUSE_JDBC_USER", "password": "CREWHOUSE_JDBC_PASSWORD"}
 
@@ -32,6 +41,8 @@ _OPTIONS = {
     "--site": {"type": int, "default": 0, "help": "the site id for run records"},
     "--layout": {"choices": LAYOUTS, "default": "coarse", "help": "how finely a new warehouse divides its tables"},
     "--run-date": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
+    "--since": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD", "help": "the first run date"},
+    "--source": {"required": True, "help": "the folder in which the rows arrive as Parquet files"},
     "--landing": {"required": True, "help": "the folder in which CSV files arrive"},
     "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "--jdbc-url": {"help": "a relational database that gets copies of the pay tables and the strike queue"},
@@ -47,6 +58,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of Parquet extracts"},
     "--output": {"help": "a new folder for the whole result in Parquet; without it the first rows are shown"},
     "jdbc_url": {"help": "the address of the relational database"},
+    "metric": {"choices": CHAT_METRICS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
     "table": {"choices": tables.BY_NAME, "metavar": "TABLE", "help": "one of: %(choices)s"},
 }
@@ -69,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     try:
         args.run(build_session(args.master), args)
-    except pay.NotReady as reason:
+    except NotReady as reason:
         print(f"not ready: {reason}", file=sys.stderr)
         sys.exit(os.EX_TEMPFAIL)
 
@@ -95,6 +107,20 @@ def leave_day(spark: SparkSession, args: Namespace) -> None:
     leave.run_leave_day(_warehouse(spark, args), Landing(spark, args.landing, args.multiline), args.run_date)
 
 
+@_command(*_WAREHOUSE, "--run-date")
+def leave_flags(spark: SparkSession, args: Namespace) -> None:
+    """Measure everyone's upcoming leave against the working days that are left in the year."""
+    leave.report_upcoming_leave_flags(_warehouse(spark, args), args.run_date)
+
+
+@_command(*_WAREHOUSE, "--since", "--run-date", "--landing", "--multiline")
+def backfill_leave(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the upcoming-leave report of past days, each from the files that had come by then."""
+    warehouse, landing = _warehouse(spark, args), Landing(spark, args.landing, args.multiline)
+    feed = landing.read(LEAVE, landing.files(LEAVE, args.run_date))
+    leave.backfill_upcoming_leave(warehouse, feed, warehouse.read(tables.HOLIDAY), args.since, args.run_date)
+
+
 @_command(*_WAREHOUSE, "--run-date", "--outbox")
 def quota_notices(spark: SparkSession, args: Namespace) -> None:
     """Write the month's notices about employees who are over the quota limit."""
@@ -104,13 +130,43 @@ def quota_notices(spark: SparkSession, args: Namespace) -> None:
 @_command(*_WAREHOUSE, "--topic", "--kafka", "--vocab", "--marked", "--live", "--with-pay", "--cooldown", "--jdbc-url")
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Flag chat messages, keep their history and turn the flagged ones into strikes."""
-    warehouse, reader = _warehouse(spark, args), LIVE if args.live else CATCH_UP
-    records = stream_topic(spark, args.kafka, args.topic) if args.kafka else stream_folder(spark, args.topic)
-    lexicon = _lexicon(spark, args)
+    setup = _warehouse(spark, args), _topic(spark, args), _lexicon(spark, args), _reader(args)
     if args.with_pay:
-        run_chat_monitor(warehouse, records, lexicon, reader, cooldown=args.cooldown)
+        strikes.run_chat_monitor(*setup, cooldown=args.cooldown)
     else:
-        monitor_messages(warehouse, records, lexicon, reader, _jdbc(args))
+        monitor_messages(*setup, _jdbc(args))
+
+
+@_command("metric", *_WAREHOUSE, "--topic", "--kafka", "--vocab", "--marked", "--live")
+def track_chat(spark: SparkSession, args: Namespace) -> None:
+    """Keep flagged counts, the flag rate, alerts on flagged replies or conversations current."""
+    CHAT_METRICS[args.metric](_warehouse(spark, args), _topic(spark, args), _lexicon(spark, args), _reader(args))
+
+
+@_command(*_WAREHOUSE, "--topic", "--kafka", "--live")
+def land_topic(spark: SparkSession, args: Namespace) -> None:
+    """Store every record of the topic once and unchanged."""
+    archive_topic(_warehouse(spark, args), _topic(spark, args), _reader(args))
+
+
+@_command(*_WAREHOUSE, "--source", "--live", "--cooldown")
+def track_strikes(spark: SparkSession, args: Namespace) -> None:
+    """Keep each sender's live strikes current from a strike queue, without changing pay."""
+    queue = stream_files(spark, args.source, "strike_queue")
+    strikes.track_strikes(_warehouse(spark, args), queue, _reader(args), cooldown=args.cooldown)
+
+
+@_command(*_WAREHOUSE, "--source", "--live")
+def track_positions(spark: SparkSession, args: Namespace) -> None:
+    """Keep each employee's designation, salary and status current as time frames arrive."""
+    feeds.track_positions(_warehouse(spark, args), stream_files(spark, args.source, "timeframe_feed"), _reader(args))
+
+
+@_command(*_WAREHOUSE, "--source", "--live")
+def track_leave(spark: SparkSession, args: Namespace) -> None:
+    """Keep monthly leave totals current as applications and cancellations arrive."""
+    warehouse, requests = _warehouse(spark, args), stream_files(spark, args.source, "leave_feed")
+    feeds.track_leave_totals(warehouse, requests, warehouse.read(tables.HOLIDAY), _reader(args))
 
 
 @_command(*_WAREHOUSE, "--topic", "--vocab", "--marked")
@@ -190,6 +246,14 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database, args.site, LAYOUTS[args.layout])
 
 
+def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_topic(spark, args.kafka, args.topic) if args.kafka else stream_folder(spark, args.topic)
+
+
+def _reader(args: Namespace) -> Reader:
+    return LIVE if args.live else CATCH_UP
+
+
 def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
     return Lexicon(word_table(read_word_files(spark, args.vocab, args.marked)))
 

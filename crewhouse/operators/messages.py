@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from crewhouse.functions import strict_json, text
 from crewhouse.operators.lexicon import Lexicon, WordSet
 from crewhouse.policy import FLAGGED, NOT_FLAGGED
+from crewhouse.session import leaves_cores_idle
 
 ENVELOPE = ["msg_offset", "sent_at", "sender", "receiver"]
 PAYLOAD_SCHEMA = f"sender string, receiver string, message string, {strict_json.BROKEN} string"
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Each delivery's sender, receiver and text, with a verdict: OK, MALFORMED, BAD_ID or SELF. Nothing raises."""
+def parse_records(records: DataFrame, *kept: str) -> DataFrame:
+    """Each delivery's sender, receiver and text, any `kept` columns, and a verdict: OK, MALFORMED, BAD_ID or SELF."""
     payload, body, sender, receiver = F.col("payload"), F.col("body"), F.col("sender"), F.col("receiver")
     ids = [strict_json.integer_field(payload, name, body[name]).alias(name) for name in ("sender", "receiver")]
     complete = body[strict_json.BROKEN].isNull() & strict_json.ends_with_its_object(payload)
@@ -25,7 +26,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     checked = (
         records.withColumn("body", strict_json.parse(payload, PAYLOAD_SCHEMA))
         .withColumn("body", F.when(complete, F.struct(*ids, "body.message", F.lit(True).alias("complete"))))
-        .select("msg_offset", "sent_at", F.inline(F.array(body)))
+        .select("msg_offset", "sent_at", *kept, F.inline(F.array(body)))
     )
     verdict = (
         F.when(sender != receiver, "OK")
@@ -33,7 +34,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .when(F.col("complete"), "BAD_ID")
         .otherwise("MALFORMED")
     )
-    return checked.select(*ENVELOPE, "message", verdict.alias("verdict"))
+    return checked.select(*ENVELOPE, "message", *kept, verdict.alias("verdict"))
 
 
 def valid_deliveries(records: DataFrame) -> DataFrame:
@@ -57,6 +58,11 @@ def once_each(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["msg_offset"])
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Remove the copies from a small scan right away, as that shuffle also shares the parsing among the cores."""
+    return once_each(records) if leaves_cores_idle(records) else records
+
+
 def with_flag(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `flagged`: whether the text has a word that is both reserved and in the vocabulary."""
     return lexicon.flagging.has_any(deliveries, text.pieces("message"), "flagged")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crewhouse.functions.dates import epoch_date, utc_date
 from crewhouse.operators.groups import preceding_max
+from crewhouse.operators.messages import once_each, parse_records
 from crewhouse.sources import feeds
 
 # A block holds at most 2^14 distinct offsets, which bounds the window over it.
@@ -77,6 +78,26 @@ def topic_lateness(records: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> D
     )
 
 
+def topic_rejects(records: DataFrame) -> DataFrame:
+    """Per day: the records that the monitor drops, by cause, and the messages whose key is not their sender.
+
+    A strike goes to the sender that the payload names, so the latter may cost the wrong person their pay.
+    """
+    verdict = F.col("verdict")
+    findings = {
+        "malformed": verdict == "MALFORMED",
+        "bad_id": verdict == "BAD_ID",
+        "to_self": verdict == "SELF",
+        "key_mismatch": (verdict == "OK") & (F.col("sender_key") != F.col("sender")),
+    }
+    return (
+        once_each(parse_records(records, "sender_key").withColumns(findings))
+        .groupBy(utc_date("sent_at").alias("sent_date"))
+        .agg(F.count("*").alias("record_count"), *[F.count_if(name).alias(name) for name in findings])
+        .withColumn("reject_rate", F.expr("(malformed + bad_id + to_self) / record_count"))
+    )
+
+
 def _business_key(feed: feeds.Feed) -> list[Column]:
     emp_id = F.col("emp_id")
     return {

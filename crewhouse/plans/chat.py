@@ -15,6 +15,6 @@ def store_chat_history(warehouse: Warehouse, records: DataFrame, lexicon: Lexico
 
 def chat_of(warehouse: Warehouse, emp_id: int) -> DataFrame:
     """One employee's history. Only their bucket is read, and its files are sorted by employee."""
-    history = warehouse.table(tables.CHAT_HISTORY).scan()
+    history = warehouse.inspect(tables.CHAT_HISTORY).scan()
     bucket = warehouse.layout.bucket_of(F.lit(emp_id).cast("bigint"))
     return history.where((F.col("bucket") == bucket) & (F.col("emp_id") == emp_id)).drop("bucket")

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewhouse.errors import NotReady
 from crewhouse.operators import salaries, strikes
 from crewhouse.operators.runs import INCREMENTAL
 from crewhouse.operators.strikes import Cooldown
@@ -18,10 +19,6 @@ from crewhouse.warehouse.claims import claim_new, taken_in
 from crewhouse.warehouse.journal import Marks
 
 
-class NotReady(RuntimeError):
-    """Something that a job depends on has not been loaded yet. The job has changed no pay and can be tried again."""
-
-
 def consume_strikes(warehouse: Warehouse, queue: DataFrame) -> None:
     """Apply the queued strikes that have not been consumed, and add them to the strike history."""
     claimed, pay = warehouse.table(tables.CLAIMED_STRIKES), warehouse.table(tables.PAY)
@@ -89,10 +86,10 @@ def reconcile_salaries(warehouse: Warehouse, queue: DataFrame, run_date: date) -
         if not warehouse.ledger.last_run(tables.SALARY_UPDATE.name).succeeded_on(run_date):
             raise NotReady(f"the salary updates of {run_date} have not been handed over")
         consume_strikes(warehouse, queue)
-        updates, snapshot = warehouse.table(tables.SALARY_UPDATE), warehouse.read(tables.SALARY_SNAPSHOT)
-        applied = {"hand_over": updates.mark("hand_over")}
+        updates, snapshot = warehouse.read(tables.SALARY_UPDATE), warehouse.read(tables.SALARY_SNAPSHOT)
+        applied = {"hand_over": warehouse.inspect(tables.SALARY_UPDATE).mark("hand_over")}
         if not pay.has_marks(applied):
-            pay.replace(salaries.reconcile_salaries(pay.read(), updates.read(), snapshot), marks=applied)
+            pay.replace(salaries.reconcile_salaries(pay.read(), updates, snapshot), marks=applied)
 
 
 def _apply_sweep(warehouse: Warehouse, sweep_date: date) -> None:

@@ -62,7 +62,7 @@ def hand_over_salaries(
     """
     with warehouse.job(tables.SALARY_UPDATE, "hand_over_salaries", run_date, INCREMENTAL) as table:
         updates, last = timeline.salary_updates(frames), table.mark("hand_over") or 0
-        if last and warehouse.table(tables.PAY).mark("hand_over") != last:
+        if last and warehouse.inspect(tables.PAY).mark("hand_over") != last:
             updates = upsert(table.read(), updates, ["emp_id"])
         table.replace(updates, marks={"hand_over": last + 1})
         if database:

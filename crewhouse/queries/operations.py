@@ -80,5 +80,10 @@ def topic_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.topic_lateness(Inputs(spark, data_dir)["chat_topic"])
 
 
+def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many topic records the monitor drops and why, and how many name a sender other than their key."""
+    return quality.topic_rejects(Inputs(spark, data_dir).topic())
+
+
 def _union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -1,5 +1,6 @@
 """The results of the intake, ledger and quality queries in DuckDB SQL."""
 
+from crewhouse.queries.inputs_sql import PARSED_RECORDS
 from crewhouse.sources.feeds import FEEDS, Feed
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
@@ -158,3 +159,12 @@ TOPIC_LATENESS = """
            count(*) FILTER (late > 86400e6) AS late_over_day, max(late) // 1000000 AS max_late_seconds
     FROM records GROUP BY ALL
 """
+
+TOPIC_REJECTS = f"""
+    SELECT sent_at::DATE AS sent_date, count(*) AS record_count, count(*) FILTER (verdict = 'MALFORMED') AS malformed,
+           count(*) FILTER (verdict = 'BAD_ID') AS bad_id, count(*) FILTER (verdict = 'SELF') AS to_self,
+           count(*) FILTER (verdict = 'OK' AND sender_key <> sender) AS key_mismatch,
+           avg((verdict <> 'OK')::INT) AS reject_rate
+    FROM ({PARSED_RECORDS}) JOIN (SELECT DISTINCT msg_offset, sender_key FROM chat_topic) USING (msg_offset)
+    GROUP BY sent_date
+"""

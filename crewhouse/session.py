@@ -75,11 +75,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a part of a small scan of few files, ahead of costly work per row. Others stay as they are."""
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan is small and has too few files to give every core some work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) * 2 < cores
-    return scan.repartition(cores, key) if leaves_cores_idle else scan
+    return scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) * 2 < cores
 
 
 @contextmanager

@@ -9,7 +9,7 @@ MAX_TOPIC_PARTITIONS = 2**16
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, batch_records: int = 100_000_000) -> DataFrame:
-    """Follow a topic from its start. Even a topic with one partition is read by all cores, without a shuffle."""
+    """Follow a topic from its start. Even a topic with one partition is read by all cores."""
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,

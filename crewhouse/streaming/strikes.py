@@ -5,11 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from crewhouse.errors import NotReady
 from crewhouse.operators.groups import upsert
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.salaries import pay_at_counts
 from crewhouse.operators.strikes import Cooldown, advance_standings, queued_strikes
-from crewhouse.plans.pay import NotReady
 from crewhouse.streaming.monitor import newly_flagged
 from crewhouse.streaming.reader import CATCH_UP, Reader, follow
 from crewhouse.warehouse import Table, Warehouse, tables
@@ -47,7 +47,7 @@ def run_chat_monitor(
 
     Raises `NotReady` while the pay table is empty, since every sender would become a placeholder.
     """
-    if warehouse.read(tables.PAY).isEmpty():
+    if warehouse.table(tables.PAY).read().isEmpty():
         raise NotReady("the pay table is empty; load the timeline first")
     lexicon.flagging.freeze()
 

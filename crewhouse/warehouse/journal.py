@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Mapping
 
+from crewhouse.errors import NotReady
 from crewhouse.files import Folder
 
 type Marks = Mapping[str, str | int | None]
@@ -13,17 +14,25 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._expected: int | None = None
         self._drop_own_version: Callable[[], object] = lambda: None
 
     def read(self) -> dict:
         return self._version(self._latest())
 
+    def take_over(self) -> dict:
+        """Read the document in order to go on from it."""
+        self._expected = self._latest()
+        return self._version(self._expected)
+
     def update(self, marks: Marks | None = None, **entries) -> None:
-        """Set some marks and entries in one step. All others stay as they are."""
-        latest = self._latest()
-        note = self._version(latest) | entries
+        """Set some marks and entries in one step, unless someone else has written since the takeover."""
+        if self._latest() != self._expected:
+            raise NotReady(f"another job has changed {self.folder.name} in the meantime")
+        note = self._version(self._expected) | entries
         note["marks"].update(marks or {})
-        drop_new_version = self.folder.add_text(_file_name(latest + 1), json.dumps(note))
+        drop_new_version = self.folder.add_text(_file_name(self._expected + 1), json.dumps(note))
+        self._expected += 1
         self._drop_own_version()
         self._drop_own_version = drop_new_version
 

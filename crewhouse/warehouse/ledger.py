@@ -57,7 +57,8 @@ class Ledger:
 
     def records(self, table_name: str | None = None) -> DataFrame:
         folder = self.folder / table_name if table_name else self.folder
-        reader = folder.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", True)
+        # The file list of a large first load is longer than the strings that the JSON reader takes by default.
+        reader = folder.spark.read.schema(LEDGER_SCHEMA).options(recursiveFileLookup=True, maxStringLen=2**31 - 1)
         return reader.json([folder.path] if folder.exists() else [])
 
     def last_run(self, table_name: str) -> LastRun:

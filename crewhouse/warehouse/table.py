@@ -5,7 +5,7 @@ rows is therefore first written to a work folder and noted in the table's journa
 table. If the job stops after the note, the next one finishes the copy; if it stops before, nothing has happened.
 The note can carry marks, such as the number of the batch just applied, which thus change together with the rows.
 
-A table takes one writer at a time.
+A table takes one writer at a time. One that finds another's note in the journal gives up before it replaces anything.
 """
 
 import secrets
@@ -105,21 +105,22 @@ class Table:
     def append_missing(self, rows: DataFrame) -> Partitions:
         """Append the rows whose key is not stored yet, and return the partitions that `rows` belong to.
 
-        A key must always belong to the same partition. Only those partitions are searched, and in them only the range
-        of the first key column that `rows` span, so that a small batch reads little of a large table.
+        A key must always belong to the same partition, and its first column must not be null. Only those partitions
+        are searched, and only the range of that column that `rows` span, so a small batch reads little of the table.
         """
         if not self.has_files():
             self.append(rows)
             return None
         with cached(rows):
-            leading = F.col(self.spec.key[0])
+            leading, *others = self.spec.key
             spans = self._per_partition(rows, F.min(leading).alias("lowest"), F.max(leading).alias("highest"))
             if not spans:
                 return []
             touched = [span.folder for span in spans] if self._partition_columns else None
-            in_range = leading.between(min(span.lowest for span in spans), max(span.highest for span in spans))
+            in_range = F.col(leading).between(min(span.lowest for span in spans), max(span.highest for span in spans))
             stored = self.read(touched).where(in_range)
-            self.append(rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in self.spec.key], "left_anti"))
+            same_key = [rows[leading] == stored[leading], *[rows[name].eqNullSafe(stored[name]) for name in others]]
+            self.append(rows.join(stored, same_key, "left_anti"))
             return touched
 
     def replace(self, rows: DataFrame, partitions: Partitions = None, marks: Marks | None = None) -> None:
@@ -149,9 +150,12 @@ class Table:
         """Rewrite the many small files that frequent appends leave behind."""
         self.replace(self.read(partitions), partitions)
 
-    def recover(self) -> None:
-        """Finish a change that was noted but not completely copied, or undo a first write that broke off."""
-        unfinished = self._journal.read().get("unfinished")
+    def is_changing(self) -> bool:
+        return bool(self._journal.read().get("unfinished"))
+
+    def take_over(self) -> None:
+        """Become the writer: finish a change that was noted but not copied, or undo a first write that broke off."""
+        unfinished = self._journal.take_over().get("unfinished")
         if not unfinished:
             return
         if unfinished["work"]:

@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewhouse.errors import NotReady
 from crewhouse.files import Folder
 from crewhouse.operators.runs import FIRST_LOAD
 from crewhouse.session import limit_listing_tasks, scratch_folder
@@ -46,15 +47,24 @@ class Warehouse:
         return cls(spark, root.path, database=root.name.replace("-", "_"))
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table, creating it and its views if need be, and finish what an earlier job left undone."""
+        """Open a table as its writer, and finish what an earlier one left undone."""
+        table = self.inspect(spec)
+        table.take_over()
+        return table
+
+    def inspect(self, spec: TableSpec) -> Table:
+        """Open a table without disturbing its writer. It is created with its views if need be."""
         with self._opening:
             if spec.name not in self._tables:
                 self._tables[spec.name] = Table(spec, self.root, self.database, self.layout)
-            self._tables[spec.name].recover()
             return self._tables[spec.name]
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        """A table's rows. Raises `NotReady` while a change to them is under way, or has broken off."""
+        table = self.inspect(spec)
+        if table.is_changing():
+            raise NotReady(f"the job that writes {table.name} has not finished")
+        return table.read()
 
     @contextmanager
     def job(self, spec: TableSpec, script_name: str, run_date: date, script_type: str = FIRST_LOAD) -> Iterator[Table]:

@@ -9,7 +9,7 @@ from crewhouse import cli
 from crewhouse.plans.chat import chat_of
 from crewhouse.sources.feeds import EMPLOYEE, LEAVE, QUOTA, TIMEFRAME
 from crewhouse.warehouse import tables
-from tests.support import arrow_table, at, data_dir, deliver, epoch, pay_row, record, rows_of
+from tests.support import arrow_table, at, data_dir, day, deliver, epoch, pay_row, record, rows_of
 
 
 @pytest.fixture
@@ -61,6 +61,10 @@ def test_from_leave_files_to_notices(run, warehouse, landing, tmp_path):
     run("check-files", "--landing", landing.root.path)
     run("leave-day", "--run-date", "2024-02-01", "--landing", landing.root.path)
     run("quota-notices", "--run-date", "2024-02-01", "--outbox", tmp_path / "outbox")
+    run("leave-flags", "--run-date", "2024-01-05")
+    run("backfill-leave", "--since", "2024-01-05", "--run-date", "2024-01-06", "--landing", landing.root.path)
+    assert rows_of(warehouse.read(tables.UPCOMING_LEAVE_FLAGS), "emp_id", "exceeds_limit") == [(1, "no")]
+    assert warehouse.ledger.last_run(tables.UPCOMING_LEAVE_HISTORY.name).status == "Success"
     assert rows_of(warehouse.read(tables.QUARANTINE), "text") == [("1,2024-02-30,ACTIVE",)]
     notices = [path.read_text() for path in (tmp_path / "outbox").rglob("*.txt")]
     assert notices == ["2024-02-01: employee 1 (name unknown) has used 1 of 1 leave days this year.\n"]
@@ -73,6 +77,29 @@ def test_backlog_is_stored_once_and_found_by_employee(run, warehouse, chat):
     assert found == [("RECEIVED", 1, ["rude"], "Yes"), ("SENT", 1, ["fine"], "No")]
 
 
+def test_further_consumers_of_the_topic_and_of_the_monitors_queue(run, warehouse, chat):
+    run("land-topic", *chat[:2])
+    run("track-chat", "counts", *chat)
+    run("monitor", *chat)
+    run("track-strikes", "--source", warehouse.inspect(tables.STRIKE_QUEUE).folder.path)
+    assert rows_of(warehouse.read(tables.TOPIC_ARCHIVE), "msg_offset") == [(1,), (2,)]
+    assert rows_of(warehouse.read(tables.FLAGGED_COUNTS).drop("last_flagged_at")) == [(1, 1, 0), (2, 0, 1)]
+    assert rows_of(warehouse.read(tables.STRIKE_STANDINGS), "emp_id", "total_strikes") == [(1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("command", "feed", "values", "spec"),
+    [
+        ("track-positions", "timeframe_feed", ("Clerk", 0, None, 1000), tables.POSITIONS),
+        ("track-leave", "leave_feed", (day("2024-01-10"), "ACTIVE"), tables.LEAVE_TOTALS),
+    ],
+)
+def test_feed_is_followed_in_its_folder(run, warehouse, tmp_path, command, feed, values, spec):
+    pq.write_to_dataset(arrow_table(feed, [(1, day("2024-01-01"), 7, *values)]), tmp_path / "feed")
+    run(command, "--source", tmp_path / "feed")
+    assert rows_of(warehouse.read(spec), "emp_id") == [(7,)]
+
+
 @pytest.mark.usefixtures("run")
 def test_query_writes_its_whole_result(tmp_path):
     cli.main(["query", "working_days", "--data", data_dir("sf0.001"), "--output", str(tmp_path / "result")])

@@ -17,7 +17,8 @@ def test_distinct_contacts(spark):
     chance = random.Random(12)
     volumes = {0: 40_000, 1: 3000, 2: 300, 3: 1}
     rows = [(n, chance.randrange(10**5), n < 3 and chance.random() < 0.2) for n in volumes for _ in range(volumes[n])]
-    estimates = rows_of(chat_activity.estimate_contacts(frame(spark, "sender long, receiver long, flagged boolean", rows)))
+    messages = frame(spark, "sender bigint, receiver bigint, flagged boolean", rows)
+    estimates = rows_of(chat_activity.estimate_contacts(messages))
     assert [row[:2] for row in estimates] == list(volumes.items())
     for sender, _, contacts, flagged_contacts in estimates:
         assert contacts == pytest.approx(len({row[1] for row in rows if row[0] == sender}), rel=0.03)
@@ -44,8 +45,7 @@ def test_salary_bands_are_salaries_near_their_rank(spark):
     for title, count, *values in bands:
         ranked, slack = sorted(salaries[title]), 0.002 * count + 1
         for share, value in zip((0.1, 0.5, 0.9, 0.99), values, strict=True):
-            assert value in ranked
-            assert bisect.bisect_left(ranked, value) + 1 - slack <= share * count <= bisect.bisect(ranked, value) + slack
+            assert ranked.index(value) + 1 - slack <= share * count <= bisect.bisect(ranked, value) + slack
 
 
 def test_frequent_words_among_far_more_rare_ones_than_the_sketch_holds(spark):

@@ -48,7 +48,8 @@ def test_merge_cancels_and_adds_days_and_leaves_other_months_alone(spark, wareho
         (1, "2024-03-11", None),
         (2, "2024-02-12", "ACTIVE"),
     ]
-    assert [str(Path(name).parent) for name in before & data_files(table.folder.path)] == ["leave_year=2024/leave_month=1"]
+    untouched = before & data_files(table.folder.path)
+    assert [str(Path(name).parent) for name in untouched] == ["leave_year=2024/leave_month=1"]
     assert spark.table(table.name).count() == 4
 
 

@@ -69,7 +69,8 @@ def test_only_files_that_their_own_site_has_loaded_are_archived_and_only_once(sp
     )
     for _ in range(2):
         archive_files(warehouse, intake.with_file_name(files), ledger)
-    assert [row[1] for row in rows_of(warehouse.read(tables.FILE_STATES), "file_path", "times_loaded")] == [2, 0, 0, 0, 0]
+    states = rows_of(warehouse.read(tables.FILE_STATES), "file_path", "times_loaded")
+    assert [times_loaded for _, times_loaded in states] == [2, 0, 0, 0, 0]
     assert rows_of(warehouse.read(tables.FILE_ARCHIVE)) == rows_of(files)[:1]
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from crewhouse.errors import NotReady
 from crewhouse.operators.strikes import Cooldown
 from crewhouse.plans import pay
 from crewhouse.plans.staff import hand_over_salaries
@@ -75,7 +76,7 @@ def test_snapshot_does_not_depend_on_how_far_the_consumer_has_come(spark, wareho
 def test_salary_merge_waits_for_the_updates_of_its_own_day(spark, warehouse):
     store_pay(warehouse, pay_row(1, 1000))
     hand_over(warehouse, day("2024-09-30"), {1: 5000})
-    with pytest.raises(pay.NotReady):
+    with pytest.raises(NotReady):
         pay.reconcile_salaries(warehouse, queue_of(spark, (1, "2024-09-30")), RUN_DATE)
     assert rows_of(warehouse.read(tables.PAY)) == [pay_row(1, 1000)]
     assert warehouse.ledger.last_run(tables.PAY.name).status == "Failed"

@@ -4,6 +4,7 @@ import pytest
 
 from crewhouse.plans import staff
 from crewhouse.sources.feeds import EMPLOYEE, TIMEFRAME
+from crewhouse.sources.landing import Landing
 from crewhouse.warehouse import tables
 from crewhouse.warehouse.ledger import Ledger
 from tests.support import Stopped, day, deliver, epoch, frame, pay_row, reopened, rows_of, run_with_stops, stopping_at
@@ -36,13 +37,22 @@ def test_employees_are_only_ever_added_and_files_are_loaded_once(warehouse, land
     ]
 
 
+def test_texts_are_read_as_delivered(spark, landing):
+    names = {'""': "", "": None, '"a\r\n""b"""': 'a\r\n"b"', "#1": "#1", "null": "null", "\uffff": "\uffff"}
+    deliver(landing, EMPLOYEE, "2024-01-01", *[f"{field},30,{n}" for n, field in enumerate(names)])
+    landing = Landing(spark, landing.root.path, multiline=True)
+    rows = landing.read(EMPLOYEE, landing.files(EMPLOYEE, day("2024-01-01")))
+    assert rows_of(rows, "emp_id", "emp_name") == list(enumerate(names.values()))
+
+
 def test_wrong_header_fails_the_load_and_the_next_one_is_still_the_first(warehouse, landing):
     deliver(landing, EMPLOYEE, "2024-01-01", "1,Ann,30", header="emp_id,name,age")
     with pytest.raises(Exception, match="header does not conform"):
         staff.load_employees(warehouse, landing, day("2024-01-01"))
     deliver(landing, EMPLOYEE, "2024-01-01", "Ann,30,1")
     staff.load_employees(reopened(warehouse), landing, day("2024-01-01"))
-    assert [run[:2] for run in runs(warehouse, tables.EMPLOYEE)] == [("First Load", "Failed"), ("First Load", "Success")]
+    outcomes = [run[:2] for run in runs(warehouse, tables.EMPLOYEE)]
+    assert outcomes == [("First Load", "Failed"), ("First Load", "Success")]
     assert rows_of(warehouse.read(tables.EMPLOYEE), "emp_id", "emp_name") == [(1, "Ann")]
 
 

@@ -6,11 +6,12 @@ change earlier conversations, periods and cooldowns.
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from crewhouse.plans.pay import NotReady
+from crewhouse.errors import NotReady
 from crewhouse.queries import streams_sql
 from crewhouse.queries.inputs import RUN_DATE, Inputs
 from crewhouse.sources.extracts import stream_files
@@ -39,7 +40,8 @@ BATCHES = 3
 
 def chat_records(chance):
     def some_time():
-        return at(chance.choice(["2024-08-31T21:00", "2024-09-30T21:00"])) + timedelta(minutes=15 * chance.randrange(24))
+        evening = at(chance.choice(["2024-08-31T21:00", "2024-09-30T21:00"]))
+        return evening + timedelta(minutes=15 * chance.randrange(24))
 
     texts = ["fine", "fine day", "rude", "a rude day", "Rude", None]
     people = [1, 1, 1, 2, 2, "3", 4, None]
@@ -160,7 +162,7 @@ def test_whole_monitor_keeps_pay_current_despite_stops(warehouse, inputs):
     with pytest.raises(NotReady):
         strikes.run_chat_monitor(warehouse, records, lexicon)
     warehouse.table(tables.PAY).replace(inputs["pay_state"])
-    run_with_stops(warehouse, lambda restarted: strikes.run_chat_monitor(restarted, records, lexicon, run_date=RUN_DATE))
+    run_with_stops(warehouse, partial(strikes.run_chat_monitor, records=records, lexicon=lexicon, run_date=RUN_DATE))
     assert_matches(warehouse.read(tables.PAY), inputs, streams_sql.STREAM_MESSAGES_TO_SALARY)
 
 
@@ -171,7 +173,8 @@ def test_leave_totals_follow_the_request_that_stands(warehouse, inputs):
 
 
 def test_old_frame_that_comes_late_displaces_no_position(warehouse, inputs):
-    run_with_stops(warehouse, lambda restarted: feeds.track_positions(restarted, file_by_file(inputs, "timeframe_feed")))
+    frames = file_by_file(inputs, "timeframe_feed")
+    run_with_stops(warehouse, lambda restarted: feeds.track_positions(restarted, frames))
     assert_matches(warehouse.read(tables.POSITIONS), inputs, streams_sql.STREAM_CURRENT_POSITIONS)
 
 

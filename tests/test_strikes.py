@@ -19,7 +19,7 @@ DAYS = [FIRST + timedelta(n) for n in range((LAST - FIRST).days + 1)]
 def random_strikes():
     """Quiet and busy senders, with strikes at midnight and at equal times, and one sender who floods a few days."""
     chance, start = random.Random(11), at("2024-01-01")
-    times = [(emp_id, start + timedelta(hours=12 * chance.randrange(365))) for emp_id in range(50) for _ in range(emp_id)]
+    times = [(n, start + timedelta(hours=12 * chance.randrange(365))) for n in range(50) for _ in range(n)]
     times += [(99, start + timedelta(days=30, minutes=chance.randrange(3000))) for _ in range(700)]
     return [(n, *strike) for n, strike in enumerate(chance.sample(times, len(times)))]
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from crewhouse.errors import NotReady
 from crewhouse.operators.groups import upsert
 from crewhouse.warehouse import Layout, Table, TableSpec, Warehouse
 from crewhouse.warehouse.journal import Journal
@@ -81,6 +82,24 @@ def test_first_write_that_broke_off_is_undone_with_its_marks(spark, warehouse):
     assert (rows_of(table.read()), table.mark("batch")) == ([], None)
 
 
+def test_reader_waits_for_an_unfinished_change_and_leaves_it_to_the_writer(warehouse):
+    table = filled(warehouse, PLAIN)
+    with stopping_at(Table, "_copy_in"), pytest.raises(Stopped):
+        table.compact()
+    before = data_files(table.folder.path)
+    with pytest.raises(NotReady):
+        reopened(warehouse).read(PLAIN)
+    assert data_files(table.folder.path) == before
+
+
+def test_writer_does_not_overwrite_a_change_that_it_has_not_seen(spark, warehouse):
+    slow = filled(warehouse, PLAIN)
+    reopened(warehouse).table(PLAIN).merge(frame(spark, SCHEMA, [(3, 3, "new")]), by_id)
+    with pytest.raises(NotReady):
+        slow.replace(frame(spark, SCHEMA, STORED))
+    assert rows_of(warehouse.read(PLAIN)) == [*STORED, (3, 3, "new")]
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
     table = filled(warehouse, DIVIDED)
     table.append(frame(spark, SCHEMA, [(3, 2, "new")]))
