@@ -40,20 +40,21 @@ def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
     return map_tasks(rows, lambda pieces: map(work, pieces), schema)
 
 
-def text_column(text: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column with one value per text, which `work` computes for a chunk of texts at a time."""
+def text_column(work: Callable[..., pa.Array], result_type: str, *texts: Column | str) -> Column:
+    """A column with one value per row, which `work` computes from a chunk of each of the `texts` at a time."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"text": texts.fill_null("")})
-        return pa.concat_arrays([work(chunk["text"]) for chunk in chunks(batch)])
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch({str(number): column.fill_null("") for number, column in enumerate(columns)})
+        return pa.concat_arrays([work(*chunk.columns) for chunk in chunks(batch)])
 
-    return F.arrow_udf(run, result_type)(text)
+    return F.arrow_udf(run, result_type)(*texts)
 
 
 def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices with about `CHUNK_BYTES` of `text` each. A text is never cut."""
-    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES, prepend=-1))
+    """Slices with about `CHUNK_BYTES` per column of texts. A text is never cut."""
+    texts = [column for column in batch.columns if column.type in (pa.string(), pa.large_string())]
+    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES for column in texts)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // (CHUNK_BYTES * len(texts)), prepend=-1))
     for start, end in itertools.pairwise([*starts, len(batch)]):
         yield batch.slice(start, end - start)
 

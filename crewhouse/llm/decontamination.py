@@ -53,9 +53,9 @@ def benchmark_matches(
 
 
 def contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per row of `docs`: whether it is `contaminated`, by how many items, and its best match (ties: the lowest item)."""
+    """Per row of `docs`: whether it is `contaminated`, by how many items, and its best match (ties: lowest item)."""
     best = F.max(F.struct("coverage", F.bitwise_not("item_id"), "item_id", "tiles"))
-    found = matches.distinct().groupBy(F.col("doc_id").alias("found_id")).agg(F.count("*").alias("n"), best.alias("best"))
+    found = matches.distinct().groupBy("doc_id").agg(F.count("*"), best).toDF("found_id", "n", "best")
     return (
         corpus(docs)
         .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")

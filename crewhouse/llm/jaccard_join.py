@@ -58,8 +58,8 @@ def similar_documents(
     sketch = partial(_sketch, shingle_words, min_percent, _frequent_shingles(texts, shingle_words))
     schema = "doc_id bigint, size int, set_id binary, group_id bigint, prefix array<bigint>"
     sketches = materialize(map_chunks(texts, sketch, schema), "prefixes")
-    sets = sketches.groupBy("set_id", "size", "group_id").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    sets = materialize(sets, "sets")
+    equal_sets = sketches.groupBy("set_id", "size", "group_id")
+    sets = materialize(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "sets")
 
     candidates = materialize(sets.join(_filter_groups(sketches, min_percent), "group_id"), "candidates")
     needed = filter_by_ids(texts, candidates.select(F.col("node").alias("doc_id")), keep=True)
@@ -74,7 +74,7 @@ def similar_documents(
     components = connected_components(materialize(forest, "forest")).toDF("node", "lowest")
     links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
     outcomes = sets.join(components, "node", "left").join(links, "set_id", "left")
-    outcomes = outcomes.selectExpr("set_id", "copies", "coalesce(lowest, node) AS lowest", "coalesce(links, 0) AS links")
+    outcomes = outcomes.selectExpr("set_id", "copies", "nvl(lowest, node) AS lowest", "nvl(links, 0) AS links")
     rows = sketches.select("doc_id", "size", "set_id")
     return salted_join(rows, materialize(outcomes, "outcomes"), ["set_id"], "copies", "doc_id").selectExpr(
         "doc_id",

@@ -62,7 +62,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no spans, texts of any length are read whole, and ids are passed on as they are.
     """
-    spans = text_column("text", partial(_all_spans, _Scanner()), "array<struct<kind:string,start:int,end:int>>")
+    spans = text_column(partial(_all_spans, _Scanner()), "array<struct<kind:string,start:int,end:int>>", "text")
     return corpus(docs).select("doc_id", spans.alias("spans"))
 
 
@@ -71,7 +71,7 @@ def masked(text: Column | str) -> Column:
 
     Overlapping spans are masked together, under the kind of the one that starts first.
     """
-    return text_column(text, partial(_all_masked, _Scanner()), "string")
+    return text_column(partial(_all_masked, _Scanner()), "string", text)
 
 
 class _Scanner:
@@ -82,6 +82,7 @@ class _Scanner:
             self._parsers.append((KINDS.index(kind), parse))
             for anchor in anchors:
                 self._anchors.add_word(anchor, (*self._anchors.get(anchor, ()), (number, len(anchor))))
+        self._anchors.make_automaton()
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         found, read_to = set(), [0] * len(self._parsers)
