@@ -6,12 +6,15 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2**18
+BATCH_BYTES = 2**22
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Python's own work on a row costs about as much as this many bytes of text.
 _ROW_BYTES = 64
@@ -27,6 +30,7 @@ def corpus(docs: DataFrame) -> DataFrame:
 def map_tasks(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
     """Give `work` the chunks of one task's rows. It yields columns by name, whenever it has some."""
     fields = arrow_schema(schema)
+    _limit_batches(rows.sparkSession)
 
     def run(batches):
         for columns in work(itertools.chain.from_iterable(map(chunks, batches))):
@@ -42,6 +46,7 @@ def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
 
 def text_column(work: Callable[..., pa.Array], result_type: str, *texts: Column | str) -> Column:
     """A column with one value per row, which `work` computes from a chunk of each of the `texts` at a time."""
+    _limit_batches(SparkSession.active())
 
     def run(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch({str(number): column.fill_null("") for number, column in enumerate(columns)})
@@ -78,3 +83,9 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session names a size. A task holds several copies of one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
