@@ -43,9 +43,10 @@ STEPS = 4
 LEARNER_TOKENS = 5_000_000
 BATCH_TOKENS = 2048
 LEARNING_RATE = 0.2
-# How many events a weight is treated as having seen before training, which keeps those of rare features small.
-PRIOR_EVENTS = 4.0
+# How many tokens a row is treated as having seen before training, which keeps the weights of rare features small.
+PRIOR_TOKENS = 4 * WIDTH
 
+_PAIR_COLUMNS = np.tile(np.arange(WIDTH // 2), BATCH_TOKENS)
 _BLOCK_ROWS = 2048
 _MERGED_AT_ONCE = 64
 _UPDATES = "block int, learner int, seen binary, change binary"
@@ -136,24 +137,27 @@ class Weights:
         masses = vocabulary.masses.reshape(WIDTH, WIDTH)
         masses = np.vstack([masses, masses.sum(axis=1)])
         self._unigrams = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._rates = LEARNING_RATE / np.sqrt((self._unigrams + 1 / WIDTH) / 2)
 
     def log_probabilities(self, members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each token's member, given the tokens before it in its text."""
         result = np.zeros(len(members))
         for batch, rows, softmax, outcome in self._decisions(members, bounds):
-            result[batch] += np.log10(self._predict(rows, softmax)[np.arange(len(outcome)), outcome])
+            odds, totals = self._odds(rows, softmax)
+            result[batch] += np.log10(odds.ravel()[outcome] / totals)
         return result
 
     def learn(self, members: np.ndarray, bounds: np.ndarray) -> None:
-        """Follow the gradient of the log likelihood. A weight's steps shrink with the events expected of it so far."""
+        """Follow the gradient of the log likelihood, in smaller steps for common outcomes and much seen features."""
         for _, rows, softmax, outcome in self._decisions(members, bounds):
-            gradient = self._predict(rows, softmax) * -LEARNING_RATE
-            gradient[np.arange(len(outcome)), outcome] += LEARNING_RATE
-            unigrams = self._unigrams.take(softmax, axis=0)
-            for row in rows:
-                np.add.at(self.seen, row, 1.0)
-                change = gradient / np.sqrt(unigrams * self.seen[row, None].astype(np.float32) + PRIOR_EVENTS)
-                _add_rows(self.table, row, change)
+            odds, totals = self._odds(rows, softmax)
+            gradient = np.einsum("ij,i->ij", odds, -1 / totals)
+            gradient.ravel()[outcome] += 1
+            gradient *= self._rates.take(softmax, axis=0)
+            np.add.at(self.seen, rows.ravel(), 1.0)
+            decays = 1 / np.sqrt(self.seen.take(rows).astype(np.float32) + PRIOR_TOKENS)
+            for row, decay in zip(rows, decays):
+                _add_rows(self.table, row, np.einsum("ij,i->ij", gradient, decay, out=odds))
 
     def updated(self, updates: pa.Table) -> "Weights":
         result = Weights(self.vocabulary, self.table, self.seen)
@@ -164,25 +168,33 @@ class Weights:
             result.table[block] += change
         return result
 
-    def _predict(self, rows: np.ndarray, softmax: np.ndarray) -> np.ndarray:
-        odds = np.exp(self.table.take(rows, axis=0).sum(axis=0).clip(-20, 20)) * self._unigrams.take(softmax, axis=0)
-        return odds / np.einsum("ij->i", odds)[:, None]
+    def _odds(self, rows: np.ndarray, softmax: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The softmaxes before they are normalised, and their sums. Working in place keeps a batch in the cache."""
+        odds = self.table.take(rows[0], axis=0)
+        for row in rows[1:]:
+            odds += self.table.take(row, axis=0)
+        np.exp(odds.clip(-20, 20, out=odds), out=odds)
+        odds *= self._unigrams.take(softmax, axis=0)
+        return odds, np.einsum("ij->i", odds)
 
     def _decisions(self, members: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """Per mini-batch, for the class and then for the member: the features' rows, the softmax and its outcome."""
+        """Per mini-batch, for class and member in turn: the features' rows, the softmax and its outcome's cell."""
         features = _features(members, bounds)
         tables = np.arange(len(FEATURES))[:, None] * FEATURE_ROWS
         # A mini-batch takes every n-th token, so that no single text fills it.
         batches = math.ceil(len(members) / BATCH_TOKENS)
         for batch in (slice(first, None, batches) for first in range(batches)):
             classes, within = np.divmod(members[batch], WIDTH)
+            hashes = features[:, batch].copy()
             for softmax, outcome in ((np.full(len(classes), WIDTH), classes), (classes, within)):
-                yield batch, tables + ((features[:, batch] + softmax) & (FEATURE_ROWS - 1)), softmax, outcome
+                rows = tables + ((hashes + softmax) & (FEATURE_ROWS - 1))
+                yield batch, rows, softmax, np.arange(len(outcome)) * WIDTH + outcome
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
     """Add to rows that may repeat. `np.add.at` is fast only on flat arrays, and twice as fast on pairs of weights."""
-    pairs = (rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)).ravel()
+    pairs = np.repeat(rows * (WIDTH // 2), WIDTH // 2)
+    pairs += _PAIR_COLUMNS[: len(pairs)]
     np.add.at(table.view(np.complex64).ravel(), pairs, changes.view(np.complex64).ravel())
 
 
