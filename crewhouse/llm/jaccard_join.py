@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from crewhouse.llm.batches import Columns, corpus, lists, map_chunks, map_tasks, tally
 from crewhouse.llm.hashing import HashIndex, RollingHash
 from crewhouse.llm.joins import ROWS_PER_SALT, filter_by_ids, salted_join
+from crewhouse.llm.sampling import top_rows, uniform
 from crewhouse.llm.words import bounds_of, distinct, owners_of, places_of, spaced_words
 from crewhouse.operators.network import connected_components
 from crewhouse.session import materialize
@@ -101,7 +102,8 @@ def _frequent_shingles(texts: DataFrame, shingle_words: int) -> HashIndex:
             yield {"shingle": shingles[counts > 1], "holders": counts[counts > 1]}
 
     counted = map_tasks(texts, recurring, "shingle bigint, holders bigint").groupBy("shingle").sum("holders")
-    top = counted.orderBy(F.desc("sum(holders)"), "shingle").limit(FREQUENT_SHINGLES).select("shingle")
+    counted = materialize(counted.toDF("shingle", "holders"), "recurring")
+    top = top_rows(counted, F.col("holders") + uniform("shingle"), FREQUENT_SHINGLES)
     return HashIndex(top.toArrow()["shingle"].to_numpy()[::-1])
 
 

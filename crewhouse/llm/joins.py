@@ -37,13 +37,3 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: s
     dealt = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"]).drop("_salt")
-
-
-def labelled_sample(texts: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
-    """At most `most_rows` documents, chosen by a hash of their id, with their `label` of 0 or 1.
-
-    Null ids and null labels teach nothing. A document with both labels has the label 1.
-    """
-    known = labels.select("doc_id", (F.col("label").cast("int") > 0).cast("int").alias("label")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(most_rows)
-    return texts.join(F.broadcast(chosen), "doc_id")

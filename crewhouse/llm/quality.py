@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewhouse.llm.batches import Columns, corpus, lists, map_chunks, text_column
-from crewhouse.llm.joins import labelled_sample
+from crewhouse.llm.sampling import labelled_sample
 from crewhouse.llm.words import bounds_of, distinct, owners_of, places_of, spaced_words
 
 THRESHOLD = 0.3

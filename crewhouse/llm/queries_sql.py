@@ -10,7 +10,8 @@ words AS (
 ),
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM placed
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 3, 1)

@@ -59,7 +59,7 @@ def assign_shards(docs: DataFrame, shards: int, carry: Column) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
-    """Write a new folder with a Parquet file per shard. A row has its `slot` and the whole `document`, in slot order."""
+    """Write a new folder with a Parquet file per shard. A row has its `slot` and the whole `document`, in order."""
     assigned = assign_shards(docs, shards, F.struct("*")).select("shard", "slot", F.col("carried").alias("document"))
     in_order = assigned.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crewhouse.llm.batches import Columns, corpus, lists, map_chunks, map_tasks, tally, text_column
 from crewhouse.llm.hashing import HashIndex
-from crewhouse.llm.joins import labelled_sample
+from crewhouse.llm.sampling import labelled_sample
 from crewhouse.llm.words import distinct, owners_of, plain_words
 from crewhouse.session import materialize
 
@@ -182,7 +182,7 @@ def _examples(features: HashIndex, swapper: _Swapper, chunk: pa.RecordBatch) ->
 
 
 def _fit(size: int, toxic: pa.Table, clean: pa.Table, pairs: pa.Table, fairness: float) -> tuple[np.ndarray, float]:
-    """Minimise the convex loss by multiplicative updates: each weight grows by the ratio of its gradient's two parts."""
+    """Minimise the convex loss by multiplicative updates, with the ratio of the two parts of a weight's gradient."""
 
     def evidence(entries: tuple, rows: int) -> np.ndarray:
         return np.bincount(entries[0], weights[entries[1]], rows)

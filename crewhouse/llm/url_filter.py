@@ -51,8 +51,8 @@ def judge_urls(
 ) -> DataFrame:
     """Per row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`, `template` and `purity`.
 
-    `examples` has a `url` and whether it is `bad`; null labels are ignored. The longest fitting rule decides, and of two
-    alike the one that blocks. Otherwise a purity of `reject_purity` or more blocks, so without examples all is allowed.
+    `examples` has a `url` and whether it is `bad`; null labels are ignored. The longest fitting rule decides, and of
+    two alike the one that blocks. Otherwise a purity of `reject_purity` or more blocks; without examples none does.
     A null URL, or one without `://`, has an empty host and path. URLs of any length are judged, a repeated row gets the
     same verdict again, and no other column of either table is read.
     """

@@ -21,8 +21,7 @@ def compared(spark, pairs):
 def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
     rng, cases = random.Random(14), []
     for _ in range(300):
-        shared, removed, added = ([f"{rng.random()} é" for _ in range(rng.choice([0, 1, 2, 9, 200]))] for _ in range(3))
-        cases.append((shared, removed, added))
+        cases.append([[f"{rng.random()} é" for _ in range(rng.choice([0, 1, 2, 9, 200]))] for _ in range(3)])
     pairs = [("\n".join(shared + removed + removed), "\n\n ".join(added + shared)) for shared, removed, added in cases]
     results = compared(spark, pairs)
     for (shared, removed, added), (found, from_stored, in_old, in_new) in zip(cases, results, strict=True):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from crewhouse.llm.batches import tally
 from crewhouse.llm.hashing import HashIndex
-from crewhouse.llm.joins import filter_by_ids, labelled_sample, salted_join
+from crewhouse.llm.joins import filter_by_ids, salted_join
+from crewhouse.llm.sampling import labelled_sample, top_rows, uniform
 from crewhouse.llm.words import plain_words, spaced_words
 from tests.llm.support import documents, labels, split
 from tests.support import rows_of, setting
@@ -61,6 +62,12 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     assert sum(tasks) == 30_000 and max(tasks) < 7_000
 
 
+@pytest.mark.parametrize("count", [1, 100, 9_000])
+def test_top_rows_are_those_of_a_full_sort(spark, count):
+    rows, priority = spark.range(5_000), F.col("id") % 3 + uniform("id")
+    assert top_rows(rows, priority, count).collect() == rows.orderBy(priority.desc()).collect()[:count]
+
+
 def test_labelled_sample_is_bounded_and_passes_over_nulls(spark):
     docs = documents(spark, [(number, "") for number in range(9)]).select("doc_id", "text")
     known = labels(spark, [(0, 0), (0, 1), (1, None), (None, 1), (2, 0), (3, 1)])
