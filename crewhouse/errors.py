@@ -1,5 +1,9 @@
-"""The errors that a scheduler should tell apart from a failure."""
+"""The errors that a caller should tell apart from other failures."""
 
 
 class NotReady(RuntimeError):
     """A job has to wait for another one. It has applied nothing halfway and can simply be tried again."""
+
+
+class NotConverged(RuntimeError):
+    """An iteration has reached its safety limit without settling."""

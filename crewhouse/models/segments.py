@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewhouse.errors import NotConverged
 from crewhouse.operators.leave import leave_days
 from crewhouse.session import materialize
 
@@ -22,10 +23,11 @@ def employee_segments(
     return cluster_counts(materialize(counts.select("emp_id", *BEHAVIOUR).fillna(0), "behaviour"), BEHAVIOUR, segments)
 
 
-def cluster_counts(rows: DataFrame, counts: Sequence[str], segments: int, seed: int = 0) -> DataFrame:
+def cluster_counts(rows: DataFrame, counts: Sequence[str], segments: int, max_iterations: int = 1000) -> DataFrame:
     """Add a `segment` by k-means on the standardised logarithms of count columns.
 
     Many people have the same counts, so the model is trained on the distinct points, weighted by their frequency.
+    Raises `NotConverged` if the centres still move after `max_iterations`.
     """
     logs = [F.log1p(name) for name in counts]
     total, *moments = rows.agg(F.count("*"), *[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
@@ -34,5 +36,7 @@ def cluster_counts(rows: DataFrame, counts: Sequence[str], segments: int, seed:
     scaled = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, moments, strict=True)]
     point = array_to_vector(F.array(*scaled))
     points = rows.groupBy(*counts).count().select(point.alias("features"), "count")
-    model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.02, seed=seed).fit(points)
+    model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=max_iterations, seed=0).fit(points)
+    if model.summary.numIter >= max_iterations:
+        raise NotConverged(f"the segments still change after {max_iterations} iterations")
     return model.transform(rows.withColumn("features", point)).drop("features")

@@ -14,22 +14,15 @@ BAD_HEADER = "BAD_HEADER"
 BAD_SHAPE = "BAD_SHAPE"
 BAD_VALUE = "BAD_VALUE"
 
-LONG_FILE_BYTES = 2**20
 
-
-def check_lines(files: DataFrame, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
+def check_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after the header, with its unquoted `fields` and its `outcome`.
 
-    The header line is there too, with a null outcome, so that a file without data still has a row. The lines of long
-    files are dealt out to many tasks; all others are checked where they are read.
+    The header line is there too, with a null outcome, so that a file without data still has a row. Every file is read
+    once and checked where it is read.
     """
-    fields, is_long = F.col("fields"), F.octet_length("csv_text") > long_file_bytes
-    lines = (
-        _lines(files.where(is_long))
-        .repartition("file_path", "place")
-        .unionByName(_lines(files.where(~is_long)))
-        .withColumns({"line_no": F.col("place") + 1, "fields": strict_csv.fields(F.col("line"))})
-    )
+    fields = F.col("fields")
+    lines = _lines(files).withColumns({"line_no": F.col("place") + 1, "fields": strict_csv.fields(F.col("line"))})
     types = _by_feed(lambda feed: [field.data_type for field in feed.fields])
     outcome = (
         F.when(F.col("place") == 0, None)

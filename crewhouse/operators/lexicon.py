@@ -10,7 +10,10 @@ from crewhouse.session import materialize
 from crewhouse.sources.word_files import MARKED, VOCAB
 
 INLINE_WORDS = 50_000
-INLINE_WORD_BYTES = 256
+INLINE_BYTES = 2**22
+
+# In a join, the uses of a word are dealt out to this many keys, since the commonest words make up much of all text.
+WORD_SALTS = 32
 
 
 def word_table(lines: DataFrame) -> DataFrame:
@@ -29,8 +32,8 @@ def word_table(lines: DataFrame) -> DataFrame:
 class WordSet:
     """A set of words, given as a `word` column, that the word arrays of messages are tested against.
 
-    A set within the size limits travels inside the plan as a hash set, so matching needs no shuffle. A larger one is
-    matched by a join on `msg_offset`, with the same result.
+    A set within the limits on its words and its total bytes travels inside the plan, so matching needs no shuffle. A
+    larger one is joined, with the same result; the parsed messages are then written down, to be parsed only once.
     """
 
     def __init__(self, words: DataFrame, inline_limit: int = INLINE_WORDS):
@@ -68,10 +71,13 @@ class WordSet:
         return messages.withColumn(into, F.expr(f"filter({into}, word -> {test})"))
 
     def _filter_by_join(self, messages: DataFrame, into: str, listed: bool) -> DataFrame:
+        messages = materialize(messages, "messages")
+        salted = self.words.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(WORD_SALTS - 1))))
         kept = (
             messages.dropDuplicates(["msg_offset"])
             .select("msg_offset", F.posexplode(into).alias("place", "word"))
-            .join(self.words, "word", "left_semi" if listed else "left_anti")
+            .withColumn("salt", F.pmod(F.hash("msg_offset"), F.lit(WORD_SALTS)))
+            .join(salted, ["word", "salt"], "left_semi" if listed else "left_anti")
             .groupBy("msg_offset")
             .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias(into))
         )
@@ -81,9 +87,10 @@ class WordSet:
     @cached_property
     def _inline_test(self) -> str | None:
         """SQL that tests `word` for membership, or None if the set is too large."""
-        short_word = F.when(F.octet_length("word") <= INLINE_WORD_BYTES, F.col("word").cast("binary"))
-        spellings = [row[0] for row in self.words.select(short_word).limit(self.inline_limit + 1).collect()]
-        if len(spellings) > self.inline_limit or None in spellings:
+        fits = (F.count("*") <= self.inline_limit) & (F.nvl(F.sum(F.octet_length("word")), F.lit(0)) <= INLINE_BYTES)
+        listed = F.when(fits, F.collect_list(F.col("word").cast("binary")))
+        spellings = self.words.limit(self.inline_limit + 1).agg(listed).first()[0]
+        if spellings is None:
             return None
         members = ", ".join(_literal(spelling) for spelling in spellings)
         return f"word IN ({members})" if members else "false"

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from crewhouse.functions import strict_json, text
 from crewhouse.operators.lexicon import Lexicon, WordSet
 from crewhouse.policy import FLAGGED, NOT_FLAGGED
-from crewhouse.session import leaves_cores_idle
 
 ENVELOPE = ["msg_offset", "sent_at", "sender", "receiver"]
 PAYLOAD_SCHEMA = f"sender string, receiver string, message string, {strict_json.BROKEN} string"
@@ -58,11 +57,6 @@ def once_each(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["msg_offset"])
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Remove the copies from a small scan right away, as that shuffle also shares the parsing among the cores."""
-    return once_each(records) if leaves_cores_idle(records) else records
-
-
 def with_flag(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `flagged`: whether the text has a word that is both reserved and in the vocabulary."""
     return lexicon.flagging.has_any(deliveries, text.pieces("message"), "flagged")
@@ -81,8 +75,8 @@ def flagged_messages(records: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def messages_with_words(records: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Every valid message once, with its distinct vocabulary and reserved words in order of first appearance."""
-    messages = once_each(valid_deliveries(records))
-    messages = lexicon.vocabulary.keep(messages, F.array_distinct(text.pieces("message")), "vocab_words")
+    known = lexicon.vocabulary.keep(valid_deliveries(records), text.pieces("message"), "vocab_words")
+    messages = once_each(known.drop("message")).withColumn("vocab_words", F.array_distinct("vocab_words"))
     messages = lexicon.flagging.keep(messages, F.col("vocab_words"), "marked_words")
     return messages.select(*ENVELOPE, "vocab_words", "marked_words", flag_label(F.size("marked_words") > 0))
 

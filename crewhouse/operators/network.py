@@ -7,6 +7,7 @@ no bottleneck. Each result is written to shared storage: plans stay short, and a
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from crewhouse.errors import NotConverged
 from crewhouse.operators.chat_activity import summed_totals
 from crewhouse.operators.groups import first_per_key
 from crewhouse.operators.messages import both_sides
@@ -17,6 +18,8 @@ LINKS_PER_SHARD = 100_000
 # How many messages make a contact a regular one, and about how many contacts a member of one team has at most.
 REGULAR_MESSAGES = 8
 TEAM_CONTACTS = 25
+# From this iteration on, a coin decides who may move. That ends any cycle of moves.
+COIN_FROM_ITERATION = 20
 
 
 def conflict_groups(flagged: DataFrame) -> DataFrame:
@@ -84,13 +87,15 @@ def influence(
         return materialize(ranked, "influence")
 
 
-def communities(contacts: DataFrame, max_iterations: int = 10, settled_share: float = 0.98) -> DataFrame:
+def communities(contacts: DataFrame, max_iterations: int = 500) -> DataFrame:
     """Informal teams by label propagation, with each team's size and the flag rate of what its members sent.
 
     Everyone repeatedly takes the label with the most votes among their contacts, counting themselves as an average
     one. All regular contacts have the same vote, or close pairs would never join the team around them. The votes of
     someone with more contacts than a team has shrink in proportion, so that a company-wide sender pulls nobody out of
     theirs. In every second iteration people only move to a lower label, so that two of them cannot keep swapping.
+
+    It ends when nobody wants to move, and raises `NotConverged` if that takes more than `max_iterations`.
     """
     contacts = materialize(contacts, "contacts")
     ties = both_sides(contacts).groupBy("emp_id", "other_id").agg(F.sum("messages").alias("messages"))
@@ -109,12 +114,17 @@ def communities(contacts: DataFrame, max_iterations: int = 10, settled_share: fl
         )
         held = F.max(F.when(F.col("unchanged"), F.col("label"))).alias("held")
         winners = first_per_key(tally, ["emp_id"], [-F.col("weight"), "label"], held)
-        if iteration % 2 == 0:
+        if iteration >= COIN_FROM_ITERATION:
+            may_move = F.xxhash64("emp_id", F.lit(iteration)) < 0
+            winners = winners.withColumn("label", F.when(may_move, F.col("label")).otherwise(F.col("held")))
+        elif iteration % 2 == 0:
             winners = winners.withColumn("label", F.least("label", "held"))
         labels, settled = _materialize_counting(winners, F.col("unchanged"))
-        if settled >= settled_share * head_count:
+        if settled == head_count:
             break
         ballots = votes.join(labels.select(F.col("emp_id").alias("voter"), "label"), "voter")
+    else:
+        raise NotConverged(f"people still change teams after {max_iterations} iterations")
 
     sent = contacts.groupBy(F.col("sender").alias("emp_id")).agg(*summed_totals())
     teams = (

@@ -13,6 +13,8 @@ from crewhouse.functions import text
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.messages import flag_label, once_each, with_flag
 
+SKETCH_MERGERS = 256
+
 
 def marked_word_usage(deliveries: DataFrame, lexicon: Lexicon) -> DataFrame:
     """How often each reserved word is used, and for how many flags it is the only cause."""
@@ -42,15 +44,21 @@ def frequent_words(deliveries: DataFrame, lexicon: Lexicon, share: float = 0.002
     """Estimate the words that make up at least `share` of all words in flagged, and in unflagged, messages.
 
     Each task keeps a frequent-items sketch of fixed size per class. Its counts are off by less than a quarter of
-    `share`, so no such word is missed and none with less than half of `share` is reported.
+    `share`, so no such word is missed and none with less than half of `share` is reported. The sketches are merged in
+    two levels, so that no task reads those of all others.
     """
     tracked = math.ceil(20 / share)
-    top_words = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(2 / share)), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top_words = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / share)))
     return (
         with_flag(once_each(deliveries), lexicon)
         .select("flagged", F.explode(text.words("message")).alias("word"))
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("flagged", "merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("all_words"))
         .groupBy("flagged")
-        .agg(top_words.alias("top_words"), F.count("*").alias("all_words"))
+        .agg(top_words.alias("top_words"), F.sum("all_words").alias("all_words"))
         .select("flagged", "all_words", F.inline("top_words").alias("word", "uses"))
         .where(F.col("uses") >= F.col("all_words") * (0.75 * share))
         .select(flag_label(F.col("flagged")), "word", "uses")

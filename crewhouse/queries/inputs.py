@@ -10,7 +10,7 @@ from crewhouse.operators.calendar import holiday_calendar
 from crewhouse.operators.employees import employee_master
 from crewhouse.operators.leave import leave_table, yearly_quotas
 from crewhouse.operators.lexicon import Lexicon, word_table
-from crewhouse.operators.messages import all_messages, flagged_messages, spread, valid_deliveries
+from crewhouse.operators.messages import all_messages, flagged_messages, valid_deliveries
 from crewhouse.operators.strikes import queued_strikes
 from crewhouse.operators.timeline import build_timeline, delivered_frames
 from crewhouse.session import in_parallel
@@ -67,7 +67,7 @@ class Inputs:
         return Lexicon(word_table(self["word_lists"]))
 
     def topic(self) -> DataFrame:
-        return spread(self["chat_topic"])
+        return self["chat_topic"]
 
     def deliveries(self) -> DataFrame:
         return valid_deliveries(self.topic())

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crewhouse.functions.dates import year_end, year_start
 from crewhouse.operators import leave_history, leave_reports
@@ -16,14 +15,14 @@ from crewhouse.warehouse import Warehouse, tables
 
 def upcoming_leave_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Employees whose upcoming leave exceeds 8% of the year's working days."""
-    warehouse = _with_upcoming_leave(Inputs(spark, data_dir), run_date)
+    warehouse = _with_leave_and_calendar(Inputs(spark, data_dir))
     leave.report_upcoming_leave(warehouse, run_date)
     return warehouse.read(tables.UPCOMING_LEAVE)
 
 
 def upcoming_leave_flags(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Everyone with upcoming leave, and whether it exceeds 8% of the working days left in the year."""
-    warehouse = _with_upcoming_leave(Inputs(spark, data_dir), run_date)
+    warehouse = _with_leave_and_calendar(Inputs(spark, data_dir))
     leave.report_upcoming_leave_flags(warehouse, run_date)
     return warehouse.read(tables.UPCOMING_LEAVE_FLAGS)
 
@@ -31,8 +30,7 @@ def upcoming_leave_flags(spark: SparkSession, data_dir: str, run_date: date = RU
 def quota_usage_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Employees who have used more than 80% of this year's quota."""
     inputs = Inputs(spark, data_dir)
-    taken = inputs.leave().where(F.col("leave_date").between(year_start(run_date), run_date))
-    warehouse = warehouse_with(spark, (tables.LEAVE, taken), (tables.QUOTA, inputs.quotas()))
+    warehouse = warehouse_with(spark, (tables.LEAVE, inputs.leave()), (tables.QUOTA, inputs.quotas()))
     leave.report_quota_usage(warehouse, run_date)
     return warehouse.read(tables.QUOTA_USAGE)
 
@@ -103,6 +101,5 @@ def leave_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     return leave_reports.leave_outside_employment(inputs.leave(), careers(inputs.frames()))
 
 
-def _with_upcoming_leave(inputs: Inputs, run_date: date) -> Warehouse:
-    upcoming = inputs.leave().where(F.col("leave_date").between(run_date, year_end(run_date)))
-    return warehouse_with(inputs.spark, (tables.LEAVE, upcoming), (tables.HOLIDAY, inputs.calendar()))
+def _with_leave_and_calendar(inputs: Inputs) -> Warehouse:
+    return warehouse_with(inputs.spark, (tables.LEAVE, inputs.leave()), (tables.HOLIDAY, inputs.calendar()))

@@ -75,12 +75,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan is small and has too few files to give every core some work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) * 2 < cores
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block; lost blocks are computed again."""

@@ -8,13 +8,18 @@ from crewhouse.sources.extracts import SCHEMAS, stream_files
 MAX_TOPIC_PARTITIONS = 2**16
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str, batch_records: int = 100_000_000) -> DataFrame:
-    """Follow a topic from its start. Even a topic with one partition is read by all cores."""
+def stream_topic(
+    spark: SparkSession, servers: str, topic: str, batch_records: int = 100_000_000, skip_lost: bool = False
+) -> DataFrame:
+    """Follow a topic from its start. Even a topic with one partition is read by all cores.
+
+    The stream fails if Kafka has deleted records that it has not read yet, unless `skip_lost` accepts that loss.
+    """
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "failOnDataLoss": False,
+        "failOnDataLoss": not skip_lost,
         "minPartitions": spark.sparkContext.defaultParallelism,
         "maxOffsetsPerTrigger": batch_records,
     }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crewhouse.functions.dates import shifted
 from crewhouse.operators import chat_activity, exchanges
 from crewhouse.operators.lexicon import Lexicon
-from crewhouse.operators.messages import ENVELOPE, all_messages, flagged_messages, spread
+from crewhouse.operators.messages import ENVELOPE, all_messages, flagged_messages
 from crewhouse.streaming.reader import CATCH_UP, Reader, follow
 from crewhouse.warehouse import Table, TableSpec, Warehouse, tables
 from crewhouse.warehouse.claims import Claim, claim_new
@@ -84,11 +84,10 @@ def _consume(
     lexicon.flagging.freeze()
 
     def handle(batch: DataFrame, _: int) -> None:
-        delivered = spread(batch)
         if only_flagged:
-            messages = flagged_messages(delivered, lexicon).withColumn("flagged", F.lit(True))
+            messages = flagged_messages(batch, lexicon).withColumn("flagged", F.lit(True))
         else:
-            messages = all_messages(delivered, lexicon).select(*ENVELOPE, "flagged")
+            messages = all_messages(batch, lexicon).select(*ENVELOPE, "flagged")
         table, seen = warehouse.table(target), warehouse.table(tables.messages_seen_by(target))
         update(table, claim_new(messages, seen, table))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewhouse.functions.dates import utc_date
 from crewhouse.operators.lexicon import Lexicon
-from crewhouse.operators.messages import all_messages, flag_label, once_each, spread
+from crewhouse.operators.messages import all_messages, flag_label, once_each
 from crewhouse.policy import FLAGGED
 from crewhouse.streaming.reader import CATCH_UP, Reader, follow
 from crewhouse.warehouse import JdbcDatabase, Warehouse, tables
@@ -51,7 +51,7 @@ def newly_flagged(warehouse: Warehouse, records: DataFrame, lexicon: Lexicon) ->
 
     Unless the block succeeds they come again with the next batch, so what it does must be safe to repeat.
     """
-    messages = all_messages(spread(records), lexicon).select("*", flag_label(F.col("flagged")))
+    messages = all_messages(records, lexicon).select("*", flag_label(F.col("flagged")))
     history = warehouse.table(tables.MESSAGES)
     claim = claim_new(messages, seen=history, target=history)
     flagged = claim.rows.where(F.col("is_flagged") == FLAGGED)

@@ -1,11 +1,13 @@
 """Parsing, flagging and word statistics. All payloads are made up, the broken ones on purpose."""
 
+from unittest import mock
+
 import pytest
 
 from crewhouse.operators import messages, word_usage
-from crewhouse.operators.lexicon import INLINE_WORD_BYTES, INLINE_WORDS, word_table
+from crewhouse.operators.lexicon import INLINE_BYTES, INLINE_WORDS, word_table
+from crewhouse.sources import topic
 from crewhouse.sources.extracts import read_extract
-from crewhouse.sources.topic import topic_records
 from tests.support import at, data_dir, frame, lexicon_of, plan_of, record, rows_of
 
 NOON = at("2024-05-01T12:00")
@@ -91,8 +93,9 @@ def test_word_statistics_count_each_message_once(records, lexicon):
     assert evasions == [(3, ["rude"]), (4, ["unlisted"]), (8, ["rude"])]
 
 
-def test_very_long_word_at_the_end_of_a_very_long_text_flags_it(spark):
-    word = "x" * (INLINE_WORD_BYTES + 1)
+@pytest.mark.parametrize("length", [257, INLINE_BYTES + 1])
+def test_very_long_word_at_the_end_of_a_very_long_text_flags_it(spark, length):
+    word = "x" * length
     rows = frame(spark, "chat_topic", [record(1, NOON, 1, 2, "a " * 100_000 + word)])
     assert rows_of(messages.flagged_messages(rows, lexicon_of(spark, [word], [word])), "msg_offset") == [(1,)]
 
@@ -101,15 +104,24 @@ def test_empty_lists_flag_nothing(spark, records):
     assert rows_of(messages.flagged_messages(records, lexicon_of(spark, [], []))) == []
 
 
-def test_flagging_parses_once_and_shuffles_once_without_the_text(spark):
-    records = read_extract(spark, data_dir("sf0.001"), "chat_topic")
-    plan = plan_of(messages.flagged_messages(records, lexicon_of(spark, VOCAB, MARKED)))
-    assert plan.count("from_json(StructField(sender,StringType") == plan.count("Exchange") == 1
+@pytest.mark.parametrize("job", [messages.flagged_messages, messages.messages_with_words])
+def test_flagging_scans_parses_and_shuffles_once_without_the_text(spark, job):
+    records, long_word = read_extract(spark, data_dir("sf0.001"), "chat_topic"), "x" * 257
+    plan = plan_of(job(records, lexicon_of(spark, [*VOCAB, long_word], [*MARKED, long_word])))
+    assert [plan.count(step) for step in ("FileScan", "from_json(StructField(sender,StringType", "Exchange")] == [1] * 3
     assert "first(message" not in plan
 
 
+@pytest.mark.parametrize(("choice", "fails"), [({}, True), ({"skip_lost": True}, False)])
+def test_lost_kafka_records_fail_the_stream_unless_that_is_waived(choice, fails):
+    session = mock.Mock()
+    with mock.patch.object(topic, "topic_records"):
+        topic.stream_topic(session, "nowhere:1", "chat", **choice)
+    assert session.readStream.format().options.call_args.kwargs["failOnDataLoss"] is fails
+
+
 def test_equal_offsets_in_two_partitions_are_two_records(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    rows = rows_of(topic_records(frame(spark, schema, [(b"7", b"{}", 0, 5, NOON), (b"x", None, 1, 5, NOON)])))
+    rows = rows_of(topic.topic_records(frame(spark, schema, [(b"7", b"{}", 0, 5, NOON), (b"x", None, 1, 5, NOON)])))
     assert rows[0][0] != rows[1][0]
     assert [row[1:] for row in rows] == [(NOON, 7, "{}"), (NOON, None, None)]

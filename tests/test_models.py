@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from crewhouse.errors import NotConverged
 from crewhouse.models import attrition, leave_demand, salary, segments, strike_model, word_candidates
 from crewhouse.warehouse import tables
 from tests.support import at, day, frame, rows_of
@@ -125,3 +126,8 @@ def test_segments_recover_planted_groups_and_ignore_a_constant_count(spark):
 @pytest.mark.parametrize("rows", [[], [(3,), (3,)]], ids=["nobody", "all alike"])
 def test_fewer_points_than_segments(spark, rows):
     assert rows_of(segments.cluster_counts(frame(spark, "a long", rows), ["a"], 5)) == [(3, 0)] * len(rows)
+
+
+def test_segments_that_have_not_settled_are_refused(spark):
+    with pytest.raises(NotConverged):
+        segments.cluster_counts(spark.range(200), ["id"], 5, max_iterations=1)

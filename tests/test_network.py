@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import pytest
 
+from crewhouse.errors import NotConverged
 from crewhouse.operators import exchanges, network
 from tests.support import at, frame, rows_of
 
@@ -59,6 +60,20 @@ def test_communities_find_planted_teams_despite_noise_close_pairs_and_a_company_
     assert found[500] == found[501] == (500, 1.0)
 
 
+def test_communities_go_on_until_nobody_moves_or_raise(spark):
+    # The lowest label travels one link per iteration.
+    chain = frame(spark, CONTACTS, [(emp_id, emp_id + 1, 1, 0) for emp_id in range(12)])
+    assert rows_of(network.communities(chain), "community_id", "members") == [(0, 13)] * 13
+    with pytest.raises(NotConverged):
+        network.communities(chain, max_iterations=2)
+
+
+def test_the_coin_alone_settles_a_pair_that_would_swap_for_ever(spark, monkeypatch):
+    monkeypatch.setattr(network, "COIN_FROM_ITERATION", 0)
+    contacts = frame(spark, CONTACTS, [(1, 2, 8, 0), (1, 3, 1, 0), (2, 3, 1, 0)])
+    assert rows_of(network.communities(contacts), "community_id") == [(1,)] * 3
+
+
 def test_empty_network_gives_empty_results(spark):
     nothing = frame(spark, CONTACTS, [])
     assert rows_of(network.conflict_groups(nothing)) == []

@@ -11,7 +11,7 @@ from crewhouse.operators import intake, quality, runs
 from crewhouse.plans.intake import accept_files, archive_files
 from crewhouse.sources import feeds
 from crewhouse.warehouse import tables
-from tests.support import at, day, frame, rows_of
+from tests.support import at, day, frame, plan_of, rows_of
 
 NOON = at("2024-10-01T12:00")
 
@@ -35,9 +35,10 @@ def ledger_of(spark, *records):
     return frame(spark, "run_ledger", rows)
 
 
-@pytest.mark.parametrize("long_file_bytes", [intake.LONG_FILE_BYTES, 20])
-def test_every_line_is_counted_once_by_its_cause(files, long_file_bytes):
-    assert rows_of(intake.file_verdicts(intake.check_lines(files, long_file_bytes)).drop("feed")) == [
+def test_every_line_is_counted_once_by_its_cause_in_one_scan(files):
+    verdicts = intake.file_verdicts(intake.check_lines(files))
+    assert plan_of(verdicts).count("Scan") == 1
+    assert rows_of(verdicts.drop("feed")) == [
         ("raw/a.csv", True, 4, 1, 2, 1, "PARTIAL"),
         ("raw/b.csv", False, 1, 0, 0, 0, "REFUSED"),
         ("raw/c.csv", True, 0, 0, 0, 0, "CLEAN"),
