@@ -29,6 +29,12 @@ def on_holidays(rows: DataFrame, day: str, calendar: DataFrame) -> DataFrame:
     return rows.join(_holidays(calendar), F.col(day) == F.col("_holiday"), "left_semi")
 
 
+def with_holidays(rows: DataFrame, day: str, calendar: DataFrame) -> DataFrame:
+    """Add `is_holiday` for each row's `day`."""
+    joined = rows.join(_holidays(calendar), F.col(day) == F.col("_holiday"), "left")
+    return joined.withColumn("is_holiday", F.col("_holiday").isNotNull()).drop("_holiday")
+
+
 def working_dates(calendar: DataFrame, first: date, last: date) -> DataFrame:
     """One row per working day (`work_date`) from `first` through `last`."""
     dates = calendar.sparkSession.range(1).select(F.explode(days(F.lit(first), F.lit(last))).alias("work_date"))

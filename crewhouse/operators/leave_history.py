@@ -5,13 +5,12 @@ for many dates add up these spans, so their cost does not grow with the number o
 """
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewhouse.functions.dates import days, is_weekday, month_start_from, month_starts, year_end, year_start
-from crewhouse.operators.calendar import on_holidays, working_day_count
+from crewhouse.operators.calendar import with_holidays, working_day_count
 from crewhouse.operators.groups import stretch_totals
 from crewhouse.operators.leave import LEAVE_KEY, file_entries, leave_requests, leave_table
 from crewhouse.operators.leave_reports import exceeds
@@ -39,19 +38,20 @@ def change_log(feed: DataFrame, calendar: DataFrame) -> DataFrame:
 def row_accounting(feed: DataFrame, calendar: DataFrame) -> DataFrame:
     """What became of the rows of each file: ignored for one of three reasons, superseded, or still `standing`."""
     day = F.col("leave_date")
-    keyed = feed.dropna(subset=LEAVE_KEY)
-    fates = {
-        "total_rows": feed,
-        "without_key": feed.where(F.col("emp_id").isNull() | day.isNull()),
-        "on_weekend": keyed.where(~is_weekday(day)),
-        "on_holiday": on_holidays(keyed, "leave_date", calendar),
-        "standing": leave_table(feed, calendar),
-    }
-    tagged = [rows.select("file_date", F.lit(fate).alias("fate")) for fate, rows in fates.items()]
+    fate = (
+        F.when(F.col("emp_id").isNull() | day.isNull(), "without_key")
+        .when(~is_weekday(day), "on_weekend")
+        .when(F.col("is_holiday"), "on_holiday")
+        .otherwise("requested")
+    )
+    delivered = with_holidays(feed, "leave_date", calendar).select("file_date", fate.alias("fate"))
+    standing = leave_table(feed, calendar).select("file_date", F.lit("standing").alias("fate"))
+    fates = ("without_key", "on_weekend", "on_holiday", "standing")
+    counts = [F.count_if(F.col("fate") == name).alias(name) for name in fates]
     return (
-        reduce(DataFrame.unionByName, tagged)
+        delivered.unionByName(standing)
         .groupBy("file_date")
-        .agg(*[F.count_if(F.col("fate") == fate).alias(fate) for fate in fates])
+        .agg(F.count_if(F.col("fate") != "standing").alias("total_rows"), *counts)
         .withColumn("superseded", F.expr("total_rows - without_key - on_weekend - on_holiday - standing"))
     )
 

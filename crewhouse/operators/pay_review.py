@@ -10,7 +10,14 @@ from crewhouse.functions.pay import pay_after
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.messages import once_each
 from crewhouse.operators.salaries import pay_at_counts
-from crewhouse.operators.strikes import STRIKE_COLUMNS, Cooldown, dated_through, effective_strikes, live_counts
+from crewhouse.operators.strikes import (
+    STRIKE_COLUMNS,
+    Cooldown,
+    dated_through,
+    effective_strikes,
+    live_counts,
+    queued_strikes,
+)
 from crewhouse.policy import ACTIVE, PLACEHOLDER_DESIGNATION, PLACEHOLDER_SALARY, STRIKE_LIMIT
 from crewhouse.session import materialize
 
@@ -27,8 +34,8 @@ def timeline_drift(pay: DataFrame, careers: DataFrame, run_date: date) -> DataFr
         .when(~on_payroll, "NOT_ON_PAYROLL")
         .when(~is_paid, "DEACTIVATED_BUT_EMPLOYED")
         .when(placeholder, "PLACEHOLDER")
-        .when(F.col("designation") != F.col("pay_designation"), "OTHER_DESIGNATION")
-        .when(F.col("salary") != F.col("pay_salary"), "OTHER_SALARY")
+        .when(~F.col("designation").eqNullSafe(F.col("pay_designation")), "OTHER_DESIGNATION")
+        .when(~F.col("salary").eqNullSafe(F.col("pay_salary")), "OTHER_SALARY")
     )
     return (
         careers.join(paid, "emp_id", "full")
@@ -38,25 +45,32 @@ def timeline_drift(pay: DataFrame, careers: DataFrame, run_date: date) -> DataFr
 
 
 def duplicate_impact(
-    strikes: DataFrame, pay: DataFrame, run_date: date, cooldown: Cooldown = Cooldown.MONTHLY
+    queue: DataFrame, pay: DataFrame, run_date: date, cooldown: Cooldown = Cooldown.MONTHLY
 ) -> DataFrame:
-    """For senders with several strikes at one instant, as a repeated write leaves them: what the copies have cost.
+    """For senders with several strikes at one instant: what those that look like a repeated write have cost.
 
-    `fair_strike_cnt` is the live count if each instant counts once, and `salary_lost` the yearly pay that is withheld
-    beyond it.
+    A strike whose instant an earlier batch has already written is a likely copy. Further strikes of the same batch are
+    only possible ones, as two messages can have one time. `fair_strike_cnt` is the live count without the likely
+    copies, and `salary_lost` the yearly pay that is withheld beyond it.
     """
-    once = dated_through(strikes, run_date).groupBy("emp_id", "strike_time")
-    once = once.agg(F.min("strike_id").alias("strike_id"), (F.count("*") - 1).alias("copies"))
-    affected = once.where(F.col("copies") > 0).groupBy("emp_id").agg(F.sum("copies").alias("copies"))
-    fair = live_counts(once, run_date, cooldown).select("emp_id", F.col("strike_cnt").alias("fair_strike_cnt"))
-    count, fair_count = F.col("strike_cnt"), F.col("fair_strike_cnt")
+    instant, count, fair_count = ["sender", "strike_time"], F.col("strike_cnt"), F.col("fair_strike_cnt")
+    batches = dated_through(queue, run_date).groupBy(*instant, "batch_id").count()
+    instants = batches.groupBy(*instant).agg(F.min_by("count", "batch_id").alias("first"), F.sum("count").alias("total"))
+    affected = (
+        instants.where("total > 1")
+        .groupBy(F.col("sender").alias("emp_id"))
+        .agg(F.expr("sum(total - first) AS likely_copies"), F.expr("sum(first - 1) AS possible_copies"))
+    )
+    # Strikes beyond the limit at one instant change no count.
+    numbers = F.explode(F.sequence(F.lit(1), F.least("first", F.lit(STRIKE_LIMIT))))
+    fair = live_counts(queued_strikes(instants.withColumn("strike_id", numbers)), run_date, cooldown)
     return (
-        pay_at_counts(pay, live_counts(strikes, run_date, cooldown), "right")
+        pay_at_counts(pay, live_counts(queued_strikes(queue), run_date, cooldown), "right")
         .join(affected, "emp_id")
-        .join(fair, "emp_id")
+        .join(fair.select("emp_id", count.alias("fair_strike_cnt")), "emp_id")
         .withColumn("salary_lost", pay_after(F.col("salary"), fair_count) - F.col("active_salary"))
-        .withColumn("wrongly_deactivated", (count >= STRIKE_LIMIT) & (fair_count < STRIKE_LIMIT))
-        .select("emp_id", "copies", count, fair_count, "salary_lost", "wrongly_deactivated")
+        .withColumn("deactivated_by_copies", (count >= STRIKE_LIMIT) & (fair_count < STRIKE_LIMIT))
+        .select(*affected.columns, count, fair_count, "salary_lost", "deactivated_by_copies")
     )
 
 
@@ -64,6 +78,7 @@ def strike_outlook(strikes: DataFrame, pay: DataFrame, run_date: date) -> DataFr
     """For active employees with live strikes: how many more deactivate them, and when the monthly cooldown ends."""
     count = F.col("strike_cnt")
     counts = live_counts(strikes, run_date, Cooldown.MONTHLY).where(count.between(1, STRIKE_LIMIT - 1))
+    counts = counts.join(pay.where(F.col("status") != ACTIVE), "emp_id", "left_anti")
     return pay_at_counts(pay, counts, "right").select(
         "emp_id",
         count,

@@ -92,9 +92,9 @@ def pay_timeline_drift(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 
 def duplicate_strike_impact(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """What strikes that were queued more than once have cost their senders."""
+    """What strikes that a later batch seems to have queued again have cost their senders."""
     inputs = Inputs(spark, data_dir)
-    return pay_review.duplicate_impact(inputs.strikes(), inputs["pay_state"], run_date)
+    return pay_review.duplicate_impact(inputs["strike_queue"], inputs["pay_state"], run_date)
 
 
 def strike_outlook(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

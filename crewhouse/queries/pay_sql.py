@@ -173,26 +173,37 @@ PAY_TIMELINE_DRIFT = f"""
         WHEN p.emp_id IS NULL THEN 'NOT_ON_PAYROLL'
         WHEN p.status <> 'ACTIVE' THEN 'DEACTIVATED_BUT_EMPLOYED'
         WHEN p.designation = 'A' AND p.salary = 1 THEN 'PLACEHOLDER'
-        WHEN p.designation <> t.designation THEN 'OTHER_DESIGNATION'
-        WHEN p.salary <> t.salary THEN 'OTHER_SALARY' END AS finding,
+        WHEN p.designation IS DISTINCT FROM t.designation THEN 'OTHER_DESIGNATION'
+        WHEN p.salary IS DISTINCT FROM t.salary THEN 'OTHER_SALARY' END AS finding,
         t.designation, t.salary, left_on, p.designation AS pay_designation, p.salary AS pay_salary,
         p.status AS pay_status
     FROM latest t FULL JOIN pay_state p USING (emp_id) WHERE finding IS NOT NULL
 """
 
-_STRIKES_ONCE = f"SELECT min(strike_id) AS strike_id, emp_id, strike_time FROM ({shared.STRIKES_SO_FAR}) GROUP BY ALL"
+_MARKED_COPIES = """
+    SELECT strike_id, sender AS emp_id, strike_time,
+           batch_id > min(batch_id) OVER (PARTITION BY sender, strike_time) AS is_copy
+    FROM strike_queue WHERE strike_time::DATE <= '2024-10-01'
+"""
+_ORIGINALS = f"SELECT strike_id, emp_id, strike_time FROM ({_MARKED_COPIES}) WHERE NOT is_copy"
 
 DUPLICATE_STRIKE_IMPACT = f"""
-    SELECT emp_id, copies, actual.strike_cnt, fair.strike_cnt AS fair_strike_cnt,
-           fair.active_salary - actual.active_salary AS salary_lost, actual.status <> fair.status AS wrongly_deactivated
-    FROM (SELECT emp_id, count(*) - count(DISTINCT strike_time) AS copies FROM ({shared.STRIKES_SO_FAR}) GROUP BY ALL)
+    SELECT emp_id, likely_copies, possible_copies, actual.strike_cnt, fair.strike_cnt AS fair_strike_cnt,
+           fair.active_salary - actual.active_salary AS salary_lost,
+           actual.status <> fair.status AS deactivated_by_copies
+    FROM (
+        SELECT emp_id, count(*) FILTER (is_copy) AS likely_copies,
+               count(*) FILTER (NOT is_copy) - count(DISTINCT strike_time) AS possible_copies
+        FROM ({_MARKED_COPIES}) GROUP BY ALL
+    )
     JOIN ({STRIKE_STATE_MONTHLY}) actual USING (emp_id)
-    JOIN ({pay_at(shared.monthly_cooldown_counts(_STRIKES_ONCE))}) fair USING (emp_id)
-    WHERE copies > 0
+    JOIN ({pay_at(shared.monthly_cooldown_counts(_ORIGINALS))}) fair USING (emp_id)
+    WHERE likely_copies + possible_copies > 0
 """
 
 STRIKE_OUTLOOK = f"""
     SELECT emp_id, strike_cnt, 10 - strike_cnt AS strikes_left, salary - active_salary AS salary_withheld,
            (DATE '2024-10-01' + to_months(strike_cnt))::DATE AS full_pay_on
-    FROM ({STRIKE_STATE_MONTHLY}) WHERE strike_cnt BETWEEN 1 AND 9
+    FROM ({STRIKE_STATE_MONTHLY})
+    WHERE strike_cnt BETWEEN 1 AND 9 AND emp_id NOT IN (SELECT emp_id FROM pay_state WHERE status <> 'ACTIVE')
 """

@@ -1,6 +1,7 @@
 """Every query that has an exact result, against its SQL in DuckDB."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crewhouse.queries import chat_sql, leave_sql, operations_sql, pay_sql, predictions_sql, staff_sql, streams_sql
 from crewhouse.queries.catalog import QUERIES
@@ -29,16 +30,35 @@ OPEN_RESULTS = {
 
 STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Nobody in the smallest extracts is deactivated by their messages.
+SCALES = {"deactivation_evidence": "sf0.01"}
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables and intermediate results that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
 
 def test_every_query_is_covered():
     assert sorted([*SQL, *OPEN_RESULTS]) == sorted(QUERIES)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_result_equals_sql(spark, name):
-    result = QUERIES[name](spark, data_dir("sf0.001"))
-    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan_of(result)]
-    assert_same(result, run_sql(data_dir("sf0.001"), SQL[name]))
+def test_result_equals_sql(spark, name, written_plans):
+    folder = data_dir(SCALES.get(name, "sf0.001"))
+    result, expected = QUERIES[name](spark, folder), run_sql(folder, SQL[name])
+    plans = "".join([plan_of(result), *written_plans])
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plans]
+    assert expected.num_rows > 0
+    assert_same(result, expected)
 
 
 @pytest.mark.parametrize(("name", "key"), OPEN_RESULTS.items())
