@@ -15,7 +15,7 @@ from crewhouse.plans import chat, intake, leave, notices, pay, staff
 from crewhouse.queries.catalog import QUERIES
 from crewhouse.session import build_session
 from crewhouse.sources.extracts import stream_files
-from crewhouse.sources.feeds import LEAVE
+from crewhouse.sources.feeds import LEAVE, TIMEFRAME
 from crewhouse.sources.landing import Landing
 from crewhouse.sources.topic import read_folder, stream_folder, stream_topic
 from crewhouse.sources.word_files import read_word_files
@@ -50,6 +50,7 @@ _OPTIONS = {
     "--cooldown": {"type": Cooldown, "choices": list(Cooldown), "default": Cooldown.MONTHLY},
     "--topic": {"required": True, "help": "a Kafka topic or, without --kafka, a folder of its records in Parquet"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka's bootstrap servers"},
+    "--skip-lost": {"action": "store_true", "help": "go on if Kafka has deleted records that were not read yet"},
     "--vocab": {"required": True, "help": "the file of known words"},
     "--marked": {"required": True, "help": "the file of reserved words"},
     "--live": {"action": "store_true", "help": "keep running instead of stopping once caught up"},
@@ -63,6 +64,7 @@ _OPTIONS = {
     "table": {"choices": tables.BY_NAME, "metavar": "TABLE", "help": "one of: %(choices)s"},
 }
 _WAREHOUSE = ("--warehouse", "--database", "--site", "--layout")
+_TOPIC = ("--topic", "--kafka", "--skip-lost", "--live")
 
 type Command = Callable[[SparkSession, Namespace], None]
 
@@ -127,23 +129,23 @@ def quota_notices(spark: SparkSession, args: Namespace) -> None:
     notices.write_monthly_notices(_warehouse(spark, args), args.outbox, args.run_date)
 
 
-@_command(*_WAREHOUSE, "--topic", "--kafka", "--vocab", "--marked", "--live", "--with-pay", "--cooldown", "--jdbc-url")
+@_command(*_WAREHOUSE, *_TOPIC, "--vocab", "--marked", "--with-pay", "--cooldown", "--jdbc-url")
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Flag chat messages, keep their history and turn the flagged ones into strikes."""
     setup = _warehouse(spark, args), _topic(spark, args), _lexicon(spark, args), _reader(args)
     if args.with_pay:
-        strikes.run_chat_monitor(*setup, cooldown=args.cooldown)
+        strikes.run_chat_monitor(*setup, cooldown=args.cooldown, database=_jdbc(args), keep_stored_counts=True)
     else:
         monitor_messages(*setup, _jdbc(args))
 
 
-@_command("metric", *_WAREHOUSE, "--topic", "--kafka", "--vocab", "--marked", "--live")
+@_command("metric", *_WAREHOUSE, *_TOPIC, "--vocab", "--marked")
 def track_chat(spark: SparkSession, args: Namespace) -> None:
     """Keep flagged counts, the flag rate, alerts on flagged replies or conversations current."""
     CHAT_METRICS[args.metric](_warehouse(spark, args), _topic(spark, args), _lexicon(spark, args), _reader(args))
 
 
-@_command(*_WAREHOUSE, "--topic", "--kafka", "--live")
+@_command(*_WAREHOUSE, *_TOPIC)
 def land_topic(spark: SparkSession, args: Namespace) -> None:
     """Store every record of the topic once and unchanged."""
     archive_topic(_warehouse(spark, args), _topic(spark, args), _reader(args))
@@ -156,16 +158,17 @@ def track_strikes(spark: SparkSession, args: Namespace) -> None:
     strikes.track_strikes(_warehouse(spark, args), queue, _reader(args), cooldown=args.cooldown)
 
 
-@_command(*_WAREHOUSE, "--source", "--live")
+@_command(*_WAREHOUSE, "--landing", "--multiline", "--live")
 def track_positions(spark: SparkSession, args: Namespace) -> None:
     """Keep each employee's designation, salary and status current as time frames arrive."""
-    feeds.track_positions(_warehouse(spark, args), stream_files(spark, args.source, "timeframe_feed"), _reader(args))
+    frames = Landing(spark, args.landing, args.multiline).stream(TIMEFRAME)
+    feeds.track_positions(_warehouse(spark, args), frames, _reader(args))
 
 
-@_command(*_WAREHOUSE, "--source", "--live")
+@_command(*_WAREHOUSE, "--landing", "--multiline", "--live")
 def track_leave(spark: SparkSession, args: Namespace) -> None:
     """Keep monthly leave totals current as applications and cancellations arrive."""
-    warehouse, requests = _warehouse(spark, args), stream_files(spark, args.source, "leave_feed")
+    warehouse, requests = _warehouse(spark, args), Landing(spark, args.landing, args.multiline).stream(LEAVE)
     feeds.track_leave_totals(warehouse, requests, warehouse.read(tables.HOLIDAY), _reader(args))
 
 
@@ -175,31 +178,34 @@ def store_history(spark: SparkSession, args: Namespace) -> None:
     chat.store_chat_history(_warehouse(spark, args), read_folder(spark, args.topic), _lexicon(spark, args))
 
 
-@_command(*_WAREHOUSE)
+@_command(*_WAREHOUSE, "--live", "--jdbc-url")
 def consume_strikes(spark: SparkSession, args: Namespace) -> None:
-    """Apply the queued strikes to the pay table."""
-    warehouse = _warehouse(spark, args)
-    pay.consume_strikes(warehouse, warehouse.read(tables.STRIKE_QUEUE))
+    """Apply the newly queued strikes to the pay table."""
+    strikes.consume_queue(_warehouse(spark, args), _reader(args), _jdbc(args))
 
 
-@_command(*_WAREHOUSE, "--run-date")
+@_command(*_WAREHOUSE, "--run-date", "--jdbc-url")
 def sweep_strikes(spark: SparkSession, args: Namespace) -> None:
     """Forgive the consumed strikes that are 30 days old."""
-    pay.sweep_strikes(_warehouse(spark, args), args.run_date)
+    warehouse = _warehouse(spark, args)
+    pay.sweep_strikes(warehouse, args.run_date)
+    pay.copy_pay(warehouse, _jdbc(args))
 
 
-@_command(*_WAREHOUSE, "--run-date", "--cooldown")
+@_command(*_WAREHOUSE, "--run-date", "--cooldown", "--jdbc-url")
 def recount_strikes(spark: SparkSession, args: Namespace) -> None:
     """Instead of the sweep: derive all counts and deductions anew from the whole queue under a cooldown rule."""
     warehouse = _warehouse(spark, args)
     pay.recount_strikes(warehouse, warehouse.read(tables.STRIKE_QUEUE), args.run_date, args.cooldown)
+    pay.copy_pay(warehouse, _jdbc(args))
 
 
-@_command(*_WAREHOUSE, "--run-date")
+@_command(*_WAREHOUSE, "--run-date", "--jdbc-url")
 def reconcile_salaries(spark: SparkSession, args: Namespace) -> None:
     """Take the morning snapshot and merge the day's salary updates into the pay table."""
     warehouse = _warehouse(spark, args)
     pay.reconcile_salaries(warehouse, warehouse.read(tables.STRIKE_QUEUE), args.run_date)
+    pay.copy_pay(warehouse, _jdbc(args))
 
 
 @_command(*_WAREHOUSE, "--landing")
@@ -217,7 +223,7 @@ def archive_files(spark: SparkSession, args: Namespace) -> None:
 @_command("jdbc_url", *_WAREHOUSE)
 def import_pay(spark: SparkSession, args: Namespace) -> None:
     """Take over the pay table of a relational database, with its strike counts."""
-    _warehouse(spark, args).table(tables.PAY).replace(_jdbc(args).read(spark, tables.PAY.name, "emp_id"))
+    pay.import_pay(_warehouse(spark, args), _jdbc(args).read(spark, tables.PAY.name, "emp_id"))
 
 
 @_command("table", "jdbc_url", *_WAREHOUSE)
@@ -228,8 +234,10 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 @_command("table", "--partitions", *_WAREHOUSE)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of a table that no job is writing to."""
-    _warehouse(spark, args).table(tables.BY_NAME[args.table]).compact(args.partitions)
+    """Merge the small files, or the stored changes, of a table that no job is writing to."""
+    spec = tables.BY_NAME[args.table]
+    only = [args.partitions] if spec.partition_by else []
+    _warehouse(spark, args).table(spec).compact(*only)
 
 
 @_command("query", "--data", "--output")
@@ -247,7 +255,9 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_topic(spark, args.kafka, args.topic) if args.kafka else stream_folder(spark, args.topic)
+    if args.kafka:
+        return stream_topic(spark, args.kafka, args.topic, skip_lost=args.skip_lost)
+    return stream_folder(spark, args.topic)
 
 
 def _reader(args: Namespace) -> Reader:

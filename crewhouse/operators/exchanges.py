@@ -41,6 +41,13 @@ def unite_conversations(pieces: DataFrame) -> DataFrame:
     )
 
 
+def conversation_reach(pieces: DataFrame) -> tuple[DataFrame, Column]:
+    """The time that new pieces span for each pair, and the join condition for the conversations that they may touch."""
+    since, until = shifted(F.min("started_at"), -CONVERSATION_PAUSE), shifted(F.max("ended_at"), CONVERSATION_PAUSE)
+    reach = pieces.groupBy("emp_low", "emp_high").agg(since, until).toDF("low", "high", "since", "until")
+    return reach, F.expr("emp_low = low AND emp_high = high AND ended_at >= since AND started_at <= until")
+
+
 def reply_pairs(firsts: DataFrame, replies: DataFrame) -> DataFrame:
     """Match messages with those in the opposite direction that follow within the reply time.
 

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from crewhouse.functions import strict_csv
 from crewhouse.operators.runs import loaded_files
-from crewhouse.sources.feeds import FEEDS, Feed
+from crewhouse.sources.feeds import BAD_HEADER, BAD_SHAPE, BAD_VALUE, FEEDS, Feed
 
 GOOD = "GOOD"
-BAD_HEADER = "BAD_HEADER"
-BAD_SHAPE = "BAD_SHAPE"
-BAD_VALUE = "BAD_VALUE"
 
 
 def check_lines(files: DataFrame) -> DataFrame:

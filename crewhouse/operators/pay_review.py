@@ -55,7 +55,7 @@ def duplicate_impact(
     """
     instant, count, fair_count = ["sender", "strike_time"], F.col("strike_cnt"), F.col("fair_strike_cnt")
     batches = dated_through(queue, run_date).groupBy(*instant, "batch_id").count()
-    instants = batches.groupBy(*instant).agg(F.min_by("count", "batch_id").alias("first"), F.sum("count").alias("total"))
+    instants = batches.groupBy(*instant).agg(F.expr("min_by(count, batch_id) AS first"), F.expr("sum(count) AS total"))
     affected = (
         instants.where("total > 1")
         .groupBy(F.col("sender").alias("emp_id"))

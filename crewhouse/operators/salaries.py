@@ -67,11 +67,13 @@ def forgive_strikes(pay: DataFrame, lapsed: DataFrame) -> DataFrame:
 def pay_snapshot(pay: DataFrame, applied: DataFrame, waiting: DataFrame, as_of: datetime) -> DataFrame:
     """Salary after deductions and strike count at an instant, however far the strike consumer has come.
 
-    Waiting strikes dated up to the instant are added, and applied ones dated after it are taken back.
+    Waiting strikes dated up to the instant are added, and applied ones dated after it are taken back. That suits
+    counts that only ever had strikes added, without a stop at the limit.
     """
     by_then = F.col("strike_time") <= F.lit(as_of)
     later = applied.where(~by_then).groupBy("emp_id").agg(F.count("*").alias("later"))
-    count_then = (F.col("strike_cnt") - F.coalesce("later", F.lit(0))).cast("int")
+    taken_back = F.least(F.coalesce("later", F.lit(0)), F.greatest("strike_cnt", F.lit(0)))
+    count_then = (F.col("strike_cnt") - taken_back).cast("int")
     deducted_later = count_then < F.least("strike_cnt", F.lit(LAST_DEDUCTION))
     paid_then = F.when(deducted_later, pay_after(F.col("salary"), count_then)).otherwise(F.col("active_salary"))
     return (

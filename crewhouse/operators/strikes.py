@@ -5,7 +5,7 @@ only lapse at midnight, so under every rule the limit is reached within the firs
 day at all. Only those ten enter an employee's window; this is exact, and bounds the window for the busiest sender.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crewhouse.functions.dates import month_number, utc_date, utc_month
 from crewhouse.functions.pay import status_after
 from crewhouse.operators.groups import running_sum
-from crewhouse.policy import PLACEHOLDER_DESIGNATION, STRIKE_LAPSE_DAYS, STRIKE_LIMIT
+from crewhouse.policy import INACTIVE, PLACEHOLDER_DESIGNATION, STRIKE_LAPSE_DAYS, STRIKE_LIMIT
 
 STRIKE_COLUMNS = ["strike_id", "emp_id", "strike_time"]
 _ORDER = ["strike_time", "strike_id"]
@@ -56,25 +56,46 @@ def live_counts(strikes: DataFrame, run_date: date, cooldown: Cooldown) -> DataF
 
 
 def advance_standings(standings: DataFrame, strikes: DataFrame, run_date: date, cooldown: Cooldown) -> DataFrame:
-    """Add strikes, however late they come, to the senders' standings as of the run date.
+    """Bring standings forward to the run date, with further strikes however late they come.
 
     A standing keeps its effective strikes, which is all that a late strike can interact with: it may bring a
     deactivation forward but never put it off. The list is short, as only the cooldown lets it exceed ten.
     """
     strikes = dated_through(strikes, run_date).select(STRIKE_COLUMNS)
     added = strikes.groupBy("emp_id").agg(F.count("*").alias("total_strikes"))
-    affected = standings.join(added, "emp_id", "left_semi")
     total = F.sum("total_strikes").alias("total_strikes")
-    totals = added.unionByName(affected.select(added.columns)).groupBy("emp_id").agg(total)
+    totals = added.unionByName(standings.select(added.columns)).groupBy("emp_id").agg(total)
     kept = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("effective_strikes")
-    advanced = (
-        effective_strikes(strikes.unionByName(affected.select("emp_id", F.inline("effective_strikes"))), cooldown)
+    return (
+        effective_strikes(strikes.unionByName(standings.select("emp_id", F.inline("effective_strikes"))), cooldown)
         .groupBy("emp_id")
         .agg(*_standing_on(run_date, cooldown), kept)
         .withColumn("status", status_after(F.col("strike_cnt")))
         .join(totals, "emp_id")
     )
-    return standings.join(added, "emp_id", "left_anti").unionByName(advanced)
+
+
+def opening_strikes(pay: DataFrame, applied: DataFrame, recorded: DataFrame, run_date: date) -> DataFrame:
+    """Strikes that stand for what the pay table has counted beyond the `applied` ones, unless already `recorded`.
+
+    Someone who is deactivated below the limit gets the limit. The strikes come just before the employee's first
+    recorded one, and no later than the run date. Their ids are negative, unlike those of the topic.
+    """
+    count = F.col("strike_cnt")
+    deactivated_early = (F.col("status") == INACTIVE) & (count < STRIKE_LIMIT)
+    opening = F.when(deactivated_early, STRIKE_LIMIT).otherwise(count - F.coalesce("applied", F.lit(0)))
+    return (
+        pay.join(applied.groupBy("emp_id").agg(F.count("*").alias("applied")), "emp_id", "left")
+        .where(opening > 0)
+        .join(recorded.groupBy("emp_id").agg(F.min("strike_time").alias("first_time")), "emp_id", "left")
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.least(opening, F.lit(STRIKE_LIMIT)))))
+        .select(
+            F.xxhash64("emp_id", "number").bitwiseOR(-(2**63)).alias("strike_id"),
+            "emp_id",
+            F.least("first_time", F.lit(datetime.combine(run_date, time(), UTC))).alias("strike_time"),
+        )
+        .join(recorded.select("strike_id"), "strike_id", "left_anti")
+    )
 
 
 def strike_ledger(strikes: DataFrame, cooldown: Cooldown = Cooldown.MONTHLY) -> DataFrame:

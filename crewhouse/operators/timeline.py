@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crewhouse.functions.dates import epoch_date
 from crewhouse.operators.groups import first_per_key, highest_first, lowest_first
 from crewhouse.policy import ACTIVE, INACTIVE
+from crewhouse.session import materialize
 
 FRAME_COLUMNS = ["emp_id", "designation", "start_date", "end_date", "salary"]
 
@@ -37,12 +38,19 @@ def build_timeline(frames: DataFrame) -> DataFrame:
     return closed.select(*FRAME_COLUMNS, frame_status(), "delivered_end")
 
 
-def merge_timeline(timeline: DataFrame, frames: DataFrame) -> DataFrame:
-    """Rebuild the timeline of the employees that new frames name; everyone else's rows pass through."""
-    named = frames.select("emp_id").distinct()
-    reopened = timeline.join(named, "emp_id", "left_semi").withColumn("end_date", F.col("delivered_end"))
-    rebuilt = build_timeline(reopened.select(FRAME_COLUMNS).unionByName(frames))
-    return timeline.join(named, "emp_id", "left_anti").unionByName(rebuilt)
+def timeline_changes(timeline: DataFrame, frames: DataFrame) -> DataFrame:
+    """The rows that new frames add to the timeline (`change` 1) and remove from it (-1), in one pass over it."""
+    before = materialize(timeline.join(frames.select("emp_id").distinct(), "emp_id", "left_semi"), "frames")
+    reopened = before.withColumn("end_date", F.col("delivered_end")).select(FRAME_COLUMNS)
+    after = build_timeline(reopened.unionByName(frames))
+    both = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+    return both.groupBy(after.columns).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+
+def apply_changes(timeline: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply `timeline_changes` to a timeline, or to any part of it that has all the rows which they remove."""
+    kept = timeline.join(changes.where(F.col("change") < 0), ["emp_id", "start_date"], "left_anti")
+    return changes.where(F.col("change") > 0).drop("change").unionByName(kept)
 
 
 def careers(frames: DataFrame) -> DataFrame:
@@ -50,9 +58,8 @@ def careers(frames: DataFrame) -> DataFrame:
 
     The timeline has no gaps, so someone is employed exactly from `hired_on` to before `left_on`.
     """
-    latest_start = highest_first(F.unix_date("start_date"))
     hired_on = F.min("start_date").alias("hired_on")
-    latest = first_per_key(frames.select(FRAME_COLUMNS), ["emp_id"], latest_start + _best_copy(), hired_on)
+    latest = first_per_key(frames.select(FRAME_COLUMNS), ["emp_id"], _latest_first(), hired_on)
     left_on = F.when(F.col("end_date").isNotNull(), F.greatest("start_date", "end_date"))
     return latest.select(*FRAME_COLUMNS, frame_status(), "hired_on", left_on.alias("left_on"))
 
@@ -64,8 +71,14 @@ def current_positions(frames: DataFrame) -> DataFrame:
 
 def salary_updates(frames: DataFrame) -> DataFrame:
     """Each employee's latest open frame that has both a designation and a salary, as news for the pay table."""
-    complete = frames.where(F.col("end_date").isNull()).dropna(subset=["designation", "salary"])
-    return current_positions(complete).select("emp_id", "designation", F.col("salary").cast("bigint"))
+    return current_positions(_payable(frames)).select("emp_id", "designation", F.col("salary").cast("bigint"))
+
+
+def better_frames(handed_over: DataFrame, frames: DataFrame) -> DataFrame:
+    """Each employee's best frame for a salary update, if it beats all that have been handed over for them."""
+    known = handed_over.join(frames.select("emp_id").distinct(), "emp_id", "left_semi").select(FRAME_COLUMNS)
+    both = known.withColumn("is_new", F.lit(False)).unionByName(_payable(frames).withColumn("is_new", F.lit(True)))
+    return first_per_key(both, ["emp_id"], [*_latest_first(), "is_new"]).where("is_new").select(FRAME_COLUMNS)
 
 
 def with_designation_on(rows: DataFrame, timeline: DataFrame, emp_id: str, day: str, how: str) -> DataFrame:
@@ -83,6 +96,14 @@ def frame_status() -> Column:
     return F.when(F.col("end_date").isNull(), ACTIVE).otherwise(INACTIVE).alias("status")
 
 
+def _payable(frames: DataFrame) -> DataFrame:
+    return frames.where(F.col("end_date").isNull()).dropna(subset=["designation", "salary"])
+
+
+def _latest_first() -> list[Column]:
+    return highest_first(F.unix_date("start_date")) + _best_copy()
+
+
 def _best_copy() -> list[Column]:
     """A closed copy beats an open one; then the latest end, the highest salary and the smallest designation win."""
     return highest_first(F.unix_date("end_date")) + highest_first(F.col("salary")) + lowest_first(F.col("designation"))

@@ -75,13 +75,17 @@ def report_upcoming_leave_flags(warehouse: Warehouse, run_date: date) -> None:
 
 
 def report_quota_usage(warehouse: Warehouse, run_date: date) -> None:
-    """Rebuild the quota report if it is due: on the first of a month, or unless its last run succeeded."""
+    """Rebuild the quota report if it is due: on the first of a month, or unless its last run succeeded.
+
+    A failed monthly run that is made up for later still reports as of the first of the month.
+    """
     last_run = warehouse.ledger.last_run(tables.QUOTA_USAGE.name)
     if run_date.day != 1 and last_run.status == SUCCESS:
         return
+    as_of = run_date.replace(day=1) if last_run.next_mode == INCREMENTAL else run_date
     with warehouse.job(tables.QUOTA_USAGE, "report_quota_usage", run_date, last_run.next_mode) as report:
         leave, quotas = warehouse.read(tables.LEAVE), warehouse.read(tables.QUOTA)
-        report.replace(leave_reports.quota_usage(leave, quotas, run_date))
+        report.replace(leave_reports.quota_usage(leave, quotas, as_of))
 
 
 def backfill_upcoming_leave(

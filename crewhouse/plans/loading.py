@@ -1,16 +1,22 @@
 """What all feed loads share: choosing first load or incremental, finding the new files and recording the run."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewhouse.operators.runs import FIRST_LOAD
+from crewhouse.session import cached
 from crewhouse.sources.feeds import Feed
-from crewhouse.sources.landing import Landing
-from crewhouse.warehouse import Table, TableSpec, Warehouse
+from crewhouse.sources.landing import Landing, good_lines
+from crewhouse.warehouse import Table, TableSpec, Warehouse, tables
+
+# Loads that run side by side share the quarantine, which like every table takes one writer at a time.
+_QUARANTINING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -28,14 +34,17 @@ def feed_load(warehouse: Warehouse, landing: Landing, feed: Feed, spec: TableSpe
     """Run a load of the files that have come by the run date.
 
     A first load takes all of them and an incremental one those that no successful run has named. Files only count as
-    processed once the block has succeeded, so what it does must be safe to repeat.
+    processed once the block has succeeded, so what it does must be safe to repeat. Bad lines go into quarantine instead
+    of to the block, and the run's record counts them.
     """
     mode = warehouse.ledger.last_run(spec.name).next_mode
     with warehouse.ledger.attempt(spec.name, f"load_{feed.name}", mode, run_date) as attempt:
         delivered = landing.files(feed, run_date)
         attempt.files = delivered if mode == FIRST_LOAD else warehouse.ledger.unprocessed(spec.name, delivered)
         table = warehouse.table(spec)
-        yield Load(table, landing.read(feed, attempt.files), mode == FIRST_LOAD, bool(attempt.files))
+        with cached(landing.lines(feed, attempt.files)) as lines:
+            attempt.bad_lines = _quarantine(warehouse, feed, lines) if attempt.files else 0
+            yield Load(table, good_lines(lines), mode == FIRST_LOAD, bool(attempt.files))
         attempt.row_count = table.read().count()
 
 
@@ -53,3 +62,15 @@ def load_append_only(
             load.table.replace(one_per_key(load.rows))
         elif load.has_files:
             load.table.append_missing(one_per_key(load.rows))
+
+
+def _quarantine(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> int:
+    """Store the bad lines that are not in quarantine yet, and count all. Split files give no line numbers."""
+    rejects = lines.where(F.col("reject").isNotNull()).select("reject.*")
+    count = rejects.count()
+    if count:
+        quarantine = warehouse.inspect(tables.QUARANTINE)
+        new = rejects.join(quarantine.read(), ["file_path", "text"], "left_anti")
+        with _QUARANTINING:
+            quarantine.append(new.withColumns({"line_no": F.lit(None).cast("int"), "feed": F.lit(feed.name)}))
+    return count

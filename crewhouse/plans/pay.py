@@ -1,10 +1,11 @@
 """The jobs that change the pay table: strikes, the cooldown and the daily salary merge.
 
 None of these changes may happen twice. Each leaves a mark on the pay table in the same step as its rows, and a job
-that finds its mark there does nothing.
+that finds its mark there does nothing. Jobs that count strikes raise `NotReady` until the table has been started.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,42 @@ from crewhouse.operators import salaries, strikes
 from crewhouse.operators.runs import INCREMENTAL
 from crewhouse.operators.strikes import Cooldown
 from crewhouse.policy import SNAPSHOT_TIME
-from crewhouse.warehouse import Warehouse, tables
+from crewhouse.warehouse import JdbcDatabase, KeyedTable, TableSpec, Warehouse, tables
 from crewhouse.warehouse.claims import claim_new, taken_in
 from crewhouse.warehouse.journal import Marks
 
 
+def started_pay(warehouse: Warehouse) -> KeyedTable:
+    """Open the pay table as its writer. Strikes applied before its start would be lost, so they have to wait."""
+    pay = warehouse.table(tables.PAY)
+    if not pay.version:
+        raise NotReady("the pay table has not been started; load the timeline or import it first")
+    return pay
+
+
+def derived_from(history: TableSpec, cooldown: Cooldown) -> Marks:
+    """The marks of a pay table whose counts follow from a whole strike history, rather than from adding to them."""
+    return {"history": history.name, "cooldown": str(cooldown)}
+
+
+def import_pay(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Start the pay table from that of another system. Its counts are kept as strikes that came before all others."""
+    warehouse.table(tables.PAY).replace(rows, marks={"history": None})
+
+
+def copy_pay(warehouse: Warehouse, database: JdbcDatabase | None) -> None:
+    """Bring the relational copy of the pay table up to date, if there is one and the table has changed since."""
+    if database:
+        pay = warehouse.table(tables.PAY)
+        if pay.version and not pay.has_marks(copied := {"copied": pay.version}):
+            database.replace(tables.PAY.name, pay.read())
+            pay.set_marks(copied)
+
+
 def consume_strikes(warehouse: Warehouse, queue: DataFrame) -> None:
     """Apply the queued strikes that have not been consumed, and add them to the strike history."""
-    claimed, pay = warehouse.table(tables.CLAIMED_STRIKES), warehouse.table(tables.PAY)
-    claim = claim_new(strikes.queued_strikes(queue), claimed, pay)
+    pay = started_pay(warehouse)
+    claim = claim_new(strikes.queued_strikes(queue), warehouse.table(tables.CLAIMED_STRIKES), pay)
     warehouse.table(tables.STRIKE_HISTORY).append_missing(claim.rows)
     pay.merge(claim.rows, salaries.apply_strikes, claim.mark)
 
@@ -44,10 +72,15 @@ def recount_strikes(warehouse: Warehouse, queue: DataFrame, run_date: date, cool
     """Consume the strikes dated up to the run date and rebuild the stored pay table from all that ever were.
 
     This takes the place of the nightly sweep. It works for any cooldown rule, and puts late strikes where they belong.
+    The first recount adds to the history what the table had counted before it began, so no deactivation is undone.
     """
-    claimed, pay = warehouse.table(tables.CLAIMED_STRIKES), warehouse.table(tables.PAY)
-    claim = claim_new(strikes.dated_through(strikes.queued_strikes(queue), run_date), claimed, pay)
-    rebuild_pay(warehouse, pay.read(), claimed.read(), run_date, cooldown, claim.mark)
+    pay, claimed = started_pay(warehouse), warehouse.table(tables.CLAIMED_STRIKES)
+    due = strikes.dated_through(strikes.queued_strikes(queue), run_date)
+    if not pay.mark("history"):
+        recorded = claimed.read().drop("claim").unionByName(due)
+        due = due.unionByName(strikes.opening_strikes(pay.read(), taken_in(claimed, pay), recorded, run_date))
+    marks = {**claim_new(due, claimed, pay).mark, **derived_from(tables.CLAIMED_STRIKES, cooldown)}
+    rebuild_pay(warehouse, pay.read(), claimed.read(), run_date, cooldown, marks)
 
 
 def sweep_strikes(warehouse: Warehouse, run_date: date) -> None:
@@ -66,14 +99,25 @@ def sweep_strikes(warehouse: Warehouse, run_date: date) -> None:
 
 
 def take_snapshot(warehouse: Warehouse, queue: DataFrame, as_of: datetime) -> None:
-    """Replace the snapshot with everyone's pay and count at an instant, unless it already shows that instant."""
+    """Replace the snapshot with everyone's pay and count at an instant, unless it already shows that instant.
+
+    Counts that a recount or the monitor derives stop at the limit, so later strikes cannot be taken off them. They are
+    derived forward instead, from the same history and under the same cooldown.
+    """
+    pay = started_pay(warehouse)
     snapshot, taken = warehouse.table(tables.SALARY_SNAPSHOT), {"as_of": as_of.isoformat()}
     if snapshot.has_marks(taken):
         return
-    pay = warehouse.table(tables.PAY)
-    applied = taken_in(warehouse.table(tables.CLAIMED_STRIKES), pay)
-    waiting = strikes.queued_strikes(queue).join(applied, "strike_id", "left_anti")
-    snapshot.replace(salaries.pay_snapshot(pay.read(), applied, waiting, as_of), marks=taken)
+    queued = strikes.queued_strikes(queue)
+    if history := pay.mark("history"):
+        known = warehouse.read(tables.BY_NAME[history]).drop("claim").unionByName(queued).dropDuplicates(["strike_id"])
+        by_then = known.where(F.col("strike_time") <= F.lit(as_of))
+        counts = strikes.live_counts(by_then, as_of.astimezone(UTC).date(), Cooldown(pay.mark("cooldown")))
+        rows = salaries.pay_at_counts(pay.read(), counts).withColumn("as_of", F.lit(as_of))
+    else:
+        applied = taken_in(warehouse.table(tables.CLAIMED_STRIKES), pay)
+        rows = salaries.pay_snapshot(pay.read(), applied, queued.join(applied, "strike_id", "left_anti"), as_of)
+    snapshot.replace(rows, marks=taken)
 
 
 def reconcile_salaries(warehouse: Warehouse, queue: DataFrame, run_date: date) -> None:
@@ -89,13 +133,13 @@ def reconcile_salaries(warehouse: Warehouse, queue: DataFrame, run_date: date) -
         updates, snapshot = warehouse.read(tables.SALARY_UPDATE), warehouse.read(tables.SALARY_SNAPSHOT)
         applied = {"hand_over": warehouse.inspect(tables.SALARY_UPDATE).mark("hand_over")}
         if not pay.has_marks(applied):
-            pay.replace(salaries.reconcile_salaries(pay.read(), updates, snapshot), marks=applied)
+            pay.merge(updates, partial(salaries.reconcile_salaries, snapshot=snapshot), applied)
 
 
 def _apply_sweep(warehouse: Warehouse, sweep_date: date) -> None:
     pay, history = warehouse.table(tables.PAY), warehouse.table(tables.STRIKE_HISTORY)
     outcome, applied = warehouse.read(tables.COOLDOWN_SWEEP), {"sweep": sweep_date.isoformat()}
-    if not pay.has_marks(applied):
+    if pay.version and not pay.has_marks(applied):
         pay.merge(outcome.where(F.col("strikes_lapsed") > 0), salaries.forgive_strikes, applied)
     if not history.has_marks(applied):
         history.replace(strikes.swept_history(history.read(), outcome, sweep_date), marks=applied)

@@ -3,14 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewhouse.operators import raw_frames, staffing, timeline
 from crewhouse.operators.employees import employee_master
-from crewhouse.operators.groups import upsert
 from crewhouse.operators.runs import INCREMENTAL
-from crewhouse.operators.salaries import starting_pay
+from crewhouse.operators.salaries import pay_at_counts, starting_pay
 from crewhouse.plans.loading import feed_load, load_append_only
-from crewhouse.session import cached, in_parallel
+from crewhouse.plans.pay import copy_pay
+from crewhouse.policy import ACTIVE
+from crewhouse.session import in_parallel
 from crewhouse.sources import feeds
 from crewhouse.sources.landing import Landing
 from crewhouse.warehouse import JdbcDatabase, Warehouse, tables
@@ -38,18 +40,27 @@ def load_timeline(warehouse: Warehouse, landing: Landing, run_date: date, databa
             load.table.replace(timeline.build_timeline(frames))
             start_pay_table(warehouse, run_date, database)
             return
-        with cached(frames):
-            if load.has_files:
-                load.table.replace(timeline.merge_timeline(load.table.read(), frames))
-            hand_over_salaries(warehouse, frames, run_date, database)
+        if load.has_files:
+            load.table.merge(timeline.timeline_changes(load.table.read(), frames), timeline.apply_changes)
+        hand_over_salaries(warehouse, frames, run_date, database)
 
 
 def start_pay_table(warehouse: Warehouse, run_date: date, database: JdbcDatabase | None = None) -> None:
-    """Write a new pay table, without strikes, for everyone who is active in the stored timeline."""
+    """Write a new pay table for everyone who is active in the stored timeline, and note their frames as handed over.
+
+    It has no strikes, except those that were counted between an earlier attempt at the first load and this one.
+    """
     with warehouse.job(tables.PAY, "start_pay_table", run_date) as pay:
-        pay.replace(starting_pay(warehouse.read(tables.TIMELINE)))
-        if database:
-            database.replace(tables.PAY.name, pay.read())
+        active = warehouse.read(tables.TIMELINE).where(F.col("status") == ACTIVE)
+        rows = starting_pay(active)
+        if pay.mark(tables.CLAIMED_STRIKES.name) or pay.mark("history"):
+            rows = pay_at_counts(rows, pay.read().where(F.col("strike_cnt") > 0))
+        in_parallel(
+            warehouse.spark,
+            lambda: pay.replace(rows),
+            lambda: warehouse.table(tables.HANDED_FRAMES).replace(active.withColumn("hand_over", F.lit(0))),
+        )
+        copy_pay(warehouse, database)
 
 
 def hand_over_salaries(
@@ -57,14 +68,15 @@ def hand_over_salaries(
 ) -> None:
     """Replace the hand-over table with one update per employee from newly delivered frames.
 
-    Hand-overs are numbered. If the pay table has not taken in the last one, its updates are carried into this one, so
-    that a salary merge that failed or was skipped loses nothing.
+    A frame is handed over only if it beats every earlier one of its employee, so an old frame in a late file changes no
+    pay. Hand-overs are numbered, and each carries all that the pay table has not taken in yet, so that a salary merge
+    that failed or was skipped loses nothing.
     """
     with warehouse.job(tables.SALARY_UPDATE, "hand_over_salaries", run_date, INCREMENTAL) as table:
-        updates, last = timeline.salary_updates(frames), table.mark("hand_over") or 0
-        if last and warehouse.inspect(tables.PAY).mark("hand_over") != last:
-            updates = upsert(table.read(), updates, ["emp_id"])
-        table.replace(updates, marks={"hand_over": last + 1})
+        handed, number = warehouse.table(tables.HANDED_FRAMES), (table.mark("hand_over") or 0) + 1
+        handed.append(timeline.better_frames(handed.read(), frames).withColumn("hand_over", F.lit(number)))
+        waiting = handed.read().where(F.col("hand_over") > (warehouse.inspect(tables.PAY).mark("hand_over") or 0))
+        table.replace(timeline.salary_updates(waiting), marks={"hand_over": number})
         if database:
             database.replace(tables.SALARY_UPDATE.name, table.read())
 

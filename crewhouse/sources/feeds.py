@@ -3,6 +3,11 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
+# Why a delivered line is refused.
+BAD_HEADER = "BAD_HEADER"
+BAD_SHAPE = "BAD_SHAPE"
+BAD_VALUE = "BAD_VALUE"
+
 
 class Field(NamedTuple):
     heading: str

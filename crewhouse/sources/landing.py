@@ -2,16 +2,22 @@
 
 import re
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from crewhouse.files import VISIBLE, Folder
-from crewhouse.sources.feeds import Feed
+from crewhouse.sources.extracts import BATCH_BYTES
+from crewhouse.sources.feeds import BAD_SHAPE, BAD_VALUE, Feed, Field
 
 # The date folder may also be written the way Spark names partitions: file_date=<yyyy-MM-dd>.
 _DATED_FILE = r"(?:^|[/=])([0-9]{4}(?:-[0-9]{2}-[0-9]{2})?)/[^/]+$"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_WHOLE_DATE = r"\A[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}\z"
+_MISSHAPEN = "_misshapen"
 
 _CSV_OPTIONS = {
     "header": True,
@@ -20,7 +26,9 @@ _CSV_OPTIONS = {
     "escape": '"',
     # A marker that no file contains keeps a quoted empty text apart from a missing one.
     "nullValue": "\0no value\0",
+    "columnNameOfCorruptRecord": _MISSHAPEN,
 }
+_AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 class Landing:
@@ -41,21 +49,27 @@ class Landing:
         return [name for name, day in dated if day and day <= through]
 
     def read(self, feed: Feed, names: list[str]) -> DataFrame:
-        """The typed rows of some files. A wrong header fails the read; a field that does not parse is null.
+        """The typed rows of the good lines of some files; see `lines`."""
+        return good_lines(self.lines(feed, names))
 
-        `file_date` and then `row_id` give the order of arrival. Only the order of `row_id` has a meaning: file name,
-        then place in the file. That order is the same however Spark splits the files or repeats a task.
+    def lines(self, feed: Feed, names: list[str]) -> DataFrame:
+        """The typed lines of some files. A wrong header fails the read.
+
+        A line with too few or too many fields, or with one that does not parse, has its `file_path`, `cause` and `text`
+        in `reject`. `file_date` and then `row_id` give the order of arrival. Only the order of `row_id` has a meaning:
+        file name, then place in the file. That order is the same however Spark splits the files or repeats a task.
         """
         if not names:
-            return self.spark.createDataFrame([], f"row_id bigint, file_date date, {feed.schema}").limit(0)
+            schema = f"row_id bigint, file_date date, {feed.schema}, reject string"
+            return self.spark.read.schema(schema).parquet().limit(0)
         paths = [(self.root / _GLOB_CHARACTER.sub(r"\\\g<0>", name)).path for name in names]
-        rows = self.spark.read.schema(feed.file_schema).options(**_CSV_OPTIONS, multiLine=self.multiline).csv(paths)
-        place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-        return rows.select(
-            place.alias("row_id"),
-            F.regexp_extract("_metadata.file_path", _DATED_FILE, 1).cast("date").alias("file_date"),
-            *[F.col(field.heading).alias(field.column) for field in feed.fields],
-        )
+        return in_arrival_order(self._typed(self.spark.read, feed, paths))
+
+    def stream(self, feed: Feed) -> DataFrame:
+        """Follow the good lines of a feed's files as they land. `in_arrival_order` numbers those of a batch."""
+        files = self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+        lines = self._typed(files, feed, (self.root / feed.name / "*" / VISIBLE).path)
+        return good_lines(lines).where(F.col("file_date").isNotNull())
 
     def whole_files(self, site_id: int) -> DataFrame:
         """Every file as one row with its unparsed text, which is the form that validation and archiving take."""
@@ -68,6 +82,45 @@ class Landing:
             F.col("content").cast("string").alias("csv_text"),
         )
 
+    def _typed(self, reader: DataFrameReader | DataStreamReader, feed: Feed, paths: list[str] | str) -> DataFrame:
+        texts = ", ".join(f"{name} string" for name in [*feed.header.split(","), _MISSHAPEN])
+        rows = reader.schema(texts).options(**_CSV_OPTIONS, multiLine=self.multiline).csv(paths)
+        unparsed = reduce(or_, [(F.col(field.heading) != "") & _value(field).isNull() for field in feed.fields])
+        # Spark counts a line's fields only if all of them are asked for, which the text of a bad line sees to.
+        written = F.to_csv(F.struct(*feed.header.split(",")), _AS_WRITTEN)
+        text = F.coalesce(_MISSHAPEN, F.when(unparsed, written))
+        path = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B")))
+        cause = F.when(F.col(_MISSHAPEN).isNull(), BAD_VALUE).otherwise(BAD_SHAPE)
+        reject = F.struct(path.alias("file_path"), cause.alias("cause"), text.alias("text"))
+        return rows.select(
+            "_metadata.file_name",
+            F.col("_metadata.file_block_start").alias("row_id"),
+            F.regexp_extract("_metadata.file_path", _DATED_FILE, 1).try_cast("date").alias("file_date"),
+            *[_value(field).alias(field.column) for field in feed.fields],
+            F.when(F.length(text) >= 0, reject).alias("reject"),
+        )
+
+
+def good_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("reject").isNull()).drop("reject")
+
+
+def in_arrival_order(rows: DataFrame) -> DataFrame:
+    """Widen `row_id`, a place within a file, into a sort key that starts with the `file_name` if there is one.
+
+    Rows with the same place keep the order in which they are read.
+    """
+    file_name = F.col("file_name") if "file_name" in rows.columns else F.lit("").alias("file_name")
+    place = F.struct(file_name, F.col("row_id").alias("block"), F.monotonically_increasing_id().alias("line"))
+    return rows.withColumn("row_id", place).drop("file_name")
+
+
+def _value(field: Field) -> Column:
+    text = F.col(field.heading)
+    # A cast alone would take a cut-off date for the first of its month or year.
+    whole = F.when(text.rlike(_WHOLE_DATE), text) if field.data_type == "date" else text
+    return whole.try_cast(field.data_type)
+
 
 def _file_date(name: str) -> date | None:
     match = re.search(_DATED_FILE, name)

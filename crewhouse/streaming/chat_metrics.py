@@ -11,14 +11,14 @@ from crewhouse.operators import chat_activity, exchanges
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.messages import ENVELOPE, all_messages, flagged_messages
 from crewhouse.streaming.reader import CATCH_UP, Reader, follow
-from crewhouse.warehouse import Table, TableSpec, Warehouse, tables
+from crewhouse.warehouse import KeyedTable, Table, TableSpec, Warehouse, tables
 from crewhouse.warehouse.claims import Claim, claim_new
 
 
 def count_flagged(warehouse: Warehouse, records: DataFrame, lexicon: Lexicon, reader: Reader = CATCH_UP) -> None:
     """Keep the number of flagged messages that each employee sent and received."""
 
-    def update(counts: Table, flagged: Claim) -> None:
+    def update(counts: KeyedTable, flagged: Claim) -> None:
         counts.merge(chat_activity.flagged_counts(flagged.rows), chat_activity.add_flagged_counts, flagged.mark)
 
     _consume(warehouse, tables.FLAGGED_COUNTS, records, lexicon, reader, update, only_flagged=True)
@@ -59,13 +59,13 @@ def track_conversations(warehouse: Warehouse, records: DataFrame, lexicon: Lexic
         if not conversations.has_files():
             conversations.replace(exchanges.unite_conversations(pieces), marks=messages.mark)
             return
-        since, until = _reach(messages.rows, exchanges.CONVERSATION_PAUSE)
-        within_reach = (F.col("ended_at") >= since) & (F.col("started_at") <= until)
-        reopened = conversations.scan().where((F.col("period") >= warehouse.layout.period_of(since)) & within_reach)
-        pieces = pieces.unionByName(reopened.drop("period"))
+        since, _ = _reach(messages.rows, exchanges.CONVERSATION_PAUSE)
+        recent = conversations.scan().where(F.col("period") >= warehouse.layout.period_of(since)).drop("period")
+        reach, within_reach = exchanges.conversation_reach(pieces)
+        pieces = pieces.unionByName(recent.join(reach, within_reach, "left_semi"))
         # A united conversation ends where one of its pieces does, so it stays within their partitions.
         periods = conversations.partitions_of(pieces)
-        untouched = conversations.read(periods).where(~within_reach)
+        untouched = conversations.read(periods).join(reach, within_reach, "left_anti")
         conversations.replace(untouched.unionByName(exchanges.unite_conversations(pieces)), periods, messages.mark)
 
     _consume(warehouse, tables.CONVERSATIONS, records, lexicon, reader, update, only_flagged=False)
@@ -77,7 +77,7 @@ def _consume(
     records: DataFrame,
     lexicon: Lexicon,
     reader: Reader,
-    update: Callable[[Table, Claim], None],
+    update: Callable[[Table | KeyedTable, Claim], None],
     only_flagged: bool,
 ) -> None:
     """Follow the topic and call `update` with the target table and each batch's messages that are new to it."""

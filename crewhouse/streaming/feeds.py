@@ -1,4 +1,4 @@
-"""Staff and leave tables, kept current as feed files land.
+"""Staff and leave tables, kept current as feed files land: CSV files from `Landing.stream`, or Parquet extracts.
 
 Both pick the best row per key, which gives the same result however often and in whatever order rows arrive.
 """
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from crewhouse.operators.leave import leave_requests, monthly_totals, standing_requests
 from crewhouse.operators.timeline import FRAME_COLUMNS, current_positions, delivered_frames
+from crewhouse.sources.landing import in_arrival_order
 from crewhouse.streaming.reader import CATCH_UP, Reader, follow
 from crewhouse.warehouse import Warehouse, tables
 
@@ -28,7 +29,7 @@ def track_leave_totals(warehouse: Warehouse, feed: DataFrame, calendar: DataFram
 
     def handle(batch: DataFrame, _: int) -> None:
         standing = warehouse.table(tables.STANDING_REQUESTS)
-        requests = leave_requests(batch, calendar)
+        requests = leave_requests(in_arrival_order(batch), calendar)
         months = standing.merge(requests, lambda stored, new: standing_requests(stored.unionByName(new)))
         warehouse.table(tables.LEAVE_TOTALS).replace(monthly_totals(standing.read(months)), months)
 

@@ -1,20 +1,31 @@
 """Strikes, cooldown and pay, kept current from a stream."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewhouse.errors import NotReady
-from crewhouse.operators.groups import upsert
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.salaries import pay_at_counts
-from crewhouse.operators.strikes import Cooldown, advance_standings, queued_strikes
+from crewhouse.operators.strikes import Cooldown, advance_standings, opening_strikes, queued_strikes
+from crewhouse.plans.pay import consume_strikes, copy_pay, derived_from, started_pay
 from crewhouse.streaming.monitor import newly_flagged
 from crewhouse.streaming.reader import CATCH_UP, Reader, follow
-from crewhouse.warehouse import Table, Warehouse, tables
+from crewhouse.warehouse import JdbcDatabase, Warehouse, tables
 from crewhouse.warehouse.claims import claim_new, taken_in
-from crewhouse.warehouse.journal import Marks
+
+
+def consume_queue(warehouse: Warehouse, reader: Reader = CATCH_UP, database: JdbcDatabase | None = None) -> None:
+    """Apply the warehouse's own strike queue to the pay table, reading only the files that are new since last time."""
+    started_pay(warehouse)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        consume_strikes(warehouse, batch)
+
+    queue = warehouse.inspect(tables.STRIKE_QUEUE).stream()
+    follow(warehouse, "consume_queue", queue, reader, handle, partial(copy_pay, warehouse, database))
 
 
 def track_strikes(
@@ -42,63 +53,88 @@ def run_chat_monitor(
     reader: Reader = CATCH_UP,
     run_date: date | None = None,
     cooldown: Cooldown = Cooldown.MONTHLY,
+    database: JdbcDatabase | None = None,
+    keep_stored_counts: bool = False,
 ) -> None:
     """The whole monitor in one job: message history, strikes, cooldown, deductions and deactivation.
 
+    Counts start at zero, or with `keep_stored_counts` from those that the pay table has when the monitor first runs.
     Raises `NotReady` while the pay table is empty, since every sender would become a placeholder.
     """
-    if warehouse.table(tables.PAY).read().isEmpty():
+    if warehouse.read(tables.PAY).isEmpty():
         raise NotReady("the pay table is empty; load the timeline first")
     lexicon.flagging.freeze()
 
     def handle(batch: DataFrame, _: int) -> None:
         with newly_flagged(warehouse, batch, lexicon) as flagged:
-            strikes = queued_strikes(flagged)
-            _add_strikes(warehouse, strikes, run_date or _today(), cooldown)
-            _update_pay(warehouse, strikes)
+            strikes, day = queued_strikes(flagged), run_date or _today()
+            _add_strikes(warehouse, strikes, day, cooldown)
+            if keep_stored_counts:
+                _take_over_counts(warehouse, day, cooldown)
+            _update_pay(warehouse, cooldown, strikes)
 
     def keep_time() -> None:
-        _advance_day(warehouse, run_date or _today(), cooldown)
-        _update_pay(warehouse)
+        day = run_date or _today()
+        _advance_day(warehouse, day, cooldown)
+        if keep_stored_counts:
+            _take_over_counts(warehouse, day, cooldown)
+        _update_pay(warehouse, cooldown)
+        copy_pay(warehouse, database)
 
     follow(warehouse, "chat_monitor", records, reader, handle, keep_time)
 
 
+def _take_over_counts(warehouse: Warehouse, day: date, cooldown: Cooldown) -> None:
+    """Before the monitor first sets pay, add the strikes that the queue has applied and those counted even earlier."""
+    pay = warehouse.table(tables.PAY)
+    if pay.mark("history") == tables.STREAMED_STRIKES.name:
+        return
+    strikes = taken_in(warehouse.inspect(tables.CLAIMED_STRIKES), pay)
+    if not pay.mark("history"):
+        recorded = warehouse.read(tables.STREAMED_STRIKES).drop("claim").unionByName(strikes)
+        strikes = strikes.unionByName(opening_strikes(pay.read(), strikes, recorded, day))
+    _add_strikes(warehouse, strikes, day, cooldown)
+
+
 def _add_strikes(warehouse: Warehouse, strikes: DataFrame, day: date, cooldown: Cooldown) -> None:
-    """Add strikes to the history and advance the standings of their senders; on a new day, everyone's."""
+    """Add strikes to the history and advance the standings of their senders."""
+    _advance_day(warehouse, day, cooldown)
     history, standings = warehouse.table(tables.STREAMED_STRIKES), warehouse.table(tables.STRIKE_STANDINGS)
     claim = claim_new(strikes, history, standings)
-    if standings.has_marks(_current_on(day, cooldown)):
-        standings.merge(claim.rows, partial(advance_standings, run_date=day, cooldown=cooldown), claim.mark)
-    else:
-        _rebuild(standings, history.read(), day, cooldown, claim.mark)
+    standings.merge(claim.rows, partial(advance_standings, run_date=day, cooldown=cooldown), claim.mark)
 
 
 def _advance_day(warehouse: Warehouse, day: date, cooldown: Cooldown) -> None:
-    """Let the cooldown catch up even if no record comes."""
+    """Let the cooldown catch up, from the standings and the strikes that were dated after their day.
+
+    Only another rule or an earlier day needs the whole history again.
+    """
     history, standings = warehouse.table(tables.STREAMED_STRIKES), warehouse.table(tables.STRIKE_STANDINGS)
-    if not standings.has_marks(_current_on(day, cooldown)):
-        _rebuild(standings, taken_in(history, standings), day, cooldown, {})
+    current = {"day": day.isoformat(), "cooldown": str(cooldown)}
+    if standings.has_marks(current):
+        return
+    if not standings.version:
+        standings.set_marks(current)
+        return
+    before = date.fromisoformat(standings.mark("day"))
+    if standings.mark("cooldown") == cooldown and before < day:
+        since = F.lit(datetime.combine(before + timedelta(days=1), time(), UTC))
+        is_due = (F.col("period") >= warehouse.layout.period_of(since)) & (F.col("strike_time") >= since)
+        kept, due = standings.read(), taken_in(history, standings, is_due)
+    else:
+        kept, due = standings.read().limit(0), taken_in(history, standings)
+    standings.replace(advance_standings(kept, due, day, cooldown), marks=current)
 
 
-def _update_pay(warehouse: Warehouse, strikes: DataFrame | None = None) -> None:
+def _update_pay(warehouse: Warehouse, cooldown: Cooldown, strikes: DataFrame | None = None) -> None:
     """Set pay from the standings: for everyone once a day, and otherwise for the senders of `strikes`."""
     pay, standings = warehouse.table(tables.PAY), warehouse.table(tables.STRIKE_STANDINGS)
-    current = {"current_on": standings.mark("current_on")}
+    current = {"day": standings.mark("day"), **derived_from(tables.STREAMED_STRIKES, cooldown)}
     if not pay.has_marks(current):
         pay.replace(pay_at_counts(pay.read(), standings.read()), marks=current)
     elif strikes is not None:
-        changed = standings.read(standings.partitions_of(strikes)).join(strikes.select("emp_id").distinct(), "emp_id")
-        pay.merge(changed, lambda stored, counts: upsert(stored, pay_at_counts(stored, counts, "right"), ["emp_id"]))
-
-
-def _rebuild(standings: Table, history: DataFrame, day: date, cooldown: Cooldown, marks: Marks) -> None:
-    everyone = advance_standings(standings.read([]), history, day, cooldown)
-    standings.replace(everyone, marks={**_current_on(day, cooldown), **marks})
-
-
-def _current_on(day: date, cooldown: Cooldown) -> Marks:
-    return {"current_on": f"{day} {cooldown}"}
+        changed = standings.read().join(strikes.select("emp_id").distinct(), "emp_id")
+        pay.merge(changed, partial(pay_at_counts, how="right"))
 
 
 def _today() -> date:

@@ -1,8 +1,9 @@
 """Where results are stored: Parquet tables in a folder, published in Spark's catalog, and the run ledger."""
 
 from crewhouse.warehouse.jdbc import JdbcDatabase
+from crewhouse.warehouse.keyed import KeyedTable
 from crewhouse.warehouse.layout import Layout
 from crewhouse.warehouse.table import Table, TableSpec
 from crewhouse.warehouse.warehouse import Warehouse
 
-__all__ = ["JdbcDatabase", "Layout", "Table", "TableSpec", "Warehouse"]
+__all__ = ["JdbcDatabase", "KeyedTable", "Layout", "Table", "TableSpec", "Warehouse"]

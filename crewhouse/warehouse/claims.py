@@ -7,10 +7,11 @@ rows are handed out again, even to a reader that has lost its position.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewhouse.warehouse.journal import Marks
+from crewhouse.warehouse.keyed import KeyedTable
 from crewhouse.warehouse.table import Table
 
 
@@ -23,7 +24,7 @@ class Claim:
     mark: Marks
 
 
-def claim_new(rows: DataFrame, seen: Table, target: Table) -> Claim:
+def claim_new(rows: DataFrame, seen: Table, target: Table | KeyedTable) -> Claim:
     """Note `rows` as seen, and claim whatever has been seen but not taken in by `target`."""
     number = _last_closed(seen, target) + 1
     resumed = seen.mark("opened") == number
@@ -33,11 +34,12 @@ def claim_new(rows: DataFrame, seen: Table, target: Table) -> Claim:
     return Claim(claimed.drop("claim"), number, {seen.spec.name: number})
 
 
-def taken_in(seen: Table, target: Table) -> DataFrame:
-    """The rows of all claims that `target` has closed."""
+def taken_in(seen: Table, target: Table | KeyedTable, wanted: Column | str = "true") -> DataFrame:
+    """The rows of all claims that `target` has closed. `wanted` may narrow them, also by partition columns."""
     last = _last_closed(seen, target)
-    return seen.read(None if last else []).where(F.col("claim") <= last).drop("claim")
+    closed = seen.scan(None if last else []).where(F.col("claim") <= last).where(wanted)
+    return closed.select(seen.columns).drop("claim")
 
 
-def _last_closed(seen: Table, target: Table) -> int:
+def _last_closed(seen: Table, target: Table | KeyedTable) -> int:
     return target.mark(seen.spec.name) or 0

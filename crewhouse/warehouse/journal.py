@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from crewhouse.errors import NotReady
 from crewhouse.files import Folder
 
-type Marks = Mapping[str, str | int | None]
+type Marks = Mapping[str, str | int | list[int] | None]
 
 
 class Journal:

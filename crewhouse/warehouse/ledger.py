@@ -15,7 +15,7 @@ from crewhouse.files import Folder
 from crewhouse.operators.runs import FAILED, FIRST_LOAD, INCREMENTAL, SUCCESS, has_been_loaded, loaded_files
 from crewhouse.sources.extracts import SCHEMAS
 
-LEDGER_SCHEMA = SCHEMAS["run_ledger"] + ", run_date date, row_count bigint"
+LEDGER_SCHEMA = SCHEMAS["run_ledger"] + ", run_date date, row_count bigint, bad_lines bigint"
 
 _ESCAPED_COMMA = "%2C"
 
@@ -46,6 +46,7 @@ class Attempt:
 
     files: list[str] = field(default_factory=list)
     row_count: int | None = None
+    bad_lines: int | None = None
 
 
 class Ledger:
@@ -88,7 +89,8 @@ class Ledger:
             self._add(table_name, **run, status=FAILED, file_processed="", details=f"{type(error).__name__}: {error}")
             raise
         files = ",".join(name.replace(",", _ESCAPED_COMMA) for name in attempt.files)
-        self._add(table_name, **run, status=SUCCESS, file_processed=files, row_count=attempt.row_count)
+        counts = {"row_count": attempt.row_count, "bad_lines": attempt.bad_lines}
+        self._add(table_name, **run, status=SUCCESS, file_processed=files, **counts)
 
     def _add(self, table_name: str, **values) -> None:
         """Run ids follow the clock, but rise for a table even if the clock is set back."""

@@ -11,6 +11,9 @@ A table takes one writer at a time. One that finds another's note in the journal
 import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import batched
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
@@ -19,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from crewhouse.files import VISIBLE, Folder
 from crewhouse.session import cached
+from crewhouse.sources.extracts import BATCH_BYTES
 from crewhouse.warehouse.journal import Journal, Marks
 from crewhouse.warehouse.layout import Layout
 
@@ -35,7 +39,11 @@ class Derived(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's definition. In `views`, `{table}` stands for its name in the catalog."""
+    """A table's definition. In `views`, `{table}` stands for its name in the catalog.
+
+    The files get Bloom filters on the columns in `looked_up_by`, so that a search for one value skips the row groups
+    without it. A table that `changes_often` is stored as a `KeyedTable`.
+    """
 
     name: str
     schema: str
@@ -43,6 +51,8 @@ class TableSpec:
     partition_by: tuple[str | Derived, ...] = ()
     sort_by: tuple[str, ...] = ()
     views: Mapping[str, str] = field(default_factory=dict)
+    looked_up_by: tuple[str, ...] = ()
+    changes_often: bool = False
 
 
 class Table:
@@ -59,12 +69,13 @@ class Table:
         self._partition_columns = [getattr(part, "name", part) for part in spec.partition_by]
         self._ddl = ", ".join([spec.schema, *[f"{part.name} {part.data_type}" for part in derived]])
         self._schema = StructType.fromDDL(spec.schema)
+        self.columns = self._schema.names
         self._published: set[str] = set()
         self._create(database)
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows stored now, in all partitions or in the named ones."""
-        return self.scan(partitions).select(self._schema.names)
+        return self.scan(partitions).select(self.columns)
 
     def scan(self, partitions: Partitions = None) -> DataFrame:
         """Like `read`, with the derived partition columns to filter on."""
@@ -77,6 +88,11 @@ class Table:
         reader = self.spark.read.schema(self._ddl).option("basePath", self.folder.path)
         return reader.parquet(*[folder.path for folder in folders])
 
+    def stream(self) -> DataFrame:
+        """Follow the files that are added to the table. After a compaction, its rows come again."""
+        files = self.spark.readStream.schema(self._ddl).option("maxBytesPerTrigger", BATCH_BYTES)
+        return files.parquet(self.folder.path).select(self.columns)
+
     def has_files(self) -> bool:
         return self.folder.has_content()
 
@@ -89,7 +105,7 @@ class Table:
             return None
         return [row.folder for row in self._per_partition(rows)]
 
-    def mark(self, name: str) -> str | int | None:
+    def mark(self, name: str) -> str | int | list[int] | None:
         return self._journal.read()["marks"].get(name)
 
     def has_marks(self, marks: Marks) -> bool:
@@ -102,11 +118,17 @@ class Table:
         self._writer(self._arranged(rows)).mode("append").parquet(self.folder.path)
         self._publish_partitions()
 
+    def fill(self, partition: str, rows: DataFrame) -> None:
+        """Write straight over one partition, which is safe only if nobody reads it."""
+        columns = StructType([column for column in self._schema if column.name not in self._partition_columns])
+        isolated(rows.to(columns).write).mode("overwrite").parquet((self.folder / partition).path)
+        self._publish_partitions()
+
     def append_missing(self, rows: DataFrame) -> Partitions:
         """Append the rows whose key is not stored yet, and return the partitions that `rows` belong to.
 
         A key must always belong to the same partition, and its first column must not be null. Only those partitions
-        are searched, and only the range of that column that `rows` span, so a small batch reads little of the table.
+        are searched, for the ranges of that column that `rows` span in each, so a small batch reads little.
         """
         if not self.has_files():
             self.append(rows)
@@ -117,8 +139,7 @@ class Table:
             if not spans:
                 return []
             touched = [span.folder for span in spans] if self._partition_columns else None
-            in_range = F.col(leading).between(min(span.lowest for span in spans), max(span.highest for span in spans))
-            stored = self.read(touched).where(in_range)
+            stored = self.read(touched).where(_within_any(F.col(leading), spans))
             same_key = [rows[leading] == stored[leading], *[rows[name].eqNullSafe(stored[name]) for name in others]]
             self.append(rows.join(stored, same_key, "left_anti"))
             return touched
@@ -175,8 +196,7 @@ class Table:
         # A dynamic overwrite passes over partitions for which no row is left.
         emptied = set(self.partitions()) - set(self._partitions_in(work))
         for name in emptied if partitions is None else emptied.intersection(partitions):
-            no_rows = self.scan([]).drop(*self._partition_columns)
-            isolated(no_rows.write).mode("overwrite").parquet((self.folder / name).path)
+            self.fill(name, self.scan([]))
         self._publish_partitions()
         self._journal.update(unfinished=None)
 
@@ -197,7 +217,8 @@ class Table:
         return rows.sortWithinPartitions(*self._partition_columns, *self.spec.sort_by) if self.spec.sort_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return isolated(rows.write).partitionBy(self._partition_columns)
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.spec.looked_up_by}
+        return isolated(rows.write).options(**filters).partitionBy(self._partition_columns)
 
     def _partitions_in(self, folder: Folder) -> list[str]:
         return folder.glob("/".join([VISIBLE] * len(self._partition_columns))) if self._partition_columns else []
@@ -233,6 +254,20 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _within_any(value: Column, spans: Sequence[Row]) -> Column:
+    """Whether a value lies from `lowest` to `highest` of some span. Overlapping spans are tested as one."""
+    ranges = []
+    for lowest, highest in sorted((span.lowest, span.highest) for span in spans):
+        if ranges and lowest <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], highest)
+        else:
+            ranges.append([lowest, highest])
+    tests = [value.between(*bounds) for bounds in ranges]
+    while len(tests) > 1:
+        tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+    return tests[0]
+
+
 def _partition_clause(name: str) -> str:
     parts = (part.split("=") for part in name.split("/"))
     return f"PARTITION ({', '.join(f'{column} = {sql_text(value)}' for column, value in parts)})"

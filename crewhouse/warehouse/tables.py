@@ -1,12 +1,15 @@
 """The definitions of all warehouse tables.
 
 A table that is changed in parts is divided only by values that never change for a key. The status of a leave day,
-for one, is not such a value: a cancellation would land in another partition and leave the application behind.
+for one, is not such a value: a cancellation would land in another partition and leave the application behind. The
+timeline is the exception, as its changes name the rows to be removed as well as the new ones.
 """
 
+from pyspark.sql import functions as F
+
 from crewhouse.functions.dates import month_start
+from crewhouse.sources import feeds
 from crewhouse.sources.extracts import SCHEMAS
-from crewhouse.sources.feeds import FEEDS, Feed
 from crewhouse.warehouse.table import Derived, TableSpec
 
 
@@ -22,13 +25,18 @@ _STRIKE = "strike_id bigint, emp_id bigint, strike_time timestamp"
 # Staff
 
 EMPLOYEE = TableSpec("employee", "emp_id bigint, emp_name string, age int, first_file_date date", key=("emp_id",))
-TIMELINE = TableSpec("timeframe", f"{_FRAME}, status string, delivered_end date", partition_by=("status",))
+# A closed frame lies in the year of its end, so the frames that a daily file closes leave earlier years alone.
+TIMELINE = TableSpec(
+    "timeframe",
+    f"{_FRAME}, status string, delivered_end date",
+    partition_by=("status", Derived("last_year", "int", lambda _: F.year(F.coalesce("end_date", "start_date")))),
+)
 HEADCOUNT = TableSpec("headcount", "designation string, no_of_active_emp bigint")
 OPEN_FRAMES = TableSpec("open_frames", "emp_id bigint, designation string, start_date date, salary int, file_date date")
 CLOSED_FRAMES = TableSpec(
     "closed_frames", f"{_FRAME}, file_date date", key=("file_date", "emp_id", "designation", "start_date", "end_date")
 )
-POSITIONS = TableSpec("positions", f"{_FRAME}, status string", partition_by=(_BUCKET,))
+POSITIONS = TableSpec("positions", f"{_FRAME}, status string", key=("emp_id",), changes_often=True)
 
 # Leave
 
@@ -65,7 +73,7 @@ QUOTA_NOTICES = TableSpec(
 )
 STANDING_REQUESTS = TableSpec(
     "standing_requests",
-    SCHEMAS["leave_feed"],
+    f"row_id struct<file_name: string, block: bigint, line: bigint>, file_date date, {feeds.LEAVE.schema}",
     partition_by=(Derived("month_start", "date", lambda _: month_start("leave_date")),),
 )
 LEAVE_TOTALS = TableSpec(
@@ -79,18 +87,22 @@ LEAVE_TOTALS = TableSpec(
 PAY = TableSpec(
     "pay",
     SCHEMAS["pay_state"],
-    partition_by=(_BUCKET,),
+    key=("emp_id",),
+    changes_often=True,
     views={
         "strike_counts": "SELECT emp_id, strike_cnt FROM {table}",
         "salaries": "SELECT emp_id, designation, salary, active_salary FROM {table}",
     },
 )
+HANDED_FRAMES = TableSpec("handed_frames", f"{_FRAME}, hand_over int")
 SALARY_UPDATE = TableSpec("salary_update", "emp_id bigint, designation string, salary bigint")
 SALARY_SNAPSHOT = TableSpec("salary_snapshot", "emp_id bigint, active_salary bigint, strike_cnt int, as_of timestamp")
 STRIKE_QUEUE = TableSpec(
     "strike_queue", SCHEMAS["strike_queue"], key=("strike_id",), partition_by=(_period_of("strike_time"),)
 )
-CLAIMED_STRIKES = TableSpec("claimed_strikes", f"{_STRIKE}, claim int", key=("strike_id",))
+CLAIMED_STRIKES = TableSpec(
+    "claimed_strikes", f"{_STRIKE}, claim int", key=("strike_id",), partition_by=(_period_of("strike_time"),)
+)
 STRIKE_HISTORY = TableSpec("strike_history", _STRIKE, key=("strike_id",))
 COOLDOWN_SWEEP = TableSpec(
     "cooldown_sweep",
@@ -104,7 +116,8 @@ STRIKE_STANDINGS = TableSpec(
     "strike_standings",
     "emp_id bigint, total_strikes bigint, strike_cnt int, status string, inactive_at timestamp, "
     "effective_strikes array<struct<strike_time: timestamp, strike_id: bigint>>",
-    partition_by=(_BUCKET,),
+    key=("emp_id",),
+    changes_often=True,
 )
 
 # Chat
@@ -120,6 +133,7 @@ MESSAGES = TableSpec(
     f"{_ENVELOPE}, message string, is_flagged string, claim int",
     key=("msg_offset",),
     partition_by=(_period_of("sent_at"), "is_flagged"),
+    looked_up_by=("sender", "receiver"),
     views={
         "sent_messages": "SELECT sender AS emp_id, * EXCEPT (sender, claim) FROM {table}",
         "received_messages": "SELECT receiver AS emp_id, * EXCEPT (receiver, claim) FROM {table}",
@@ -136,7 +150,8 @@ CHAT_HISTORY = TableSpec(
 FLAGGED_COUNTS = TableSpec(
     "flagged_counts",
     "emp_id bigint, flagged_sent bigint, flagged_received bigint, last_flagged_at timestamp",
-    partition_by=(_BUCKET,),
+    key=("emp_id",),
+    changes_often=True,
 )
 FLAG_RATE_PERIODS = TableSpec(
     "flag_rate_periods",
@@ -175,7 +190,7 @@ FILE_STATES = TableSpec(
 FILE_ARCHIVE = TableSpec("file_archive", SCHEMAS["landing_files"], key=("file_path",))
 
 
-def accepted_rows(feed: Feed) -> TableSpec:
+def accepted_rows(feed: feeds.Feed) -> TableSpec:
     """The typed rows of a feed that passed validation, with the place they came from."""
     schema = f"file_path string, line_no int, {feed.schema}"
     return TableSpec(f"accepted_{feed.name}", schema, key=("file_path", "line_no"))
@@ -186,6 +201,6 @@ BY_NAME = {
     for spec in (
         *[value for value in globals().values() if isinstance(value, TableSpec)],
         *map(messages_seen_by, (FLAGGED_COUNTS, FLAG_RATE_PERIODS, FLAGGED_REPLIES, CONVERSATIONS)),
-        *map(accepted_rows, FEEDS),
+        *map(accepted_rows, feeds.FEEDS),
     )
 }

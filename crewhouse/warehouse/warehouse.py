@@ -15,6 +15,7 @@ from crewhouse.errors import NotReady
 from crewhouse.files import Folder
 from crewhouse.operators.runs import FIRST_LOAD
 from crewhouse.session import limit_listing_tasks, scratch_folder
+from crewhouse.warehouse.keyed import KeyedTable
 from crewhouse.warehouse.layout import COARSE, Layout
 from crewhouse.warehouse.ledger import Ledger
 from crewhouse.warehouse.table import Table, TableSpec, sql_text
@@ -37,7 +38,7 @@ class Warehouse:
             self.root.add_text(_LAYOUT_FILE, json.dumps(asdict(layout)))
         self.layout = Layout(**json.loads(self.root.read_text(_LAYOUT_FILE)))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.root.uri)}")
-        self._tables: dict[str, Table] = {}
+        self._tables: dict[str, Table | KeyedTable] = {}
         self._opening = threading.Lock()
 
     @classmethod
@@ -46,28 +47,31 @@ class Warehouse:
         root = scratch_folder(spark, "warehouse")
         return cls(spark, root.path, database=root.name.replace("-", "_"))
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> Table | KeyedTable:
         """Open a table as its writer, and finish what an earlier one left undone."""
         table = self.inspect(spec)
         table.take_over()
         return table
 
-    def inspect(self, spec: TableSpec) -> Table:
+    def inspect(self, spec: TableSpec) -> Table | KeyedTable:
         """Open a table without disturbing its writer. It is created with its views if need be."""
         with self._opening:
             if spec.name not in self._tables:
-                self._tables[spec.name] = Table(spec, self.root, self.database, self.layout)
+                kind = KeyedTable if spec.changes_often else Table
+                self._tables[spec.name] = kind(spec, self.root, self.database, self.layout)
             return self._tables[spec.name]
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table's rows. Raises `NotReady` while a change to them is under way, or has broken off."""
+        """A table's rows. Raises `NotReady` during an unfinished change, unless the table `changes_often`."""
         table = self.inspect(spec)
         if table.is_changing():
             raise NotReady(f"the job that writes {table.name} has not finished")
         return table.read()
 
     @contextmanager
-    def job(self, spec: TableSpec, script_name: str, run_date: date, script_type: str = FIRST_LOAD) -> Iterator[Table]:
+    def job(
+        self, spec: TableSpec, script_name: str, run_date: date, script_type: str = FIRST_LOAD
+    ) -> Iterator[Table | KeyedTable]:
         """Open a table for a run that the ledger records, with the row count that it leaves.
 
         A report that is rebuilt from scratch every time always counts as a first load.

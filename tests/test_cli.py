@@ -8,8 +8,8 @@ import pytest
 from crewhouse import cli
 from crewhouse.plans.chat import chat_of
 from crewhouse.sources.feeds import EMPLOYEE, LEAVE, QUOTA, TIMEFRAME
-from crewhouse.warehouse import tables
-from tests.support import arrow_table, at, data_dir, day, deliver, epoch, pay_row, record, rows_of
+from crewhouse.warehouse import JdbcDatabase, tables
+from tests.support import arrow_table, at, data_dir, deliver, epoch, pay_row, record, rows_of
 
 
 @pytest.fixture
@@ -35,8 +35,11 @@ def test_from_files_and_messages_to_pay(run, warehouse, landing, chat):
     deliver(landing, TIMEFRAME, "2024-01-01", f"1,Clerk,{epoch('2020-01-01')},,1000")
     deliver(landing, TIMEFRAME, "2024-01-02", f"1,Lead,{epoch('2024-01-02')},,1800", name="late, fixed.csv")
 
-    run("staff-day", "--run-date", "2024-01-01", "--landing", landing.root.path)
     run("monitor", *chat)
+    with pytest.raises(SystemExit) as refusal:
+        run("consume-strikes")
+    assert refusal.value.code == os.EX_TEMPFAIL
+    run("staff-day", "--run-date", "2024-01-01", "--landing", landing.root.path)
     run("consume-strikes")
     assert rows_of(warehouse.read(tables.PAY)) == [pay_row(1, 1000, 1)]
 
@@ -87,17 +90,42 @@ def test_further_consumers_of_the_topic_and_of_the_monitors_queue(run, warehouse
     assert rows_of(warehouse.read(tables.STRIKE_STANDINGS), "emp_id", "total_strikes") == [(1, 1)]
 
 
-@pytest.mark.parametrize(
-    ("command", "feed", "values", "spec"),
-    [
-        ("track-positions", "timeframe_feed", ("Clerk", 0, None, 1000), tables.POSITIONS),
-        ("track-leave", "leave_feed", (day("2024-01-10"), "ACTIVE"), tables.LEAVE_TOTALS),
-    ],
-)
-def test_feed_is_followed_in_its_folder(run, warehouse, tmp_path, command, feed, values, spec):
-    pq.write_to_dataset(arrow_table(feed, [(1, day("2024-01-01"), 7, *values)]), tmp_path / "feed")
-    run(command, "--source", tmp_path / "feed")
-    assert rows_of(warehouse.read(spec), "emp_id") == [(7,)]
+def test_feeds_are_followed_in_the_landing_folder(run, warehouse, landing):
+    run("track-positions", "--landing", landing.root.path)
+    deliver(landing, TIMEFRAME, "2024-01-01", "7,Clerk,0,,1000", "8,Clerk,0,soon,1000")
+    run("track-positions", "--landing", landing.root.path)
+    assert rows_of(warehouse.read(tables.POSITIONS), "emp_id", "salary") == [(7, 1000)]
+
+    deliver(landing, LEAVE, "2024-01-02", "7,2024-01-10,CANCELLED", "7,2024-01-10,ACTIVE", "7,2024-01-10", name="b.csv")
+    run("track-leave", "--landing", landing.root.path)
+    deliver(landing, LEAVE, "2024-01-02", "7,2024-01-11,CANCELLED", "7,2024-01-10,CANCELLED", name="a.csv")
+    run("track-leave", "--landing", landing.root.path)
+    assert rows_of(warehouse.read(tables.LEAVE_TOTALS), "emp_id", "active_days", "other_days") == [(7, 1, 1)]
+
+
+def test_every_change_of_pay_reaches_the_relational_copy(run, landing, chat, monkeypatch):
+    copies = []
+
+    def replace(database, table, rows):
+        if table == tables.PAY.name:
+            copies.extend(rows_of(rows, "active_salary"))
+
+    monkeypatch.setattr(JdbcDatabase, "replace", replace)
+    deliver(landing, TIMEFRAME, "2024-01-01", "1,Clerk,0,,1000")
+    deliver(landing, TIMEFRAME, "2024-01-02", "1,Lead,86400,,1800")
+    run("monitor", *chat)
+    for command in [
+        ("staff-day", "--run-date", "2024-01-01", "--landing", landing.root.path),
+        ("consume-strikes",),
+        ("consume-strikes",),
+        ("staff-day", "--run-date", "2024-01-02", "--landing", landing.root.path),
+        ("reconcile-salaries", "--run-date", "2024-01-02"),
+        ("sweep-strikes", "--run-date", "2024-02-01"),
+        ("recount-strikes", "--run-date", "2024-02-01", "--cooldown", "plain"),
+        ("monitor", *chat, "--with-pay", "--cooldown", "plain"),
+    ]:
+        run(*command, "--jdbc-url", "jdbc:example://nowhere/pay")
+    assert copies == [(1000,), (900,), (1800,), (2000,), (1800,), (1800,)]
 
 
 @pytest.mark.usefixtures("run")

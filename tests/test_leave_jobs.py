@@ -128,3 +128,23 @@ def test_backfill_replaces_only_its_own_dates(spark, warehouse):
         leave.backfill_upcoming_leave(warehouse, frame(spark, "leave_feed", rows), calendar, day(first), day(last))
     reports = rows_of(warehouse.read(tables.UPCOMING_LEAVE_HISTORY))
     assert reports == [(day("2024-01-01"), 1, 23), (day("2024-01-03"), 1, 23)]
+
+
+def test_cut_off_line_changes_no_stored_day(warehouse, landing):
+    deliver(landing, LEAVE, "2024-01-02", "1,2024-03-04,ACTIVE")
+    deliver(landing, LEAVE, "2024-01-03", "1,2024-03-04", "1,2024-03,ACTIVE")
+    for run_date in ("2024-01-02", "2024-01-03"):
+        leave.load_leave(warehouse, landing, day(run_date))
+    assert statuses(warehouse) == [(1, "2024-03-04", "ACTIVE")]
+    assert rows_of(warehouse.read(tables.QUARANTINE), "text") == [("1,2024-03,ACTIVE",), ("1,2024-03-04",)]
+
+
+def test_quota_report_that_is_made_up_for_in_mid_month_counts_through_the_first(spark, warehouse):
+    taken = [(1, day(f"2024-10-{n:02}"), "ACTIVE", 2024, 10, day("2024-01-02")) for n in (1, 10)]
+    for spec, rows in [(tables.LEAVE, taken), (tables.QUOTA, [(1, 2024, 1)])]:
+        warehouse.table(spec).replace(frame(spark, spec.schema, rows))
+    leave.report_quota_usage(warehouse, day("2024-09-01"))
+    with stopping_at(Table, "replace"), pytest.raises(Stopped):
+        leave.report_quota_usage(warehouse, day("2024-10-01"))
+    leave.report_quota_usage(warehouse, day("2024-10-15"))
+    assert rows_of(warehouse.read(tables.QUOTA_USAGE)) == [(1, 1, 1, 100.0)]

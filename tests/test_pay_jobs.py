@@ -1,13 +1,16 @@
 """The jobs that change the pay table. None of them may count a strike, a sweep or an update twice."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from crewhouse.errors import NotReady
 from crewhouse.operators.strikes import Cooldown
 from crewhouse.plans import pay
 from crewhouse.plans.staff import hand_over_salaries
+from crewhouse.sources.topic import stream_folder
+from crewhouse.streaming import strikes as streams
 from crewhouse.warehouse import tables
-from tests.support import at, day, frame, pay_row, rows_of, run_with_stops
+from tests.support import arrow_table, at, day, frame, lexicon_of, pay_row, record, rows_of, run_with_stops
 
 RUN_DATE = day("2024-10-01")
 
@@ -26,6 +29,24 @@ def hand_over(warehouse, run_date, salaries):
     hand_over_salaries(warehouse, frame(warehouse.spark, schema, rows), run_date)
 
 
+def count_strikes(warehouse, folder, mode, *strikes):
+    """Apply strikes in one of the three ways, and return the queue that this leaves."""
+    spark = warehouse.spark
+    queue = queue_of(spark, *strikes)
+    if mode == "queue":
+        pay.consume_strikes(warehouse, queue)
+    elif mode == "recount":
+        pay.recount_strikes(warehouse, queue, RUN_DATE, Cooldown.MONTHLY)
+    else:
+        # The messages are made up for the test.
+        records = [record(n, at(time), sender, 99, "rude") for n, (sender, time) in enumerate(strikes)]
+        pq.write_to_dataset(arrow_table("chat_topic", records), folder / "topic")
+        setup = stream_folder(spark, str(folder / "topic")), lexicon_of(spark, ["rude"], ["rude"])
+        streams.run_chat_monitor(warehouse, *setup, run_date=RUN_DATE, keep_stored_counts=True)
+        return queue.limit(0)
+    return queue
+
+
 def test_each_queued_strike_is_applied_once_however_the_queue_is_cut(spark, warehouse):
     store_pay(warehouse, pay_row(1, 1000), pay_row(2, 2000, strikes=8), pay_row(3, 3000))
     strikes = [(1, "2024-01-05"), (2, "2024-01-05"), (1, "2024-01-05"), (2, "2024-01-06"), (9, "2024-01-01")]
@@ -94,3 +115,52 @@ def test_salary_merge_takes_out_the_mornings_deductions_once_despite_stops(spark
         pay_row(4, 4000, 0, "Lead"),
         pay_row(5, 700),
     ]
+
+
+@pytest.mark.parametrize("mode", ["queue", "recount", "monitor"])
+def test_strikes_after_the_snapshot_give_no_raise(warehouse, tmp_path, mode):
+    store_pay(warehouse, *[pay_row(emp_id, 1000) for emp_id in (1, 2, 3)])
+    strikes = [(emp_id, "2024-10-01T08:00") for emp_id in [1, *[2] * 12, 3]] + [(3, "2024-10-01T07:00")]
+    queue = count_strikes(warehouse, tmp_path, mode, *strikes)
+    hand_over(warehouse, RUN_DATE, {1: 2000, 2: 2000, 3: 1800})
+    pay.reconcile_salaries(warehouse, queue, RUN_DATE)
+    assert rows_of(warehouse.read(tables.SALARY_SNAPSHOT).drop("as_of")) == [(1, 1000, 0), (2, 1000, 0), (3, 900, 1)]
+    paid = rows_of(warehouse.read(tables.PAY), "emp_id", "salary", "active_salary")
+    assert paid == [(1, 2000, 1800), (2, 2000, 775), (3, 2000, 1620)]
+
+
+@pytest.mark.parametrize("mode", ["recount", "monitor"])
+def test_imported_counts_and_deactivations_stay(spark, warehouse, tmp_path, mode):
+    deactivated_early = (4, "Clerk", 1000, "INACTIVE", *pay_row(4, 1000, 2)[4:])
+    imported = [pay_row(1, 1000, 10), pay_row(2, 1000, 8), pay_row(3, 1000, 3), deactivated_early, pay_row(5, 1000, 2)]
+    pay.import_pay(warehouse, frame(spark, "pay_state", imported))
+    strikes = [(emp_id, "2024-09-20") for emp_id in (3, 2, 2, 3)]
+    if mode == "recount":
+        count_strikes(warehouse, tmp_path, "queue", *strikes[:2])
+    for _ in range(2):
+        count_strikes(warehouse, tmp_path, mode, *strikes)
+    counts = {1: 10, 2: 10, 3: 4, 4: 10, 5: 2}
+    assert rows_of(warehouse.read(tables.PAY)) == [pay_row(emp_id, 1000, count) for emp_id, count in counts.items()]
+
+
+def test_queue_waits_for_the_pay_table_and_is_then_read_only_once(spark, warehouse, monkeypatch):
+    queue, stored = queue_of(spark, *[(1, "2024-09-20")] * 4), warehouse.table(tables.STRIKE_QUEUE)
+    stored.append(queue.where("strike_id < 3"))
+    with pytest.raises(NotReady):
+        streams.consume_queue(warehouse)
+    with pytest.raises(NotReady):
+        pay.recount_strikes(warehouse, queue, RUN_DATE, Cooldown.MONTHLY)
+
+    batches = []
+
+    def note_and_consume(warehouse, batch):
+        batches.append(batch.count())
+        pay.consume_strikes(warehouse, batch)
+
+    monkeypatch.setattr(streams, "consume_strikes", note_and_consume)
+    store_pay(warehouse, pay_row(1, 1000))
+    streams.consume_queue(warehouse)
+    stored.append_missing(queue)
+    streams.consume_queue(warehouse)
+    assert batches == [3, 1]
+    assert rows_of(warehouse.read(tables.PAY)) == [pay_row(1, 1000, 4)]

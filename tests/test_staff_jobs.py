@@ -2,12 +2,24 @@
 
 import pytest
 
-from crewhouse.plans import staff
+from crewhouse.plans import pay, staff
 from crewhouse.sources.feeds import EMPLOYEE, TIMEFRAME
 from crewhouse.sources.landing import Landing
 from crewhouse.warehouse import tables
 from crewhouse.warehouse.ledger import Ledger
-from tests.support import Stopped, day, deliver, epoch, frame, pay_row, reopened, rows_of, run_with_stops, stopping_at
+from tests.support import (
+    Stopped,
+    data_files,
+    day,
+    deliver,
+    epoch,
+    frame,
+    pay_row,
+    reopened,
+    rows_of,
+    run_with_stops,
+    stopping_at,
+)
 
 
 def frame_line(emp_id, designation, start, end, salary):
@@ -21,7 +33,7 @@ def runs(warehouse, spec):
 
 def test_employees_are_only_ever_added_and_files_are_loaded_once(warehouse, landing):
     deliver(landing, EMPLOYEE, "2024-01-01", '"Doe, Ann",30,1', "Other,31,1", "Nobody,40,", " Bo ,,2")
-    deliver(landing, EMPLOYEE, "2024-01-02", "Changed,50,1", "Cy,old,3", name="a,b [1].csv")
+    deliver(landing, EMPLOYEE, "2024-01-02", "Changed,50,1", "Cy,,3", name="a,b [1].csv")
     deliver(landing, EMPLOYEE, "2024-01-09", "Too early,20,4")
     for run_date in ("2024-01-01", "2024-01-02", "2024-01-03"):
         staff.load_employees(warehouse, landing, day(run_date))
@@ -118,3 +130,43 @@ def test_file_replaces_the_open_frames_of_those_it_names(spark, warehouse):
         staff.store_frames_as_delivered(warehouse, frame(spark, "timeframe_feed", rows))
     assert rows_of(warehouse.read(tables.OPEN_FRAMES), "emp_id", "designation") == [(1, "Lead"), (3, "Clerk")]
     assert rows_of(warehouse.read(tables.CLOSED_FRAMES), "emp_id", "end_date") == [(2, day("2024-01-02"))]
+
+
+@pytest.mark.parametrize(("days", "merged_on"), [([3], [3]), ([2, 3], [3]), ([2, 3], [2, 3])])
+def test_late_old_frame_changes_no_pay_however_the_files_are_grouped(spark, warehouse, landing, days, merged_on):
+    deliver(landing, TIMEFRAME, "2024-01-01", *[frame_line(n, "Clerk", "2020-01-01", None, 1000) for n in (1, 2)])
+    deliver(landing, TIMEFRAME, "2024-01-02", frame_line(1, "Lead", "2024-01-02", None, 2000))
+    late = [frame_line(1, "Aide", "2022-01-01", None, 500), frame_line(2, "Aide", "2015-01-01", None, 500)]
+    deliver(landing, TIMEFRAME, "2024-01-03", *late)
+    for number in [1, *days]:
+        staff.load_timeline(warehouse, landing, day(f"2024-01-0{number}"))
+        if number in merged_on:
+            pay.reconcile_salaries(warehouse, frame(spark, "strike_queue", []), day(f"2024-01-0{number}"))
+    assert rows_of(warehouse.read(tables.SALARY_UPDATE)) == ([] if 2 in merged_on else [(1, "Lead", 2000)])
+    assert rows_of(warehouse.read(tables.PAY)) == [pay_row(1, 2000, designation="Lead"), pay_row(2, 1000)]
+
+
+def test_merge_leaves_the_files_of_unchanged_years_alone(warehouse, landing):
+    history = [frame_line(1, "Clerk", f"{year}-01-01", None, year) for year in (2015, 2018, 2020)]
+    deliver(landing, TIMEFRAME, "2024-01-01", *history, frame_line(2, "Cook", "2021-01-01", None, 200))
+    deliver(landing, TIMEFRAME, "2024-01-02", frame_line(1, "Lead", "2024-01-02", None, 3000), history[0])
+    staff.load_timeline(warehouse, landing, day("2024-01-01"))
+    folder = warehouse.inspect(tables.TIMELINE).folder.path
+    before = data_files(folder)
+    staff.load_timeline(warehouse, landing, day("2024-01-02"))
+    assert [name.rpartition("/")[0] for name in before - data_files(folder)] == ["status=ACTIVE/last_year=2020"]
+    statuses = rows_of(warehouse.read(tables.TIMELINE), "salary", "status")
+    assert statuses == [(200, "ACTIVE"), *[(year, "INACTIVE") for year in (2015, 2018, 2020)], (3000, "ACTIVE")]
+
+
+def test_bad_lines_go_into_quarantine_and_pay_nobody(warehouse, landing):
+    # The last three lines are broken on purpose.
+    lines = ['"2","Clerk","0","","1000"', "1,Clerk,0,soon,1000", "3,Clerk,0", "4,Clerk,0,,1000,more"]
+    deliver(landing, TIMEFRAME, "2024-01-01", *lines, name="a b+c.csv")
+    run_with_stops(warehouse, lambda restarted: staff.load_timeline(restarted, landing, day("2024-01-01")))
+    assert rows_of(warehouse.read(tables.PAY)) == [pay_row(2, 1000)]
+    causes = ["BAD_VALUE", "BAD_SHAPE", "BAD_SHAPE"]
+    expected = [(line, cause, "timeframe/2024-01-01/a b+c.csv") for line, cause in zip(lines[1:], causes, strict=True)]
+    assert rows_of(warehouse.read(tables.QUARANTINE), "text", "cause", "file_path") == expected
+    assert rows_of(warehouse.ledger.records("timeframe").where("status = 'Success'"), "bad_lines") == [(3,)]
+    assert rows_of(landing.read(TIMEFRAME, landing.files(TIMEFRAME, day("2024-01-01"))).select("emp_id")) == [(2,)]

@@ -12,12 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from crewhouse.errors import NotReady
+from crewhouse.operators.strikes import Cooldown, live_counts
 from crewhouse.queries import streams_sql
 from crewhouse.queries.inputs import RUN_DATE, Inputs
 from crewhouse.sources.extracts import stream_files
 from crewhouse.streaming import chat_metrics, feeds, monitor, strikes
 from crewhouse.streaming.reader import Reader, follow
-from crewhouse.warehouse import Table, tables
+from crewhouse.warehouse import KeyedTable, Table, tables
 from tests.support import (
     Stopped,
     arrow_table,
@@ -120,7 +121,7 @@ def test_chat_metric(warehouse, inputs, job, spec, sql):
 
 def test_counts_lose_nothing_if_a_stopped_reader_is_replaced_by_a_new_one(warehouse, inputs):
     lexicon = inputs.lexicon()
-    with stopping_at(Table, "merge", after=1), pytest.raises(Exception, match=Stopped.__name__):
+    with stopping_at(KeyedTable, "merge", after=1), pytest.raises(Exception, match=Stopped.__name__):
         chat_metrics.count_flagged(warehouse, file_by_file(inputs, "chat_topic"), lexicon)
     chat_metrics.count_flagged(reopened(warehouse), inputs.stream("chat_topic"), lexicon, Reader(name="again"))
     assert_matches(warehouse.read(tables.FLAGGED_COUNTS), inputs, streams_sql.STREAM_FLAGGED_COUNTS)
@@ -153,6 +154,10 @@ def test_late_strikes_and_month_starts_without_records_reach_the_standings(wareh
     standings = warehouse.read(tables.STRIKE_STANDINGS).drop("effective_strikes")
     assert_matches(standings, inputs, streams_sql.STREAM_STRIKE_STATE)
 
+    for run_date, cooldown in [(day("2024-11-01"), Cooldown.MONTHLY), (day("2024-10-05"), Cooldown.ROLLING)]:
+        strikes.track_strikes(warehouse, queue, run_date=run_date, cooldown=cooldown)
+        expected = live_counts(inputs.strikes(), run_date, cooldown)
+        assert_same(warehouse.read(tables.STRIKE_STANDINGS).select(expected.columns), expected)
     strikes.track_strikes(warehouse, queue, run_date=day("2025-10-01"))
     assert set(rows_of(warehouse.read(tables.STRIKE_STANDINGS), "strike_cnt")) == {(0,), (10,)}
 

@@ -116,6 +116,6 @@ def test_new_strikes_leave_stored_oddities_alone_and_the_audit_finds_them(spark)
 
 
 def test_strikes_written_twice_show_as_a_wrong_deactivation(spark):
-    twice = frame(spark, SCHEMA, [(n, 1, at("2024-07-01") + timedelta(minutes=n // 2)) for n in range(10)])
-    impact = pay_review.duplicate_impact(twice, frame(spark, "pay_state", [pay_row(1, 1000)]), LAST)
-    assert rows_of(impact) == [(1, 5, 10, 5, 590 - 387, True)]
+    rows = [(n, 1, "Yes", at("2024-07-01") + timedelta(minutes=n // 2), n % 2) for n in range(10)]
+    twice, pay = frame(spark, "strike_queue", rows), frame(spark, "pay_state", [pay_row(1, 1000)])
+    assert rows_of(pay_review.duplicate_impact(twice, pay, LAST)) == [(1, 5, 0, 10, 5, 590 - 387, True)]

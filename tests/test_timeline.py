@@ -22,7 +22,8 @@ def test_order_grouping_and_repeats_of_files_do_not_matter(spark):
     rows = [tuple(map(chance.choice, choices)) for _ in range(120)]
     merged = timeline.build_timeline(frame(spark, SCHEMA, rows[60:]))
     for part in (rows[:5], rows[:60]):
-        merged = spark.createDataFrame(timeline.merge_timeline(merged, frame(spark, SCHEMA, part)).toArrow())
+        changes = timeline.timeline_changes(merged, frame(spark, SCHEMA, part))
+        merged = spark.createDataFrame(timeline.apply_changes(merged, changes).toArrow())
 
     assert rows_of(merged) == rows_of(timeline.build_timeline(frame(spark, SCHEMA, rows)))
     in_order = rows_of(merged, "emp_id", "start_date", "end_date", "status")

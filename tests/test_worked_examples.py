@@ -39,7 +39,7 @@ FEEDS = {
         (SECOND, 4, None, "ACTIVE"),
     ],
     "quota_feed": [(FIRST, 1, 5, 2024), (FIRST, 1, 10, 2024), (SECOND, 1, 99, 2024), (FIRST, 3, None, 2023)],
-    "holiday_feed": [(FIRST, "Spring", HOLIDAY), (FIRST, "Again", HOLIDAY), (FIRST, "Idle", SATURDAY), (FIRST, "", None)],
+    "holiday_feed": [(FIRST, "Spring", date) for date in (HOLIDAY, HOLIDAY, SATURDAY, None)],
 }
 STRIKES = [
     *[(1, "2024-09-10", batch) for batch in (1, 1, 2)],
