@@ -208,10 +208,10 @@ def reconcile_salaries(spark: SparkSession, args: Namespace) -> None:
     pay.copy_pay(warehouse, _jdbc(args))
 
 
-@_command(*_WAREHOUSE, "--landing")
+@_command(*_WAREHOUSE, "--landing", "--live")
 def check_files(spark: SparkSession, args: Namespace) -> None:
-    """Check every landing file line by line; store the good rows and quarantine the rest."""
-    intake.accept_files(_warehouse(spark, args), Landing(spark, args.landing).whole_files(args.site))
+    """Check every new landing file line by line; store the good rows and quarantine the rest."""
+    feeds.check_new_files(_warehouse(spark, args), Landing(spark, args.landing), _reader(args))
 
 
 @_command(*_WAREHOUSE, "--landing")

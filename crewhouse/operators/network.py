@@ -4,6 +4,8 @@ Every iteration is joins and aggregations, never a list of neighbours, so someon
 no bottleneck. Each result is written to shared storage: plans stay short, and a lost executor costs one iteration.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from crewhouse.errors import NotConverged
 from crewhouse.operators.chat_activity import summed_totals
 from crewhouse.operators.groups import first_per_key
 from crewhouse.operators.messages import both_sides
-from crewhouse.session import cached, checkpoint, materialize
+from crewhouse.session import cached, checkpoint, materialize, scratch_folder
 
 LINKS_PER_SHARD = 100_000
 
@@ -46,18 +48,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def hops_from(sources: DataFrame, messages: DataFrame) -> DataFrame:
-    """Everyone whom a chain of messages leads to from a source: the fewest `hops`, and the lowest such source."""
+    """Everyone whom a chain of messages leads to from a source: the fewest `hops`, and the lowest such source.
+
+    Each hop writes only the people whom it reaches for the first time.
+    """
     steps = materialize(messages.select(F.col("sender").alias("emp_id"), "receiver").distinct(), "steps")
-    candidates = sources.select("emp_id", F.lit(0).alias("hops"), F.col("emp_id").alias("nearest_source"))
-    hops = 0
-    while True:
-        reached, found = _materialize_counting(candidates, F.col("hops") == hops)
-        if not found:
-            return reached
-        onward = reached.where(F.col("hops") == hops).join(steps, "emp_id")
-        onward = onward.select(F.col("receiver").alias("emp_id"), (F.col("hops") + 1).alias("hops"), "nearest_source")
-        candidates = first_per_key(reached.unionByName(onward), ["emp_id"], ["hops", "nearest_source"])
-        hops += 1
+    frontier = sources.select("emp_id", F.col("emp_id").alias("nearest_source"))
+    folder = scratch_folder(sources.sparkSession, "hops")
+    reader = sources.sparkSession.read.schema("emp_id bigint, nearest_source bigint, hops int")
+    for hops in itertools.count():
+        observed = Observation()
+        frontier.observe(observed, F.count("*").alias("rows")).write.parquet((folder / f"hops={hops}").path)
+        reached = reader.parquet(folder.path)
+        if not observed.get.get("rows"):
+            return reached.select("emp_id", "hops", "nearest_source")
+        onward = reached.where(F.col("hops") == hops).join(steps, "emp_id").groupBy("receiver").min("nearest_source")
+        frontier = onward.toDF("emp_id", "nearest_source").join(reached, "emp_id", "left_anti")
 
 
 def influence(

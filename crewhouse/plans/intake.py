@@ -25,8 +25,13 @@ def archive_files(warehouse: Warehouse, files: DataFrame, ledger: DataFrame) ->
     """Store each file's state, and copy the processed ones that are not there yet into the archive, unchanged."""
     states = warehouse.table(tables.FILE_STATES)
     states.replace(intake.file_states(files, ledger))
-    processed = states.read().where(F.col("times_loaded") > 0)
-    warehouse.table(tables.FILE_ARCHIVE).append_missing(files.join(processed, "file_path", "left_semi"))
+    archive = warehouse.table(tables.FILE_ARCHIVE)
+    missing = states.read().where(F.col("times_loaded") > 0).join(archive.read(), "file_path", "left_anti")
+    due = files.join(missing, "file_path", "left_semi")
+    # With a bound on their time, the scan does not open the files that were archived long ago.
+    oldest = due.agg(F.unix_micros(F.min("modified_at"))).first()[0]
+    if oldest is not None:
+        archive.append(due.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest))))
 
 
 def archive_landing(warehouse: Warehouse, landing: Landing) -> None:

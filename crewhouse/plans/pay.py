@@ -5,7 +5,6 @@ that finds its mark there does nothing. Jobs that count strikes raise `NotReady`
 """
 
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from crewhouse.operators.runs import INCREMENTAL
 from crewhouse.operators.strikes import Cooldown
 from crewhouse.policy import SNAPSHOT_TIME
 from crewhouse.warehouse import JdbcDatabase, KeyedTable, TableSpec, Warehouse, tables
-from crewhouse.warehouse.claims import claim_new, taken_in
+from crewhouse.warehouse.claims import Claim, claim_new, taken_in
 from crewhouse.warehouse.journal import Marks
 
 
@@ -50,8 +49,7 @@ def copy_pay(warehouse: Warehouse, database: JdbcDatabase | None) -> None:
 def consume_strikes(warehouse: Warehouse, queue: DataFrame) -> None:
     """Apply the queued strikes that have not been consumed, and add them to the strike history."""
     pay = started_pay(warehouse)
-    claim = claim_new(strikes.queued_strikes(queue), warehouse.table(tables.CLAIMED_STRIKES), pay)
-    warehouse.table(tables.STRIKE_HISTORY).append_missing(claim.rows)
+    claim = _claim_strikes(warehouse, queue, pay)
     pay.merge(claim.rows, salaries.apply_strikes, claim.mark)
 
 
@@ -129,11 +127,22 @@ def reconcile_salaries(warehouse: Warehouse, queue: DataFrame, run_date: date) -
         take_snapshot(warehouse, queue, datetime.combine(run_date, SNAPSHOT_TIME))
         if not warehouse.ledger.last_run(tables.SALARY_UPDATE.name).succeeded_on(run_date):
             raise NotReady(f"the salary updates of {run_date} have not been handed over")
-        consume_strikes(warehouse, queue)
-        updates, snapshot = warehouse.read(tables.SALARY_UPDATE), warehouse.read(tables.SALARY_SNAPSHOT)
+        claim, snapshot = _claim_strikes(warehouse, queue, pay), warehouse.read(tables.SALARY_SNAPSHOT)
+        updates = warehouse.read(tables.SALARY_UPDATE)
         applied = {"hand_over": warehouse.inspect(tables.SALARY_UPDATE).mark("hand_over")}
-        if not pay.has_marks(applied):
-            pay.merge(updates, partial(salaries.reconcile_salaries, snapshot=snapshot), applied)
+        if pay.has_marks(applied):
+            updates = updates.limit(0)
+
+        def apply_both(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return salaries.reconcile_salaries(salaries.apply_strikes(stored, claim.rows), updates, snapshot)
+
+        pay.merge(claim.rows.select("emp_id").union(updates.select("emp_id")), apply_both, {**claim.mark, **applied})
+
+
+def _claim_strikes(warehouse: Warehouse, queue: DataFrame, pay: KeyedTable) -> Claim:
+    claim = claim_new(strikes.queued_strikes(queue), warehouse.table(tables.CLAIMED_STRIKES), pay)
+    warehouse.table(tables.STRIKE_HISTORY).append_missing(claim.rows)
+    return claim
 
 
 def _apply_sweep(warehouse: Warehouse, sweep_date: date) -> None:

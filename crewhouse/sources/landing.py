@@ -18,6 +18,7 @@ _DATED_FILE = r"(?:^|[/=])([0-9]{4}(?:-[0-9]{2}-[0-9]{2})?)/[^/]+$"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _WHOLE_DATE = r"\A[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}\z"
 _MISSHAPEN = "_misshapen"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 _CSV_OPTIONS = {
     "header": True,
@@ -73,8 +74,15 @@ class Landing:
 
     def whole_files(self, site_id: int) -> DataFrame:
         """Every file as one row with its unparsed text, which is the form that validation and archiving take."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root.path)
-        return files.select(
+        return self._whole(self.spark.read, site_id)
+
+    def stream_whole_files(self, site_id: int) -> DataFrame:
+        """Follow the landing folder, with each new file as `whole_files` gives it."""
+        return self._whole(self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), site_id)
+
+    def _whole(self, reader: DataFrameReader | DataStreamReader, site_id: int) -> DataFrame:
+        reader = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
+        return reader.load(self.root.path).select(
             F.substring_index("path", "/", -3).alias("file_path"),
             F.lit(site_id).cast("bigint").alias("site_id"),
             F.element_at(F.split("path", "/"), -3).alias("feed"),

@@ -1,13 +1,15 @@
 """Staff and leave tables, kept current as feed files land: CSV files from `Landing.stream`, or Parquet extracts.
 
-Both pick the best row per key, which gives the same result however often and in whatever order rows arrive.
+Positions and leave pick the best row per key, which gives the same result however often and in whatever order rows
+arrive.
 """
 
 from pyspark.sql import DataFrame
 
 from crewhouse.operators.leave import leave_requests, monthly_totals, standing_requests
 from crewhouse.operators.timeline import FRAME_COLUMNS, current_positions, delivered_frames
-from crewhouse.sources.landing import in_arrival_order
+from crewhouse.plans.intake import accept_files
+from crewhouse.sources.landing import Landing, in_arrival_order
 from crewhouse.streaming.reader import CATCH_UP, Reader, follow
 from crewhouse.warehouse import Warehouse, tables
 
@@ -34,3 +36,9 @@ def track_leave_totals(warehouse: Warehouse, feed: DataFrame, calendar: DataFram
         warehouse.table(tables.LEAVE_TOTALS).replace(monthly_totals(standing.read(months)), months)
 
     follow(warehouse, "track_leave_totals", feed, reader, handle)
+
+
+def check_new_files(warehouse: Warehouse, landing: Landing, reader: Reader = CATCH_UP) -> None:
+    """Check the landing files that have come since last time line by line; see `accept_files`."""
+    files = landing.stream_whole_files(warehouse.ledger.site_id)
+    follow(warehouse, "check_new_files", files, reader, lambda batch, _: accept_files(warehouse, batch))

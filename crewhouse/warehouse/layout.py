@@ -22,6 +22,10 @@ class Layout:
         """The first day of the partition that holds a timestamp."""
         return utc_date(instant) if self.daily else utc_month(instant)
 
+    def era_of(self, day: Column) -> Column:
+        """The first year of the partition that holds a date, in tables that span decades: one year, or four."""
+        return F.year(day) if self.daily else F.year(day) - F.pmod(F.year(day), F.lit(4))
+
 
 # Few large loads touch every partition anyway, and do better with few files.
 COARSE = Layout(buckets=8, daily=False)

@@ -25,11 +25,11 @@ _STRIKE = "strike_id bigint, emp_id bigint, strike_time timestamp"
 # Staff
 
 EMPLOYEE = TableSpec("employee", "emp_id bigint, emp_name string, age int, first_file_date date", key=("emp_id",))
-# A closed frame lies in the year of its end, so the frames that a daily file closes leave earlier years alone.
+# A closed frame lies in the era of its end, so the frames that a daily file closes leave earlier eras alone.
 TIMELINE = TableSpec(
     "timeframe",
     f"{_FRAME}, status string, delivered_end date",
-    partition_by=("status", Derived("last_year", "int", lambda _: F.year(F.coalesce("end_date", "start_date")))),
+    partition_by=("status", Derived("era", "int", lambda layout: layout.era_of(F.coalesce("end_date", "start_date")))),
 )
 HEADCOUNT = TableSpec("headcount", "designation string, no_of_active_emp bigint")
 OPEN_FRAMES = TableSpec("open_frames", "emp_id bigint, designation string, start_date date, salary int, file_date date")

@@ -148,13 +148,13 @@ def test_late_old_frame_changes_no_pay_however_the_files_are_grouped(spark, ware
 
 def test_merge_leaves_the_files_of_unchanged_years_alone(warehouse, landing):
     history = [frame_line(1, "Clerk", f"{year}-01-01", None, year) for year in (2015, 2018, 2020)]
-    deliver(landing, TIMEFRAME, "2024-01-01", *history, frame_line(2, "Cook", "2021-01-01", None, 200))
+    deliver(landing, TIMEFRAME, "2024-01-01", *history, frame_line(2, "Cook", "2017-01-01", None, 200))
     deliver(landing, TIMEFRAME, "2024-01-02", frame_line(1, "Lead", "2024-01-02", None, 3000), history[0])
     staff.load_timeline(warehouse, landing, day("2024-01-01"))
     folder = warehouse.inspect(tables.TIMELINE).folder.path
     before = data_files(folder)
     staff.load_timeline(warehouse, landing, day("2024-01-02"))
-    assert [name.rpartition("/")[0] for name in before - data_files(folder)] == ["status=ACTIVE/last_year=2020"]
+    assert [name.rpartition("/")[0] for name in before - data_files(folder)] == ["status=ACTIVE/era=2020"]
     statuses = rows_of(warehouse.read(tables.TIMELINE), "salary", "status")
     assert statuses == [(200, "ACTIVE"), *[(year, "INACTIVE") for year in (2015, 2018, 2020)], (3000, "ACTIVE")]
 
