@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewhouse.llm.sampling import top_rows, uniform
 from crewhouse.session import materialize
 
 # What a record takes besides its text.
@@ -82,9 +83,8 @@ def range_of(key: Column, splitters: Sequence[int]) -> Column:
 def _splitters(keys: DataFrame, ranges: int) -> list[int]:
     """The last key of each range: quantiles of a priority sample (Duffield et al., 2007), which is weighted by size."""
     samples = ranges * SAMPLES_PER_RANGE
-    uniform = (F.shiftrightunsigned(F.xxhash64("key", "doc_id"), 11) + 1) / 2**53
-    drawn = keys.select("key", "size", (F.col("size") / uniform).alias("priority"))
-    sample = drawn.orderBy(F.desc("priority"), "key").limit(samples)
+    drawn = keys.select("key", "size", (F.col("size") / uniform("key", "doc_id")).alias("priority"))
+    sample = top_rows(drawn, F.col("priority"), samples)
     # A sampled row stands for its own size or the lowest sampled priority, if any row was left out.
     everything = Window.partitionBy()
     weight = F.greatest("size", F.when(F.count("*").over(everything) == samples, F.min("priority").over(everything)))
