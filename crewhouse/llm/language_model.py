@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from crewhouse.llm.batches import Columns, arrow_schema, corpus, lists, map_chunks, map_tasks, tally
 from crewhouse.llm.hashing import HashIndex, mix
+from crewhouse.llm.sampling import top_rows, uniform
 from crewhouse.llm.words import owners_of, places_of, spaced_words
 from crewhouse.session import materialize
 
@@ -223,7 +224,7 @@ def _count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _vocabulary(counts: DataFrame, frequent_words: int) -> Vocabulary:
-    top = counts.orderBy(F.desc("count"), "word").limit(max(frequent_words, WIDTH**2)).toArrow()
+    top = top_rows(counts, F.col("count") + uniform("word"), max(frequent_words, WIDTH**2)).toArrow()
     totals = np.zeros((2, ENDINGS), np.int64)
     for ending, *total in counts.groupBy(F.pmod("word", ENDINGS)).agg(F.sum("count"), F.count("*")).collect():
         totals[:, ending] = total
