@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from crewhouse.llm.batches import Columns, arrow_schema, corpus, lists, map_chunks, map_tasks, tally
 from crewhouse.llm.hashing import HashIndex, mix
 from crewhouse.llm.sampling import top_rows, uniform
-from crewhouse.llm.words import owners_of, places_of, spaced_words
+from crewhouse.llm.words import owners_of, spaced_words
 from crewhouse.session import materialize
 
 SMOOTHING = 0.1
@@ -47,7 +47,7 @@ LEARNING_RATE = 0.2
 # How many tokens a row is treated as having seen before training, which keeps the weights of rare features small.
 PRIOR_TOKENS = 4 * WIDTH
 
-_PAIR_COLUMNS = np.tile(np.arange(WIDTH // 2), BATCH_TOKENS)
+_RUNNING_SUM = np.tri(WIDTH, dtype=np.float32)
 _BLOCK_ROWS = 2048
 _MERGED_AT_ONCE = 64
 _UPDATES = "block int, learner int, seen binary, change binary"
@@ -130,10 +130,11 @@ class Vocabulary:
 class Weights:
     """A row of `WIDTH` weights per hashed feature and softmax, and how many tokens each row has learnt from."""
 
-    def __init__(self, vocabulary: Vocabulary, table: np.ndarray | None = None, seen: np.ndarray | None = None):
+    def __init__(self, vocabulary: Vocabulary, table: np.ndarray | float = 0.0, seen: np.ndarray | float = 0.0):
         self.vocabulary = vocabulary
-        self.table = np.zeros((len(FEATURES) * FEATURE_ROWS, WIDTH), np.float32) if table is None else table.copy()
-        self.seen = np.zeros(len(self.table)) if seen is None else seen.copy()
+        # New arrays, not copies: with the dtype object of an unpickled array, `np.add.at` takes a far slower path.
+        self.table = np.full((len(FEATURES) * FEATURE_ROWS, WIDTH), table, np.float32)
+        self.seen = np.full(len(self.table), seen, np.float64)
         # The unigram distribution of each softmax: one per class over its members, and last the one over the classes.
         masses = vocabulary.masses.reshape(WIDTH, WIDTH)
         masses = np.vstack([masses, masses.sum(axis=1)])
@@ -143,22 +144,26 @@ class Weights:
     def log_probabilities(self, members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each token's member, given the tokens before it in its text."""
         result = np.zeros(len(members))
-        for batch, rows, softmax, outcome in self._decisions(members, bounds):
-            odds, totals = self._odds(rows, softmax)
-            result[batch] += np.log10(odds.ravel()[outcome] / totals)
+        for batch, rows, softmax, outcome in _decisions(members, bounds):
+            odds = self._odds(rows, softmax)
+            result[batch] += np.log10(odds[np.arange(len(odds)), outcome] / np.einsum("ij->i", odds))
         return result
 
     def learn(self, members: np.ndarray, bounds: np.ndarray) -> None:
-        """Follow the gradient of the log likelihood, in smaller steps for common outcomes and much seen features."""
-        for _, rows, softmax, outcome in self._decisions(members, bounds):
-            odds, totals = self._odds(rows, softmax)
-            gradient = np.einsum("ij,i->ij", odds, -1 / totals)
-            gradient.ravel()[outcome] += 1
-            gradient *= self._rates.take(softmax, axis=0)
+        """Follow the gradient of the log likelihood, in smaller steps for common outcomes and much seen features.
+
+        The gradient is the observed outcome less the expected one. One outcome drawn from the model is an unbiased
+        estimate of the latter, so that a token moves two weights per row instead of all.
+        """
+        chance = np.random.default_rng(len(members))
+        for _, rows, softmax, outcome in _decisions(members, bounds):
+            running = _RUNNING_SUM @ self._odds(rows, softmax).T
+            drawn = (running[:-1] < running[-1] * chance.random(len(outcome), np.float32)).sum(axis=0, dtype=np.int8)
             np.add.at(self.seen, rows.ravel(), 1.0)
             decays = 1 / np.sqrt(self.seen.take(rows).astype(np.float32) + PRIOR_TOKENS)
-            for row, decay in zip(rows, decays):
-                _add_rows(self.table, row, np.einsum("ij,i->ij", gradient, decay, out=odds))
+            for sign, column in ((1, outcome), (-1, drawn)):
+                steps = decays * (sign * self._rates.take(softmax * WIDTH + column))
+                np.add.at(self.table.ravel(), (rows * WIDTH + column).ravel(), steps.ravel())
 
     def updated(self, updates: pa.Table) -> "Weights":
         result = Weights(self.vocabulary, self.table, self.seen)
@@ -169,34 +174,26 @@ class Weights:
             result.table[block] += change
         return result
 
-    def _odds(self, rows: np.ndarray, softmax: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The softmaxes before they are normalised, and their sums. Working in place keeps a batch in the cache."""
+    def _odds(self, rows: np.ndarray, softmax: np.ndarray) -> np.ndarray:
+        """The softmaxes before they are normalised. Working in place keeps a batch in the cache."""
         odds = self.table.take(rows[0], axis=0)
         for row in rows[1:]:
             odds += self.table.take(row, axis=0)
         np.exp(odds.clip(-20, 20, out=odds), out=odds)
         odds *= self._unigrams.take(softmax, axis=0)
-        return odds, np.einsum("ij->i", odds)
-
-    def _decisions(self, members: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """Per mini-batch, for class and member in turn: the features' rows, the softmax and its outcome's cell."""
-        features = _features(members, bounds)
-        tables = np.arange(len(FEATURES))[:, None] * FEATURE_ROWS
-        # A mini-batch takes every n-th token, so that no single text fills it.
-        batches = math.ceil(len(members) / BATCH_TOKENS)
-        for batch in (slice(first, None, batches) for first in range(batches)):
-            classes, within = np.divmod(members[batch], WIDTH)
-            hashes = features[:, batch].copy()
-            for softmax, outcome in ((np.full(len(classes), WIDTH), classes), (classes, within)):
-                rows = tables + ((hashes + softmax) & (FEATURE_ROWS - 1))
-                yield batch, rows, softmax, np.arange(len(outcome)) * WIDTH + outcome
+        return odds
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """Add to rows that may repeat. `np.add.at` is fast only on flat arrays, and twice as fast on pairs of weights."""
-    pairs = np.repeat(rows * (WIDTH // 2), WIDTH // 2)
-    pairs += _PAIR_COLUMNS[: len(pairs)]
-    np.add.at(table.view(np.complex64).ravel(), pairs, changes.view(np.complex64).ravel())
+def _decisions(members: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+    """Per mini-batch, for the class and then for the member: the features' rows, the softmax and its outcome."""
+    features = _features(members, bounds)
+    tables = np.arange(len(FEATURES))[:, None] * FEATURE_ROWS
+    # A mini-batch takes every n-th token, so that no single text fills it.
+    batches = math.ceil(len(members) / BATCH_TOKENS)
+    for batch in (slice(first, None, batches) for first in range(batches)):
+        hashes, classes = features[:, batch].astype(np.int64), members[batch] // WIDTH
+        for softmax, outcome in ((np.int64(WIDTH), classes), (classes, members[batch] - classes * WIDTH)):
+            yield batch, tables + ((hashes + softmax) & (FEATURE_ROWS - 1)), softmax, outcome
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -208,14 +205,14 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A hash per feature and token. What lies before the start of a text counts as one more member."""
-    places = places_of(bounds)
-    hashes = np.zeros((len(FEATURES), len(members)), np.uint64)
-    for number, distances in enumerate(FEATURES):
-        for distance in distances:
-            earlier = np.where(places < distance, WIDTH**2, np.roll(members, distance))
-            hashes[number] = mix(hashes[number] + earlier.view(np.uint64) + 1)
-    return (hashes >> 32).view(np.int64)
+    """A tabulation hash per feature and token. What lies before the start of a text counts as one more member."""
+    codes = {}
+    for distance in {distance for distances in FEATURES for distance in distances}:
+        earlier = np.roll(members, distance)
+        earlier[np.minimum(bounds[:-1, None] + np.arange(distance), bounds[1:, None] - 1)] = WIDTH**2
+        table = mix(np.arange(WIDTH**2 + 1, dtype=np.uint64) + (distance << 32))
+        codes[distance] = table.astype(np.int32).take(earlier)
+    return np.stack([sum(codes[distance] for distance in distances) for distances in FEATURES])
 
 
 def _count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
