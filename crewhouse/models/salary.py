@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewhouse.operators.skew import salted_join
 from crewhouse.policy import ACTIVE
 from crewhouse.session import materialize
 
@@ -18,7 +19,10 @@ def expected_salary(careers: DataFrame, run_date: date) -> DataFrame:
     active = careers.where((F.col("status") == ACTIVE) & (F.col("salary") > 0))
     tenure = F.datediff(F.lit(run_date), "hired_on").alias("tenure_days")
     staff = materialize(active.select("emp_id", "designation", "salary", tenure), "staff")
-    groups = staff.groupBy(F.col("designation").alias("group")).agg(
+    # Inside a struct, a null designation joins like any other.
+    grouped = staff.withColumn("group", F.struct("designation"))
+    groups = grouped.groupBy("group").agg(
+        F.count("*").alias("members"),
         F.avg("tenure_days").alias("mean_tenure"),
         F.avg(F.log("salary")).alias("mean_log_salary"),
         F.regr_sxy(F.log("salary"), "tenure_days").alias("sxy"),
@@ -27,7 +31,7 @@ def expected_salary(careers: DataFrame, run_date: date) -> DataFrame:
     slope = groups.select(F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0))).scalar()
     fitted = F.exp(F.col("mean_log_salary") + slope * (F.col("tenure_days") - F.col("mean_tenure")))
     return (
-        staff.join(groups, F.col("designation").eqNullSafe(F.col("group")))
+        salted_join(grouped, groups, ["group"], "members", "emp_id")
         .select(*staff.columns, fitted.alias("fitted_salary"))
         .withColumn("pay_ratio", F.col("salary") / F.col("fitted_salary"))
     )

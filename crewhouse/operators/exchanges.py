@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from crewhouse.functions.dates import shifted, time_slot
 from crewhouse.operators.chat_activity import message_totals, summed_totals
 from crewhouse.operators.groups import running_sum
+from crewhouse.operators.skew import HotKeys
 
 CONVERSATION_PAUSE = timedelta(minutes=30)
 REPLY_WITHIN = timedelta(hours=1)
 TARGETING_PERIOD = timedelta(hours=168)
 TARGETING_MESSAGES = 3
 
+# About how many of one pair's messages in one direction and slot a task matches with those of the other direction.
+MESSAGES_PER_SHARE = 4096
+
 _PAIR = ["emp_low", "emp_high"]
 
 
@@ -51,7 +55,8 @@ def conversation_reach(pieces: DataFrame) -> tuple[DataFrame, Column]:
 def reply_pairs(firsts: DataFrame, replies: DataFrame) -> DataFrame:
     """Match messages with those in the opposite direction that follow within the reply time.
 
-    The join key holds the time slot, so a message meets only the pair's messages of its own slot and the next.
+    The join key holds the time slot, so a message meets only the pair's messages of its own slot and the next. A
+    crowded slot is split on both sides, and each share of its messages meets each share of its replies.
     """
     slot = time_slot("sent_at", int(REPLY_WITHIN.total_seconds()))
     first_at, reply_at = F.col("first_at"), F.col("reply_at")
@@ -59,8 +64,12 @@ def reply_pairs(firsts: DataFrame, replies: DataFrame) -> DataFrame:
     answering = replies.select(
         F.col("receiver").alias("sender"), F.col("sender").alias("receiver"), slot.alias("slot"), *_named("reply")
     )
+    keys = ["sender", "receiver", "slot"]
+    hot_firsts, hot_replies = (HotKeys.among(side, keys, MESSAGES_PER_SHARE) for side in (opening, answering))
+    opening = hot_replies.repeated(hot_firsts.dealt(opening, "first_offset", "first_share"), "reply_share")
+    answering = hot_firsts.repeated(hot_replies.dealt(answering, "reply_offset", "reply_share"), "first_share")
     return (
-        opening.join(answering, ["sender", "receiver", "slot"])
+        opening.join(answering, [*keys, "first_share", "reply_share"])
         .where((reply_at > first_at) & (reply_at <= shifted(first_at, REPLY_WITHIN)))
         .select("first_offset", "reply_offset", "sender", "receiver", first_at, reply_at)
     )

@@ -1,7 +1,7 @@
 """Graph analyses of who writes to whom. `contacts` has one row per sender and receiver, with their totals.
 
-Every iteration is joins and aggregations, never a list of neighbours, so someone who writes to the whole company is
-no bottleneck. Each result is written to shared storage: plans stay short, and a lost executor costs one iteration.
+Every iteration is salted joins and aggregations, never a list of neighbours, so someone who writes to the whole company
+is no bottleneck. Each result is written to shared storage: plans stay short, and a lost executor costs one iteration.
 """
 
 import itertools
@@ -13,6 +13,7 @@ from crewhouse.errors import NotConverged
 from crewhouse.operators.chat_activity import summed_totals
 from crewhouse.operators.groups import first_per_key
 from crewhouse.operators.messages import both_sides
+from crewhouse.operators.skew import HotKeys, salted_join
 from crewhouse.session import cached, checkpoint, materialize, scratch_folder
 
 LINKS_PER_SHARD = 100_000
@@ -32,7 +33,7 @@ def conflict_groups(flagged: DataFrame) -> DataFrame:
     members = connected_components(links)
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     opponents = _both_ends(links).groupBy("emp_id").agg(F.count("*").alias("opponents"))
-    return members.join(sizes, "group_id").join(opponents, "emp_id")
+    return salted_join(members, sizes, ["group_id"], "group_size", "emp_id").join(opponents, "emp_id")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,10 +42,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is the alternating large-star and small-star algorithm of Kiveris et al. (SoCC 2014). It never adds links,
     and a long chain takes a number of iterations that grows with the logarithm of its length.
     """
-    while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)), "stars")
-    centres = links.select(F.col("low").alias("high"), "low").distinct()
-    return links.unionByName(centres).select(F.col("high").alias("emp_id"), F.col("low").alias("group_id"))
+    around = F.count("*").alias("degree"), F.least("emp_id", F.min("other_id")).alias("lowest")
+    # The links are stars once every node that has a lower neighbour has no other neighbour.
+    is_unsettled = (F.col("degree") > 1) & (F.col("lowest") < F.col("emp_id"))
+    while True:
+        nodes, unsettled = _materialize_counting(_both_ends(links).groupBy("emp_id").agg(*around), is_unsettled)
+        if not unsettled:
+            return nodes.select("emp_id", F.col("lowest").alias("group_id"))
+        links = materialize(_small_star(_large_star(links, nodes), nodes), "stars")
 
 
 def hops_from(sources: DataFrame, messages: DataFrame) -> DataFrame:
@@ -53,6 +58,7 @@ def hops_from(sources: DataFrame, messages: DataFrame) -> DataFrame:
     Each hop writes only the people whom it reaches for the first time.
     """
     steps = materialize(messages.select(F.col("sender").alias("emp_id"), "receiver").distinct(), "steps")
+    hubs = HotKeys.among(steps, ["emp_id"]).stored()
     frontier = sources.select("emp_id", F.col("emp_id").alias("nearest_source"))
     folder = scratch_folder(sources.sparkSession, "hops")
     reader = sources.sparkSession.read.schema("emp_id bigint, nearest_source bigint, hops int")
@@ -62,8 +68,8 @@ def hops_from(sources: DataFrame, messages: DataFrame) -> DataFrame:
         reached = reader.parquet(folder.path)
         if not observed.get.get("rows"):
             return reached.select("emp_id", "hops", "nearest_source")
-        onward = reached.where(F.col("hops") == hops).join(steps, "emp_id").groupBy("receiver").min("nearest_source")
-        frontier = onward.toDF("emp_id", "nearest_source").join(reached, "emp_id", "left_anti")
+        onward = hubs.join(steps, reached.where(F.col("hops") == hops), "receiver").groupBy("receiver")
+        frontier = onward.min("nearest_source").toDF("emp_id", "nearest_source").join(reached, "emp_id", "left_anti")
 
 
 def influence(
@@ -105,10 +111,13 @@ def communities(contacts: DataFrame, max_iterations: int = 500) -> DataFrame:
     """
     contacts = materialize(contacts, "contacts")
     ties = both_sides(contacts).groupBy("emp_id", "other_id").agg(F.sum("messages").alias("messages"))
-    reach = ties.groupBy("emp_id").agg(F.greatest(F.count("*") / TEAM_CONTACTS, F.lit(1)).alias("teams_reached"))
+    ties = ties.toDF("voter", "emp_id", "messages")
+    reach = ties.groupBy("voter").agg(F.count("*").alias("contacts"))
+    hubs = HotKeys.by_count(reach, ["voter"], "contacts").stored()
+    teams_reached = F.greatest(F.col("contacts") / TEAM_CONTACTS, F.lit(1))
     # Whole numbers add up to the same total in any order, so that the result does not depend on the partitioning.
-    weight = F.ceil(F.sqrt(F.least("messages", F.lit(REGULAR_MESSAGES))) * 1_000_000 / F.col("teams_reached"))
-    votes = ties.join(reach, "emp_id").select("emp_id", "other_id", weight).toDF("voter", "emp_id", "weight")
+    weight = F.ceil(F.sqrt(F.least("messages", F.lit(REGULAR_MESSAGES))) * 1_000_000 / teams_reached)
+    votes = hubs.join(ties, reach, "emp_id").select("voter", "emp_id", weight.alias("weight"))
     own_votes = votes.groupBy("emp_id").agg(F.ceil(F.avg("weight")).alias("weight"), F.col("emp_id").alias("voter"))
     votes = materialize(votes.unionByName(own_votes), "votes")
 
@@ -128,7 +137,7 @@ def communities(contacts: DataFrame, max_iterations: int = 500) -> DataFrame:
         labels, settled = _materialize_counting(winners, F.col("unchanged"))
         if settled == head_count:
             break
-        ballots = votes.join(labels.select(F.col("emp_id").alias("voter"), "label"), "voter")
+        ballots = hubs.join(votes, labels.select(F.col("emp_id").alias("voter"), "label"), "emp_id")
     else:
         raise NotConverged(f"people still change teams after {max_iterations} iterations")
 
@@ -140,7 +149,7 @@ def communities(contacts: DataFrame, max_iterations: int = 500) -> DataFrame:
         .agg(F.min("emp_id").alias("community_id"), F.count("*").alias("members"), *summed_totals())
         .withColumn("flag_rate", F.try_divide("flagged", "messages"))
     )
-    return labels.select("emp_id", "label").join(teams, "label").drop("label")
+    return salted_join(labels.select("emp_id", "label"), teams, ["label"], "members", "emp_id").drop("label")
 
 
 def _weighted_links(contacts: DataFrame, links_per_shard: int) -> DataFrame:
@@ -156,11 +165,13 @@ def _weighted_links(contacts: DataFrame, links_per_shard: int) -> DataFrame:
         .agg(
             F.sum(F.when(sent, F.col("messages"))).alias("sent"),
             F.sum(F.when(sent, F.col("flagged")).otherwise(0)).alias("flagged_sent"),
-            (F.floor(F.count_if(sent) / links_per_shard) + 1).cast("int").alias("shards"),
+            F.count_if(sent).alias("links"),
         )
+        .withColumn("shards", (F.floor(F.col("links") / links_per_shard) + 1).cast("int"))
     )
     shard = F.pmod(F.hash("receiver"), "shards").alias("shard")
-    outward = contacts.join(people, "sender").select("sender", shard, "receiver", F.expr("messages / sent AS share"))
+    outward = salted_join(contacts, people, ["sender"], "links", "receiver")
+    outward = outward.select("sender", shard, "receiver", F.expr("messages / sent AS share"))
     own = people.selectExpr("sender", "0 AS shard", "sender AS receiver", "0D AS share", "shards", "flagged_sent")
     links = outward.unionByName(own, allowMissingColumns=True)
     return links.repartition("sender", "shard").sortWithinPartitions("sender", "shard")
@@ -170,23 +181,18 @@ def _both_ends(links: DataFrame) -> DataFrame:
     return both_sides(links.select(F.col("high").alias("sender"), F.col("low").alias("receiver")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to the lowest id around that node."""
-    lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Link each node's higher neighbours to the lowest id around that node, which is kept as `via`."""
+    ends = nodes.withColumnsRenamed({"emp_id": "via", "lowest": "low"})
+    return salted_join(links.withColumnRenamed("low", "via"), ends, ["via"], "degree", "high").drop("degree")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _is_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    nodes = _both_ends(links).groupBy("emp_id").agg(F.count("*").alias("degree"), F.min("other_id").alias("lowest"))
-    return nodes.where((F.col("degree") > 1) & (F.col("lowest") < F.col("emp_id"))).isEmpty()
+    hubs = HotKeys.by_count(nodes.withColumnRenamed("emp_id", "high"), ["high"], "degree")
+    return hubs.join(links, lowest, "via").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
