@@ -61,6 +61,13 @@ class Folder:
         finally:
             stream.close()
 
+    def read_first_line(self, name: str) -> str:
+        stream = self._system.open(self._entry(name))
+        try:
+            return _java_class(self.spark, "java.util.Scanner")(stream, "UTF-8").nextLine()
+        finally:
+            stream.close()
+
     def add_text(self, name: str, text: str) -> Callable[[], object]:
         """Add a small new file, written under a hidden name first so that nobody sees half of it.
 

@@ -37,4 +37,4 @@ def archive_files(warehouse: Warehouse, files: DataFrame, ledger: DataFrame) ->
 def archive_landing(warehouse: Warehouse, landing: Landing) -> None:
     """Archive the files that this warehouse's own loads have taken in. The landing folder is left as it is."""
     files = landing.whole_files(warehouse.ledger.site_id).withColumn("file_name", listed_name("file_path"))
-    archive_files(warehouse, files, warehouse.ledger.records())
+    archive_files(warehouse, files, warehouse.ledger.processed_files())

@@ -1,8 +1,8 @@
-"""The run ledger: one record for every attempt to load a table, with the files that it took in."""
+"""The run ledger: one record for every attempt to load a table, and one row for every file that it took in."""
 
 import json
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -15,8 +15,9 @@ from crewhouse.files import Folder
 from crewhouse.operators.runs import FAILED, FIRST_LOAD, INCREMENTAL, SUCCESS, has_been_loaded, loaded_files
 from crewhouse.sources.extracts import SCHEMAS
 
-LEDGER_SCHEMA = SCHEMAS["run_ledger"] + ", run_date date, row_count bigint, bad_lines bigint"
+LEDGER_SCHEMA = SCHEMAS["run_ledger"] + ", run_date date, file_count bigint, row_count bigint, bad_lines bigint"
 
+_RUN = ("run_id", "site_id", "table_name", "executed_at", "status")
 _ESCAPED_COMMA = "%2C"
 
 
@@ -50,31 +51,36 @@ class Attempt:
 
 
 class Ledger:
-    """Records are small JSON files. Writing one needs no executor, so a failure of the cluster is recorded too."""
+    """An attempt is one file of JSON lines: its record, and then a line for each file that it has loaded.
+
+    The two thus appear together or not at all. Writing them needs no executor, so a failure of the cluster is recorded.
+    """
 
     def __init__(self, folder: Folder, site_id: int):
         self.folder = folder
         self.site_id = site_id
 
     def records(self, table_name: str | None = None) -> DataFrame:
-        folder = self.folder / table_name if table_name else self.folder
-        # The file list of a large first load is longer than the strings that the JSON reader takes by default.
-        reader = folder.spark.read.schema(LEDGER_SCHEMA).options(recursiveFileLookup=True, maxStringLen=2**31 - 1)
-        return reader.json([folder.path] if folder.exists() else [])
+        """One row per attempt."""
+        return self._lines(table_name).where(F.col("script_name").isNotNull()).drop("file_processed")
+
+    def processed_files(self, table_name: str | None = None) -> DataFrame:
+        """Each `file_processed`, written as `listed_name` does, with the run that loaded it."""
+        return self._lines(table_name).where(F.col("file_processed") != "").select(*_RUN, "file_processed")
 
     def last_run(self, table_name: str) -> LastRun:
         folder = self.folder / table_name
         newest = max(folder.glob("[0-9]*.json"), default=None)
         if newest is None:
             return LastRun()
-        record = json.loads(folder.read_text(newest))
+        record = json.loads(folder.read_first_line(newest))
         run_date = date.fromisoformat(record["run_date"])
         return LastRun(record["run_id"], run_date, record["status"], record["script_type"])
 
     def unprocessed(self, table_name: str, files: list[str]) -> list[str]:
         """Those of the named files that no successful run has loaded into a table."""
         named = self.folder.spark.createDataFrame(pa.table({"file_path": pa.array(files, pa.string())}))
-        loaded = loaded_files(self.records(table_name))
+        loaded = loaded_files(self.processed_files(table_name))
         pending = named.join(loaded, listed_name("file_path") == loaded.file_name, "left_anti")
         return sorted(row.file_path for row in pending.collect())
 
@@ -86,20 +92,26 @@ class Ledger:
         try:
             yield attempt
         except Exception as error:
-            self._add(table_name, **run, status=FAILED, file_processed="", details=f"{type(error).__name__}: {error}")
+            self._add(table_name, [], **run, status=FAILED, details=f"{type(error).__name__}: {error}")
             raise
-        files = ",".join(name.replace(",", _ESCAPED_COMMA) for name in attempt.files)
         counts = {"row_count": attempt.row_count, "bad_lines": attempt.bad_lines}
-        self._add(table_name, **run, status=SUCCESS, file_processed=files, **counts)
+        self._add(table_name, attempt.files, **run, status=SUCCESS, **counts)
+
+    def _lines(self, table_name: str | None) -> DataFrame:
+        folder = self.folder / table_name if table_name else self.folder
+        reader = folder.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", True)
+        return reader.json([folder.path] if folder.exists() else [])
 
-    def _add(self, table_name: str, **values) -> None:
+    def _add(self, table_name: str, files: Sequence[str], **values) -> None:
         """Run ids follow the clock, but rise for a table even if the clock is set back."""
         run_id = max(time.time_ns(), self.last_run(table_name).run_id + 1)
         record = {"run_id": run_id, "site_id": self.site_id, "table_name": table_name, **values}
-        record["executed_at"] = datetime.now(UTC).isoformat()
-        (self.folder / table_name).add_text(f"{run_id:020}.json", json.dumps(record))
+        record |= {"executed_at": datetime.now(UTC).isoformat(), "file_count": len(files)}
+        run = {column: record[column] for column in _RUN}
+        lines = [record, *[run | {"file_processed": name.replace(",", _ESCAPED_COMMA)} for name in files]]
+        (self.folder / table_name).add_text(f"{run_id:020}.json", "\n".join(map(json.dumps, lines)))
 
 
 def listed_name(file_path: Column | str) -> Column:
-    """A file as the comma-separated list of a record names it."""
+    """A file as a ledger names it. It has no comma, with which the ledgers of branch sites separate several names."""
     return F.replace(file_path, F.lit(","), F.lit(_ESCAPED_COMMA))

@@ -27,8 +27,19 @@ def frame_line(emp_id, designation, start, end, salary):
 
 
 def runs(warehouse, spec):
-    records = rows_of(warehouse.ledger.records(spec.name), "run_id", "script_type", "status", "file_processed")
-    return [record[1:] for record in records]
+    records = rows_of(warehouse.ledger.records(spec.name), "run_id", "script_type", "status")
+    files = rows_of(warehouse.ledger.processed_files(spec.name), "run_id", "file_processed")
+    return [(*rest, ",".join(name for run, name in files if run == run_id)) for run_id, *rest in records]
+
+
+def test_a_load_of_many_files_is_one_record_and_a_row_per_file(warehouse):
+    ledger, names = warehouse.ledger, [f"employee/2024-01-01/é,{number}.csv" for number in range(5_000)]
+    with ledger.attempt("employee", "load_employee", "First Load", day("2024-01-01")) as attempt:
+        attempt.files = names[1:]
+    assert rows_of(ledger.records(), "status", "file_count") == [("Success", 4_999)]
+    assert ledger.processed_files().count() == 4_999
+    assert ledger.unprocessed("employee", names) == names[:1]
+    assert ledger.last_run("employee").succeeded_on(day("2024-01-01"))
 
 
 def test_employees_are_only_ever_added_and_files_are_loaded_once(warehouse, landing):
