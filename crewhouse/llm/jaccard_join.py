@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from crewhouse.llm.batches import Columns, corpus, lists, map_chunks, map_tasks, tally
 from crewhouse.llm.hashing import HashIndex, RollingHash
-from crewhouse.llm.joins import ROWS_PER_SALT, filter_by_ids, salted_join
+from crewhouse.llm.joins import filter_by_ids
 from crewhouse.llm.sampling import top_rows, uniform
 from crewhouse.llm.words import bounds_of, distinct, owners_of, places_of, spaced_words
 from crewhouse.operators.network import connected_components
+from crewhouse.operators.skew import ROWS_PER_SALT, salted_join
 from crewhouse.session import materialize
 
 SHINGLE_WORDS = 5

@@ -1,6 +1,4 @@
-"""Joins that keep texts out of shuffles and hot keys out of single tasks."""
-
-from collections.abc import Sequence
+"""Selects documents by id, where possible without shuffling their texts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +7,6 @@ from crewhouse.session import materialize
 
 BROADCAST_IDS = 4_000_000
 
-ROWS_PER_SALT = 128
-MOST_SALTS = 16_384
-MOST_HOT_KEYS = 50_000
-
 
 def filter_by_ids(docs: DataFrame, ids: DataFrame, keep: bool, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
     """The rows of `docs` whose `doc_id` is among `ids`, or with `keep=False` the others. Null equals null.
@@ -22,18 +16,3 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, keep: bool, broadcast_ids: in
     listed = materialize(ids.select(F.col("doc_id").alias("listed_id")).distinct(), "ids")
     side = F.broadcast(listed) if listed.count() <= broadcast_ids else listed
     return docs.join(side, docs["doc_id"].eqNullSafe(listed["listed_id"]), "left_semi" if keep else "left_anti")
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str, spread_by: str) -> DataFrame:
-    """Join `rows` with a `table` of one row per key, whose column `count` tells about how many rows have that key.
-
-    The rows of a frequent key are dealt out by their `spread_by` column, and its table row is repeated for each share.
-    Only the `MOST_HOT_KEYS` most frequent keys are broadcast; any other key holds too small a part to matter.
-    """
-    hot = table.where(F.col(count) > ROWS_PER_SALT).orderBy(F.desc(count), *keys).limit(MOST_HOT_KEYS)
-    shares = F.least(F.ceil(F.col(count) / ROWS_PER_SALT), F.lit(MOST_SALTS))
-    hot = F.broadcast(hot.select(*keys, shares.alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1)).cast("int")
-    dealt = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"]).drop("_salt")
