@@ -1,56 +1,63 @@
 """64-bit hashes in numpy arrays: of any stretch of a sequence, and lookups among them."""
 
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
 # An odd multiplier, which has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 
+# This many powers of the multiplier are kept, which is enough for any chunk without a very long text.
+_KEPT_POWERS = 2**19
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 class RollingHash:
     """Karp-Rabin hashes: after one pass over a sequence, any stretch of it is hashed in constant time."""
 
     def __init__(self, values: np.ndarray):
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values.view(np.uint64) * _powers(BASE, len(values)), out=self._sums[1:])
+        self._sums = np.empty(len(values) + 1, np.uint64)
+        self._sums[0] = 0
+        np.multiply(values.view(np.uint64), _powers(BASE, len(values)), out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
         self._shifts = _powers(pow(BASE, -1, 2**64), len(values) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A signed hash per stretch, equal for equal contents wherever they stand."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._shifts[starts]).view(np.int64)
+        return mix((self._sums.take(ends) - self._sums.take(starts)) * self._shifts.take(starts)).view(np.int64)
 
 
 class HashIndex:
     """Finds hashes in a fixed list of distinct ones. A directory of leading bits leaves a step or two per lookup."""
 
     def __init__(self, hashes: np.ndarray):
-        self._places = np.argsort(hashes.view(np.uint64)).astype(np.int32)
-        self._sorted = np.append(hashes.view(np.uint64)[self._places], np.uint64(2**64 - 1))
+        order = np.argsort(hashes.view(np.uint64))
+        # One more entry, which no hash exceeds, ends every search.
+        self._places = np.append(order, -1).astype(np.int32)
+        self._sorted = np.append(hashes.view(np.uint64)[order], np.uint64(2**64 - 1))
         self._bits = max(len(hashes).bit_length() + 1, 16)
 
     def __len__(self) -> int:
-        return len(self._places)
+        return len(self._places) - 1
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hash in the list, or -1."""
         wanted = hashes.view(np.uint64)
-        at = self._directory[self._leading(wanted)].astype(np.int64)
-        behind = np.flatnonzero(self._sorted[at] < wanted)
+        at = self._directory.take(self._leading(wanted)).astype(np.int64)
+        behind = np.flatnonzero(self._sorted.take(at) < wanted)
         while len(behind):
             at[behind] += 1
             behind = behind[self._sorted[at[behind]] < wanted[behind]]
-        found = np.flatnonzero((self._sorted[at] == wanted) & (at < len(self)))
-        places = np.full(len(wanted), -1)
-        places[found] = self._places[at[found]]
-        return places
+        return self._places.take(np.where(self._sorted.take(at) == wanted, at, len(self))).astype(np.int64)
 
     def _leading(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - self._bits)).view(np.int64)
@@ -62,4 +69,9 @@ class HashIndex:
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.broadcast_to(np.uint64(base), count))
+    return _kept_powers(base)[:count] if count <= _KEPT_POWERS else np.cumprod(np.full(count, base, np.uint64))
+
+
+@cache
+def _kept_powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(_KEPT_POWERS, base, np.uint64))

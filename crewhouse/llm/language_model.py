@@ -14,7 +14,7 @@ weights and the most frequent words are ever sent to the tasks.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,7 @@ LEARNING_RATE = 0.2
 PRIOR_TOKENS = 4 * WIDTH
 
 _RUNNING_SUM = np.tri(WIDTH, dtype=np.float32)
+_CACHE_LINE = 64
 _BLOCK_ROWS = 2048
 _MERGED_AT_ONCE = 64
 _UPDATES = "block int, learner int, seen binary, change binary"
@@ -133,7 +134,7 @@ class Weights:
     def __init__(self, vocabulary: Vocabulary, table: np.ndarray | float = 0.0, seen: np.ndarray | float = 0.0):
         self.vocabulary = vocabulary
         # New arrays, not copies: with the dtype object of an unpickled array, `np.add.at` takes a far slower path.
-        self.table = np.full((len(FEATURES) * FEATURE_ROWS, WIDTH), table, np.float32)
+        self.table = _aligned_rows(len(FEATURES) * FEATURE_ROWS, table)
         self.seen = np.full(len(self.table), seen, np.float64)
         # The unigram distribution of each softmax: one per class over its members, and last the one over the classes.
         masses = vocabulary.masses.reshape(WIDTH, WIDTH)
@@ -143,11 +144,12 @@ class Weights:
 
     def log_probabilities(self, members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each token's member, given the tokens before it in its text."""
-        result = np.zeros(len(members))
-        for batch, rows, softmax, outcome in _decisions(members, bounds):
-            odds = self._odds(rows, softmax)
-            result[batch] += np.log10(odds[np.arange(len(odds)), outcome] / np.einsum("ij->i", odds))
-        return result
+        result, firsts = np.ones(len(members)), np.arange(BATCH_TOKENS) * WIDTH
+        batches = [slice(first, first + BATCH_TOKENS) for first in range(0, len(members), BATCH_TOKENS)]
+        for batch, rows, softmax, outcome in _decisions(members, bounds, batches):
+            odds = self._with_unigrams(self._gathered(self._factors, rows, np.multiply), softmax)
+            result[batch] *= odds.take(firsts[: len(odds)] + outcome) / (odds @ _RUNNING_SUM[-1])
+        return np.log10(result)
 
     def learn(self, members: np.ndarray, bounds: np.ndarray) -> None:
         """Follow the gradient of the log likelihood, in smaller steps for common outcomes and much seen features.
@@ -156,14 +158,20 @@ class Weights:
         estimate of the latter, so that a token moves two weights per row instead of all.
         """
         chance = np.random.default_rng(len(members))
-        for _, rows, softmax, outcome in _decisions(members, bounds):
-            running = _RUNNING_SUM @ self._odds(rows, softmax).T
-            drawn = (running[:-1] < running[-1] * chance.random(len(outcome), np.float32)).sum(axis=0, dtype=np.int8)
+        # A mini-batch takes every n-th token, so that no single text fills it.
+        stride = math.ceil(len(members) / BATCH_TOKENS)
+        batches = [slice(first, None, stride) for first in range(stride)]
+        for _, rows, softmax, outcome in _decisions(members, bounds, batches):
+            logits = self._gathered(self.table, rows, np.add)
+            odds = self._with_unigrams(np.exp(logits.clip(-20, 20, out=logits), out=logits), softmax)
+            running = np.matmul(_RUNNING_SUM, odds.T, out=self._buffers[1, : len(odds)].reshape(WIDTH, -1))
+            passed = running[:-1] < running[-1] * chance.random(len(outcome), np.float32)
+            drawn = passed.view(np.int8).sum(axis=0, dtype=np.int8).astype(np.int64)
             np.add.at(self.seen, rows.ravel(), 1.0)
-            decays = 1 / np.sqrt(self.seen.take(rows).astype(np.float32) + PRIOR_TOKENS)
-            for sign, column in ((1, outcome), (-1, drawn)):
-                steps = decays * (sign * self._rates.take(softmax * WIDTH + column))
-                np.add.at(self.table.ravel(), (rows * WIDTH + column).ravel(), steps.ravel())
+            inertia, cells = np.sqrt(self.seen.take(rows).astype(np.float32) + PRIOR_TOKENS), rows * WIDTH
+            for move, column in ((np.add, outcome), (np.subtract, drawn)):
+                steps = self._rates.take(softmax * WIDTH + column) / inertia
+                move.at(self.table.ravel(), (cells + column).ravel(), steps.ravel())
 
     def updated(self, updates: pa.Table) -> "Weights":
         result = Weights(self.vocabulary, self.table, self.seen)
@@ -174,26 +182,48 @@ class Weights:
             result.table[block] += change
         return result
 
-    def _odds(self, rows: np.ndarray, softmax: np.ndarray) -> np.ndarray:
-        """The softmaxes before they are normalised. Working in place keeps a batch in the cache."""
-        odds = self.table.take(rows[0], axis=0)
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """The finished weights as factors of the odds, so that scoring needs no exponential for each token."""
+        return _aligned_rows(len(self.table), np.exp(self.table.clip(-10, 10)))
+
+    @cached_property
+    def _buffers(self) -> np.ndarray:
+        """Room for two rows per token of a batch. Every batch uses the same, which so stays in the cache."""
+        return _aligned_rows(2 * BATCH_TOKENS, 0.0).reshape(2, BATCH_TOKENS, WIDTH)
+
+    def _gathered(self, table: np.ndarray, rows: np.ndarray, combine: np.ufunc) -> np.ndarray:
+        """For each token, the rows of all its features combined into one."""
+        result, part = self._buffers[:, : rows.shape[1]]
+        table.take(rows[0], axis=0, out=result, mode="clip")
         for row in rows[1:]:
-            odds += self.table.take(row, axis=0)
-        np.exp(odds.clip(-20, 20, out=odds), out=odds)
-        odds *= self._unigrams.take(softmax, axis=0)
-        return odds
+            combine(result, table.take(row, axis=0, out=part, mode="clip"), out=result)
+        return result
+
+    def _with_unigrams(self, odds: np.ndarray, softmax: np.ndarray) -> np.ndarray:
+        return np.multiply(odds, self._unigrams.take(softmax, axis=0), out=odds)
+
+
+def _aligned_rows(count: int, values: np.ndarray | float) -> np.ndarray:
+    """Rows of `WIDTH` weights that start at a cache line, so that reading one fetches two lines and not three."""
+    room = np.empty(count * WIDTH + _CACHE_LINE, np.float32)
+    rows = room[-room.ctypes.data % _CACHE_LINE // room.itemsize :][: count * WIDTH].reshape(count, WIDTH)
+    rows[:] = values
+    return rows
 
 
-def _decisions(members: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-    """Per mini-batch, for the class and then for the member: the features' rows, the softmax and its outcome."""
+def _decisions(members: np.ndarray, bounds: np.ndarray, batches: list[slice]) -> Iterator[tuple]:
+    """Per batch of tokens, for the class and then for the member: the features' rows, the softmax and its outcome."""
     features = _features(members, bounds)
     tables = np.arange(len(FEATURES))[:, None] * FEATURE_ROWS
-    # A mini-batch takes every n-th token, so that no single text fills it.
-    batches = math.ceil(len(members) / BATCH_TOKENS)
-    for batch in (slice(first, None, batches) for first in range(batches)):
-        hashes, classes = features[:, batch].astype(np.int64), members[batch] // WIDTH
-        for softmax, outcome in ((np.int64(WIDTH), classes), (classes, members[batch] - classes * WIDTH)):
-            yield batch, tables + ((hashes + softmax) & (FEATURE_ROWS - 1)), softmax, outcome
+    for batch in batches:
+        hashes, own = features[:, batch].astype(np.int64), np.ascontiguousarray(members[batch])
+        classes = own // WIDTH
+        for softmax, outcome in ((np.int64(WIDTH), classes), (classes, own & (WIDTH - 1))):
+            rows = hashes + softmax
+            rows &= FEATURE_ROWS - 1
+            rows += tables
+            yield batch, rows, softmax, outcome
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
