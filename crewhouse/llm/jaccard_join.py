@@ -10,13 +10,13 @@
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewhouse.llm.batches import Columns, corpus, lists, map_chunks, map_tasks, tally
@@ -40,6 +40,8 @@ BLOCK_SHINGLES = 2**18
 BLOCK_SETS = 256
 
 _MATRIX_CELLS = 2**22
+# In a binary tree, a block meets itself, its parent and two children.
+_NEIGHBOURS = 4
 
 
 def similar_documents(
@@ -54,36 +56,28 @@ def similar_documents(
     A null or wordless text links with nothing. A repeated row is a copy like any other, and rows without an id are
     left out. A text of any length is used whole.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingles need a word or more, and the similarity must be from 1 to 100 percent")
-    texts = corpus(docs).where(F.col("doc_id").isNotNull())
-    sketch = partial(_sketch, shingle_words, min_percent, _frequent_shingles(texts, shingle_words))
-    schema = "doc_id bigint, size int, set_id binary, group_id bigint, prefix array<bigint>"
-    sketches = materialize(map_chunks(texts, sketch, schema), "prefixes")
-    equal_sets = sketches.groupBy("set_id", "size", "group_id")
-    sets = materialize(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "sets")
-
-    candidates = materialize(sets.join(_filter_groups(sketches, min_percent), "group_id"), "candidates")
-    needed = filter_by_ids(texts, candidates.select(F.col("node").alias("doc_id")), keep=True)
-    contents = map_chunks(needed, partial(_contents, shingle_words), "set_id binary, shingles array<bigint>")
-    cells = _block_pairs(candidates, block_sets).join(contents.dropDuplicates(["set_id"]), "set_id")
-    linked = cells.groupBy("first_block", "second_block").applyInArrow(
-        lambda cell: _verify(cell, min_percent), "set_id binary, node bigint, root bigint, links bigint"
-    )
-    linked = materialize(linked, "linked")
-
-    forest = linked.where("node > root").selectExpr("node AS high", "root AS low").distinct()
-    components = connected_components(materialize(forest, "forest")).toDF("node", "lowest")
+    join = _PrefixJoin(docs, shingle_words, min_percent)
+    linked = join.verify(_in_blocks(join.candidates, block_sets), _every_block)
     links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
-    outcomes = sets.join(components, "node", "left").join(links, "set_id", "left")
-    outcomes = outcomes.selectExpr("set_id", "copies", "nvl(lowest, node) AS lowest", "nvl(links, 0) AS links")
-    rows = sketches.select("doc_id", "size", "set_id")
-    return salted_join(rows, materialize(outcomes, "outcomes"), ["set_id"], "copies", "doc_id").selectExpr(
-        "doc_id",
-        "bigint(size) AS n_shingles",
-        "if(size = 0, doc_id, lowest) AS component_id",
-        "if(size = 0, 0, copies - 1 + links) AS n_links",
-    )
+    outcomes = join.sets.join(_components(linked), "node", "left").join(links, "set_id", "left")
+    return join.per_document(outcomes, "if(size = 0, 0, copies - 1 + nvl(links, 0)) AS n_links")
+
+
+def document_components(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """The rows of `similar_documents` without `n_links`, at a cost that is linear in a dense cluster of near copies.
+
+    Counting links means verifying every pair of a cluster's blocks, but components need no link between sets that are
+    connected already. So the blocks of crowded families first meet only their neighbours in a tree, which connects most
+    of a cluster. Then all candidates are verified, except those that lie within one such cluster.
+    """
+    join = _PrefixJoin(docs, shingle_words, min_percent)
+    crowded = _in_blocks(join.candidates, block_sets).where(F.greatest("blocks", "partner_blocks") > _NEIGHBOURS)
+    clusters = _components(join.verify(crowded, _neighbouring_blocks))
+    linked = join.verify(_in_blocks(_outside_clusters(join.candidates, clusters), block_sets), _every_block)
+    components = _components(linked.select("node", "root").unionByName(clusters))
+    return join.per_document(join.sets.join(components, "node", "left"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -91,10 +85,55 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_pe
 
     Ids decide, so rows that repeat such an id stay together, as do rows without an id or without words.
     """
-    copies = similar_documents(docs, shingle_words, min_percent).where("doc_id != component_id")
+    copies = document_components(docs, shingle_words, min_percent).where("doc_id != component_id")
     return filter_by_ids(docs, copies, keep=False)
 
 
+class _PrefixJoin:
+    """A corpus reduced to its distinct `sets`, and to the `candidates` among them with each partner family.
+
+    A set's `node` is the lowest id of the documents that have it.
+    """
+
+    def __init__(self, docs: DataFrame, shingle_words: int, min_percent: int):
+        if shingle_words < 1 or not 0 < min_percent <= 100:
+            raise ValueError("shingles need a word or more, and the similarity must be from 1 to 100 percent")
+        self._shingle_words, self._min_percent = shingle_words, min_percent
+        self._texts = corpus(docs).where(F.col("doc_id").isNotNull())
+        sketch = partial(_sketch, shingle_words, min_percent, _frequent_shingles(self._texts, shingle_words))
+        schema = "doc_id bigint, size int, set_id binary, group_id bigint, prefix array<bigint>"
+        self._sketches = materialize(map_chunks(self._texts, sketch, schema), "prefixes")
+        equal_sets = self._sketches.groupBy("set_id", "size", "group_id")
+        self.sets = materialize(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "sets")
+        partners = _filter_groups(self._sketches, min_percent)
+        self.candidates = materialize(self.sets.join(partners, "group_id"), "candidates")
+
+    def verify(self, blocked: DataFrame, meets: Callable[[Column, Column], Column]) -> DataFrame:
+        """Compare each block with those of its partners that it `meets`. Only the texts in them are shingled again."""
+        needed = filter_by_ids(self._texts, blocked.select(F.col("node").alias("doc_id")), keep=True)
+        contents = map_chunks(needed, partial(_contents, self._shingle_words), "set_id binary, shingles array<bigint>")
+        cells = _block_pairs(blocked, meets).join(contents.dropDuplicates(["set_id"]), "set_id")
+        min_percent = self._min_percent
+        linked = cells.groupBy("first_block", "second_block").applyInArrow(
+            lambda cell: _verify(cell, min_percent), "set_id binary, node bigint, root bigint, links bigint"
+        )
+        return materialize(linked, "linked")
+
+    def per_document(self, outcomes: DataFrame, *extras: str) -> DataFrame:
+        """Hand each set's outcome, with the `root` of its component if it has links, to all of its documents."""
+        rows = self._sketches.select("doc_id", "size", "set_id")
+        outcomes = materialize(outcomes.drop("size", "group_id"), "outcomes")
+        return salted_join(rows, outcomes, ["set_id"], "copies", "doc_id").selectExpr(
+            "doc_id", "bigint(size) AS n_shingles", "if(size = 0, doc_id, nvl(root, node)) AS component_id", *extras
+        )
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    """Each linked `node` with the lowest `root` that it reaches."""
+    forest = linked.where("node > root").selectExpr("node AS high", "root AS low").distinct()
+    return connected_components(materialize(forest, "forest")).toDF("node", "root")
+
+
 def _frequent_shingles(texts: DataFrame, shingle_words: int) -> HashIndex:
     """The shingles that most often recur within a task's share of the corpus, the most frequent one last."""
 
@@ -145,17 +184,48 @@ def _filter_groups(sketches: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _block_pairs(candidates: DataFrame, block_sets: int) -> DataFrame:
-    """Cut the families into blocks, and send each set to the meeting of its block with every block of a partner."""
+def _outside_clusters(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Make the largest cluster in each family, its core, a family of its own that is no partner for that cluster.
+
+    Sets of different clusters, or of none, still meet, so every link that could unite two components is verified.
+    """
+    placed, root = candidates.join(clusters, "node", "left"), F.col("root")
+    largest = F.max(F.when(root.isNotNull(), F.struct("count", "root")))["root"]
+    cores = placed.groupBy("family", "root").count().groupBy("family").agg(largest, F.sum("count"))
+    cores = materialize(cores.toDF("family", "core", "rows"), "cores")
+    placed = salted_join(placed, cores, ["family"], "rows", "set_id").drop("rows")
+    placed = salted_join(placed, cores.toDF("partner", "partner_core", "rows"), ["partner"], "rows", "set_id")
+    family = F.when(root == F.col("core"), F.xxhash64("family")).otherwise(F.col("family"))
+    other_core = F.col("partner_core").isNotNull() & ~root.eqNullSafe(F.col("partner_core"))
+    partners = F.array_compact(F.array("partner", F.when(other_core, F.xxhash64("partner"))))
+    regrouped = family.alias("family"), F.explode(partners).alias("partner")
+    return materialize(placed.select("set_id", "size", "node", "copies", *regrouped), "candidates")
+
+
+def _in_blocks(candidates: DataFrame, block_sets: int) -> DataFrame:
+    """Add how many `blocks` each candidate's family is cut into, and its partner."""
     load = F.greatest(F.col("size"), F.lit(BLOCK_SHINGLES // block_sets))
     members = candidates.groupBy("family", "set_id", "size").count()
     sizes = members.groupBy("family").agg(F.ceil(F.sum(load) / BLOCK_SHINGLES), F.sum("count"))
     sizes = materialize(sizes.toDF("family", "blocks", "rows"), "families")
     sized = salted_join(candidates, sizes, ["family"], "rows", "set_id").drop("rows")
-    sized = salted_join(sized, sizes.toDF("partner", "partner_blocks", "rows"), ["partner"], "rows", "set_id")
+    return salted_join(sized, sizes.toDF("partner", "partner_blocks", "rows"), ["partner"], "rows", "set_id")
+
+
+def _every_block(own: Column, blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def _neighbouring_blocks(own: Column, blocks: Column) -> Column:
+    neighbours = F.array_distinct(F.array(own, F.shiftright(own, 1), 2 * own, 2 * own + 1))
+    return F.filter(neighbours, lambda block: block < blocks)
+
+
+def _block_pairs(blocked: DataFrame, meets: Callable[[Column, Column], Column]) -> DataFrame:
+    """Send each set to the meetings of its block with those blocks of a partner that `meets` names."""
     own = F.struct("family", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
     other = F.struct(F.col("partner").alias("family"), "block")
-    return sized.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1))).select(
+    return blocked.withColumn("block", F.explode(meets(own["block"], F.col("partner_blocks")))).select(
         "set_id",
         "node",
         "copies",

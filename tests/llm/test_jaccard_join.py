@@ -4,7 +4,8 @@ import random
 import duckdb
 import pytest
 
-from crewhouse.llm.jaccard_join import drop_near_copies, similar_documents
+from crewhouse.llm import jaccard_join
+from crewhouse.llm.jaccard_join import document_components, drop_near_copies, similar_documents
 from crewhouse.llm.queries import near_copy_components
 from crewhouse.llm.queries_sql import NEAR_COPY_COMPONENTS
 from tests.llm.support import documents, odd_rows, split, words
@@ -54,6 +55,27 @@ def test_links_and_components_equal_brute_force(spark, width, percent, block_set
     assert rows_of(found) == brute_force(rows, width, percent)
 
 
+def test_components_alone_equal_brute_force(spark):
+    rows = tangled_corpus()
+    found = document_components(documents(spark, rows), 4, 85, block_sets=2)
+    assert rows_of(found) == [row[:3] for row in brute_force(rows, 4, 85)]
+
+
+def test_components_of_a_large_cluster_send_each_set_to_a_few_blocks_only(spark, monkeypatch):
+    base, sent, block_pairs = " ".join(words(random.Random(2), 200)), [], jaccard_join._block_pairs
+
+    def counted(*arguments):
+        pairs = block_pairs(*arguments)
+        sent.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_block_pairs", counted)
+    docs = documents(spark, [(number, f"{base} ending{number}") for number in range(1_600)])
+    assert rows_of(document_components(docs, block_sets=16), "component_id") == [(0,)] * 1_600
+    # Verifying all pairs would send each set to a hundred blocks.
+    assert sum(sent) < 5 * 1_600
+
+
 def test_a_tie_links_and_the_lowest_id_stays(spark):
     text = [f"w{number}" for number in range(24)]
     # Twenty shingles, the first sixteen of them, and the last fifteen.
@@ -66,6 +88,7 @@ def test_a_tie_links_and_the_lowest_id_stays(spark):
 
 def test_empty_table(spark):
     assert rows_of(similar_documents(documents(spark, []))) == []
+    assert rows_of(document_components(documents(spark, []))) == []
 
 
 def test_query_equals_sql(spark):
