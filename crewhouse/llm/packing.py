@@ -21,6 +21,8 @@ from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 from crewhouse.llm.batches import Columns, corpus, map_chunks
+from crewhouse.llm.repeats import number_repeats
+from crewhouse.operators.skew import MOST_HOT_KEYS
 from crewhouse.session import materialize
 
 WINDOW = 1024
@@ -51,7 +53,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GRO
     """Add to each piece its `sequence_id` and its `offset` there, replacing any columns of those names.
 
     The longest piece goes first, into the open sequence with the least room that holds it. Pieces of equal length go in
-    the order of `doc_id` and `start`, so the result does not depend on the partitioning. No pieces give no rows.
+    the order of `doc_id` and `start`, so the places do not depend on the partitioning. Pieces that are equal in all
+    three, as those of repeated rows or null ids may be, take their places in any order. No pieces give no rows.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(math.ceil(pieces.count() / group_pieces), 1)
@@ -64,8 +67,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GRO
         return placed.append_column("offset", pa.array(offsets))
 
     schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start", "length"), groups))
-    return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
+    return _dealt(pieces, groups, group_pieces).groupBy("sequence_id").applyInArrow(pack, schema)
 
 
 def build_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = END_ID) -> DataFrame:
@@ -98,6 +100,15 @@ def best_fit(lengths: list[int], window: int) -> Iterator[tuple[int, int]]:
         yield sequence, window - room
 
 
+def _dealt(pieces: DataFrame, groups: int, group_pieces: int) -> DataFrame:
+    """Add each piece's group as `sequence_id`. Equal pieces that would crowd a group go to all groups in turn."""
+    keyed = pieces.select(F.xxhash64("doc_id", "start", "length").alias("key"), F.struct("*").alias("piece"))
+    crowding = keyed.groupBy("key").count().where(F.col("count") > max(group_pieces // 16, 1))
+    heavy = materialize(crowding.orderBy(F.desc("count"), "key").limit(MOST_HOT_KEYS).select("key"), "heavy")
+    group = (F.pmod("key", groups) + F.col("repeat")) % groups
+    return number_repeats(keyed, heavy).select("piece.*", group.alias("sequence_id"))
+
+
 class _OpenSequences:
     """A segment tree over remaining room. Each node counts the open sequences whose room lies in its range."""
 

@@ -3,7 +3,7 @@
 A document's key is a hash of its text, so every shard is a fair mix of the corpus and equal texts lie side by side.
 Quantiles of a size-weighted sample cut the keys into many more ranges than shards. The ranges are then weighed exactly,
 overfull ones are subdivided by document id, and each shard takes a run of consecutive ranges. No task ever holds more
-than one range's rows together, even if a single text fills many shards.
+than one range's rows together, even if a single text, or a single repeated row, fills many shards.
 """
 
 import math
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewhouse.llm.repeats import number_repeats
 from crewhouse.llm.sampling import top_rows, uniform
 from crewhouse.session import materialize
 
@@ -32,8 +33,9 @@ def assign_shards(docs: DataFrame, shards: int, carry: Column) -> DataFrame:
 
     The size is the text's UTF-8 bytes, none for null, plus `RECORD_BYTES`. A shard misses the mean size by no more than
     one range, which is about a hundredth of it or else one very long document. Equal texts share a shard unless they
-    overfill their range. They are ordered by id, with a null first; rows equal in both take consecutive slots. The
-    result does not depend on the partitioning. An empty table gives no rows, and a small one leaves shards empty.
+    overfill their range. They are ordered by id, with a null first. Rows equal in both take consecutive slots, unless
+    they outweigh a range by themselves; then they are dealt over its parts in turn. The places do not depend on the
+    partitioning. An empty table gives no rows, and a small one leaves shards empty.
     """
     if not 0 < shards <= MOST_RANGES:
         raise ValueError(f"the number of shards must be from 1 to {MOST_RANGES}")
@@ -48,10 +50,18 @@ def assign_shards(docs: DataFrame, shards: int, carry: Column) -> DataFrame:
     fill = keys.groupBy(in_range.alias("range")).agg((F.sum("size") / total * ranges).alias("fill"))
     overfull = materialize(fill.where(F.col("fill") > OVERFULL).selectExpr("range", "ceil(fill) AS parts"), "overfull")
 
+    def ranged(records: DataFrame) -> DataFrame:
+        hashed = records.withColumns({"range": in_range, "record": F.xxhash64("doc_id", "key")})
+        return hashed.join(F.broadcast(overfull), "range", "left")
+
+    # Each of these records outweighs a range, so there are fewer of them than ranges.
+    repeats = ranged(keys).where("parts > 1").groupBy("record", "size").count().where("count > 1")
+    heavy = materialize(repeats.where(F.col("count") * F.col("size") > total / ranges).select("record"), "heavy")
+
     def placed(records: DataFrame) -> DataFrame:
-        part = F.pmod(F.xxhash64("doc_id", "key"), F.coalesce("parts", F.lit(1)))
-        ranged = records.withColumn("range", in_range)
-        return ranged.join(F.broadcast(overfull), "range", "left").withColumn("part", part)
+        parts = F.coalesce("parts", F.lit(1))
+        part = (F.pmod("record", parts) + F.col("repeat")) % parts
+        return number_repeats(ranged(records), heavy).withColumn("part", part)
 
     layout = _layout(placed(keys), shards, total)
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range", "part").orderBy("key", "doc_id")) - 1

@@ -14,8 +14,8 @@ SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu än ço".split()
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "bad carried count coverage host ids item_id key label length links listed_id node offset part path range row rows "
-    "score sequence_id set_id shape shard size slot spans start template word _salt _salts"
+    "bad carried count coverage host ids item_id key label length links listed_id node offset part path piece range "
+    "record repeat row rows score sequence_id set_id shape shard size slot spans start template word _salt _salts"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

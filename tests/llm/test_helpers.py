@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewhouse.llm.batches import tally
 from crewhouse.llm.hashing import HashIndex
 from crewhouse.llm.joins import filter_by_ids
+from crewhouse.llm.repeats import number_repeats
 from crewhouse.llm.sampling import labelled_sample, top_rows, uniform
 from crewhouse.llm.words import plain_words, spaced_words
 from crewhouse.operators.skew import salted_join
@@ -63,6 +64,12 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     assert sum(tasks) == 30_000 and max(tasks) < 7_000
 
 
+def test_only_the_repeats_of_heavy_keys_are_numbered(spark):
+    rows = spark.range(900, numPartitions=7).selectExpr("id % 3 AS key")
+    numbered = number_repeats(rows, spark.range(2).toDF("key"))
+    assert rows_of(numbered, "key", "repeat") == [(key, n if key < 2 else 0) for key in range(3) for n in range(300)]
+
+
 @pytest.mark.parametrize("count", [1, 100, 9_000])
 def test_top_rows_are_those_of_a_full_sort(spark, count):
     rows, priority = spark.range(5_000), F.col("id") % 3 + uniform("id")

@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crewhouse.llm.packing import ID_TYPE, best_fit, build_sequences, cut_pieces, pack_pieces
 from crewhouse.llm.queries import tokenizer_file
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, prose, with_clashes
 from tests.support import rows_of
 
 
@@ -65,5 +66,18 @@ def test_sequences_give_back_every_document_with_little_padding(spark):
     assert rows_of(pack_pieces(packed.repartition(5), window=128, group_pieces=1000)) == rows_of(packed)
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "-1"])
+def test_groups_stay_small_although_a_third_of_the_pieces_are_equal(spark, hot_id):
+    doc_id, length = f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "if(id % 3 = 0, 9, id % 61 + 1) AS length"
+    pieces = with_clashes(spark.range(6_000).selectExpr("id", doc_id, "0L AS start", length))
+    packed = pack_pieces(pieces, window=64, group_pieces=500)
+    assert packed.columns == [*pieces.drop("sequence_id", "offset").columns, "sequence_id", "offset"]
+    assert rows_of(packed, "id") == [(number,) for number in range(6_000)]
+    # The remainder of a sequence's id names the group that it was packed in.
+    assert max(count for _, count in packed.groupBy(F.col("sequence_id") % 12).count().collect()) < 600
+    again, place = pack_pieces(pieces.repartition(5), window=64, group_pieces=500), ("sequence_id", "offset", "doc_id")
+    assert rows_of(again, *place) == rows_of(packed, *place)
+
+
 def test_empty_table(spark):
     assert rows_of(build_sequences(pack_pieces(cut_pieces(documents(spark, []), tokenizer_file())))) == []

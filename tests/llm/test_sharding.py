@@ -33,6 +33,17 @@ def test_shards_are_even_although_one_text_holds_a_third_of_the_rows(spark):
     assert "Python" not in plan_of(assigned)
 
 
+@pytest.mark.parametrize("hot_id", [None, -1])
+def test_shards_are_even_although_one_repeated_row_is_a_third_of_all(spark, hot_id):
+    rows = [(hot_id, "hot" * 20) if n % 3 == 0 else (n, f"{n} " * 10) for n in range(12_000)]
+    found = rows_of(assign_shards(documents(spark, rows), 8, F.col("text")))
+    assert Counter((doc_id, text) for doc_id, *_, text in found) == Counter(rows)
+    by_shard = [[(slot, size) for _, size, own, slot, _ in found if own == shard] for shard in range(8)]
+    sizes = [sum(size for _, size in own) for own in by_shard]
+    assert max(sizes) < 1.03 * min(sizes)
+    assert all(sorted(slot for slot, _ in own) == list(range(len(own))) for own in by_shard)
+
+
 def test_written_shards_hold_every_odd_row_in_slot_order(spark, tmp_path):
     rows = [*odd_rows(0), (None, "no id")]
     write_shards(documents(spark, rows), 3, str(tmp_path / "shards"))
