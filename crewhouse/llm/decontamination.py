@@ -6,6 +6,8 @@ document whose seeds could cover enough of an item is tiled against it.
 
 import itertools
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -90,13 +92,7 @@ def greedy_tiles(document: np.ndarray, item: np.ndarray, min_tile: int) -> list[
                 too_long = middle
         if length < min_tile:
             return tiles
-        starts, hashes = in_document.windows(length)
-        for item_start, wanted in zip(*in_item.windows(length)):
-            if in_item.is_free(item_start, length):
-                start = next((at for at in starts[hashes == wanted] if in_document.is_free(at, length)), None)
-                if start is not None:
-                    in_document.marked[start : start + length] = in_item.marked[item_start : item_start + length] = True
-                    tiles.append((int(start), int(item_start), length))
+        tiles += _mark_tiles(in_document, in_item, length)
         longest = min(length - 1, int((~in_item.marked).sum()))
 
 
@@ -114,7 +110,24 @@ class _Unmarked:
         return starts, self._hash.of(starts, starts + length)
 
     def is_free(self, start: int, length: int) -> bool:
-        return not self.marked[start : start + length].any()
+        """Whether a window is still unmarked. No tile so far is shorter, so one that overlaps it covers an end."""
+        return not (self.marked[start] or self.marked[start + length - 1])
+
+
+def _mark_tiles(in_document: _Unmarked, in_item: _Unmarked, length: int) -> Iterator[tuple[int, int, int]]:
+    """Mark all tiles of one length. Marks never go away, so each matching window is looked at only once."""
+    (starts, hashes), (item_starts, item_hashes) = in_document.windows(length), in_item.windows(length)
+    matching, item_matching = np.isin(hashes, item_hashes), np.isin(item_hashes, hashes)
+    places = defaultdict(list)
+    for start, window in zip(starts[matching].tolist(), hashes[matching].tolist()):
+        places[window].append(start)
+    untried = {window: iter(own) for window, own in places.items()}
+    for item_start, window in zip(item_starts[item_matching].tolist(), item_hashes[item_matching].tolist()):
+        if in_item.is_free(item_start, length):
+            start = next((at for at in untried[window] if in_document.is_free(at, length)), None)
+            if start is not None:
+                in_document.marked[start : start + length] = in_item.marked[item_start : item_start + length] = True
+                yield start, item_start, length
 
 
 class _Items:

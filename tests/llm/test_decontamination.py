@@ -38,6 +38,11 @@ def test_tiles_equal_the_plain_greedy_search(document, item, min_tile):
     assert greedy_tiles(*hashed, min_tile) == tiles_by_hand(document, item, min_tile)
 
 
+def test_very_long_repetitive_texts_are_tiled_whole():
+    document, item = (mix(np.tile(np.array([1, 2, 3, 4, gap], np.uint64), 40_000)) for gap in (5, 6))
+    assert greedy_tiles(document, item, 4) == [(start, start, 4) for start in range(0, 200_000, 5)]
+
+
 @pytest.mark.parametrize("block_bytes", [100, 10_000])
 def test_the_seed_join_misses_no_match(spark, block_bytes):
     rng = random.Random(2)
