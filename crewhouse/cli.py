@@ -204,7 +204,7 @@ def recount_strikes(spark: SparkSession, args: Namespace) -> None:
 def reconcile_salaries(spark: SparkSession, args: Namespace) -> None:
     """Take the morning snapshot and merge the day's salary updates into the pay table."""
     warehouse = _warehouse(spark, args)
-    pay.reconcile_salaries(warehouse, warehouse.read(tables.STRIKE_QUEUE), args.run_date)
+    strikes.reconcile_with_queue(warehouse, args.run_date)
     pay.copy_pay(warehouse, _jdbc(args))
 
 

@@ -118,6 +118,11 @@ def take_snapshot(warehouse: Warehouse, queue: DataFrame, as_of: datetime) -> No
     snapshot.replace(rows, marks=taken)
 
 
+def has_updates_of(warehouse: Warehouse, run_date: date) -> bool:
+    """Whether the ledger shows that the salary updates of a run date were handed over successfully."""
+    return warehouse.ledger.last_run(tables.SALARY_UPDATE.name).succeeded_on(run_date)
+
+
 def reconcile_salaries(warehouse: Warehouse, queue: DataFrame, run_date: date) -> None:
     """Take the morning snapshot, catch up with the strike queue, and merge the day's salary updates into the pay table.
 
@@ -125,7 +130,7 @@ def reconcile_salaries(warehouse: Warehouse, queue: DataFrame, run_date: date) -
     """
     with warehouse.job(tables.PAY, "reconcile_salaries", run_date, INCREMENTAL) as pay:
         take_snapshot(warehouse, queue, datetime.combine(run_date, SNAPSHOT_TIME))
-        if not warehouse.ledger.last_run(tables.SALARY_UPDATE.name).succeeded_on(run_date):
+        if not has_updates_of(warehouse, run_date):
             raise NotReady(f"the salary updates of {run_date} have not been handed over")
         claim, snapshot = _claim_strikes(warehouse, queue, pay), warehouse.read(tables.SALARY_SNAPSHOT)
         updates = warehouse.read(tables.SALARY_UPDATE)

@@ -10,7 +10,7 @@ from crewhouse.errors import NotReady
 from crewhouse.operators.lexicon import Lexicon
 from crewhouse.operators.salaries import pay_at_counts
 from crewhouse.operators.strikes import Cooldown, advance_standings, opening_strikes, queued_strikes
-from crewhouse.plans.pay import consume_strikes, copy_pay, derived_from, started_pay
+from crewhouse.plans.pay import consume_strikes, copy_pay, derived_from, has_updates_of, reconcile_salaries, started_pay
 from crewhouse.streaming.monitor import newly_flagged
 from crewhouse.streaming.reader import CATCH_UP, Reader, follow
 from crewhouse.warehouse import JdbcDatabase, Warehouse, tables
@@ -28,6 +28,20 @@ def consume_queue(warehouse: Warehouse, reader: Reader = CATCH_UP, database: Jdb
     follow(warehouse, "consume_queue", queue, reader, handle, partial(copy_pay, warehouse, database))
 
 
+def reconcile_with_queue(warehouse: Warehouse, run_date: date) -> None:
+    """Run `reconcile_salaries` on the warehouse's own queue, of which only the files that are new are read.
+
+    The consumer catches up first, which the snapshot allows for. It must not while the day's updates are missing, as a
+    job that has to wait changes no pay, nor if the monitor sets pay itself and the queue has stopped growing.
+    """
+    waiting = warehouse.read(tables.STRIKE_QUEUE)
+    uses_queue = warehouse.inspect(tables.PAY).mark("history") != tables.STREAMED_STRIKES.name
+    if uses_queue and has_updates_of(warehouse, run_date):
+        consume_queue(warehouse)
+        waiting = waiting.limit(0)
+    reconcile_salaries(warehouse, waiting, run_date)
+
+
 def track_strikes(
     warehouse: Warehouse,
     queue: DataFrame,

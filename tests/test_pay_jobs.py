@@ -1,5 +1,7 @@
 """The jobs that change the pay table. None of them may count a strike, a sweep or an update twice."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -164,3 +166,33 @@ def test_queue_waits_for_the_pay_table_and_is_then_read_only_once(spark, warehou
     streams.consume_queue(warehouse)
     assert batches == [3, 1]
     assert rows_of(warehouse.read(tables.PAY)) == [pay_row(1, 1000, 4)]
+
+
+@pytest.mark.parametrize("recounted", [False, True])
+def test_salary_merge_reads_no_queue_file_that_has_been_consumed(spark, warehouse, recounted):
+    store_pay(warehouse, pay_row(1, 1000))
+    queue = queue_of(spark, (1, "2024-10-01T05:00"), (1, "2024-10-01T06:00"), (1, "2024-10-01T08:00"))
+    stored = warehouse.table(tables.STRIKE_QUEUE)
+    stored.append(queue.where("strike_id = 0"))
+    streams.consume_queue(warehouse)
+    if recounted:
+        pay.recount_strikes(warehouse, stored.read(), RUN_DATE, Cooldown.MONTHLY)
+    # The consumed files are damaged on purpose, so that reading one again fails.
+    for file in Path(stored.folder.path).rglob("*.parquet"):
+        file.write_text("not Parquet")
+    stored.append(queue.where("strike_id > 0"))
+
+    hand_over(warehouse, RUN_DATE, {1: 1620})
+    for _ in range(2):
+        streams.reconcile_with_queue(warehouse, RUN_DATE)
+    assert rows_of(warehouse.read(tables.SALARY_SNAPSHOT), "active_salary", "strike_cnt") == [(810, 2)]
+    assert rows_of(warehouse.read(tables.PAY)) == [pay_row(1, 2000, 3, "Lead")]
+
+
+def test_salary_merge_consumes_nothing_while_it_waits(spark, warehouse):
+    store_pay(warehouse, pay_row(1, 1000))
+    warehouse.table(tables.STRIKE_QUEUE).append(queue_of(spark, (1, "2024-09-30")))
+    with pytest.raises(NotReady):
+        streams.reconcile_with_queue(warehouse, RUN_DATE)
+    assert rows_of(warehouse.read(tables.PAY)) == [pay_row(1, 1000)]
+    assert rows_of(warehouse.read(tables.SALARY_SNAPSHOT), "strike_cnt") == [(1,)]
