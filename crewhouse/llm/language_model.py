@@ -1,40 +1,42 @@
 """A hashed maximum-entropy language model (Mikolov et al., ASRU 2011) with a class-factored softmax.
 
-    P(word | history) = P(class | history) * P(member | class, history) * P(word | member)
+    P(word | history) = P(class | history) * P(subclass | class, history) * ... * P(word | last subclass, history)
 
-The first two factors are softmaxes over the summed weights of the history's n-gram and skip features, which are hashed
-into tables of fixed size. Each of the most frequent words is a member by itself. All others share members by their
-ending, and split a member's probability by their smoothed counts. With all weights at zero this is a unigram model.
+Every factor is a softmax over the summed weights of the history's n-gram and skip features, which are hashed from whole
+words into tables of fixed size. The classes nest until each word of the corpus stands alone, however rare it is. All
+but the commonest words share a class with those of like ending. With all weights at zero this is a unigram model.
 
 Training passes over the corpus once, in a few steps. In each, learners run mini-batch gradient ascent on their share of
-the documents, and Spark averages their updates. The counts of all words stay in a table and are joined, so only the
-weights and the most frequent words are ever sent to the tasks.
+the documents, and Spark averages their updates. Only the most frequent words are sent to the tasks. The others form one
+class per ending; a join finds their places in it, and a second set of weights learns the choices that lead there.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewhouse.llm.batches import Columns, arrow_schema, corpus, lists, map_chunks, map_tasks, tally
 from crewhouse.llm.hashing import HashIndex, mix
 from crewhouse.llm.sampling import top_rows, uniform
+from crewhouse.llm.softmax_tree import WIDTH, SoftmaxTree
 from crewhouse.llm.words import owners_of, spaced_words
 from crewhouse.session import materialize
 
 SMOOTHING = 0.1
 
-# Each feature names how far back its words stand: a bigram, a trigram and two skips.
-FEATURES = ((1,), (1, 2), (2,), (3,))
-
-# The number of classes and of members in each, and how many of all members stand for word endings.
-WIDTH = 32
+# How many classes stand for word endings, and how many of the commonest words stand beside them instead of within.
 ENDINGS = 512
+COMMON_WORDS = 512
+
+# Each feature names the bits that it reads of its words, and how far back they stand: a bigram, a trigram and two
+# skips of whole words, and the last ending, which still tells something after a word that was never seen.
+FEATURES = ((-1, (1,)), (-1, (1, 2)), (-1, (2,)), (-1, (3,)), (ENDINGS - 1, (1,)))
 
 FEATURE_ROWS = 2**15
 FREQUENT_WORDS = 2**19
@@ -48,16 +50,20 @@ LEARNING_RATE = 0.2
 PRIOR_TOKENS = 4 * WIDTH
 
 _RUNNING_SUM = np.tri(WIDTH, dtype=np.float32)
+_CONTEXT = pa.binary(2 * len(FEATURES))
 _CACHE_LINE = 64
 _BLOCK_ROWS = 2048
 _MERGED_AT_ONCE = 64
 _UPDATES = "block int, learner int, seen binary, change binary"
+_RARE = "array<struct<word:bigint,context:binary>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    counts: DataFrame
+    vocabulary: "Vocabulary"
     weights: "Weights"
+    rare_words: "RareWords"
+    rare_weights: "Weights"
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, and its log10 probabilities.
@@ -66,20 +72,17 @@ class LanguageModel:
         white space, with A to Z in lower case, and then one end token, which is all that a null or empty text has.
         Texts of any length are scored whole, and repeated rows and null ids are scored like any other.
         """
-        schema = (
-            "doc_id bigint, n_tokens bigint, frequent bigint, log_counts double, log_rest double, "
-            "rare array<struct<word:bigint,times:bigint>>"
-        )
-        scored = map_chunks(corpus(docs), partial(_score, self.weights), schema)
+        schema = f"doc_id bigint, n_tokens bigint, frequent bigint, log_counts double, log_model double, rare {_RARE}"
+        vocabulary = self.vocabulary
+        scored = map_chunks(corpus(docs), partial(_score, vocabulary, self.weights), schema)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+        tokens = self.rare_words.located(scored.select("row", F.inline("rare")))
+        work = partial(_score_rare, self.rare_words.kinds, self.rare_weights)
         rare = (
-            scored.select("row", F.inline("rare"))
-            .join(self.counts, "word")
+            _map_batches(tokens, work, "row bigint, known bigint, log_rare double, log_rest double")
             .groupBy("row")
-            .agg(F.sum("times"), F.sum(F.col("times") * F.log10(F.col("count") + SMOOTHING)))
-            .toDF("row", "known", "log_rare")
+            .agg(*[F.sum(name).alias(name) for name in ("known", "log_rare", "log_rest")])
         )
-        vocabulary = self.weights.vocabulary
         known = F.col("frequent") + F.coalesce("known", F.lit(0))
         log_unknown = (F.col("n_tokens") - known) * math.log10(SMOOTHING)
         log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) + log_unknown
@@ -90,7 +93,7 @@ class LanguageModel:
             known.alias("n_known"),
             F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_rest")).alias("score"),
+            (F.col("log_model") + F.coalesce("log_rest", F.lit(0.0))).alias("score"),
         )
 
 
@@ -101,80 +104,116 @@ def train_language_model(
     texts = corpus(docs)
     counted = map_tasks(texts, _count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
     counts = materialize(counted, "word-counts")
-    weights = Weights(_vocabulary(counts, frequent_words))
-    learners = math.ceil(weights.vocabulary.tokens / steps / learner_tokens)
-    for step in range(steps if learners else 0):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), steps) == step).coalesce(learners)
-        updates = map_tasks(share, partial(_learn, weights), _UPDATES).withColumn("learner", F.spark_partition_id())
-        weights = weights.updated(_averaged(updates, learners).toArrow())
-    return LanguageModel(counts, weights)
+    top = materialize(top_rows(counts, F.col("count") + uniform("word"), max(frequent_words, WIDTH**2)), "top-words")
+    rare_words = _rare_words(counts.join(F.broadcast(top.select("word")), "word", "left_anti"))
+    vocabulary = Vocabulary(top.toArrow(), rare_words)
+
+    def trained(tree: SoftmaxTree, rows: DataFrame, key: str, tokens: int, run: Callable, read: Callable) -> Weights:
+        weights = Weights(tree)
+        learners = math.ceil(tokens / steps / learner_tokens)
+        for step in range(steps if tokens else 0):
+            share = rows.where(F.pmod(F.xxhash64(key), steps) == step).coalesce(learners)
+            updates = run(share, partial(_learn, weights, read), _UPDATES).withColumn("learner", F.spark_partition_id())
+            weights = weights.updated(_averaged(updates, learners).toArrow())
+        return weights
+
+    read = partial(_text_examples, vocabulary)
+    weights = trained(vocabulary.tree(rare_words), texts, "doc_id", vocabulary.tokens, map_tasks, read)
+    rare = rare_words.located(map_chunks(texts, partial(_rare_tokens, vocabulary), "word bigint, context binary"))
+    if rare_words.tokens:
+        # The join puts the tokens of a word side by side, but a learner needs them mixed.
+        rare = materialize(rare.sortWithinPartitions(F.xxhash64("context", "place")), "rare-tokens")
+    read = partial(_rare_examples, rare_words.kinds)
+    rare_weights = trained(rare_words.tree(), rare, "context", rare_words.tokens, _map_batches, read)
+    return LanguageModel(vocabulary, weights, rare_words, rare_weights)
+
+
+class RareWords:
+    """The words that stay in a table, each with its `kind` and its `place` among the `sizes` words of that kind.
+
+    A kind is a count times `ENDINGS` plus an ending. For each ending, one word of count 0 stands for all unknown ones.
+    """
+
+    def __init__(self, table: DataFrame, kinds: np.ndarray, sizes: np.ndarray):
+        self.table, self.tokens, self.words = table, int(kinds // ENDINGS @ sizes), int(sizes.sum())
+        self.kinds, self.sizes = np.append(np.arange(ENDINGS), kinds), np.append(np.ones(ENDINGS, np.int64), sizes)
+        self.masses = (self.kinds // ENDINGS + SMOOTHING) * self.sizes
+
+    def located(self, tokens: DataFrame) -> DataFrame:
+        """Replace each token's `word` by its `kind` and `place`."""
+        found = {"kind": F.coalesce("kind", F.pmod("word", ENDINGS)), "place": F.coalesce("place", F.lit(0))}
+        return tokens.join(self.table, "word", "left").withColumns(found).drop("word")
+
+    def tree(self) -> SoftmaxTree:
+        return SoftmaxTree(self.masses, self.kinds % ENDINGS, joined=False, sizes=self.sizes)
 
 
 class Vocabulary:
-    """The most frequent words, and the place of every word among the members of all classes."""
+    """The most frequent words. Each is a leaf of the first tree, after one leaf per ending for the rare words."""
 
-    def __init__(self, frequent: np.ndarray, counts: np.ndarray, ending_tokens: np.ndarray, ending_words: np.ndarray):
-        self.frequent, self.counts = HashIndex(frequent), counts
-        self.tokens, self.words = int(ending_tokens.sum()), int(ending_words.sum())
-        own = counts[: WIDTH**2 - ENDINGS] + SMOOTHING
-        taken_out = np.bincount(frequent[: len(own)] % ENDINGS, own, ENDINGS)
-        shared = ending_tokens + SMOOTHING * (ending_words + 1) - taken_out
-        masses = np.concatenate([shared, own, np.full(WIDTH**2 - ENDINGS - len(own), 1e-12)])
-        # A class holds members of like frequency.
-        order = np.argsort(-masses, kind="stable")
-        self.masses, self._members = masses[order], np.argsort(order)
+    def __init__(self, top: pa.Table, rare: RareWords):
+        top = top.sort_by([("count", "descending"), ("word", "ascending")])
+        words, self.counts = top["word"].to_numpy(), top["count"].to_numpy()
+        self.frequent, self._endings = HashIndex(words), (words % ENDINGS).astype(np.int16)
+        self.tokens, self.words = int(self.counts.sum()) + rare.tokens, len(words) + rare.words
 
-    def members(self, words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        return self._members[np.where((ranks >= 0) & (ranks < WIDTH**2 - ENDINGS), ENDINGS + ranks, words % ENDINGS)]
+    def leaves(self, words: np.ndarray) -> np.ndarray:
+        ranks = self.frequent.find(words)
+        return np.where(ranks >= 0, ENDINGS + ranks, words & (ENDINGS - 1))
+
+    def tree(self, rare: RareWords) -> SoftmaxTree:
+        masses = np.append(np.bincount(rare.kinds % ENDINGS, rare.masses), self.counts + SMOOTHING)
+        families = np.append(np.arange(min(len(masses), ENDINGS + COMMON_WORDS)), self._endings[COMMON_WORDS:])
+        return SoftmaxTree(masses, families, joined=True)
 
 
 class Weights:
     """A row of `WIDTH` weights per hashed feature and softmax, and how many tokens each row has learnt from."""
 
-    def __init__(self, vocabulary: Vocabulary, table: np.ndarray | float = 0.0, seen: np.ndarray | float = 0.0):
-        self.vocabulary = vocabulary
+    def __init__(self, tree: SoftmaxTree, table: np.ndarray | float = 0.0, seen: np.ndarray | float = 0.0):
+        self.tree = tree
         # New arrays, not copies: with the dtype object of an unpickled array, `np.add.at` takes a far slower path.
         self.table = _aligned_rows(len(FEATURES) * FEATURE_ROWS, table)
         self.seen = np.full(len(self.table), seen, np.float64)
-        # The unigram distribution of each softmax: one per class over its members, and last the one over the classes.
-        masses = vocabulary.masses.reshape(WIDTH, WIDTH)
-        masses = np.vstack([masses, masses.sum(axis=1)])
-        self._unigrams = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        self._rates = LEARNING_RATE / np.sqrt((self._unigrams + 1 / WIDTH) / 2)
-
-    def log_probabilities(self, members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's member, given the tokens before it in its text."""
-        result, firsts = np.ones(len(members)), np.arange(BATCH_TOKENS) * WIDTH
-        batches = [slice(first, first + BATCH_TOKENS) for first in range(0, len(members), BATCH_TOKENS)]
-        for batch, rows, softmax, outcome in _decisions(members, bounds, batches):
-            odds = self._with_unigrams(self._gathered(self._factors, rows, np.multiply), softmax)
-            result[batch] *= odds.take(firsts[: len(odds)] + outcome) / (odds @ _RUNNING_SUM[-1])
-        return np.log10(result)
-
-    def learn(self, members: np.ndarray, bounds: np.ndarray) -> None:
+
+    def log_probabilities(
+        self, contexts: np.ndarray, leaves: np.ndarray, places: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The log10 probability of all choices in the tree that lead to each token, given its context."""
+        owners, softmaxes, cells = self.tree.decisions(leaves, places)
+        result, firsts = np.empty(len(owners)), np.arange(BATCH_TOKENS) * WIDTH
+        batches = [slice(first, first + BATCH_TOKENS) for first in range(0, len(owners), BATCH_TOKENS)]
+        for batch, rows, unigram, outcome in _batched(contexts.take(owners, axis=0), softmaxes, cells, batches):
+            odds = self._with_unigrams(self._gathered(self._factors, rows, np.multiply), unigram)
+            result[batch] = odds.take(firsts[: len(odds)] + outcome)
+            result[batch] /= odds @ _RUNNING_SUM[-1]
+        return np.bincount(owners, np.log10(result), len(leaves))
+
+    def learn(self, contexts: np.ndarray, leaves: np.ndarray, places: np.ndarray | None = None) -> None:
         """Follow the gradient of the log likelihood, in smaller steps for common outcomes and much seen features.
 
         The gradient is the observed outcome less the expected one. One outcome drawn from the model is an unbiased
         estimate of the latter, so that a token moves two weights per row instead of all.
         """
-        chance = np.random.default_rng(len(members))
-        # A mini-batch takes every n-th token, so that no single text fills it.
-        stride = math.ceil(len(members) / BATCH_TOKENS)
+        owners, softmaxes, chosen = self.tree.decisions(leaves, places)
+        chance = np.random.default_rng(len(owners))
+        # A mini-batch takes every n-th choice, so that no single text fills it.
+        stride = math.ceil(len(owners) / BATCH_TOKENS)
         batches = [slice(first, None, stride) for first in range(stride)]
-        for _, rows, softmax, outcome in _decisions(members, bounds, batches):
+        for _, rows, unigram, outcome in _batched(contexts.take(owners, axis=0), softmaxes, chosen, batches):
             logits = self._gathered(self.table, rows, np.add)
-            odds = self._with_unigrams(np.exp(logits.clip(-20, 20, out=logits), out=logits), softmax)
+            odds = self._with_unigrams(np.exp(logits.clip(-20, 20, out=logits), out=logits), unigram)
             running = np.matmul(_RUNNING_SUM, odds.T, out=self._buffers[1, : len(odds)].reshape(WIDTH, -1))
             passed = running[:-1] < running[-1] * chance.random(len(outcome), np.float32)
             drawn = passed.view(np.int8).sum(axis=0, dtype=np.int8).astype(np.int64)
             np.add.at(self.seen, rows.ravel(), 1.0)
             inertia, cells = np.sqrt(self.seen.take(rows).astype(np.float32) + PRIOR_TOKENS), rows * WIDTH
             for move, column in ((np.add, outcome), (np.subtract, drawn)):
-                steps = self._rates.take(softmax * WIDTH + column) / inertia
+                steps = self._rates.take(unigram * WIDTH + column) / inertia
                 move.at(self.table.ravel(), (cells + column).ravel(), steps.ravel())
 
     def updated(self, updates: pa.Table) -> "Weights":
-        result = Weights(self.vocabulary, self.table, self.seen)
+        result = Weights(self.tree, self.table, self.seen)
         for update in updates.to_pylist():
             seen, change = _unpack(update)
             block = slice(update["block"] * _BLOCK_ROWS, (update["block"] + 1) * _BLOCK_ROWS)
@@ -182,6 +221,14 @@ class Weights:
             result.table[block] += change
         return result
 
+    @cached_property
+    def _unigrams(self) -> np.ndarray:
+        return _aligned_rows(len(self.tree.unigrams), self.tree.unigrams)
+
+    @cached_property
+    def _rates(self) -> np.ndarray:
+        return LEARNING_RATE / np.sqrt((self._unigrams + 1 / WIDTH) / 2)
+
     @cached_property
     def _factors(self) -> np.ndarray:
         """The finished weights as factors of the odds, so that scoring needs no exponential for each token."""
@@ -200,8 +247,8 @@ class Weights:
             combine(result, table.take(row, axis=0, out=part, mode="clip"), out=result)
         return result
 
-    def _with_unigrams(self, odds: np.ndarray, softmax: np.ndarray) -> np.ndarray:
-        return np.multiply(odds, self._unigrams.take(softmax, axis=0), out=odds)
+    def _with_unigrams(self, odds: np.ndarray, unigram: np.ndarray) -> np.ndarray:
+        return np.multiply(odds, self._unigrams.take(unigram, axis=0), out=odds)
 
 
 def _aligned_rows(count: int, values: np.ndarray | float) -> np.ndarray:
@@ -212,18 +259,15 @@ def _aligned_rows(count: int, values: np.ndarray | float) -> np.ndarray:
     return rows
 
 
-def _decisions(members: np.ndarray, bounds: np.ndarray, batches: list[slice]) -> Iterator[tuple]:
-    """Per batch of tokens, for the class and then for the member: the features' rows, the softmax and its outcome."""
-    features = _features(members, bounds)
+def _batched(contexts: np.ndarray, softmaxes: np.ndarray, cells: np.ndarray, batches: list[slice]) -> Iterator[tuple]:
+    """Per batch of choices: the features' rows, the row of unigram shares and the outcome."""
     tables = np.arange(len(FEATURES))[:, None] * FEATURE_ROWS
     for batch in batches:
-        hashes, own = features[:, batch].astype(np.int64), np.ascontiguousarray(members[batch])
-        classes = own // WIDTH
-        for softmax, outcome in ((np.int64(WIDTH), classes), (classes, own & (WIDTH - 1))):
-            rows = hashes + softmax
-            rows &= FEATURE_ROWS - 1
-            rows += tables
-            yield batch, rows, softmax, outcome
+        rows, own = contexts[batch].T.astype(np.int64, order="C"), np.ascontiguousarray(cells[batch])
+        rows += np.ascontiguousarray(softmaxes[batch])
+        rows &= FEATURE_ROWS - 1
+        rows += tables
+        yield batch, rows, own // WIDTH, own & (WIDTH - 1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -234,15 +278,31 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(tokens, words.bounds[1:], 0), words.bounds + np.arange(len(words.bounds))
 
 
-def _features(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A tabulation hash per feature and token. What lies before the start of a text counts as one more member."""
-    codes = {}
-    for distance in {distance for distances in FEATURES for distance in distances}:
-        earlier = np.roll(members, distance)
-        earlier[np.minimum(bounds[:-1, None] + np.arange(distance), bounds[1:, None] - 1)] = WIDTH**2
-        table = mix(np.arange(WIDTH**2 + 1, dtype=np.uint64) + (distance << 32))
-        codes[distance] = table.astype(np.int32).take(earlier)
-    return np.stack([sum(codes[distance] for distance in distances) for distances in FEATURES])
+def _contexts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash per token and feature. What lies before the start of a text counts as end tokens."""
+    history = {}
+    for distance in {distance for _, distances in FEATURES for distance in distances}:
+        history[distance] = np.roll(words, distance)
+        history[distance][np.minimum(bounds[:-1, None] + np.arange(distance), bounds[1:, None] - 1)] = 0
+    contexts = np.empty((len(words), len(FEATURES)), np.uint16)
+    for number, (bits, distances) in enumerate(FEATURES):
+        code = number + 1
+        for distance in distances:
+            code = mix((history[distance] & bits).view(np.uint64) + code)
+        contexts[:, number] = code
+    return contexts
+
+
+def _as_binary(contexts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(_CONTEXT, len(contexts), [None, pa.py_buffer(contexts.tobytes())]).cast(pa.binary())
+
+
+def _map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Like `map_tasks`, for rows without a text to cut the chunks by."""
+    fields = arrow_schema(schema)
+    return rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict(made, fields) for made in work(batches)), schema)
 
 
 def _count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -250,19 +310,38 @@ def _count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"word": words, "count": counts}
 
 
-def _vocabulary(counts: DataFrame, frequent_words: int) -> Vocabulary:
-    top = top_rows(counts, F.col("count") + uniform("word"), max(frequent_words, WIDTH**2)).toArrow()
-    totals = np.zeros((2, ENDINGS), np.int64)
-    for ending, *total in counts.groupBy(F.pmod("word", ENDINGS)).agg(F.sum("count"), F.count("*")).collect():
-        totals[:, ending] = total
-    return Vocabulary(top["word"].to_numpy(), top["count"].to_numpy(), *totals)
+def _rare_words(counts: DataFrame) -> RareWords:
+    """Number the words of each kind. A large kind is numbered in parts, so that no single task gets all of it."""
+    kind = F.col("count") * ENDINGS + F.pmod("word", ENDINGS)
+    words = counts.select("word", kind.alias("kind"), F.shiftrightunsigned("word", 56).alias("part"))
+    earlier = F.sum("count").over(Window.partitionBy("kind").orderBy("part")) - F.col("count")
+    parts = materialize(words.groupBy("kind", "part").count().withColumn("first", earlier), "word-parts")
+    sizes = parts.groupBy("kind").agg(F.sum("count").alias("size")).toArrow().sort_by("kind")
+    place = F.col("first") + F.row_number().over(Window.partitionBy("kind", "part").orderBy("word")) - 1
+    table = materialize(words.join(parts, ["kind", "part"]).select("word", "kind", place.alias("place")), "rare-words")
+    return RareWords(table, sizes["kind"].to_numpy(), sizes["size"].to_numpy())
+
+
+def _rare_tokens(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> Columns:
+    words, bounds = _tokens(chunk["text"])
+    rare = vocabulary.frequent.find(words) < 0
+    return {"word": words[rare], "context": _as_binary(_contexts(words, bounds)[rare])}
+
 
+def _text_examples(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    words, bounds = _tokens(chunk["text"])
+    return _contexts(words, bounds), vocabulary.leaves(words)
 
-def _learn(start: Weights, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    own, vocabulary = Weights(start.vocabulary, start.table, start.seen), start.vocabulary
+
+def _rare_examples(kinds: np.ndarray, tokens: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    contexts = np.frombuffer(b"".join(tokens["context"].to_numpy(False)), np.uint16).reshape(-1, len(FEATURES))
+    return contexts, np.searchsorted(kinds, tokens["kind"].to_numpy()), tokens["place"].to_numpy()
+
+
+def _learn(start: Weights, read: Callable, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    own = Weights(start.tree, start.table, start.seen)
     for chunk in chunks:
-        words, bounds = _tokens(chunk["text"])
-        own.learn(vocabulary.members(words, vocabulary.frequent.find(words)), bounds)
+        own.learn(*read(chunk))
     seen = (own.seen - start.seen).reshape(-1, _BLOCK_ROWS)
     change = (own.table - start.table).reshape(-1, _BLOCK_ROWS, WIDTH)
     for block in np.flatnonzero(seen.any(axis=1)):
@@ -298,23 +377,29 @@ def _unpack(update: dict) -> tuple[np.ndarray, np.ndarray]:
     return seen, change
 
 
-def _score(weights: Weights, chunk: pa.RecordBatch) -> Columns:
-    """All of a text's score but the counts of its `rare` words, which are listed to be joined."""
-    vocabulary = weights.vocabulary
+def _score(vocabulary: Vocabulary, weights: Weights, chunk: pa.RecordBatch) -> Columns:
+    """All of a text's score but the choices among its `rare` words, which are listed to be joined."""
     words, bounds = _tokens(chunk["text"])
-    owners, ranks = owners_of(bounds), vocabulary.frequent.find(words)
-    members, frequent = vocabulary.members(words, ranks), ranks >= 0
-    log_rest = weights.log_probabilities(members, bounds) - np.log10(vocabulary.masses)[members]
-    log_counts = np.log10(vocabulary.counts[ranks[frequent]] + SMOOTHING)
-
-    spellings, numbers = np.unique(words[~frequent], return_inverse=True)
-    pairs, times = np.unique(owners[~frequent] << 32 | numbers, return_counts=True)
-    rare = pa.StructArray.from_arrays([spellings[pairs & 0xFFFFFFFF], times], ["word", "times"])
+    owners, contexts, leaves = owners_of(bounds), _contexts(words, bounds), vocabulary.leaves(words)
+    frequent = leaves >= ENDINGS
+    log_counts = np.log10(vocabulary.counts[leaves[frequent] - ENDINGS] + SMOOTHING)
+    rare = pa.StructArray.from_arrays([words[~frequent], _as_binary(contexts[~frequent])], ["word", "context"])
     return {
         "doc_id": chunk["doc_id"],
         "n_tokens": np.diff(bounds),
         "frequent": np.bincount(owners[frequent], minlength=len(chunk)),
         "log_counts": np.bincount(owners[frequent], log_counts, len(chunk)),
-        "log_rest": np.add.reduceat(log_rest, bounds[:-1]),
-        "rare": lists(rare, np.searchsorted(pairs >> 32, np.arange(len(bounds)))),
+        "log_model": np.add.reduceat(weights.log_probabilities(contexts, leaves), bounds[:-1]),
+        "rare": lists(rare, np.searchsorted(owners[~frequent], np.arange(len(bounds)))),
     }
+
+
+def _score_rare(kinds: np.ndarray, weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for tokens in batches:
+        counts = tokens["kind"].to_numpy() // ENDINGS
+        yield {
+            "row": tokens["row"],
+            "known": np.minimum(counts, 1),
+            "log_rare": np.where(counts > 0, np.log10(counts + SMOOTHING), 0.0),
+            "log_rest": weights.log_probabilities(*_rare_examples(kinds, tokens)),
+        }

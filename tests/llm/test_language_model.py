@@ -3,10 +3,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crewhouse.llm import language_model
-from crewhouse.llm.language_model import WIDTH, train_language_model
+from crewhouse.llm.language_model import ENDINGS, WIDTH, train_language_model
 from tests.llm.support import documents, odd_rows, prose, split
 from tests.support import rows_of
 
@@ -36,10 +37,36 @@ def test_held_out_text_is_far_likelier_than_under_unigrams_and_shuffled_text_is_
     assert shuffled < base < base + 0.75 * (best - base) < score < best
 
 
-def test_probabilities_after_a_history_add_up_to_one(model):
-    members = np.column_stack([np.tile([3, 40, 5], (WIDTH**2, 1)), np.arange(WIDTH**2)]).ravel()
-    logs = model.weights.log_probabilities(members, np.arange(0, len(members) + 1, 4))
-    assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-4)
+@pytest.fixture(scope="module", params=[language_model.FREQUENT_WORDS, 0], ids=["sent", "joined"])
+def paired_model(spark, request):
+    """Made-up pairs of words that all end alike, and are rarer than 1,100 other words."""
+    phrases = [f"filler{number}" for number in range(1100)] * 70 + [f"a{key}ing b{key}ing" for key in range(40)] * 60
+    random.Random(8).shuffle(phrases)
+    docs = documents(spark, [(number, " ".join(phrases[number::400])) for number in range(400)])
+    return train_language_model(docs, frequent_words=request.param)
+
+
+def test_collocations_of_uncommon_words_are_learnt(spark, paired_model):
+    pairs = [(key, key) for key in range(40)] + [(key, (key + 1) % 40) for key in range(40)]
+    docs = documents(spark, [(number, f"a{first}ing b{second}ing") for number, (first, second) in enumerate(pairs)])
+    seen, swapped = np.reshape([score for _, score in rows_of(paired_model.score(docs), "doc_id", "score")], (2, 40))
+    assert seen.mean() > swapped.mean() + math.log10(2)
+
+
+def total_probability(model, context):
+    """The sum over all known words, and the unknown word of each ending."""
+    rare, leaves = model.rare_words, np.arange(ENDINGS + len(model.vocabulary.counts))
+    logs = model.weights.log_probabilities(np.tile(context, (len(leaves), 1)), leaves)
+    kinds, places = np.array([(ending, 0) for ending in range(ENDINGS)] + rows_of(rare.table, "kind", "place")).T
+    contexts = np.tile(context, (len(kinds), 1))
+    within = model.rare_weights.log_probabilities(contexts, rare.kinds.searchsorted(kinds), places)
+    return (10 ** logs[ENDINGS:]).sum() + (10 ** (logs[kinds % ENDINGS] + within)).sum()
+
+
+def test_probabilities_after_a_history_add_up_to_one(model, paired_model):
+    for trained, history in ((model, "close1 open3 any40"), (paired_model, "filler3 filler40 a5ing")):
+        context = language_model._contexts(*language_model._tokens(pa.array([history])))[-1]
+        assert total_probability(trained, context) == pytest.approx(1, abs=1e-4)
 
 
 def test_counts_and_base_scores_equal_plain_counting(spark):
