@@ -13,12 +13,14 @@ class per ending; a join finds their places in it, and a second set of weights l
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewhouse.llm.batches import Columns, arrow_schema, corpus, lists, map_chunks, map_tasks, tally
@@ -42,7 +44,8 @@ FEATURE_ROWS = 2**15
 FREQUENT_WORDS = 2**19
 
 STEPS = 4
-# A learner has to see this many tokens for its update to be worth sending.
+# Any corpus is shared among this many learners, and among more if each would get more than this many tokens a step.
+FEWEST_LEARNERS = 3
 LEARNER_TOKENS = 5_000_000
 BATCH_TOKENS = 2048
 LEARNING_RATE = 0.2
@@ -54,13 +57,14 @@ _CONTEXT = pa.binary(2 * len(FEATURES))
 _CACHE_LINE = 64
 _BLOCK_ROWS = 2048
 _MERGED_AT_ONCE = 64
-_UPDATES = "block int, learner int, seen binary, change binary"
+_UPDATES = "block int, learner int, tokens binary, seen binary, change binary"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RARE = "array<struct<word:bigint,context:binary>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    vocabulary: "Vocabulary"
+    vocabulary: "Broadcast[Vocabulary]"
     weights: "Weights"
     rare_words: "RareWords"
     rare_weights: "Weights"
@@ -73,8 +77,7 @@ class LanguageModel:
         Texts of any length are scored whole, and repeated rows and null ids are scored like any other.
         """
         schema = f"doc_id bigint, n_tokens bigint, frequent bigint, log_counts double, log_model double, rare {_RARE}"
-        vocabulary = self.vocabulary
-        scored = map_chunks(corpus(docs), partial(_score, vocabulary, self.weights), schema)
+        scored = map_chunks(corpus(docs), partial(_score, self.vocabulary, self.weights), schema)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
         tokens = self.rare_words.located(scored.select("row", F.inline("rare")))
         work = partial(_score_rare, self.rare_words.kinds, self.rare_weights)
@@ -83,6 +86,7 @@ class LanguageModel:
             .groupBy("row")
             .agg(*[F.sum(name).alias(name) for name in ("known", "log_rare", "log_rest")])
         )
+        vocabulary = self.vocabulary.value
         known = F.col("frequent") + F.coalesce("known", F.lit(0))
         log_unknown = (F.col("n_tokens") - known) * math.log10(SMOOTHING)
         log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) + log_unknown
@@ -101,24 +105,42 @@ def train_language_model(
     docs: DataFrame, steps: int = STEPS, learner_tokens: int = LEARNER_TOKENS, frequent_words: int = FREQUENT_WORDS
 ) -> LanguageModel:
     """Learn from every token of every row, repeated ones included. An empty table gives a model that knows no word."""
-    texts = corpus(docs)
+    with _brief_shuffles(docs.sparkSession):
+        return _train(corpus(docs), steps, learner_tokens, frequent_words)
+
+
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, so that those of the steps do not pile up."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def _train(texts: DataFrame, steps: int, learner_tokens: int, frequent_words: int) -> LanguageModel:
+    broadcast = texts.sparkSession.sparkContext.broadcast
     counted = map_tasks(texts, _count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
     counts = materialize(counted, "word-counts")
     top = materialize(top_rows(counts, F.col("count") + uniform("word"), max(frequent_words, WIDTH**2)), "top-words")
     rare_words = _rare_words(counts.join(F.broadcast(top.select("word")), "word", "left_anti"))
-    vocabulary = Vocabulary(top.toArrow(), rare_words)
+    vocabulary = broadcast(Vocabulary(top.toArrow(), rare_words))
 
     def trained(tree: SoftmaxTree, rows: DataFrame, key: str, tokens: int, run: Callable, read: Callable) -> Weights:
         weights = Weights(tree)
-        learners = math.ceil(tokens / steps / learner_tokens)
+        learners = max(math.ceil(tokens / steps / learner_tokens), FEWEST_LEARNERS)
         for step in range(steps if tokens else 0):
-            share = rows.where(F.pmod(F.xxhash64(key), steps) == step).coalesce(learners)
-            updates = run(share, partial(_learn, weights, read), _UPDATES).withColumn("learner", F.spark_partition_id())
+            share = _dealt(rows.where(F.pmod(F.xxhash64(key), steps) == step), learners)
+            start = broadcast(weights)
+            updates = run(share, partial(_learn, start, read), _UPDATES).withColumn("learner", F.spark_partition_id())
             weights = weights.updated(_averaged(updates, learners).toArrow())
+            start.destroy()
         return weights
 
     read = partial(_text_examples, vocabulary)
-    weights = trained(vocabulary.tree(rare_words), texts, "doc_id", vocabulary.tokens, map_tasks, read)
+    weights = trained(vocabulary.value.tree(rare_words), texts, "doc_id", vocabulary.value.tokens, map_tasks, read)
     rare = rare_words.located(map_chunks(texts, partial(_rare_tokens, vocabulary), "word bigint, context binary"))
     if rare_words.tokens:
         # The join puts the tokens of a word side by side, but a learner needs them mixed.
@@ -176,6 +198,11 @@ class Weights:
         self.table = _aligned_rows(len(FEATURES) * FEATURE_ROWS, table)
         self.seen = np.full(len(self.table), seen, np.float64)
 
+    def __reduce__(self) -> tuple:
+        """Travel compressed and, like the updates, in half precision: every executor keeps a copy on its disk."""
+        arrays = self.table.astype(np.float16), self.seen.astype(np.float32)
+        return _received, (self.tree, *[pa.compress(array.tobytes(), "zstd", asbytes=True) for array in arrays])
+
     def log_probabilities(
         self, contexts: np.ndarray, leaves: np.ndarray, places: np.ndarray | None = None
     ) -> np.ndarray:
@@ -215,7 +242,7 @@ class Weights:
     def updated(self, updates: pa.Table) -> "Weights":
         result = Weights(self.tree, self.table, self.seen)
         for update in updates.to_pylist():
-            seen, change = _unpack(update)
+            _, seen, change = _unpack(update)
             block = slice(update["block"] * _BLOCK_ROWS, (update["block"] + 1) * _BLOCK_ROWS)
             result.seen[block] += seen
             result.table[block] += change
@@ -251,6 +278,12 @@ class Weights:
         return np.multiply(odds, self._unigrams.take(unigram, axis=0), out=odds)
 
 
+def _received(tree: SoftmaxTree, table: bytes, seen: bytes) -> Weights:
+    rows = len(FEATURES) * FEATURE_ROWS
+    weights = np.frombuffer(pa.decompress(table, rows * WIDTH * 2, "zstd"), np.float16).reshape(rows, WIDTH)
+    return Weights(tree, weights, np.frombuffer(pa.decompress(seen, rows * 4, "zstd"), np.float32))
+
+
 def _aligned_rows(count: int, values: np.ndarray | float) -> np.ndarray:
     """Rows of `WIDTH` weights that start at a cache line, so that reading one fetches two lines and not three."""
     room = np.empty(count * WIDTH + _CACHE_LINE, np.float32)
@@ -322,15 +355,15 @@ def _rare_words(counts: DataFrame) -> RareWords:
     return RareWords(table, sizes["kind"].to_numpy(), sizes["size"].to_numpy())
 
 
-def _rare_tokens(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> Columns:
+def _rare_tokens(vocabulary: Broadcast[Vocabulary], chunk: pa.RecordBatch) -> Columns:
     words, bounds = _tokens(chunk["text"])
-    rare = vocabulary.frequent.find(words) < 0
+    rare = vocabulary.value.frequent.find(words) < 0
     return {"word": words[rare], "context": _as_binary(_contexts(words, bounds)[rare])}
 
 
-def _text_examples(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+def _text_examples(vocabulary: Broadcast[Vocabulary], chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     words, bounds = _tokens(chunk["text"])
-    return _contexts(words, bounds), vocabulary.leaves(words)
+    return _contexts(words, bounds), vocabulary.value.leaves(words)
 
 
 def _rare_examples(kinds: np.ndarray, tokens: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -338,25 +371,37 @@ def _rare_examples(kinds: np.ndarray, tokens: pa.RecordBatch) -> tuple[np.ndarra
     return contexts, np.searchsorted(kinds, tokens["kind"].to_numpy()), tokens["place"].to_numpy()
 
 
-def _learn(start: Weights, read: Callable, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _dealt(rows: DataFrame, learners: int) -> DataFrame:
+    """One partition per learner. Few rows are always shuffled, as they may all lie in one of their partitions."""
+    if learners > FEWEST_LEARNERS and rows.rdd.getNumPartitions() >= learners:
+        return rows.coalesce(learners)
+    return rows.repartition(learners)
+
+
+def _learn(sent: Broadcast[Weights], read: Callable, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    start = sent.value
     own = Weights(start.tree, start.table, start.seen)
     for chunk in chunks:
         own.learn(*read(chunk))
     seen = (own.seen - start.seen).reshape(-1, _BLOCK_ROWS)
     change = (own.table - start.table).reshape(-1, _BLOCK_ROWS, WIDTH)
     for block in np.flatnonzero(seen.any(axis=1)):
-        yield _pack(block, 0, seen[block], change[block])
+        yield _pack(block, 0, seen[block], seen[block], change[block])
 
 
 def _averaged(updates: DataFrame, learners: int) -> DataFrame:
-    """One update per block, merged in a tree. Each learner's change to a row weighs as much as the tokens behind it."""
+    """One update per block, merged in a tree. Each learner's change to a row weighs as much as the tokens behind it.
+
+    `seen` is averaged like the change: a row has moved as far as one learner takes it, so its steps shrink no faster.
+    """
     fields = arrow_schema(_UPDATES)
 
     def merge(key, group):
         parts = [_unpack(update) for update in group.to_pylist()]
-        total = sum(seen for seen, _ in parts)
-        change = sum(seen[:, None] * change for seen, change in parts) / np.maximum(total, 1)[:, None]
-        return pa.table(_pack(key[0].as_py(), key[1].as_py(), total, change), fields)
+        total = sum(tokens for tokens, _, _ in parts)
+        seen = sum(tokens * seen for tokens, seen, _ in parts) / np.maximum(total, 1)
+        change = sum(tokens[:, None] * change for tokens, _, change in parts) / np.maximum(total, 1)[:, None]
+        return pa.table(_pack(key[0].as_py(), key[1].as_py(), total, seen, change), fields)
 
     while learners > 1:
         gathered = updates.withColumn("learner", F.floor(F.col("learner") / _MERGED_AT_ONCE).cast("int"))
@@ -365,24 +410,24 @@ def _averaged(updates: DataFrame, learners: int) -> DataFrame:
     return updates
 
 
-def _pack(block: int, learner: int, seen: np.ndarray, change: np.ndarray) -> dict:
-    """A block's update with only the rows that were seen, in half precision."""
-    changed = change[seen > 0].astype(np.float16)
-    return {"block": [block], "learner": [learner], "seen": [seen.tobytes()], "change": [changed.tobytes()]}
+def _pack(block: int, learner: int, tokens: np.ndarray, seen: np.ndarray, change: np.ndarray) -> dict:
+    """A block's update from `tokens` in all and `seen` per learner. Only seen rows change, in half precision."""
+    arrays = {"tokens": tokens, "seen": seen, "change": change[seen > 0].astype(np.float16)}
+    return {"block": [block], "learner": [learner]} | {name: [array.tobytes()] for name, array in arrays.items()}
 
 
-def _unpack(update: dict) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(update: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     seen, change = np.frombuffer(update["seen"]), np.zeros((_BLOCK_ROWS, WIDTH), np.float32)
     change[seen > 0] = np.frombuffer(update["change"], np.float16).reshape(-1, WIDTH)
-    return seen, change
+    return np.frombuffer(update["tokens"]), seen, change
 
 
-def _score(vocabulary: Vocabulary, weights: Weights, chunk: pa.RecordBatch) -> Columns:
+def _score(vocabulary: Broadcast[Vocabulary], weights: Weights, chunk: pa.RecordBatch) -> Columns:
     """All of a text's score but the choices among its `rare` words, which are listed to be joined."""
     words, bounds = _tokens(chunk["text"])
-    owners, contexts, leaves = owners_of(bounds), _contexts(words, bounds), vocabulary.leaves(words)
+    owners, contexts, leaves = owners_of(bounds), _contexts(words, bounds), vocabulary.value.leaves(words)
     frequent = leaves >= ENDINGS
-    log_counts = np.log10(vocabulary.counts[leaves[frequent] - ENDINGS] + SMOOTHING)
+    log_counts = np.log10(vocabulary.value.counts[leaves[frequent] - ENDINGS] + SMOOTHING)
     rare = pa.StructArray.from_arrays([words[~frequent], _as_binary(contexts[~frequent])], ["word", "context"])
     return {
         "doc_id": chunk["doc_id"],

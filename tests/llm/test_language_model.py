@@ -55,7 +55,7 @@ def test_collocations_of_uncommon_words_are_learnt(spark, paired_model):
 
 def total_probability(model, context):
     """The sum over all known words, and the unknown word of each ending."""
-    rare, leaves = model.rare_words, np.arange(ENDINGS + len(model.vocabulary.counts))
+    rare, leaves = model.rare_words, np.arange(ENDINGS + len(model.vocabulary.value.counts))
     logs = model.weights.log_probabilities(np.tile(context, (len(leaves), 1)), leaves)
     kinds, places = np.array([(ending, 0) for ending in range(ENDINGS)] + rows_of(rare.table, "kind", "place")).T
     contexts = np.tile(context, (len(kinds), 1))
@@ -69,6 +69,17 @@ def test_probabilities_after_a_history_add_up_to_one(model, paired_model):
         assert total_probability(trained, context) == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize(("learner_tokens", "learners"), [(language_model.LEARNER_TOKENS, 3), (20, 6)])
+def test_one_partition_is_shared_among_learners_and_steps_shrink_by_the_tokens_of_one(
+    spark, monkeypatch, learner_tokens, learners
+):
+    monkeypatch.setattr(language_model, "_MERGED_AT_ONCE", 2)
+    docs = documents(spark, [(number, "a b c") for number in range(30)]).coalesce(1)
+    weights = train_language_model(docs, steps=1, learner_tokens=learner_tokens).weights
+    # With so few words each of the 120 tokens is a single choice, which counts in one row per feature.
+    assert weights.seen.sum() / len(language_model.FEATURES) == pytest.approx(120 / learners)
+
+
 def test_counts_and_base_scores_equal_plain_counting(spark):
     rng = random.Random(6)
     training = [(number, prose(rng, 200)) for number in range(40)] + odd_rows(100)
