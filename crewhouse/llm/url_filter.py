@@ -6,6 +6,7 @@ what lies below them. A template is rejected if its purity, the share of bad pag
 is high. The tree is learnt from counts per distinct path shape, and every join on a host is salted.
 """
 
+import itertools
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from crewhouse.operators.skew import salted_join
 from crewhouse.session import materialize
 
-# Segments below this depth count as one, `**`.
-MAX_DEPTH = 4
+# Every node grows for this many levels. Further down, one whose labels cannot split it ends in a single wildcard.
+PLAIN_LEVELS = 4
 # A branch stands apart with this many labelled pages and this many standard errors between it and its siblings.
 MIN_LABELLED = 5
 MIN_Z = 3.0
@@ -84,8 +85,7 @@ def label_by_content(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -
 def _split(rows: DataFrame) -> DataFrame:
     """Replace `url` by its `host`, its `path`, and the path's `shape` with placeholders for ids and numbers."""
     host, path = (F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2))
-    shape = F.regexp_replace(path, rf"(?s)^((?:/[^/]*+){{{MAX_DEPTH}}})/.*", "$1/**")
-    shape = F.regexp_replace(shape, r"(?i)(?<=/)(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?![^/.])", "{id}")
+    shape = F.regexp_replace(path, r"(?i)(?<=/)(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?![^/.])", "{id}")
     shape = F.regexp_replace(shape, "[0-9]+", "{n}")
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return rows.withColumns({"host": host, "path": path, "shape": shape}).drop("url")
@@ -102,11 +102,13 @@ def _first_fit(rules: Sequence[Rule]) -> Column:
 def _templates(shapes: DataFrame) -> DataFrame:
     """Each host's path shapes with their `pages`, their `template` and its `purity`."""
     rooted = {"template": F.lit(""), "prior": F.lit(PRIOR_PURITY), "depth": F.regexp_count("shape", F.lit("/"))}
-    shapes = materialize(shapes.withColumns(rooted), "shapes")
-    leaves = [shapes.where("depth = 0")]
-    for level in range(1, (shapes.agg(F.max("depth")).first()[0] or 0) + 1):
-        shapes = _descend(shapes.where(F.col("depth") >= level), level)
-        leaves.append(shapes.where(F.col("depth") == level))
+    shapes, leaves = materialize(shapes.withColumns(rooted | {"level": F.lit(0)}), "shapes"), []
+    for grow in itertools.chain([_descend] * PLAIN_LEVELS, itertools.cycle([_skip_to_split, _descend])):
+        leaves.append(shapes.where("depth = level"))
+        shapes = shapes.where("depth > level")
+        if shapes.isEmpty():
+            break
+        shapes = grow(shapes)
     shapes = reduce(DataFrame.unionByName, leaves)
     totals = _totals(shapes, "host", "template").select("host", "template", "rows", _purity().alias("purity"))
     kept = shapes.select("host", "shape", "pages", "template")
@@ -114,23 +116,48 @@ def _templates(shapes: DataFrame) -> DataFrame:
     return materialize(rated.drop("rows"), "templates")
 
 
-def _descend(shapes: DataFrame, level: int) -> DataFrame:
-    """Extend each shape's template by its segment at this level or by the wildcard, and hand the purity down."""
-    shapes = shapes.withColumn("segment", F.split_part("shape", F.lit("/"), F.lit(level + 1)))
+def _descend(shapes: DataFrame) -> DataFrame:
+    """Extend each shape's template by its next segment or by the wildcard, and hand the purity down."""
+    shapes = shapes.withColumn("segment", F.split_part("shape", F.lit("/"), F.col("level") + 2))
     node, branch = ["host", "template"], ["host", "template", "segment"]
     parents = _totals(shapes, *node).select(*node, "rows", "labelled", "bad", _purity())
     parents = materialize(parents.toDF(*node, "all_rows", "all_labelled", "all_bad", "purity"), "parents")
     branches = salted_join(_totals(shapes, *branch), parents, node, "all_rows", "segment")
-
+    child = F.concat("template", F.lit("/"), F.when(_stands_apart(), F.col("segment")).otherwise("*"))
+    named = materialize(branches.select(*branch, "rows", "purity", child.alias("child")), "branches")
+    moved = salted_join(shapes, named, branch, "rows", "shape").drop("template", "prior", "segment", "rows")
+    moved = moved.withColumnsRenamed({"child": "template", "purity": "prior"})
+    return materialize(moved.withColumn("level", F.col("level") + 1), "shapes")
+
+
+def _skip_to_split(shapes: DataFrame) -> DataFrame:
+    """Add wildcards up to the next level at which a branch stands apart, so that a long path costs no more passes."""
+    node, layer = ["host", "template"], ["host", "template", "at"]
+    parts = F.posexplode(F.split("shape", "/")).alias("at", "segment")
+    segments = shapes.where("labelled > 0").select(*node, "level", "labelled", "bad", parts).where("at > level")
+    branches = materialize(segments.groupBy(*layer, "segment").agg(*_sums("labelled", "bad")), "branches")
+    layers = branches.groupBy(*layer).agg(F.count("*"), *_sums("labelled", "bad"))
+    layers = materialize(layers.toDF(*layer, "all_rows", "all_labelled", "all_bad"), "layers")
+    apart = salted_join(branches, layers, layer, "all_rows", "segment").where(_stands_apart())
+    nodes = _totals(shapes, *node).join(apart.groupBy(*node).agg(F.min("at").alias("split")), node, "left")
+    mixed = (F.col("labelled") > MIN_LABELLED) & F.col("bad").between(1, F.col("labelled") - 1)
+    nodes = materialize(nodes.select(*node, "rows", "split", mixed.alias("mixed"), _purity().alias("purity")), "nodes")
+
+    depth = F.when(F.col("mixed"), F.col("depth")).otherwise(F.col("level") + 1)
+    level = F.least(F.col("split") - 1, depth)
+    template = F.concat("template", F.repeat(F.lit("/*"), level - F.col("level")))
+    prior = F.when(level > F.col("level"), F.col("purity")).otherwise(F.col("prior"))
+    moved = salted_join(shapes, nodes, node, "rows", "shape")
+    moved = moved.withColumns({"depth": depth, "level": level, "template": template, "prior": prior})
+    return materialize(moved.select(*shapes.columns), "shapes")
+
+
+def _stands_apart() -> Column:
     labelled, bad = F.col("labelled"), F.col("bad")
     others, pooled = F.col("all_labelled") - labelled, F.try_divide("all_bad", "all_labelled")
     gap = F.try_divide(bad, labelled) - F.try_divide(F.col("all_bad") - bad, others)
     variance = pooled * (1 - pooled) * F.try_divide(F.try_divide("all_labelled", labelled), others)
-    stands_apart = (labelled >= MIN_LABELLED) & (gap * gap > MIN_Z**2 * variance)
-    child = F.concat("template", F.lit("/"), F.when(stands_apart, F.col("segment")).otherwise("*"))
-    named = materialize(branches.select(*branch, "rows", "purity", child.alias("child")), "branches")
-    moved = salted_join(shapes, named, branch, "rows", "shape").drop("template", "prior", "segment", "rows")
-    return materialize(moved.withColumnsRenamed({"child": "template", "purity": "prior"}), "shapes")
+    return (labelled >= MIN_LABELLED) & (gap * gap > MIN_Z**2 * variance)
 
 
 def _totals(shapes: DataFrame, *keys: str) -> DataFrame:

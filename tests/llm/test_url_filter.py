@@ -59,6 +59,22 @@ def test_similar_branches_merge_and_an_impure_template_is_rejected(spark):
     assert found[-1][3] == pytest.approx(0.1)
 
 
+def test_branches_split_at_any_depth(spark):
+    long = "/x" * 3000
+    cases = [
+        ("http://a.test/a/b/c/d/ads", "/*/*/*/*/ads/*", "block"),
+        ("http://a.test/a/b/c/d/items/e/new", "/*/*/*/*/items/*/new/*", "allow"),
+        ("http://a.test/a/b/c/d/items/e/paid", "/*/*/*/*/items/*/paid/*", "block"),
+        (f"http://b.test{long}/ads", "/*" * 3000 + "/ads/*", "block"),
+        (f"http://b.test{long}/items", "/*" * 3000 + "/items/*", "allow"),
+        ("http://c.test/a/b/c/d/e", "/*" * 6, "allow"),
+        ("http://c.test/a/b/c/d/e/1/2", "/*" * 8, "block"),
+    ]
+    examples = [(f"{url}/{number}", verdict == "block") for url, _, verdict in cases for number in range(30)]
+    result = judged(spark, [(number, f"{case[0]}/777") for number, case in enumerate(cases)], examples)
+    assert [row[1:] for row in rows_of(result, "page_id", "template", "verdict")] == [case[1:] for case in cases]
+
+
 def test_pages_are_labelled_by_what_they_show(spark):
     cases = [
         ("<p>The alphabets of Europe &amp; Asia.</p><script>casino('</p>$$$')</script>", False),
