@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from crewhouse.llm.batches import Columns, arrow_schema, corpus, lists, map_chun
 from crewhouse.llm.hashing import HashIndex, mix
 from crewhouse.llm.sampling import top_rows, uniform
 from crewhouse.llm.softmax_tree import WIDTH, SoftmaxTree
-from crewhouse.llm.words import owners_of, spaced_words
-from crewhouse.session import materialize
+from crewhouse.llm.words import bounds_of, owners_of, spaced_words
+from crewhouse.session import cached, materialize
 
 SMOOTHING = 0.1
 
@@ -52,14 +52,19 @@ LEARNING_RATE = 0.2
 # How many tokens a row is treated as having seen before training, which keeps the weights of rare features small.
 PRIOR_TOKENS = 4 * WIDTH
 
-_RUNNING_SUM = np.tri(WIDTH, dtype=np.float32)
+_RUNNING_SUM = np.asfortranarray(np.tri(WIDTH, dtype=np.float32))
+# BLAS multiplies up to this many rows where they lie, and copies larger matrices first.
+_PRODUCT_ROWS = 512
+_LARGEST_LOGIT = 20
+# Word counts travel in ranges of hashes that differ only in this many lowest bits.
+_RANGE_BITS = 52
 _CONTEXT = pa.binary(2 * len(FEATURES))
 _CACHE_LINE = 64
 _BLOCK_ROWS = 2048
 _MERGED_AT_ONCE = 64
 _UPDATES = "block int, learner int, tokens binary, seen binary, change binary"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_RARE = "array<struct<word:bigint,context:binary>>"
+_RARE_TOKEN = np.dtype([("word", np.int64), ("context", np.uint16, len(FEATURES))])
 
 
 @dataclass(frozen=True)
@@ -76,11 +81,13 @@ class LanguageModel:
         white space, with A to Z in lower case, and then one end token, which is all that a null or empty text has.
         Texts of any length are scored whole, and repeated rows and null ids are scored like any other.
         """
-        schema = f"doc_id bigint, n_tokens bigint, frequent bigint, log_counts double, log_model double, rare {_RARE}"
-        scored = map_chunks(corpus(docs), partial(_score, self.vocabulary, self.weights), schema)
+        schema = "doc_id bigint, n_tokens bigint, frequent bigint, log_counts double, log_model double, rare binary"
+        # A worker keeps a broadcast from task to task, and so unpacks the weights only once.
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        scored = map_chunks(corpus(docs), partial(_score, self.vocabulary, broadcast(self.weights)), schema)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-        tokens = self.rare_words.located(scored.select("row", F.inline("rare")))
-        work = partial(_score_rare, self.rare_words.kinds, self.rare_weights)
+        tokens = self.rare_words.located(_rare_tokens(scored.select("row", "rare")))
+        work = partial(_score_rare, self.rare_words.kinds, broadcast(self.rare_weights))
         rare = (
             _map_batches(tokens, work, "row bigint, known bigint, log_rare double, log_rest double")
             .groupBy("row")
@@ -122,31 +129,40 @@ def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _train(texts: DataFrame, steps: int, learner_tokens: int, frequent_words: int) -> LanguageModel:
     broadcast = texts.sparkSession.sparkContext.broadcast
-    counted = map_tasks(texts, _count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
-    counts = materialize(counted, "word-counts")
+    counts = materialize(_word_counts(texts), "word-counts")
     top = materialize(top_rows(counts, F.col("count") + uniform("word"), max(frequent_words, WIDTH**2)), "top-words")
     rare_words = _rare_words(counts.join(F.broadcast(top.select("word")), "word", "left_anti"))
     vocabulary = broadcast(Vocabulary(top.toArrow(), rare_words))
+    set_aside = []
 
-    def trained(tree: SoftmaxTree, rows: DataFrame, key: str, tokens: int, run: Callable, read: Callable) -> Weights:
+    def trained(tree: SoftmaxTree, rows: DataFrame, key: str, tokens: int, learn: Callable) -> Weights:
         weights = Weights(tree)
         learners = max(math.ceil(tokens / steps / learner_tokens), FEWEST_LEARNERS)
         for step in range(steps if tokens else 0):
             share = _dealt(rows.where(F.pmod(F.xxhash64(key), steps) == step), learners)
             start = broadcast(weights)
-            updates = run(share, partial(_learn, start, read), _UPDATES).withColumn("learner", F.spark_partition_id())
-            weights = weights.updated(_averaged(updates, learners).toArrow())
+            weights = weights.updated(learn(share, start, learners))
             start.destroy()
         return weights
 
-    read = partial(_text_examples, vocabulary)
-    weights = trained(vocabulary.value.tree(rare_words), texts, "doc_id", vocabulary.value.tokens, map_tasks, read)
-    rare = rare_words.located(map_chunks(texts, partial(_rare_tokens, vocabulary), "word bigint, context binary"))
-    if rare_words.tokens:
-        # The join puts the tokens of a word side by side, but a learner needs them mixed.
-        rare = materialize(rare.sortWithinPartitions(F.xxhash64("context", "place")), "rare-tokens")
-    read = partial(_rare_examples, rare_words.kinds)
-    rare_weights = trained(rare_words.tree(), rare, "context", rare_words.tokens, _map_batches, read)
+    def from_texts(share: DataFrame, start: Broadcast[Weights], learners: int) -> pa.Table:
+        """The learners also hand over the rare tokens that they meet, which saves a pass over the texts."""
+        with cached(map_tasks(share, partial(_learn_texts, vocabulary, start), f"{_UPDATES}, rare binary")) as learnt:
+            if rare_words.tokens:
+                set_aside.append(materialize(learnt.select("rare").dropna(), "set-aside"))
+            return _averaged(learnt.drop("rare").dropna(), learners).toArrow()
+
+    def from_rare_tokens(share: DataFrame, start: Broadcast[Weights], learners: int) -> pa.Table:
+        learnt = _map_batches(share, partial(_learn_rare, rare_words.kinds, start), _UPDATES)
+        return _averaged(learnt, learners).toArrow()
+
+    weights = trained(vocabulary.value.tree(rare_words), texts, "doc_id", vocabulary.value.tokens, from_texts)
+    if not rare_words.tokens:
+        return LanguageModel(vocabulary, weights, rare_words, Weights(rare_words.tree()))
+    rare = rare_words.located(_rare_tokens(reduce(DataFrame.union, set_aside)))
+    # The join puts the tokens of a word side by side, but a learner needs them mixed.
+    rare = materialize(rare.sortWithinPartitions(F.xxhash64("context", "place")), "rare-tokens")
+    rare_weights = trained(rare_words.tree(), rare, "context", rare_words.tokens, from_rare_tokens)
     return LanguageModel(vocabulary, weights, rare_words, rare_weights)
 
 
@@ -179,6 +195,11 @@ class Vocabulary:
         self.frequent, self._endings = HashIndex(words), (words % ENDINGS).astype(np.int16)
         self.tokens, self.words = int(self.counts.sum()) + rare.tokens, len(words) + rare.words
 
+    @cached_property
+    def log_counts(self) -> np.ndarray:
+        """The log10 of each leaf's smoothed count, or 0 for the leaves of rare words."""
+        return np.append(np.zeros(ENDINGS), np.log10(self.counts + SMOOTHING))
+
     def leaves(self, words: np.ndarray) -> np.ndarray:
         ranks = self.frequent.find(words)
         return np.where(ranks >= 0, ENDINGS + ranks, words & (ENDINGS - 1))
@@ -207,14 +228,19 @@ class Weights:
         self, contexts: np.ndarray, leaves: np.ndarray, places: np.ndarray | None = None
     ) -> np.ndarray:
         """The log10 probability of all choices in the tree that lead to each token, given its context."""
-        owners, softmaxes, cells = self.tree.decisions(leaves, places)
-        result, firsts = np.empty(len(owners)), np.arange(BATCH_TOKENS) * WIDTH
-        batches = [slice(first, first + BATCH_TOKENS) for first in range(0, len(owners), BATCH_TOKENS)]
-        for batch, rows, unigram, outcome in _batched(contexts.take(owners, axis=0), softmaxes, cells, batches):
-            odds = self._with_unigrams(self._gathered(self._factors, rows, np.multiply), unigram)
-            result[batch] = odds.take(firsts[: len(odds)] + outcome)
-            result[batch] /= odds @ _RUNNING_SUM[-1]
-        return np.bincount(owners, np.log10(result), len(leaves))
+        decisions = self.tree.decisions(leaves, places)
+        # The choices of one softmax share many rows, which stay in the cache if they are taken one after another.
+        order = _ascending(decisions[-1])
+        owners, softmaxes, cells = (values.take(order, mode="clip") for values in decisions)
+        rows, unigrams = _feature_rows(contexts, owners, softmaxes), cells // WIDTH
+        picks = (np.arange(len(cells), dtype=np.int32) & (BATCH_TOKENS - 1)) * WIDTH + (cells & (WIDTH - 1))
+        (chosen, totals), ones = np.empty((2, len(cells)), np.float32), np.ones(WIDTH, np.float32)
+        for first in range(0, len(cells), BATCH_TOKENS):
+            batch = slice(first, first + BATCH_TOKENS)
+            odds = self._with_unigrams(self._gathered(self._factors, rows[:, batch], np.multiply), unigrams[batch])
+            odds.take(picks[batch], out=chosen[batch], mode="clip")
+            np.matmul(odds, ones, out=totals[batch])
+        return np.bincount(owners, np.log10(np.divide(chosen, totals, dtype=np.float64)), len(leaves))
 
     def learn(self, contexts: np.ndarray, leaves: np.ndarray, places: np.ndarray | None = None) -> None:
         """Follow the gradient of the log likelihood, in smaller steps for common outcomes and much seen features.
@@ -222,25 +248,34 @@ class Weights:
         The gradient is the observed outcome less the expected one. One outcome drawn from the model is an unbiased
         estimate of the latter, so that a token moves two weights per row instead of all.
         """
-        owners, softmaxes, chosen = self.tree.decisions(leaves, places)
-        chance = np.random.default_rng(len(owners))
+        decisions = self.tree.decisions(leaves, places)
+        if not (count := len(decisions[0])):
+            return
+        chance = np.random.default_rng(count)
         # A mini-batch takes every n-th choice, so that no single text fills it.
-        stride = math.ceil(len(owners) / BATCH_TOKENS)
-        batches = [slice(first, None, stride) for first in range(stride)]
-        for _, rows, unigram, outcome in _batched(contexts.take(owners, axis=0), softmaxes, chosen, batches):
-            logits = self._gathered(self.table, rows, np.add)
-            odds = self._with_unigrams(np.exp(logits.clip(-20, 20, out=logits), out=logits), unigram)
-            running = np.matmul(_RUNNING_SUM, odds.T, out=self._buffers[1, : len(odds)].reshape(WIDTH, -1))
-            passed = running[:-1] < running[-1] * chance.random(len(outcome), np.float32)
-            drawn = passed.view(np.int8).sum(axis=0, dtype=np.int8).astype(np.int64)
-            np.add.at(self.seen, rows.ravel(), 1.0)
-            inertia, cells = np.sqrt(self.seen.take(rows).astype(np.float32) + PRIOR_TOKENS), rows * WIDTH
-            for move, column in ((np.add, outcome), (np.subtract, drawn)):
-                steps = self._rates.take(unigram * WIDTH + column) / inertia
-                move.at(self.table.ravel(), (cells + column).ravel(), steps.ravel())
+        stride = math.ceil(count / BATCH_TOKENS)
+        sizes = [len(range(first, count, stride)) for first in range(stride)]
+        owners, softmaxes, chosen = (_every_nth(values, stride) for values in decisions)
+        all_rows, unigrams = _feature_rows(contexts, owners, softmaxes), chosen // WIDTH
+        inertia, tables = self._inertia(all_rows, sizes), self.table.reshape(len(FEATURES), -1)
+        for batch, size in enumerate(sizes):
+            rows, unigram = all_rows[:, batch, :size].astype(np.intp), unigrams[batch, :size]
+            drawn = self._drawn(rows, unigram, chance.random(size, np.float32))
+            cells = np.array([chosen[batch, :size], unigram * WIDTH + drawn], np.intp)
+            rates = self._rates.take(cells, mode="clip")
+            rates[1] *= -1
+            cells &= WIDTH - 1
+            rows *= WIDTH
+            # The rows that were read last are the likeliest to be still in the cache.
+            for feature in reversed(range(len(FEATURES))):
+                steps = rates / inertia[feature, batch, :size]
+                np.add.at(tables[feature], (rows[feature] + cells).ravel(), steps.ravel())
+
+    def copy(self) -> "Weights":
+        return Weights(self.tree, self.table, self.seen)
 
     def updated(self, updates: pa.Table) -> "Weights":
-        result = Weights(self.tree, self.table, self.seen)
+        result = self.copy()
         for update in updates.to_pylist():
             _, seen, change = _unpack(update)
             block = slice(update["block"] * _BLOCK_ROWS, (update["block"] + 1) * _BLOCK_ROWS)
@@ -266,16 +301,43 @@ class Weights:
         """Room for two rows per token of a batch. Every batch uses the same, which so stays in the cache."""
         return _aligned_rows(2 * BATCH_TOKENS, 0.0).reshape(2, BATCH_TOKENS, WIDTH)
 
+    def _inertia(self, rows: np.ndarray, sizes: list[int]) -> np.ndarray:
+        """Count the batches' choices as seen. Each one's step is divided by the root of its row's count by then.
+
+        The counts do not depend on the weights, so they are taken ahead for one feature at a time, within the cache.
+        """
+        counts = np.zeros(rows.shape, np.float32)
+        for feature, seen in enumerate(self.seen.reshape(len(FEATURES), -1)):
+            for batch, size in enumerate(sizes):
+                own = rows[feature, batch, :size].astype(np.intp)
+                np.add.at(seen, own, 1.0)
+                counts[feature, batch, :size] = seen.take(own, mode="clip")
+        counts += PRIOR_TOKENS
+        return np.sqrt(counts, out=counts)
+
+    def _drawn(self, rows: np.ndarray, unigram: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """For each choice of a batch, the outcome at which the running sum of the probabilities reaches its chance."""
+        logits = self._gathered(self.table, rows, np.add)
+        if logits.max() > _LARGEST_LOGIT or logits.min() < -_LARGEST_LOGIT:
+            logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+        self._with_unigrams(np.exp(logits, out=logits), unigram)
+        odds, sums = self._buffers[0].reshape(-1, _PRODUCT_ROWS, WIDTH), self._buffers[1].reshape(WIDTH, -1)
+        np.matmul(_RUNNING_SUM, odds.mT, out=sums.reshape(WIDTH, -1, _PRODUCT_ROWS).swapaxes(0, 1))
+        passed = sums[:-1, : len(chances)] < sums[-1, : len(chances)] * chances
+        return passed.view(np.int8).sum(axis=0, dtype=np.int8)
+
     def _gathered(self, table: np.ndarray, rows: np.ndarray, combine: np.ufunc) -> np.ndarray:
-        """For each token, the rows of all its features combined into one."""
+        """For each token, the rows of all its features combined into one, in the first buffer."""
         result, part = self._buffers[:, : rows.shape[1]]
-        table.take(rows[0], axis=0, out=result, mode="clip")
-        for row in rows[1:]:
-            combine(result, table.take(row, axis=0, out=part, mode="clip"), out=result)
+        tables = table.reshape(len(FEATURES), FEATURE_ROWS, WIDTH)
+        tables[0].take(rows[0], axis=0, out=result, mode="clip")
+        for feature in range(1, len(FEATURES)):
+            combine(result, tables[feature].take(rows[feature], axis=0, out=part, mode="clip"), out=result)
         return result
 
     def _with_unigrams(self, odds: np.ndarray, unigram: np.ndarray) -> np.ndarray:
-        return np.multiply(odds, self._unigrams.take(unigram, axis=0), out=odds)
+        shares = self._unigrams.take(unigram, axis=0, out=self._buffers[1, : len(odds)], mode="clip")
+        return np.multiply(odds, shares, out=odds)
 
 
 def _received(tree: SoftmaxTree, table: bytes, seen: bytes) -> Weights:
@@ -292,15 +354,24 @@ def _aligned_rows(count: int, values: np.ndarray | float) -> np.ndarray:
     return rows
 
 
-def _batched(contexts: np.ndarray, softmaxes: np.ndarray, cells: np.ndarray, batches: list[slice]) -> Iterator[tuple]:
-    """Per batch of choices: the features' rows, the row of unigram shares and the outcome."""
-    tables = np.arange(len(FEATURES))[:, None] * FEATURE_ROWS
-    for batch in batches:
-        rows, own = contexts[batch].T.astype(np.int64, order="C"), np.ascontiguousarray(cells[batch])
-        rows += np.ascontiguousarray(softmaxes[batch])
-        rows &= FEATURE_ROWS - 1
-        rows += tables
-        yield batch, rows, own // WIDTH, own & (WIDTH - 1)
+def _ascending(cells: np.ndarray) -> np.ndarray:
+    """The order of a stable `np.argsort`, found faster by sorting each cell together with its position."""
+    keys = cells.astype(np.int64) << 32 | np.arange(len(cells))
+    keys.sort()
+    return np.bitwise_and(keys, 2**32 - 1, out=keys)
+
+
+def _every_nth(values: np.ndarray, stride: int) -> np.ndarray:
+    """Row `n` holds `values[n::stride]`, and then a zero if those are one fewer than in the first row."""
+    return np.append(values, np.zeros(-len(values) % stride, values.dtype)).reshape(-1, stride).T.copy()
+
+
+def _feature_rows(contexts: np.ndarray, owners: np.ndarray, softmaxes: np.ndarray) -> np.ndarray:
+    """Per feature, the row of its table that each choice reads."""
+    rows = contexts.T.take(owners, axis=1, mode="clip")
+    rows += softmaxes.astype(np.uint16)
+    rows &= FEATURE_ROWS - 1
+    return rows
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -317,7 +388,7 @@ def _contexts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     for distance in {distance for _, distances in FEATURES for distance in distances}:
         history[distance] = np.roll(words, distance)
         history[distance][np.minimum(bounds[:-1, None] + np.arange(distance), bounds[1:, None] - 1)] = 0
-    contexts = np.empty((len(words), len(FEATURES)), np.uint16)
+    contexts = np.empty((len(words), len(FEATURES)), np.uint16, order="F")
     for number, (bits, distances) in enumerate(FEATURES):
         code = number + 1
         for distance in distances:
@@ -338,36 +409,72 @@ def _map_batches(
     return rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict(made, fields) for made in work(batches)), schema)
 
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """A row per `word` with its `count`. Shuffling a row per word and task would cost about as much as the counting."""
+    tallies = map_tasks(texts, _count, "range bigint, words array<bigint>, counts array<bigint>")
+    return _map_batches(tallies.repartition("range").sortWithinPartitions("range"), _added, "word bigint, count bigint")
+
+
 def _count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for words, counts in tally(_tokens(chunk["text"])[0] for chunk in chunks):
-        yield {"word": words, "count": counts}
+        ranges, starts = np.unique(words >> _RANGE_BITS, return_index=True)
+        bounds = np.append(starts, len(words))
+        yield {"range": ranges, "words": lists(words, bounds), "counts": lists(counts, bounds)}
+
+
+def _added(tallies: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Add up tallies that come in the order of their ranges. Only a batch's last range can go on in the next."""
+    words = counts = np.empty(0, np.int64)
+    for batch in tallies:
+        words, places = np.unique(np.append(words, batch["words"].flatten()), return_inverse=True)
+        totals = np.zeros(len(words), np.int64)
+        np.add.at(totals, places, np.append(counts, batch["counts"].flatten()))
+        done = np.searchsorted(words, words[-1] >> _RANGE_BITS << _RANGE_BITS)
+        yield {"word": words[:done], "count": totals[:done]}
+        words, counts = words[done:], totals[done:]
+    yield {"word": words, "count": counts}
 
 
 def _rare_words(counts: DataFrame) -> RareWords:
     """Number the words of each kind. A large kind is numbered in parts, so that no single task gets all of it."""
     kind = F.col("count") * ENDINGS + F.pmod("word", ENDINGS)
-    words = counts.select("word", kind.alias("kind"), F.shiftrightunsigned("word", 56).alias("part"))
+    # A part is one number, its kind and then its words' first byte: Spark joins and sorts by one faster than by two.
+    words = counts.select("word", (F.shiftleft(kind, 8) + F.shiftrightunsigned("word", 56)).alias("part"))
+    parts = words.groupBy("part").count().withColumn("kind", F.shiftright("part", 8))
     earlier = F.sum("count").over(Window.partitionBy("kind").orderBy("part")) - F.col("count")
-    parts = materialize(words.groupBy("kind", "part").count().withColumn("first", earlier), "word-parts")
+    parts = materialize(parts.withColumn("first", earlier), "word-parts")
     sizes = parts.groupBy("kind").agg(F.sum("count").alias("size")).toArrow().sort_by("kind")
-    place = F.col("first") + F.row_number().over(Window.partitionBy("kind", "part").orderBy("word")) - 1
-    table = materialize(words.join(parts, ["kind", "part"]).select("word", "kind", place.alias("place")), "rare-words")
+    place = F.col("first") + F.row_number().over(Window.partitionBy("part").orderBy("word")) - 1
+    table = materialize(words.join(parts, "part").select("word", "kind", place.alias("place")), "rare-words")
     return RareWords(table, sizes["kind"].to_numpy(), sizes["size"].to_numpy())
 
 
-def _rare_tokens(vocabulary: Broadcast[Vocabulary], chunk: pa.RecordBatch) -> Columns:
-    words, bounds = _tokens(chunk["text"])
-    rare = vocabulary.value.frequent.find(words) < 0
-    return {"word": words[rare], "context": _as_binary(_contexts(words, bounds)[rare])}
+def _rare_bytes(words: np.ndarray, contexts: np.ndarray, rare: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The tokens at the places `rare`, as one binary value from each of the `bounds` among those to the next."""
+    tokens = np.empty(len(rare), _RARE_TOKEN)
+    tokens["word"], tokens["context"] = words[rare], contexts[rare]
+    offsets = pa.array(bounds * _RARE_TOKEN.itemsize).cast(pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(tokens.tobytes())])
 
 
-def _text_examples(vocabulary: Broadcast[Vocabulary], chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    words, bounds = _tokens(chunk["text"])
-    return _contexts(words, bounds), vocabulary.value.leaves(words)
+def _rare_tokens(rows: DataFrame) -> DataFrame:
+    """A row per token in the binary column `rare`, with its `word` and `context` after the other columns."""
+    others = dict(rows.drop("rare").dtypes)
+
+    def listed(batches):
+        for batch in batches:
+            values = batch["rare"].to_pylist()
+            tokens = np.frombuffer(b"".join(values), _RARE_TOKEN)
+            owners = owners_of(bounds_of([len(value) // _RARE_TOKEN.itemsize for value in values]))
+            kept = {name: batch[name].take(owners) for name in others}
+            yield kept | {"word": tokens["word"].copy(), "context": _as_binary(tokens["context"])}
+
+    return _map_batches(rows, listed, ", ".join([*map(" ".join, others.items()), "word bigint", "context binary"]))
 
 
 def _rare_examples(kinds: np.ndarray, tokens: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    contexts = np.frombuffer(b"".join(tokens["context"].to_numpy(False)), np.uint16).reshape(-1, len(FEATURES))
+    packed = tokens["context"].cast(_CONTEXT)
+    contexts = np.ndarray((len(packed), len(FEATURES)), np.uint16, packed.buffers()[1])
     return contexts, np.searchsorted(kinds, tokens["kind"].to_numpy()), tokens["place"].to_numpy()
 
 
@@ -378,11 +485,29 @@ def _dealt(rows: DataFrame, learners: int) -> DataFrame:
     return rows.repartition(learners)
 
 
-def _learn(sent: Broadcast[Weights], read: Callable, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    start = sent.value
-    own = Weights(start.tree, start.table, start.seen)
+def _learn_texts(
+    vocabulary: Broadcast[Vocabulary], start: Broadcast[Weights], chunks: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Rows with only the `rare` tokens of a chunk, and then rows with only an update."""
+    own, blank = start.value.copy(), dict.fromkeys(("block", "learner", "tokens", "seen", "change", "rare"), [None])
     for chunk in chunks:
-        own.learn(*read(chunk))
+        words, bounds = _tokens(chunk["text"])
+        contexts, leaves = _contexts(words, bounds), vocabulary.value.leaves(words)
+        rare = np.flatnonzero(leaves < ENDINGS)
+        yield blank | {"rare": _rare_bytes(words, contexts, rare, np.array([0, len(rare)]))}
+        own.learn(contexts, leaves)
+    for update in _updates(start.value, own):
+        yield blank | update
+
+
+def _learn_rare(kinds: np.ndarray, start: Broadcast[Weights], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    own = start.value.copy()
+    for tokens in batches:
+        own.learn(*_rare_examples(kinds, tokens))
+    yield from _updates(start.value, own)
+
+
+def _updates(start: Weights, own: Weights) -> Iterator[Columns]:
     seen = (own.seen - start.seen).reshape(-1, _BLOCK_ROWS)
     change = (own.table - start.table).reshape(-1, _BLOCK_ROWS, WIDTH)
     for block in np.flatnonzero(seen.any(axis=1)):
@@ -403,6 +528,7 @@ def _averaged(updates: DataFrame, learners: int) -> DataFrame:
         change = sum(tokens[:, None] * change for tokens, _, change in parts) / np.maximum(total, 1)[:, None]
         return pa.table(_pack(key[0].as_py(), key[1].as_py(), total, seen, change), fields)
 
+    updates = updates.withColumn("learner", F.spark_partition_id())
     while learners > 1:
         gathered = updates.withColumn("learner", F.floor(F.col("learner") / _MERGED_AT_ONCE).cast("int"))
         updates = gathered.groupBy("block", "learner").applyInArrow(merge, _UPDATES)
@@ -422,29 +548,28 @@ def _unpack(update: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(update["tokens"]), seen, change
 
 
-def _score(vocabulary: Broadcast[Vocabulary], weights: Weights, chunk: pa.RecordBatch) -> Columns:
+def _score(vocabulary: Broadcast[Vocabulary], weights: Broadcast[Weights], chunk: pa.RecordBatch) -> Columns:
     """All of a text's score but the choices among its `rare` words, which are listed to be joined."""
     words, bounds = _tokens(chunk["text"])
-    owners, contexts, leaves = owners_of(bounds), _contexts(words, bounds), vocabulary.value.leaves(words)
-    frequent = leaves >= ENDINGS
-    log_counts = np.log10(vocabulary.value.counts[leaves[frequent] - ENDINGS] + SMOOTHING)
-    rare = pa.StructArray.from_arrays([words[~frequent], _as_binary(contexts[~frequent])], ["word", "context"])
+    contexts, leaves = _contexts(words, bounds), vocabulary.value.leaves(words)
+    rare = np.flatnonzero(leaves < ENDINGS)
+    rare_bounds = np.searchsorted(rare, bounds)
     return {
         "doc_id": chunk["doc_id"],
         "n_tokens": np.diff(bounds),
-        "frequent": np.bincount(owners[frequent], minlength=len(chunk)),
-        "log_counts": np.bincount(owners[frequent], log_counts, len(chunk)),
-        "log_model": np.add.reduceat(weights.log_probabilities(contexts, leaves), bounds[:-1]),
-        "rare": lists(rare, np.searchsorted(owners[~frequent], np.arange(len(bounds)))),
+        "frequent": np.diff(bounds - rare_bounds),
+        "log_counts": np.add.reduceat(vocabulary.value.log_counts.take(leaves), bounds[:-1]),
+        "log_model": np.add.reduceat(weights.value.log_probabilities(contexts, leaves), bounds[:-1]),
+        "rare": _rare_bytes(words, contexts, rare, rare_bounds),
     }
 
 
-def _score_rare(kinds: np.ndarray, weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _score_rare(kinds: np.ndarray, weights: Broadcast[Weights], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for tokens in batches:
         counts = tokens["kind"].to_numpy() // ENDINGS
         yield {
             "row": tokens["row"],
             "known": np.minimum(counts, 1),
             "log_rare": np.where(counts > 0, np.log10(counts + SMOOTHING), 0.0),
-            "log_rest": weights.log_probabilities(*_rare_examples(kinds, tokens)),
+            "log_rest": weights.value.log_probabilities(*_rare_examples(kinds, tokens)),
         }

@@ -42,14 +42,14 @@ class SoftmaxTree:
         shares = np.vstack([*rows, _part_sizes(self._splits[:, None], np.arange(WIDTH))])
         self.unigrams = (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def decisions(self, leaves: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
-        """Three rows with a column per choice on the way to each word: the word's number, the softmax and the cell."""
-        found = [np.empty((3, 0), np.int64)]
-        owners, cells = np.arange(len(leaves)), self._leaf_cells.take(leaves)
+    def decisions(self, leaves: np.ndarray, places: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """Three arrays with an entry per choice on the way to each word: the word's number, the softmax, the cell."""
+        found = [np.empty((3, 0), np.int32)]
+        owners, cells = np.arange(len(leaves), dtype=np.int32), self._leaf_cells.take(leaves)
         while len(going := np.flatnonzero(cells >= 0)):
             owners, cells = owners.take(going), cells.take(going)
             nodes = cells // WIDTH
-            found.append(np.stack([owners, nodes, cells]))
+            found.append((owners, nodes, cells))
             cells = self._node_cells.take(nodes)
         if places is not None:
             owners, nodes, sizes = np.arange(len(leaves)), leaves + 1, self._sizes.take(leaves)
@@ -57,9 +57,9 @@ class SoftmaxTree:
                 owners, nodes, sizes = owners[going], mix(nodes[going].view(np.uint64)).view(np.int64), sizes[going]
                 places, digits = np.divmod(places[going], WIDTH)
                 rows = len(self._node_cells) + np.searchsorted(self._splits, sizes)
-                found.append(np.stack([owners, nodes, rows * WIDTH + digits]))
+                found.append((owners, nodes, rows * WIDTH + digits))
                 nodes, sizes = nodes + digits, _part_sizes(sizes, digits)
-        return np.concatenate(found, axis=1)
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def _part_sizes(sizes: np.ndarray, digits: np.ndarray) -> np.ndarray:

@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crewhouse.llm import language_model
 from crewhouse.llm.language_model import ENDINGS, WIDTH, train_language_model
+from crewhouse.llm.softmax_tree import SoftmaxTree
 from tests.llm.support import documents, odd_rows, prose, split
 from tests.support import rows_of
 
@@ -95,6 +97,65 @@ def test_counts_and_base_scores_equal_plain_counting(spark):
         assert -math.inf < score < 0
 
 
+def test_training_reads_a_text_once_to_count_and_once_to_learn_and_misses_no_rare_token(spark, monkeypatch):
+    reads, stored, materialize = spark.sparkContext.accumulator(0), {}, language_model.materialize
+
+    @F.udf("string")
+    def made_up_text(number):
+        reads.add(1)
+        return " ".join(f"word{number}x{place}" for place in range(100))
+
+    def remembered(rows, label):
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(language_model, "materialize", remembered)
+    docs = spark.range(30, numPartitions=2).select(F.col("id").alias("doc_id"), made_up_text("id").alias("text"))
+    rare_words = train_language_model(docs, steps=2, frequent_words=0).rare_words
+    assert reads.value == 2 * 30
+    assert rare_words.tokens == 30 * 100 + 1 - WIDTH**2
+    assert sorted(rows_of(stored["rare-tokens"], "kind", "place")) == sorted(rows_of(rare_words.table, "kind", "place"))
+
+
+def test_tallies_take_a_bounded_number_of_rows_and_add_up_wherever_a_batch_ends():
+    texts = [" ".join(f"word{number % size}" for number in range(30_000)) for size in (20_000, 9_000, 7)]
+    tallies = [pa.table(next(language_model._count([pa.record_batch({"text": [text]})]))) for text in texts]
+    assert max(map(len, tallies)) <= 4096
+    batches = pa.concat_tables(tallies).sort_by("range").to_batches(7)
+    found = [pair for made in language_model._added(batches) for pair in zip(made["word"], made["count"])]
+    assert found == sorted(Counter(language_model._tokens(pa.array(texts))[0]).items())
+
+
+@pytest.mark.parametrize("spread", [0.5, 6.0], ids=["small", "clipped"])
+def test_learning_and_scoring_equal_the_plain_formulas(spread):
+    rng, features, height = np.random.default_rng(3), len(language_model.FEATURES), language_model.FEATURE_ROWS
+    tree = SoftmaxTree(rng.integers(1, 50, 700).astype(float), np.arange(700) % 9, joined=True)
+    weights = language_model.Weights(tree, rng.normal(0, spread, (features * height, WIDTH)), 2.5)
+    contexts, leaves = rng.integers(2**16 - 40, 2**16, (2500, features), np.uint16), rng.integers(0, 700, 2500)
+    owners, softmaxes, cells = tree.decisions(leaves)
+    rows = (contexts[owners] + softmaxes[:, None]) % height + np.arange(features) * height
+    shares, outcomes = tree.unigrams[cells // WIDTH], cells % WIDTH
+    table, seen = weights.table.astype(float), weights.seen.copy()
+
+    odds = np.exp(table.clip(-10, 10)[rows].sum(axis=1)) * shares
+    logs = np.log10(odds[np.arange(len(odds)), outcomes] / odds.sum(axis=1))
+    assert weights.log_probabilities(contexts, leaves) == pytest.approx(np.bincount(owners, logs), abs=1e-5)
+
+    chance, stride = np.random.default_rng(len(rows)), math.ceil(len(rows) / language_model.BATCH_TOKENS)
+    assert len(rows) % stride
+    for batch in (np.arange(first, len(rows), stride) for first in range(stride)):
+        running = np.cumsum(np.exp(table[rows[batch]].sum(axis=1).clip(-20, 20)) * shares[batch], axis=1)
+        drawn = (running < running[:, -1:] * chance.random((len(batch), 1), np.float32)).sum(axis=1)
+        np.add.at(seen, rows[batch], 1)
+        for sign, column in ((1, outcomes[batch]), (-1, drawn)):
+            rates = sign * language_model.LEARNING_RATE / np.sqrt((shares[batch, column] + 1 / WIDTH) / 2)
+            steps = rates[:, None] / np.sqrt(seen[rows[batch]] + language_model.PRIOR_TOKENS)
+            np.add.at(table, (rows[batch], column[:, None]), steps)
+    weights.learn(contexts, leaves)
+    assert np.array_equal(weights.seen, seen)
+    assert np.abs(weights.table - table).max() < 1e-4
+
+
 def test_empty_tables(spark):
     untrained = train_language_model(documents(spark, []))
     assert rows_of(untrained.score(documents(spark, []))) == []
