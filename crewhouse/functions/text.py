chat_history: shuffle a message's words as one text

Symptom: Storing 0.09 GB of topic records wrote and read 611 MB of shuffle.
Evidence: Removing copies shuffled 209 MB and arranging the write 403 MB; both carried the words as an array, with an offset and padding for every word.
Fix: The distinct words pass both shuffles and their sorts joined by spaces, and are cut into the array again just before the write. Table layout and skew handling are unchanged, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 724 s, shuffle 6.23 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.00 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4462 -> 3614 s, shuffle 37.37 -> 22.86 GB, spill 0.00 -> 0.00 GB, read 13.02 -> 12.76 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 991 -> 839 s, shuffle 6.23 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.00 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -14,6 +14,11 @@ def words(text: Column | str) -> Column:
     return F.array_remove(pieces(text), "")
 
 
+def joined(word_array: Column | str) -> Column:
+    """The text that `words` cuts into these words again. In a shuffle or sort it is much smaller than their array."""
+    return F.concat_ws(" ", word_array)
+
+
 def plain_words(text: Column | str) -> Column:
     """The runs of letters and digits in lower case, so that capitals and punctuation hide nothing."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), 0)

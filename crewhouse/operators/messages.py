@@ -76,7 +76,8 @@ def flagged_messages(records: DataFrame, lexicon: Lexicon) -> DataFrame:
 def messages_with_words(records: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Every valid message once, with its distinct vocabulary and reserved words in order of first appearance."""
     known = lexicon.vocabulary.keep(valid_deliveries(records), text.pieces("message"), "vocab_words")
-    messages = once_each(known.drop("message")).withColumn("vocab_words", F.array_distinct("vocab_words"))
+    known = known.select(*ENVELOPE, text.joined(F.array_distinct("vocab_words")).alias("vocab_text"))
+    messages = once_each(known).select(*ENVELOPE, text.words("vocab_text").alias("vocab_words"))
     messages = lexicon.flagging.keep(messages, F.col("vocab_words"), "marked_words")
     return messages.select(*ENVELOPE, "vocab_words", "marked_words", flag_label(F.size("marked_words") > 0))
 

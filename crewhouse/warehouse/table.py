@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewhouse.files import VISIBLE, Folder
+from crewhouse.functions import text
 from crewhouse.session import cached
 from crewhouse.sources.extracts import BATCH_BYTES
 from crewhouse.warehouse.journal import Journal, Marks
@@ -42,7 +43,8 @@ class TableSpec:
     """A table's definition. In `views`, `{table}` stands for its name in the catalog.
 
     The files get Bloom filters on the columns in `looked_up_by`, so that a search for one value skips the row groups
-    without it. A table that `changes_often` is stored as a `KeyedTable`.
+    without it. A table that `changes_often` is stored as a `KeyedTable`. The columns in `word_arrays` must hold words
+    as `text.words` gives them, which lets them pass the shuffle and the sort before a write as one text.
     """
 
     name: str
@@ -53,6 +55,7 @@ class TableSpec:
     views: Mapping[str, str] = field(default_factory=dict)
     looked_up_by: tuple[str, ...] = ()
     changes_often: bool = False
+    word_arrays: tuple[str, ...] = ()
 
 
 class Table:
@@ -209,9 +212,14 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The declared columns, gathered by partition into tasks of even size; Spark splits a large partition."""
         rows = rows.to(self._schema)
+        for name in self.spec.word_arrays:
+            rows = rows.withColumn(name, text.joined(name))
         if self._partition_columns:
             rows = rows.withColumns(self._derived).hint("rebalance", *self._partition_columns)
-        return self._sorted(rows)
+        rows = self._sorted(rows)
+        for name in self.spec.word_arrays:
+            rows = rows.withColumn(name, text.words(name))
+        return rows
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self._partition_columns, *self.spec.sort_by) if self.spec.sort_by else rows

@@ -146,6 +146,7 @@ CHAT_HISTORY = TableSpec(
     key=("msg_offset", "side"),
     partition_by=("side", "is_flagged", _BUCKET),
     sort_by=("emp_id",),
+    word_arrays=("vocab_words",),
 )
 FLAGGED_COUNTS = TableSpec(
     "flagged_counts",
