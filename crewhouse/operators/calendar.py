@@ -29,6 +29,12 @@ def on_holidays(rows: DataFrame, day: str, calendar: DataFrame) -> DataFrame:
     return rows.join(_holidays(calendar), F.col(day) == F.col("_holiday"), "left_semi")
 
 
+def except_holidays(rows: DataFrame, day: str, calendar: DataFrame) -> DataFrame:
+    """All rows but those `on_holidays`. The calendar is read now and travels in the plan, so no join table is held."""
+    holidays = [number for (number,) in calendar.select(F.unix_date("holiday_date")).collect()]
+    return rows.where(~F.unix_date(day).isin(holidays).eqNullSafe(True))
+
+
 def with_holidays(rows: DataFrame, day: str, calendar: DataFrame) -> DataFrame:
     """Add `is_holiday` for each row's `day`."""
     joined = rows.join(_holidays(calendar), F.col(day) == F.col("_holiday"), "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from crewhouse.functions.dates import year_start
 from crewhouse.operators import leave_history, leave_reports
-from crewhouse.operators.calendar import holiday_calendar, on_holidays, on_working_days
+from crewhouse.operators.calendar import except_holidays, holiday_calendar, on_holidays, on_working_days
 from crewhouse.operators.leave import leave_table, merge_leave, yearly_quotas
 from crewhouse.operators.runs import INCREMENTAL, SUCCESS
 from crewhouse.plans.loading import feed_load, load_append_only
@@ -46,7 +46,8 @@ def load_holidays(warehouse: Warehouse, landing: Landing, run_date: date) -> Non
 def load_leave(warehouse: Warehouse, landing: Landing, run_date: date) -> None:
     """Upsert new applications and cancellations, rewriting only the months that they touch.
 
-    If the calendar has been loaded since the last run, stored leave on its holidays is removed first.
+    If the calendar has been loaded since the last run, stored leave on its holidays is removed: by the merge in the
+    months that it rewrites anyway, and then in the others.
     """
     with feed_load(warehouse, landing, feeds.LEAVE, tables.LEAVE, run_date) as load:
         calendar = warehouse.read(tables.HOLIDAY)
@@ -54,11 +55,11 @@ def load_leave(warehouse: Warehouse, landing: Landing, run_date: date) -> None:
         changes = leave_table(load.rows, calendar)
         if load.is_first:
             load.table.replace(changes, marks=calendar_run)
-            return
-        if not load.table.has_marks(calendar_run):
-            _remove_leave_on_holidays(load.table, calendar)
+        elif not load.table.has_marks(calendar_run):
+            merged = load.table.merge(changes, partial(_merge_except_holidays, calendar)) if load.has_files else []
+            _remove_leave_on_holidays(load.table, calendar, load.table.partitions_except(merged or []))
             load.table.set_marks(calendar_run)
-        if load.has_files:
+        elif load.has_files:
             load.table.merge(changes, merge_leave)
 
 
@@ -98,7 +99,11 @@ def backfill_upcoming_leave(
         warehouse.table(tables.UPCOMING_LEAVE_HISTORY).replace(reports, dates)
 
 
-def _remove_leave_on_holidays(leave: Table, calendar: DataFrame) -> None:
-    months = leave.partitions_of(on_holidays(leave.read(), "leave_date", calendar))
+def _merge_except_holidays(calendar: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return merge_leave(except_holidays(stored, "leave_date", calendar), changes)
+
+
+def _remove_leave_on_holidays(leave: Table, calendar: DataFrame, within: list[str]) -> None:
+    months = leave.partitions_of(on_holidays(leave.read(within), "leave_date", calendar)) if within else []
     if months:
         leave.replace(on_working_days(leave.read(months), "leave_date", calendar), months)

@@ -45,7 +45,7 @@ def feed_load(warehouse: Warehouse, landing: Landing, feed: Feed, spec: TableSpe
         with cached(landing.lines(feed, attempt.files)) as lines:
             attempt.bad_lines = _quarantine(warehouse, feed, lines) if attempt.files else 0
             yield Load(table, good_lines(lines), mode == FIRST_LOAD, bool(attempt.files))
-        attempt.row_count = table.read().count()
+        attempt.row_count = table.count()
 
 
 def load_append_only(

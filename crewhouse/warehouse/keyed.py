@@ -46,6 +46,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._read(self._listed("live"))
 
+    def count(self) -> int:
+        return self.read().count()
+
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the content of the table. They may be computed from it."""
         self._add(rows, [], marks)

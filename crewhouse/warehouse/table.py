@@ -16,7 +16,7 @@ from itertools import batched
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,13 @@ class TableSpec:
     word_arrays: tuple[str, ...] = ()
 
 
+class _Replacement(NamedTuple):
+    """What a table holds after `replace`: the rows that were `written`, and the partitions that were `kept`."""
+
+    written: Observation
+    kept: Sequence[str] = ()
+
+
 class Table:
     """A stored table. Partitions are named by their folders, as in `leave_year=2024/leave_month=3`."""
 
@@ -74,6 +81,7 @@ class Table:
         self._schema = StructType.fromDDL(spec.schema)
         self.columns = self._schema.names
         self._published: set[str] = set()
+        self._replacement: _Replacement | None = None
         self._create(database)
 
     def read(self, partitions: Partitions = None) -> DataFrame:
@@ -96,12 +104,22 @@ class Table:
         files = self.spark.readStream.schema(self._ddl).option("maxBytesPerTrigger", BATCH_BYTES)
         return files.parquet(self.folder.path).select(self.columns)
 
+    def count(self) -> int:
+        """The number of rows that this writer leaves. Right after `replace`, only the partitions it kept are read."""
+        if self._replacement is None:
+            return self.read().count()
+        written, kept = self._replacement
+        return written.get["rows"] + (self.read(kept).count() if kept else 0)
+
     def has_files(self) -> bool:
         return self.folder.has_content()
 
     def partitions(self) -> list[str]:
         return self._partitions_in(self.folder)
 
+    def partitions_except(self, names: Sequence[str]) -> list[str]:
+        return sorted(set(self.partitions()) - set(names))
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that rows belong to; None, which stands for all of it, if the table is not divided."""
         if not self._partition_columns:
@@ -117,12 +135,15 @@ class Table:
     def set_marks(self, marks: Marks) -> None:
         self._journal.update(marks)
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(self._arranged(rows)).mode("append").parquet(self.folder.path)
+    def append(self, rows: DataFrame, written: Observation | None = None) -> None:
+        """Add rows, counting them in `written` if that is given."""
+        self._replacement = None
+        self._writer(self._arranged(rows, written)).mode("append").parquet(self.folder.path)
         self._publish_partitions()
 
     def fill(self, partition: str, rows: DataFrame) -> None:
         """Write straight over one partition, which is safe only if nobody reads it."""
+        self._replacement = None
         columns = StructType([column for column in self._schema if column.name not in self._partition_columns])
         isolated(rows.to(columns).write).mode("overwrite").parquet((self.folder / partition).path)
         self._publish_partitions()
@@ -154,9 +175,11 @@ class Table:
         elif self.has_files():
             self._swap(rows, partitions, marks)
         else:
+            written = Observation()
             self._journal.update(unfinished={"work": None, "partitions": None})
-            self.append(rows)
+            self.append(rows, written)
             self._journal.update(marks, unfinished=None)
+            self._replacement = _Replacement(written)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], marks: Marks | None = None
@@ -179,6 +202,7 @@ class Table:
 
     def take_over(self) -> None:
         """Become the writer: finish a change that was noted but not copied, or undo a first write that broke off."""
+        self._replacement = None
         unfinished = self._journal.take_over().get("unfinished")
         if not unfinished:
             return
@@ -188,10 +212,13 @@ class Table:
             self._swap(self.read([]), None, None)
 
     def _swap(self, rows: DataFrame, partitions: Partitions, marks: Marks | None) -> None:
+        written = Observation()
         with self._journal.folder.work_folder() as work:
-            self._writer(self._arranged(rows)).parquet(work.path)
+            self._writer(self._arranged(rows, written)).parquet(work.path)
             self._journal.update(marks, unfinished={"work": work.name, "partitions": partitions})
             self._copy_in(work, partitions)
+            kept = [] if partitions is None else self.partitions_except([*partitions, *self._partitions_in(work)])
+            self._replacement = _Replacement(written, kept)
 
     def _copy_in(self, work: Folder, partitions: Partitions) -> None:
         rows = self._sorted(self.spark.read.schema(self._ddl).parquet(work.path))
@@ -209,13 +236,16 @@ class Table:
         groups = rows.withColumns(self._derived).groupBy(self._partition_columns).agg(F.count("*").alias("n"), *figures)
         return groups.where(F.col("n") > 0).withColumn("folder", F.concat_ws("/", *parts)).collect()
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, written: Observation | None) -> DataFrame:
         """The declared columns, gathered by partition into tasks of even size; Spark splits a large partition."""
         rows = rows.to(self._schema)
         for name in self.spec.word_arrays:
             rows = rows.withColumn(name, text.joined(name))
         if self._partition_columns:
             rows = rows.withColumns(self._derived).hint("rebalance", *self._partition_columns)
+        if written is not None:
+            # Only after the last shuffle does Spark count the rows of a repeated task once.
+            rows = rows.observe(written, F.count("*").alias("rows"))
         rows = self._sorted(rows)
         for name in self.spec.word_arrays:
             rows = rows.withColumn(name, text.words(name))

@@ -79,4 +79,4 @@ class Warehouse:
         with self.ledger.attempt(spec.name, script_name, script_type, run_date) as attempt:
             table = self.table(spec)
             yield table
-            attempt.row_count = table.read().count()
+            attempt.row_count = table.count()

@@ -21,7 +21,7 @@ from crewhouse.operators.lexicon import INLINE_WORDS, Lexicon, word_table
 from crewhouse.sources.extracts import SCHEMAS
 from crewhouse.sources.feeds import Feed
 from crewhouse.sources.landing import Landing
-from crewhouse.warehouse import Warehouse
+from crewhouse.warehouse import Table, TableSpec, Warehouse
 from crewhouse.warehouse.journal import Journal
 
 
@@ -126,6 +126,20 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def partitions_read(spec: TableSpec) -> Iterator[list[str]]:
+    """Note each partition of a table as often as it is read. A table that is not divided goes by its name."""
+    names, scan = [], Table.scan
+
+    def noting(table, partitions=None):
+        if table.spec == spec:
+            names.extend((table.partitions() or [spec.name]) if partitions is None else partitions)
+        return scan(table, partitions)
+
+    with mock.patch.object(Table, "scan", noting):
+        yield names
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files under a folder. A file that has been written again has another name."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

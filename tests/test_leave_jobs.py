@@ -14,6 +14,7 @@ from tests.support import (
     day,
     deliver,
     frame,
+    partitions_read,
     reopened,
     rows_of,
     run_with_stops,
@@ -86,6 +87,48 @@ def test_each_step_runs_on_its_due_days_and_a_new_holiday_removes_leave(warehous
     assert rows_of(warehouse.read(tables.QUOTA_USAGE)) == [(1, 1, 1, 100.0)]
 
 
+def test_load_after_a_new_calendar_reads_the_months_that_it_merges_once(warehouse, landing):
+    deliver(landing, LEAVE, "2023-12-15", "1,2024-03-11,ACTIVE", "1,2024-03-12,ACTIVE", "1,2024-04-10,ACTIVE")
+    deliver(landing, LEAVE, "2024-01-01", "2,2024-03-12,ACTIVE")
+    deliver(landing, HOLIDAY, "2024", "Spring,2024-03-11")
+    leave.load_leave(warehouse, landing, day("2023-12-15"))
+    leave.load_holidays(warehouse, landing, day("2024-01-01"))
+
+    with partitions_read(tables.LEAVE) as read:
+        leave.load_leave(warehouse, landing, day("2024-01-01"))
+
+    assert rows_of(warehouse.ledger.records("leave"), "row_count") == [(3,), (3,)]
+    assert read.count("leave_year=2024/leave_month=3") == 1
+
+
+def test_new_holidays_clear_merged_and_other_months_despite_odd_lines_and_stops(warehouse, landing):
+    first = ["1,2024-03-11,ACTIVE", "2,2024-03-11,", "1,2024-04-10,ACTIVE", "1,2024-05-01,ACTIVE"]
+    # The lines are made up for the test: repeated, on a holiday, or with a field left empty.
+    odd = ["2,2024-03-12,", "2,2024-03-12,", "3,2024-03-11,ACTIVE", ",2024-03-12,ACTIVE", "4,,ACTIVE"]
+    deliver(landing, LEAVE, "2023-12-15", *first)
+    deliver(landing, LEAVE, "2024-01-01", *odd)
+    deliver(landing, LEAVE, "2024-01-02")
+    deliver(landing, HOLIDAY, "2024", "Spring,2024-03-11", "May,2024-05-01", "Never,")
+    leave.load_leave(warehouse, landing, day("2023-12-15"))
+    leave.load_holidays(warehouse, landing, day("2024-01-01"))
+
+    run_with_stops(warehouse, lambda restarted: leave.load_leave(restarted, landing, day("2024-01-01")))
+    leave.load_leave(warehouse, landing, day("2024-01-02"))
+
+    assert statuses(warehouse) == [(1, "2024-04-10", "ACTIVE"), (2, "2024-03-12", None)]
+    succeeded = warehouse.ledger.records("leave").where("status = 'Success'")
+    assert [count for _, count in rows_of(succeeded, "run_date", "row_count")] == [4, 2, 2]
+
+
+def test_new_calendar_without_holidays_removes_nothing(warehouse, landing):
+    deliver(landing, LEAVE, "2023-12-15", "1,2024-03-11,ACTIVE")
+    deliver(landing, LEAVE, "2024-01-01", "1,2024-03-12,ACTIVE")
+    leave.load_leave(warehouse, landing, day("2023-12-15"))
+    leave.load_holidays(warehouse, landing, day("2024-01-01"))
+    leave.load_leave(warehouse, landing, day("2024-01-01"))
+    assert statuses(warehouse) == [(1, "2024-03-11", "ACTIVE"), (1, "2024-03-12", "ACTIVE")]
+
+
 def test_yearly_files_are_caught_up_if_nothing_ran_on_new_years_day(warehouse, landing):
     deliver(landing, QUOTA, "2024", "1,25,2024")
     for run_date in ("2023-12-31", "2024-01-02"):

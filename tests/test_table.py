@@ -9,7 +9,7 @@ from crewhouse.errors import NotReady
 from crewhouse.operators.groups import upsert
 from crewhouse.warehouse import Layout, Table, TableSpec, Warehouse
 from crewhouse.warehouse.journal import Journal
-from tests.support import Stopped, data_files, frame, reopened, rows_of, stopping_at
+from tests.support import Stopped, data_files, day, frame, partitions_read, reopened, rows_of, stopping_at
 
 SCHEMA = "id int, part int, value string"
 DIVIDED = TableSpec("divided", SCHEMA, key=("id",), partition_by=("part",), views={"ids": "SELECT id FROM {table}"})
@@ -56,6 +56,35 @@ def test_replace_can_read_its_own_table_and_leaves_nothing_stale(warehouse, spec
     assert rows_of(table.read()) == []
 
 
+@both_kinds
+def test_job_records_the_rows_it_wrote_without_reading_them(spark, warehouse, spec):
+    odd = frame(spark, SCHEMA, [*STORED, *STORED, (None, 3, None)])
+    none_left = odd.distinct().join(odd.where("id > 2"), "id", "left_semi")
+    with partitions_read(spec) as read:
+        for rows in (none_left, odd, odd.limit(0), odd.distinct(), none_left):
+            with warehouse.job(spec, "rebuild", day("2024-01-01")) as table:
+                table.replace(rows)
+    assert [count for _, count in rows_of(warehouse.ledger.records(), "run_id", "row_count")] == [0, 5, 0, 3, 0]
+    assert read == []
+
+
+def test_count_follows_every_kind_of_change(spark, warehouse):
+    def row(key, part):
+        return frame(spark, SCHEMA, [(key, part, "new")])
+
+    table = filled(warehouse, DIVIDED)
+    table.append(row(3, 2))
+    assert table.count() == 3
+    table.merge(row(4, 1), by_id)
+    assert table.count() == 4
+    table.fill("part=1", row(1, 1))
+    assert table.count() == 3
+    table.replace(row(5, 3), ["part=1"])
+    assert table.count() == 3
+    reopened(warehouse).table(DIVIDED).append(row(6, 3))
+    assert warehouse.table(DIVIDED).count() == table.read().count() == 4
+
+
 def test_stop_before_the_note_changes_nothing(spark, warehouse):
     table = filled(warehouse, DIVIDED)
     with stopping_at(Journal, "update"), pytest.raises(Stopped):
